@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_values import is_not_a_list, is_unreadable_number
+from tillbook.functions.json_values import is_unreadable_number
 from tillbook.functions.pricing import stated_amount
 
 
@@ -13,9 +13,8 @@ def _any(entries: Column, test: Callable[[Column], Column]) -> Column:
     return F.coalesce(F.exists(entries, test), F.lit(False))
 
 
-def _gathered(entries: Column, values_of: Callable[[Column], Column]) -> Column:
-    """The arrays that `values_of` gives for the entries, joined into one; never null."""
-    return F.coalesce(F.flatten(F.transform(entries, values_of)), F.array())
+def _unreadable(money_set: Column) -> Column:
+    return is_unreadable_number(stated_amount(money_set))
 
 
 def has_unreadable_number(
@@ -23,24 +22,26 @@ def has_unreadable_number(
 ) -> Column:
     """Whether any number that the monthly report reads is there but can't be read."""
 
-    def of_shipping_line(line: Column) -> Column:
-        return F.concat(
-            F.array(stated_amount(line["price_set"]), stated_amount(line["discounted_price_set"])),
-            _gathered(line["discount_allocations"], lambda part: F.array(stated_amount(part["amount_set"]))),
-        )
-
-    def of_refund(refund: Column) -> Column:
-        return F.concat(
-            _gathered(refund["transactions"], lambda transaction: F.array(transaction["amount"])),
-            _gathered(refund["refund_line_items"], lambda row: F.array(stated_amount(row["total_tax_set"]))),
-        )
-
-    numbers = F.concat(
-        F.array(stated_amount(subtotal), stated_amount(tax), F.get(tax_lines, 0)["rate"]),
-        _gathered(shipping_lines, of_shipping_line),
-        _gathered(refunds, of_refund),
+    def in_shipping_line(line: Column) -> Column:
+        in_allocations = _any(line["discount_allocations"]["amount_set"], _unreadable)
+        return _unreadable(line["price_set"]) | _unreadable(line["discounted_price_set"]) | in_allocations
+
+    def in_refund(refund: Column) -> Column:
+        in_transactions = _any(refund["transactions"]["amount"], is_unreadable_number)
+        return in_transactions | _any(refund["refund_line_items"]["total_tax_set"], _unreadable)
+
+    return (
+        _unreadable(subtotal)
+        | _unreadable(tax)
+        | is_unreadable_number(F.get(tax_lines, 0)["rate"])
+        | _any(shipping_lines, in_shipping_line)
+        | _any(refunds, in_refund)
     )
-    return _any(numbers, is_unreadable_number)
+
+
+def is_not_a_list(value: Column) -> Column:
+    """Whether a variant is there but is no list; JSON null is no list either."""
+    return value.isNotNull() & F.try_variant_get(value, "$", "array<struct<>>").isNull()
 
 
 def has_wrong_list(*lists: Column) -> Column:
@@ -48,15 +49,16 @@ def has_wrong_list(*lists: Column) -> Column:
     return _any(F.array(*lists), is_not_a_list)
 
 
-def has_wrong_inner_list(shipping_lines: Column, refunds: Column) -> Column:
-    """Whether a shipping line or refund, both given as variants, holds a list that is none."""
+def has_wrong_inner_list(shipping_lines: Column, refunds: Column, raw_lines: Column, raw_refunds: Column) -> Column:
+    """Whether a shipping line or refund holds a list that is none. Both come declared and as variants."""
 
-    def wrong_within(entries: Column, key: str) -> Column:
-        inner = F.try_variant_get(entries, "$", f"array<struct<{key}: variant>>")[key]
-        return _any(inner, is_not_a_list)
+    def wrong_within(entries: Column, raw_entries: Column, key: str) -> Column:
+        # Only the variant tells a missing list from a wrong one, but it is much dearer to look into.
+        as_written = F.try_variant_get(raw_entries, "$", f"array<struct<{key}: variant>>")[key]
+        return _any(entries[key], F.isnull) & _any(as_written, is_not_a_list)
 
     return (
-        wrong_within(shipping_lines, "discount_allocations")
-        | wrong_within(refunds, "transactions")
-        | wrong_within(refunds, "refund_line_items")
+        wrong_within(shipping_lines, raw_lines, "discount_allocations")
+        | wrong_within(refunds, raw_refunds, "transactions")
+        | wrong_within(refunds, raw_refunds, "refund_line_items")
     )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import MONEY
 
 _PLAIN_NUMBER = r"^-?0*[0-9]{1,12}(?:\.[0-9]+)?\z"
-_WALL_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_DAY = r"(?!0000)\d{4}-(?!02-3|(?:04|06|09|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_WALL_CLOCK = _DAY + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+TIME_PATTERN = f"({_WALL_CLOCK})(?:{_OFFSET})?"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -57,11 +59,6 @@ def is_unreadable_number(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value) & number(value).isNull()
 
 
-def is_not_a_list(value: Column) -> Column:
-    """Whether a variant is there but is no list; JSON null is no list either."""
-    return value.isNotNull() & F.try_variant_get(value, "$", "array<struct<>>").isNull()
-
-
 def compact_json(value: Column) -> Column:
     """A variant as JSON text without white space; null for JSON null."""
     return F.when(~F.is_variant_null(value), F.to_json(value))
@@ -69,7 +66,7 @@ def compact_json(value: Column) -> Column:
 
 def wall_clock(text: Column) -> Column:
     """An ISO time as the shop's clock showed it: the offset is checked and dropped, not applied."""
-    return F.regexp_extract(text, rf"^({_WALL_CLOCK})(?:{_OFFSET})?\z", 1).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, rf"^{TIME_PATTERN}\z", 1).try_cast("timestamp_ntz")
 
 
 def offset_minutes(text: Column) -> Column:

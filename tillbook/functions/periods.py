@@ -1,6 +1,6 @@
 """Days, months and quarters. A month is the text `yyyyMM`.
 
-Nothing here calls `date_format`, which would pass through the session's time zone.
+A time is cut to its date before it is formatted, so the session's time zone can't shift it.
 """
 
 import re
@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 def month_of(time: Column) -> Column:
     """The month of a wall-clock time or a date."""
-    return F.replace(F.substring(time.cast("date").cast("string"), 1, 7), F.lit("-"))
+    return F.date_format(time.cast("date"), "yyyyMM")
 
 
 def day_text(time: Column) -> Column:
     """The day of a wall-clock time as reports show it: `dd/MM/yyyy`."""
-    return F.array_join(F.reverse(F.split(time.cast("date").cast("string"), "-")), "/")
+    return F.date_format(time.cast("date"), "dd/MM/yyyy")
 
 
 def day_from_text(text: Column) -> Column:
     """The date that a report shows as `dd/MM/yyyy`."""
-    return F.array_join(F.reverse(F.split(text, "/")), "-").try_cast("date")
+    return F.try_to_date(text, "dd/MM/yyyy")
 
 
 def month_number(month: Column) -> Column:

@@ -31,17 +31,9 @@ def first_rate(lines: Column) -> Column:
     return or_zero(number(F.get(lines, 0)["rate"]))
 
 
-def line_items(items: Column) -> Column:
-    """Typed line items: `sku`, `title`, `quantity` and `price`."""
-    return F.transform(
-        items,
-        lambda item: F.struct(
-            item["sku"].alias("sku"),
-            item["title"].alias("title"),
-            number(item["quantity"]).alias("quantity"),
-            number(item["price"]).alias("price"),
-        ),
-    )
+def units(line_items: Column) -> Column:
+    """The number of pieces ordered."""
+    return list_total(line_items, lambda item: number(item["quantity"]))
 
 
 def _price_less_allocations(line: Column) -> Column:

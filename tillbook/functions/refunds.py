@@ -48,10 +48,9 @@ def typed_refunds(refunds: Column, payment_currency: Column) -> Column:
     return F.coalesce(F.transform(F.transform(refunds, read), with_totals), F.array())
 
 
-def refund_months(refunds: Column) -> Column:
-    """The month of each refund, null for an undated one. Much cheaper than `typed_refunds`."""
-    months = F.transform(refunds, lambda refund: month_of(wall_clock(refund["created_at"])))
-    return F.coalesce(months, F.array())
+def refund_times(refunds: Column) -> Column:
+    """The time of each refund, null for an undated one. Much cheaper than `typed_refunds`."""
+    return F.coalesce(F.transform(refunds["created_at"], wall_clock), F.array())
 
 
 def payments(transactions: Column) -> Column:

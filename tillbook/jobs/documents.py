@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import quality, versions
-from tillbook.operators.skew import last_per_key, lookup_side
+from tillbook.operators.sizes import lookup_side
+from tillbook.operators.skew import last_per_key
 from tillbook.sources.store import KeyedTable, StoredTable
 from tillbook.sources.workspace import materialized
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.report import MONTH, READING_ORDER
-from tillbook.operators.skew import broadcast_within_limit
+from tillbook.operators.sizes import broadcast_within_limit
 from tillbook.sources.store import MONTH_FOLDER, StoredTable
 from tillbook.sources.workspace import materialized
 
@@ -52,8 +52,6 @@ class ReportExport(StoredTable):
         writer.options(**_CSV, maxRecordsPerFile=self.rows_per_file).partitionBy(MONTH_FOLDER).csv(path)
 
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema)
         # The reader takes quoted empty text for null unless null is given a name that no field has.
         reader = self.spark.read.schema(schema).options(**_CSV, multiLine="true", nullValue=uuid4().hex)
         return reader.csv(paths)

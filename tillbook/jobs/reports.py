@@ -9,12 +9,13 @@ from pyspark.sql.types import DecimalType
 
 from tillbook.functions.money import MONEY
 from tillbook.functions.periods import checked_month, month_range
+from tillbook.functions.preselection import may_concern
 from tillbook.operators import quality, report
 from tillbook.operators.netting import Mode
 from tillbook.operators.report import MONTH
 from tillbook.operators.summaries import sales_by_market
 from tillbook.operators.versions import current_orders
-from tillbook.sources.documents import typed_orders
+from tillbook.sources.documents import preselected, typed_orders
 from tillbook.sources.store import StoredTable
 from tillbook.sources.workspace import materialized
 
@@ -39,11 +40,11 @@ class ReportStore:
         Problems are listed for the documents that these months book, and for those that they might
         book if every time and list could be read.
         """
-        months = [checked_month(month) for month in months]
         doubtful = F.col("order_month").isNull() | F.col("undated_refund") | F.col("not_a_list")
-        orders, rows = _book(documents, mode, report.books_in(months) | doubtful, quality.PROBLEM_FIELDS)
+        wanted = report.books_in(months) | doubtful
+        orders, rows = _book(documents, mode, wanted, quality.PROBLEM_FIELDS, may_concern(months))
         self.problems.replace(quality.reading_problems(orders).hint("rebalance"))
-        self.table.replace(rows.where(F.col(MONTH).isin(months)), months)
+        self.table.replace(rows.where(F.col(MONTH).isin(*months)), months)
         log.info("built %s in %s mode at %s", months, mode, self.table.location)
 
     def backfill(
@@ -84,7 +85,8 @@ class ReportStore:
         amounts = [column.name for column in reports.schema if isinstance(column.dataType, DecimalType)]
         widened = reports.withColumns({name: F.col(name).cast(MONEY) for name in amounts})
         missing = widened.where(~F.col(MONTH).isin(self.table.months()))
-        self.table.append(missing.select(*report.REPORT_COLUMNS))
+        draft = self.table.draft(missing.select(*report.REPORT_COLUMNS))
+        self.table.publish(draft, months=draft.folders)
 
     def close(self, documents: DataFrame, month: str, earlier_reports: DataFrame | None = None) -> DataFrame:
         """The month-end run: build the month, then sum up its year so far from the store."""
@@ -110,12 +112,13 @@ class ReportStore:
 
 
 def _book(
-    documents: DataFrame, mode: Mode, wanted: Column, more_fields: Sequence[str]
+    documents: DataFrame, mode: Mode, wanted: Column, more_fields: Sequence[str], search: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse the documents once. Return the `wanted` typed orders and all their report rows."""
+    """Parse the documents that pass `search`, once. Return the `wanted` typed orders and their report rows."""
     fields = list(dict.fromkeys([*report.REPORT_FIELDS, "refund_months", *more_fields]))
     if Mode(mode) == Mode.CORRECTED:
-        orders = materialized(current_orders(documents, "loaded_at", *fields, where=wanted))
+        orders = materialized(current_orders(documents, "loaded_at", *fields, search=search).where(wanted))
         return orders, report.report_rows(report.book_each(orders, Mode.CORRECTED))
-    orders = materialized(typed_orders(documents, *fields).where(wanted).select("order_id", "loaded_at", *fields))
+    typed = typed_orders(preselected(documents, search), *fields)
+    orders = materialized(typed.where(wanted).select("order_id", "loaded_at", *fields))
     return orders, report.report_rows(report.book_pooled(orders))

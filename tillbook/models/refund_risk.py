@@ -6,10 +6,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import at_least_zero, list_total
+from tillbook.functions.money import at_least_zero
 from tillbook.operators.versions import current_orders
 from tillbook.sources.store import Release, StoredTable
 from tillbook.sources.workspace import materialized
@@ -17,19 +17,16 @@ from tillbook.sources.workspace import materialized
 REFUND_WINDOW_DAYS = 60
 
 _CATEGORIES = ("shipping_country_code", "payment_currency", "source_name")
-_FEATURES = (*_CATEGORIES, "gateway", "is_exchange", "log_lines", "log_units", "log_subtotal")
+_SIZES = ("line_count", "units", "subtotal")
+_FEATURES = (*_CATEGORIES, "gateway", "is_exchange", *(f"log_{name}" for name in _SIZES))
 
 
 def examples(documents: DataFrame) -> DataFrame:
     """Each dated current order with its features and whether it was `refunded` within the window."""
-
-    def log_size(amount: Column) -> Column:
-        return F.log1p(at_least_zero(amount))
-
-    fields = ["order_at", "order_month", "gateways", "replaces_order_id", "line_items", "subtotal", "refunds"]
-    orders = current_orders(documents, *_CATEGORIES, *fields).where("order_at is not null")
+    fields = ["order_at", "order_month", "gateways", "replaces_order_id", "refund_times"]
+    orders = current_orders(documents, *_CATEGORIES, *_SIZES, *fields).where("order_at is not null")
     deadline = F.col("order_at") + F.make_dt_interval(F.lit(REFUND_WINDOW_DAYS))
-    refunded = F.array_min(F.col("refunds.refund_at")) <= deadline
+    refunded = F.array_min("refund_times") <= deadline
     return orders.select(
         "order_id",
         "order_month",
@@ -37,9 +34,7 @@ def examples(documents: DataFrame) -> DataFrame:
         *_CATEGORIES,
         F.get("gateways", 0).alias("gateway"),
         F.isnotnull("replaces_order_id").cast("double").alias("is_exchange"),
-        log_size(F.array_size("line_items")).alias("log_lines"),
-        log_size(list_total(F.col("line_items"), lambda item: item["quantity"])).alias("log_units"),
-        log_size(F.col("subtotal")).alias("log_subtotal"),
+        *(F.log1p(at_least_zero(F.col(name))).alias(f"log_{name}") for name in _SIZES),
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.refunds import total_paid
-from tillbook.operators.skew import join_with_null_keys, lookup_side, with_running_total
+from tillbook.operators.sizes import lookup_side
+from tillbook.operators.skew import join_with_null_keys, with_running_total
 from tillbook.operators.versions import current_orders
 from tillbook.sources.workspace import materialized
 

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import broadcast_within_limit, lookup_side
+from tillbook.operators.sizes import broadcast_within_limit, lookup_side
 from tillbook.operators.versions import current_orders
-from tillbook.sources.workspace import materialized
+from tillbook.sources.workspace import materialized, written
 
 
 def original_sales(documents: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         known = reduce(DataFrame.unionByName, finished_parts, paths)
         onward = broadcast_within_limit(known.toDF(*(f"next_{name}" for name in known.columns)), link_count)
         at_root = F.col("next_order_id").isNull()
-        advanced = materialized(
+        advanced = written(
             paths.join(onward, F.col("ancestor") == F.col("next_order_id"), "left").select(
                 "order_id",
                 F.coalesce("next_ancestor", "ancestor").alias("ancestor"),

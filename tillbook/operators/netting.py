@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import refunds as refund_lists
 from tillbook.functions.money import MONEY, or_zero, total
-from tillbook.sources.documents import typed_orders
+from tillbook.functions.preselection import may_concern, may_have_refunds
+from tillbook.sources.documents import preselected, typed_orders
 
 
 class Mode(StrEnum):
@@ -88,12 +89,18 @@ def pooled_totals_of_refunded(orders: DataFrame) -> DataFrame:
 
 
 def _orders_of(documents: DataFrame, month: str) -> DataFrame:
-    return typed_orders(documents, "order_month", "refunds").where(F.col("order_month") == month)
+    orders = typed_orders(preselected(documents, may_concern([month])), "order_month", "refunds")
+    return orders.where(F.col("order_month") == month)
+
+
+def _netted_refunds(documents: DataFrame, month: str) -> DataFrame:
+    refunded = preselected(documents, may_have_refunds())
+    return _orders_of(refunded, month).select("order_id", F.inline(same_month_refunds()))
 
 
 def netted_transactions(documents: DataFrame, month: str) -> DataFrame:
     """The paying transactions of the month's refunds on the month's orders."""
-    refunds = _orders_of(documents, month).select("order_id", F.inline(same_month_refunds()))
+    refunds = _netted_refunds(documents, month)
     payments = refunds.select("order_id", "refund_at", F.inline(refund_lists.payments(F.col("transactions"))))
     return payments.select(
         "order_id",
@@ -105,7 +112,7 @@ def netted_transactions(documents: DataFrame, month: str) -> DataFrame:
 
 def netted_taxes(documents: DataFrame, month: str) -> DataFrame:
     """The tax of the month's refunds on the month's orders, summed over all listings of a refund."""
-    refunds = _orders_of(documents, month).select("order_id", F.inline(same_month_refunds()))
+    refunds = _netted_refunds(documents, month)
     return refunds.groupBy("order_id", "refund_id", F.col("refund_at").alias("refund_created_at")).agg(
         F.count("*").alias("listings"), total("refund_tax").alias("refund_tax")
     )
@@ -125,7 +132,8 @@ def netted_totals(documents: DataFrame, month: str) -> DataFrame:
 
 def multiply_counted(documents: DataFrame) -> DataFrame:
     """The orders of any month whose refunds the standard report counts more than once."""
-    compared = pooled_totals_of_refunded(typed_orders(documents, "order_month", "refunds")).select(
+    orders = typed_orders(preselected(documents, may_have_refunds()), "order_month", "refunds")
+    compared = pooled_totals_of_refunded(orders).select(
         "order_id",
         "order_month",
         "refund_groups",

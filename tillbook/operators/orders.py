@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import channel_flags, tag_list
 from tillbook.functions.money import total
 from tillbook.functions.periods import day_text, month_of
+from tillbook.functions.preselection import may_be_near_month_end
 from tillbook.operators.versions import current_orders
 from tillbook.policy import CHANNEL_WORDS
-from tillbook.sources.documents import typed_orders
+from tillbook.sources.documents import preselected, typed_orders
 
 
 def month_preview(flat_orders: DataFrame, month: str, limit: int) -> DataFrame:
@@ -88,6 +89,7 @@ def times_that_change_month_in_utc(documents: DataFrame) -> DataFrame:
     refund_times = F.transform(
         "refunds", lambda refund: time("refund", refund["refund_at"], refund["utc_offset"], refund["paid"])
     )
-    orders = typed_orders(documents, "order_at", "utc_offset", "payment_currency", "gross", "refunds")
+    candidates = preselected(documents, may_be_near_month_end())
+    orders = typed_orders(candidates, "order_at", "utc_offset", "payment_currency", "gross", "refunds")
     times = orders.select("order_id", F.inline(F.concat(F.array(order_time), refund_times)))
     return times.where(F.col("written_month") != F.col("utc_month"))

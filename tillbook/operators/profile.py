@@ -1,15 +1,13 @@
 """A profile of everything in the documents, also of keys that no report reads."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.documents import typed_orders
-
 _KINDS = {dict: "object", list: "list", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -21,35 +19,42 @@ def path_profile(documents: DataFrame) -> DataFrame:
     """
 
     # Defined in here so that they are shipped by value and executors don't need this package.
-    def places(document: dict) -> list[tuple[str, type]]:
-        found, waiting = [], list(document.items())
-        while waiting:
-            path, value = waiting.pop()
-            found.append((path, type(value)))
-            if isinstance(value, dict):
-                waiting += [(f"{path}.{key}", inner) for key, inner in value.items()]
-            elif isinstance(value, list):
-                waiting += [(f"{path}[]", inner) for inner in value]
-        return found
+    def usable_documents(batch: pa.RecordBatch) -> Iterator[dict]:
+        # `int` refuses NaN and Infinity, which Python would otherwise take for JSON.
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+        for text in batch.column("raw_json").drop_null().to_pylist():
+            try:
+                document = decoder.decode(text)
+            except (ValueError, RecursionError):
+                continue
+            if isinstance(document, dict):
+                yield document
+
+    def holders_by_place(batch: pa.RecordBatch) -> dict[tuple[str, type], list[int]]:
+        holders = defaultdict(list)
+        for number, document in enumerate(usable_documents(batch)):
+            found = list(document.items())
+            for path, value in found:
+                kind = type(value)
+                holders[path, kind].append(number)
+                if kind is dict:
+                    found += [(f"{path}.{key}", inner) for key, inner in value.items()]
+                elif kind is list:
+                    found += [(f"{path}[]", inner) for inner in value]
+        return holders
 
     def count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=float).decode
-        for batch in batches:
-            occurrences, holders = Counter(), Counter()
-            for text in batch.column("raw_json").to_pylist():
-                found = places(decode(text))
-                occurrences.update(found)
-                holders.update(set(found))
+        for holders in map(holders_by_place, batches):
             yield pa.record_batch(
                 {
                     "json_path": pa.array([path.encode(errors="replace") for path, _ in holders], pa.string()),
                     "kind": pa.array([_KINDS[kind] for _, kind in holders], pa.string()),
-                    "occurrences": pa.array([occurrences[place] for place in holders], pa.int64()),
-                    "documents": pa.array(holders.values(), pa.int64()),
+                    "occurrences": pa.array([len(numbers) for numbers in holders.values()], pa.int64()),
+                    "documents": pa.array([len(set(numbers)) for numbers in holders.values()], pa.int64()),
                 }
             )
 
-    texts = typed_orders(documents, "usable").where("usable").select("raw_json")
+    texts = documents.select("raw_json")
     counts = texts.mapInArrow(count_places, "json_path string, kind string, occurrences long, documents long")
     return counts.groupBy("json_path", "kind").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import lookup_side
+from tillbook.operators.sizes import lookup_side
 from tillbook.operators.versions import current_orders
 from tillbook.sources.documents import typed_orders
 

@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import at_least_zero, ratio, total
 from tillbook.functions.periods import month_number
+from tillbook.functions.preselection import may_have_refunds
 from tillbook.functions.refunds import dated, total_paid, total_refund_tax
 from tillbook.operators.versions import current_orders
-from tillbook.sources.documents import typed_orders
+from tillbook.sources.documents import preselected, typed_orders
 
 _COHORT = ("order_month", "payment_currency")
 
 
+def _stored_refunds(documents: DataFrame) -> DataFrame:
+    orders = typed_orders(preselected(documents, may_have_refunds()), *_COHORT, "refunds")
+    return orders.select("order_id", *_COHORT, F.inline("refunds"))
+
+
+def _refunded_orders(documents: DataFrame, *fields: str) -> DataFrame:
+    return current_orders(documents, *fields, "refunds", search=may_have_refunds()).where(F.size("refunds") > 0)
+
+
 def ledger(documents: DataFrame) -> DataFrame:
     """Every refund in every stored document, and whether it falls before, in or after its order's month."""
-    refunds = typed_orders(documents, *_COHORT, "refunds").select("order_id", *_COHORT, F.inline("refunds"))
     refunded, ordered = F.col("refund_month"), F.col("order_month")
     timing = (
         F.when(refunded == ordered, "same_month")
@@ -22,7 +31,7 @@ def ledger(documents: DataFrame) -> DataFrame:
         .when(refunded < ordered, "earlier_month")
     )
     figures = ["paying_transactions", "paid", "refund_tax", timing.alias("timing")]
-    return refunds.select("order_id", "refund_id", "refund_at", "refund_month", *_COHORT, *figures)
+    return _stored_refunds(documents).select("order_id", "refund_id", "refund_at", "refund_month", *_COHORT, *figures)
 
 
 def transaction_treatments(documents: DataFrame) -> DataFrame:
@@ -30,7 +39,7 @@ def transaction_treatments(documents: DataFrame) -> DataFrame:
 
     It looks at a transaction's currency only, so it also counts those that failed or were voided.
     """
-    refunds = typed_orders(documents, "order_month", "refunds").select("order_id", "order_month", F.inline("refunds"))
+    refunds = _stored_refunds(documents)
     transactions = refunds.select("order_id", "order_month", "refund_month", F.inline("transactions"))
     treatment = (
         F.when(F.col("order_month").isNull() | F.col("refund_month").isNull(), "no_month")
@@ -53,7 +62,7 @@ def over_refunded(documents: DataFrame) -> DataFrame:
         return F.when(F.col(charged).isNotNull(), at_least_zero(F.col(returned) - F.col(charged)))
 
     fields = [*_COHORT, "gross", "tax"]
-    totals = current_orders(documents, *fields, "refunds", where=F.size("refunds") > 0).select(
+    totals = _refunded_orders(documents, *fields).select(
         "order_id",
         *fields,
         F.size("refunds").alias("refunds"),
@@ -69,8 +78,7 @@ def most_refunded(documents: DataFrame, places: int) -> DataFrame:
 
     Spark applies the limit on `place` before the shuffle too, so no task gets a whole month.
     """
-    has_refunds = F.col("payment_currency").isNotNull() & (F.size("refunds") > 0)
-    orders = current_orders(documents, *_COHORT, "gross", "refunds", where=has_refunds)
+    orders = _refunded_orders(documents, *_COHORT, "gross").where("payment_currency is not null")
     order, board = ["order_id", "order_month", "gross"], ["refund_month", "payment_currency"]
     per_month = (
         orders.select(*order, "payment_currency", F.inline(dated(F.col("refunds"))))

@@ -6,6 +6,7 @@ so one pass over the documents builds any number of months.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import channel_flags, counts_as_sale
 from tillbook.functions.money import at_least_zero, total, zero
 from tillbook.functions.periods import day_text, month_of
+from tillbook.functions.preselection import may_concern
 from tillbook.functions.refunds import listed_once
 from tillbook.operators import netting, versions
 from tillbook.operators.netting import Mode
-from tillbook.operators.skew import lookup_side
+from tillbook.operators.sizes import lookup_side
+from tillbook.sources.documents import typed_orders
 from tillbook.sources.tables import SCHEMAS
+from tillbook.sources.workspace import materialized
 
 MONTH = "order_month_yyyymm"
 GROSS, TAX, NET = "shown_gross_presentment", "shown_tax_presentment", "shown_net_presentment"
@@ -161,11 +165,38 @@ def report_rows(entries: DataFrame) -> DataFrame:
 
 def corrected_entries(documents: DataFrame, month: str) -> DataFrame:
     """The amounts of a month's corrected report, with the id of the refund behind each refund row."""
-    orders = versions.current_orders(documents, *BOOKING_FIELDS, "refund_months", where=books_in([month]))
+    orders = versions.current_orders(documents, *BOOKING_FIELDS, search=may_concern([month]))
     entries = book_each(orders, Mode.CORRECTED).where(F.col(MONTH) == month)
     return entries.select("order_id", "row_kind", "refund.refund_id", "payment_currency", GROSS, TAX, NET)
 
 
+def correction_bridge(documents: DataFrame) -> DataFrame:
+    """Per month and currency, the steps that lead from the `standard` totals to the `corrected` ones.
+
+    `repeated_documents` is the change from booking only each order's current document, and
+    `multiplied_refunds` the further change from counting each of its refunds once.
+    """
+    typed = typed_orders(versions.with_tie_break(documents), "usable", *BOOKING_FIELDS)
+    stored = materialized(typed.select("order_id", "loaded_at", versions.TIE_BREAK, "usable", *BOOKING_FIELDS))
+    current = versions.current_orders(stored, *BOOKING_FIELDS)
+    # Each way of booking, with the sign that its totals have in the steps.
+    books = [
+        (book_pooled(stored), {"standard": 1, "repeated_documents": -1}),
+        (book_each(current), {"repeated_documents": 1, "multiplied_refunds": -1}),
+        (book_each(current, Mode.CORRECTED), {"multiplied_refunds": 1, "corrected": 1}),
+    ]
+    keys, amounts = [MONTH, "payment_currency"], ["gross", "tax", "net"]
+
+    def signed_totals(entries: DataFrame, signs: dict[str, int]) -> DataFrame:
+        totals = entries.groupBy(*keys).agg(F.count("*").alias("report_rows"), *shown_totals(*amounts))
+        steps = F.map_from_arrays(F.lit(list(signs)), F.lit(list(signs.values())))
+        return totals.select("*", F.explode(steps).alias("step", "sign"))
+
+    parts = reduce(DataFrame.unionByName, (signed_totals(*book) for book in books))
+    sums = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in ["report_rows", *amounts])
+    return parts.groupBy(*keys, "step").agg(*sums)
+
+
 def restatement(documents: DataFrame, events: DataFrame, closed_through: str) -> DataFrame:
     """How each order would change the summed figures of closed months if the feed were applied.
 

@@ -4,37 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tillbook.sources.workspace import materialized
 
-# The most that is ever broadcast, in bytes. The session setting overrides it; 0 turns it off.
-BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastLimitBytes"
-_BROADCAST_LIMIT = 64 * 1024 * 1024
-_VALUE_BYTES = 16
-
-
-def broadcast_within_limit(rows: DataFrame, row_bound: int, text_bytes: int = 0) -> DataFrame:
-    """Mark rows for broadcast if the bound on their size allows it; else leave them to a shuffle join."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
-    size = row_bound * len(rows.columns) * _VALUE_BYTES + text_bytes
-    return F.broadcast(rows) if size < limit else rows
-
-
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join whose other side may have a hot key.
-
-    The rows are computed and measured. If they are few they are broadcast and the other side doesn't
-    move. Otherwise both sides are shuffled and Spark splits the hot key's partition at run time,
-    which it can't do while one side comes straight out of an aggregation.
-    """
-    if not all(isinstance(column.dataType, AtomicType) for column in rows.schema):
-        raise TypeError("only rows of plain values can be measured")
-    rows = materialized(rows)
-    texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType | BinaryType)]
-    count, *text_bytes = rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
-    return broadcast_within_limit(rows, count, sum(size or 0 for size in text_bytes))
-
 
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on columns of the same names in which null matches null."""

@@ -1,9 +1,11 @@
 """Orders held against the VAT table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio, total
+from tillbook.operators.netting import Mode
+from tillbook.operators.report import BOOKING_FIELDS, MONTH, book_each, shown_totals
 from tillbook.operators.vat_ranges import RANGE_COLUMNS, with_every_range, with_vat_range
 from tillbook.operators.vat_rates import RATE_KEY
 from tillbook.operators.versions import current_orders
@@ -75,8 +77,23 @@ def due_by_range(documents: DataFrame, rates: DataFrame) -> DataFrame:
     totals = rated.groupBy("order_month", *RATE_KEY, "payment_currency", "standard_rate").agg(
         F.count("*").alias("orders"), total("gross").alias("gross"), total("tax").alias("charged_tax")
     )
+    return totals.withColumn("due_tax", _tax_within_gross())
+
+
+def booked_by_range(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    """The corrected report's amounts per month and range, and the tax due on that gross after refunds.
+
+    Destinations without a range are kept, with null bounds, so the totals agree with the report's.
+    """
+    orders = with_vat_range(current_orders(documents, *BOOKING_FIELDS, *DESTINATION), rates)
+    groups = book_each(orders, Mode.CORRECTED).groupBy(MONTH, *RATE_KEY, "payment_currency", "standard_rate")
+    rows = (F.count_if(F.col("row_kind") == kind).alias(f"{kind}_rows") for kind in ("order", "refund"))
+    return groups.agg(*rows, *shown_totals("gross", "tax", "net")).withColumn("due_tax", _tax_within_gross())
+
+
+def _tax_within_gross() -> Column:
     rate = F.col("standard_rate")
-    return totals.withColumn("due_tax", ratio(F.col("gross").cast("double") * rate, 1 + rate))
+    return ratio(F.col("gross").cast("double") * rate, 1 + rate)
 
 
 def rate_change_effects(documents: DataFrame, old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:

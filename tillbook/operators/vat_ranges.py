@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.postcodes import GREATEST_POSTCODE_NUMBER, POSTCODE_BLOCKS, postcode_block
-from tillbook.operators.skew import broadcast_within_limit
+from tillbook.operators.sizes import broadcast_within_limit
 from tillbook.policy import LAST_POSTCODE, NO_POSTCODE
 
 _COUNTRY = "shipping_country_code"

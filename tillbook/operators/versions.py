@@ -1,59 +1,63 @@
 """Which version of an order counts, among stored documents and events of the change feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import last_per_key, lookup_side, with_next_value
-from tillbook.sources.documents import typed_orders
+from tillbook.operators.sizes import VALUE_BYTES, broadcast_limit, lookup_side, reads_little
+from tillbook.operators.skew import last_per_key, with_next_value
+from tillbook.sources.documents import preselected, typed_orders
 from tillbook.sources.workspace import materialized
 
-# The filter of tied rows has at most this many words of 64 bits, however large the table is.
-_TIE_FILTER_WORDS = 4 * 1024 * 1024
+TIE_BREAK = "text_if_tied"
 
 
-def current_orders(documents: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
+def current_orders(documents: DataFrame, *columns: str, search: Column | None = None) -> DataFrame:
     """Each order's current document: `order_id` and the named typed fields or input columns.
 
     That is its usable row loaded last. Of rows loaded at the same instant the greatest text wins,
     then the greatest `customer_id`. Documents are parsed where they are read and only the typed
     fields are shuffled, along with the few texts that may have to break a tie.
 
-    `where` keeps the orders whose current document meets it. A row that doesn't must still be able
-    to supersede one that does, but it goes through the shuffle without its fields.
+    An order whose only row fails the `search` of `preselection` may be left out unparsed. The rows of
+    a repeated order all stay, since one that fails can supersede one that doesn't.
     """
     if "raw_json" in columns:
         tie_break = "raw_json"
+    elif search is None:
+        documents, tie_break = with_tie_break(documents), TIE_BREAK
     else:
-        documents, tie_break = _with_text_if_tied(documents), "text_if_tied"
+        marked = with_tie_break(documents, shared=["order_id"])
+        documents, tie_break = preselected(marked, F.isnotnull(TIE_BREAK) | search), TIE_BREAK
     order = ["loaded_at", tie_break, *(["customer_id"] if "customer_id" in columns else [])]
     fields = [name for name in columns if name not in documents.columns]
     usable = typed_orders(documents, "usable", *fields).where("usable")
-    content = [name for name in columns if name not in order]
-    if where is None:
-        current = last_per_key(usable.select("order_id", *order, *content), ["order_id"], order)
-    else:
-        candidates = usable.select("order_id", *order, F.when(where, F.struct(*content)).alias("content"))
-        current = last_per_key(candidates, ["order_id"], order).where("content is not null")
-        current = current.select("*", "content.*")
-    return current.select("order_id", *columns)
+    candidates = usable.select(*dict.fromkeys(["order_id", *order, *columns]))
+    return last_per_key(candidates, ["order_id"], order).select("order_id", *columns)
 
 
-def _with_text_if_tied(documents: DataFrame) -> DataFrame:
-    """Add `text_if_tied`: the text of every row that shares its order and load time with another.
+def with_tie_break(documents: DataFrame, shared: Sequence[str] = ("order_id", "loaded_at")) -> DataFrame:
+    """Add `TIE_BREAK`: the text of at least every row that has its `shared` columns in common with another.
 
-    A scan of those two columns alone fills a Bloom filter with one hash. A false positive only
-    carries a text that wasn't needed, so the outcome is exact however full the filter gets.
+    A scan of those columns alone fills a Bloom filter with one hash, whose number of 64-bit words
+    follows from the broadcast limit and not from the data. A false positive only carries a text that
+    wasn't needed, so the outcome is exact however full the filter gets.
     """
-    load = F.xxhash64("order_id", "loaded_at")
+    if TIE_BREAK in documents.columns:
+        return documents
+    if reads_little(documents):
+        return documents.withColumn(TIE_BREAK, F.col("raw_json"))
+    digest, most_words = F.xxhash64(*shared), max(1, broadcast_limit(documents) // (2 * VALUE_BYTES))
     slot = {
-        "tie_word": F.pmod(F.shiftright(load, 6), F.lit(_TIE_FILTER_WORDS)),
-        "tie_bit": F.pmod(load, F.lit(64)).cast("int"),
+        "tie_word": F.pmod(F.shiftright(digest, 6), F.lit(most_words)),
+        "tie_bit": F.pmod(digest, F.lit(64)).cast("int"),
     }
-    tied = documents.groupBy("order_id", "loaded_at").count().where("count > 1").withColumns(slot)
+    tied = documents.groupBy(*shared).count().where("count > 1").withColumns(slot)
     words = tied.groupBy("tie_word").agg(F.expr("bit_or(shiftleft(1L, tie_bit))").alias("tie_bits"))
     marked = documents.withColumns(slot).join(F.broadcast(words), "tie_word", "left")
     text_if_tied = F.when(F.getbit("tie_bits", "tie_bit") == 1, F.col("raw_json"))
-    return marked.select(*documents.columns, text_if_tied.alias("text_if_tied"))
+    return marked.select(*documents.columns, text_if_tied.alias(TIE_BREAK))
 
 
 def typed_events(events: DataFrame, *fields: str) -> DataFrame:

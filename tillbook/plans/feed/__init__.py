@@ -9,7 +9,8 @@ from tillbook.jobs.documents import DocumentStore, store_history
 from tillbook.plans.defaults import CLOSED_THROUGH
 from tillbook.sources.tables import read_documents, read_events, read_rates, table_path
 from tillbook.sources.workspace import trial_location
-from tillbook.streaming.consumer import feed_stream
+from tillbook.streaming.consumer import feed_stream, line_stream
+from tillbook.streaming.ingest import DocumentIngest
 from tillbook.streaming.monitors import FeedHealth, VatAlerts
 from tillbook.streaming.orders import CurrentOrders, MonthlyTotals
 from tillbook.streaming.refunds import ClosedMonthRefunds, RefundTransactions
@@ -66,3 +67,8 @@ def stream_vat_alerts(spark: SparkSession, data_dir: str, *, location: str | Non
 def stream_feed_hourly(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
     """Watch the feed hour by hour: volume, deletes, broken documents and late arrivals."""
     return FeedHealth(spark, location or trial_location(spark)).catch_up(_feed(spark, data_dir))
+
+
+def ingest_document_files(spark: SparkSession, folder: str, *, location: str | None = None) -> DataFrame:
+    """Read a folder's new files of one document per line into typed tables, and count what is stored."""
+    return DocumentIngest(spark, location or trial_location(spark)).catch_up(line_stream(spark, folder))

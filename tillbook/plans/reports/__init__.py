@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.consolidate import consolidate
 from tillbook.jobs.export import ReportExport
 from tillbook.jobs.refresh import RefreshedReports
 from tillbook.jobs.reports import ReportStore
+from tillbook.jobs.typed_orders import TypedOrders
 from tillbook.operators import report
 from tillbook.operators.netting import Mode
 from tillbook.operators.report import GROSS, MONTH, NET, TAX
@@ -20,11 +22,32 @@ def monthly_report(
     *,
     month: str = REPORT_MONTH,
     mode: Mode = Mode.STANDARD,
+    in_reading_order: bool = False,
     location: str | None = None,
 ) -> DataFrame:
     """Build and store a month's report: its orders net of its refunds, and its refunds on other orders."""
     store = ReportStore(spark, location or trial_location(spark))
     store.build(read_documents(spark, data_dir), [month], mode)
+    return store.in_reading_order(month) if in_reading_order else store.table.read([month])
+
+
+def monthly_report_from_typed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: str = REPORT_MONTH,
+    reuse_typed: bool = False,
+    location: str | None = None,
+) -> DataFrame:
+    """Parse all documents into a typed table, then build a month's report from that month's folder alone.
+
+    With `reuse_typed`, the typed table that an earlier run left at the location is used as it is.
+    """
+    location = location or trial_location(spark)
+    typed, store = TypedOrders(spark, f"{location}/typed"), ReportStore(spark, location)
+    if not reuse_typed:
+        typed.load(read_documents(spark, data_dir))
+    store.build(typed.booked_in([month]), [month])
     return store.table.read([month])
 
 
@@ -33,6 +56,11 @@ def monthly_report_corrected(spark: SparkSession, data_dir: str, *, month: str =
     return report.corrected_entries(read_documents(spark, data_dir), month)
 
 
+def report_correction_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's standard totals are from the corrected ones, and for which of the two causes."""
+    return report.correction_bridge(read_documents(spark, data_dir))
+
+
 def month_close_run(
     spark: SparkSession, data_dir: str, *, month: str = REPORT_MONTH, location: str | None = None
 ) -> DataFrame:
@@ -86,3 +114,11 @@ def report_sorted_export(spark: SparkSession, data_dir: str, *, location: str |
     export = ReportExport(spark, location or trial_location(spark))
     export.replace(read_reports(spark, data_dir))
     return export.numbered_lines(*report.READING_ORDER)
+
+
+def consolidate_monthly_tables(
+    spark: SparkSession, folder: str, *, prefix: str = "sales", location: str | None = None
+) -> DataFrame:
+    """Move a folder's tables `<prefix>_yyyyMM` into one table by month, and give its control totals."""
+    table = consolidate(spark, folder, prefix, location or trial_location(spark))
+    return control_totals(table.read()).drop("order_rows")

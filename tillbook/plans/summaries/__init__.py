@@ -4,13 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.reports import ReportStore
 from tillbook.operators import balances, summaries
 from tillbook.plans.defaults import SUMMARY_MONTHS
 from tillbook.sources.tables import read_reports
 
 
-def sales_summary(spark: SparkSession, data_dir: str, *, months: Sequence[str] = SUMMARY_MONTHS) -> DataFrame:
-    """Tax, gross and net by month, country, currency and channel; each minor market keeps its own row."""
+def sales_summary(
+    spark: SparkSession, data_dir: str, *, months: Sequence[str] = SUMMARY_MONTHS, from_store: bool = False
+) -> DataFrame:
+    """Tax, gross and net by month, country, currency and channel; each minor market keeps its own row.
+
+    With `from_store`, the folder is the location at which monthly reports were built.
+    """
+    if from_store:
+        return ReportStore(spark, data_dir).summary(months)
     return summaries.sales_by_market(read_reports(spark, data_dir), months)
 
 

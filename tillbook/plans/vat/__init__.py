@@ -66,3 +66,8 @@ def vat_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = read_rates(spark, data_dir)
     merged = vat_rates.merged_rates(rates, read_table(spark, data_dir, "vat_rate_changes"))
     return vat_checks.rate_change_effects(read_documents(spark, data_dir), rates, materialized(merged))
+
+
+def vat_booked_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and tax after refunds by month and range: what each zone's declaration has to show."""
+    return vat_checks.booked_by_range(read_documents(spark, data_dir), read_rates(spark, data_dir))

@@ -14,7 +14,7 @@ from tillbook.functions import defects, json_values, pricing
 from tillbook.functions.labels import one_line
 from tillbook.functions.periods import month_of
 from tillbook.functions.postcodes import postcode_number
-from tillbook.functions.refunds import refund_months, typed_refunds
+from tillbook.functions.refunds import refund_times, typed_refunds
 from tillbook.policy import SALES_TAX_COUNTRY
 
 # Numbers are declared as variants: they come as JSON numbers or as strings and must stay exact.
@@ -35,7 +35,7 @@ DOCUMENT_SCHEMA = {
     "shipping_address": "struct<country_code: string, province_code: string, zip: string>",
     "subtotal_price_set": _MONEY_SET,
     "total_tax_set": _MONEY_SET,
-    "line_items": "array<struct<sku: string, title: string, quantity: variant, price: variant>>",
+    "line_items": "array<struct<quantity: variant>>",
     "tax_lines": f"array<struct<rate: variant, price_set: {_MONEY_SET}>>",
     "shipping_lines": f"""array<struct<
         title: string,
@@ -66,6 +66,10 @@ def _as_is(value: Column) -> Column:
     return value
 
 
+def _count(entries: Column) -> Column:
+    return F.coalesce(F.array_size(entries), F.lit(0))
+
+
 def _declared(key: str) -> Field:
     """A key in its declared type. A part of another kind becomes null and leaves the rest intact."""
     declared = DOCUMENT_SCHEMA[key]
@@ -74,8 +78,13 @@ def _declared(key: str) -> Field:
     return Field(lambda value: F.try_variant_get(value, "$", declared), f"raw.{key}")
 
 
-def _state(address: Column) -> Column:
-    return F.when(address["country_code"] == SALES_TAX_COUNTRY, address["province_code"])
+def _of_address(key: str) -> Field:
+    """One text of the address. Most jobs need only the country, and each text has its price."""
+    return Field(lambda address: F.try_variant_get(address, f"$.{key}", "string"), "raw.shipping_address")
+
+
+def _state(country: Column, province: Column) -> Column:
+    return F.when(country == SALES_TAX_COUNTRY, province)
 
 
 FIELDS = {
@@ -92,16 +101,18 @@ FIELDS = {
     "order_month": Field(month_of, "order_at"),
     "utc_offset": Field(json_values.offset_minutes, "_created_at"),
     # Where to
-    "shipping_country_code": Field(lambda address: address["country_code"], "_shipping_address"),
-    "shipping_state_code": Field(_state, "_shipping_address"),
-    "shipping_zip": Field(lambda address: address["zip"], "_shipping_address"),
+    "shipping_country_code": _of_address("country_code"),
+    "_province": _of_address("province_code"),
+    "shipping_state_code": Field(_state, "shipping_country_code", "_province"),
+    "shipping_zip": _of_address("zip"),
     "postcode_number": Field(postcode_number, "shipping_zip"),
     # Paid how
     "payment_currency": Field(F.coalesce, "_presentment_currency", "_currency"),
     "gateways": Field(_as_is, "_payment_gateway_names"),
     "payment_gateway_names": Field(json_values.compact_json, "raw.payment_gateway_names"),
     # How much
-    "line_items": Field(pricing.line_items, "_line_items"),
+    "line_count": Field(_count, "_line_items"),
+    "units": Field(pricing.units, "_line_items"),
     "shipping_lines": Field(pricing.shipping_lines, "_shipping_lines"),
     "tax_lines": Field(pricing.tax_lines, "_tax_lines"),
     "tax_rate": Field(pricing.first_rate, "_tax_lines"),
@@ -111,9 +122,10 @@ FIELDS = {
     "gross": Field(pricing.gross, "subtotal", "shipping", "tax", "shipping_country_code"),
     "net": Field(pricing.net, "gross", "tax"),
     "refunds": Field(typed_refunds, "_refunds", "payment_currency"),
-    "refund_months": Field(refund_months, "_refunds"),
+    "refund_times": Field(refund_times, "_refunds"),
+    "refund_months": Field(lambda times: F.transform(times, month_of), "refund_times"),
     "refund_ids": Field(lambda refunds: refunds["id"], "_refunds"),
-    "refund_count": Field(lambda refunds: F.coalesce(F.array_size(refunds), F.lit(0)), "_refunds"),
+    "refund_count": Field(_count, "_refunds"),
     # What is wrong
     "unreadable_number": Field(
         defects.has_unreadable_number,
@@ -124,22 +136,32 @@ FIELDS = {
         "_refunds",
     ),
     "not_a_list": Field(defects.has_wrong_list, "raw.refunds", "raw.tax_lines", "raw.shipping_lines"),
-    "inner_not_a_list": Field(defects.has_wrong_inner_list, "raw.shipping_lines", "raw.refunds"),
-    "undated_refund": Field(lambda months: F.exists(months, F.isnull), "refund_months"),
+    "inner_not_a_list": Field(
+        defects.has_wrong_inner_list, "_shipping_lines", "_refunds", "raw.shipping_lines", "raw.refunds"
+    ),
+    "undated_refund": Field(lambda times: F.exists(times, F.isnull), "refund_times"),
 }
+TYPED_FIELDS = tuple(name for name in FIELDS if not name.startswith("_"))
 
 
 def typed_orders(rows: DataFrame, *fields: str) -> DataFrame:
-    """Add the named `FIELDS` to rows that hold an order document in `raw_json`.
+    """Add the named `TYPED_FIELDS` from the document in `raw_json`, unless the rows have them already.
 
     No row is dropped and no value raises. A text that isn't exactly one JSON object is not
     `usable` and reads like an empty document.
     """
+    if set(fields) <= set(rows.columns):
+        return rows
     keys = {key: "string" if DOCUMENT_SCHEMA[key] == "string" else "variant" for key in _keys_behind(fields)}
     parsed = rows.withColumn("raw", json_values.whole_object(F.col("raw_json"), keys))
     return _with_fields(parsed, fields, set()).select(*dict.fromkeys([*rows.columns, *fields]))
 
 
+def preselected(rows: DataFrame, search: Column | None) -> DataFrame:
+    """Drop the documents that fail a search of `preselection`. Rows that are typed already all stay."""
+    return rows.where(search) if search is not None and "raw_json" in rows.columns else rows
+
+
 def _keys_behind(names: Iterable[str]) -> list[str]:
     keys = []
     for name in names:

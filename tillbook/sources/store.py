@@ -1,16 +1,16 @@
-"""Result tables that change all at once or not at all: write to a new folder, then publish it.
+"""Result tables that change all at once or not at all: Spark writes a new folder, then it is published.
 
-    <location>/data/<write>/...           files, never changed once written
+    <location>/data/<number>-<id>/...     Parquet files, never changed once written
     <location>/releases/<number>.json     which folders make up the table; the highest number counts
 
-A job that stops before it publishes leaves the table as it was, and a job may read the table that it
-replaces. Nothing is deleted, so every earlier close can still be read for an audit. A table has one
-writer at a time.
+Overwriting in place would leave a month missing or half there if the job stopped at the wrong moment,
+and Spark can't overwrite files that the same job reads. Nothing is deleted, so every earlier close can
+still be read for an audit. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ from tillbook.sources.files import Folder
 MONTH_FOLDER = "month"
 NO_MONTH = "none"
 
+# How many appends of one size gather before they are written again as one.
+GATHERED_APPENDS = 8
+
 
 @dataclass(frozen=True)
 class Release:
@@ -32,6 +35,10 @@ class Release:
     folders: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int | None = None
 
+    def only(self, keep: Callable[[str], bool]) -> "Release":
+        """The same state with only the folders that pass a test."""
+        return replace(self, folders={month: list(filter(keep, folders)) for month, folders in self.folders.items()})
+
 
 class StoredTable:
     """A Parquet table. With `month_column` it can be read and replaced month by month."""
@@ -73,6 +80,13 @@ class StoredTable:
         chosen = folders if months is None else dict.fromkeys(months)
         return [f"{self.location}/{folder}" for month in chosen for folder in folders.get(month, [])]
 
+    def superseded_paths(self) -> list[str]:
+        """The writes that only earlier releases or stopped jobs used, for the owner to archive or delete."""
+        number = self.release_number()
+        used = {folder.split("/")[1] for folders in self.release(number).folders.values() for folder in folders}
+        unused = (f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names() if name not in used)
+        return [f"{self.location}/{folder}" for folder in unused if _written_for(folder) <= number]
+
     def read(self, months: Iterable[str] | None = None, release: Release | None = None) -> DataFrame:
         """The table's rows. Files of months that aren't asked for aren't even listed."""
         release = release or self.release()
@@ -80,25 +94,34 @@ class StoredTable:
             raise FileNotFoundError(f"no table was published at {self.location}")
         return self._read_files(self.paths(months, release), StructType.fromJson(release.schema))
 
-    def replace(
-        self, rows: DataFrame, months: Iterable[str] | None = None, batch_id: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, months: Iterable[str] | None = None, batch_id: int | None = None) -> None:
         """Make `rows` the whole table or, with `months`, all that these months hold."""
         if not self.holds_batch(batch_id):
             self.publish(self.draft(rows), months, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to the table."""
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, settle: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows to the table. `settle`, if given, reduces whatever is written together.
+
+        Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. A stream thus
+        leaves few folders behind however long it runs, and no row is written more than a few times.
+        """
         if self.holds_batch(batch_id):
             return
-        draft = self.draft(rows)
-        stored = self._folders_beside(draft)
-        grown = {month: stored.get(month, []) + folders for month, folders in draft.folders.items()}
-        self._record(draft, stored | grown, batch_id)
+        present = self._release_beside(rows.schema)
+        first = _first_gathered(self.release_number() + 1)
+        gathered = present.only(lambda folder: _written_for(folder) >= first)
+        if self.paths(release=gathered):
+            rows = self.read(release=gathered).unionByName(rows)
+        draft = self.draft(settle(rows) if settle else rows)
+        kept = present.only(lambda folder: _written_for(folder) < first).folders
+        grown = {month: kept.get(month, []) + folders for month, folders in draft.folders.items()}
+        self._record(Release(draft.schema, kept | grown, batch_id))
 
     def recreate(self, schema: StructType) -> None:
         """Make the table an empty one with this schema."""
-        self._record(Release(schema.toNullable().jsonValue()), {}, None)
+        self._record(Release(schema.toNullable().jsonValue()))
 
     def draft(self, rows: DataFrame) -> Release:
         """Write rows without publishing them, so that they can be read back and checked first."""
@@ -114,24 +137,24 @@ class StoredTable:
 
     def publish(self, draft: Release, months: Iterable[str] | None = None, batch_id: int | None = None) -> None:
         """Put a draft in place of the table or of `months`, which become empty if it has no rows for them."""
-        if months is None:
-            self._record(draft, draft.folders, batch_id)
-            return
-        emptied = {month: [] for month in months}
-        if strays := sorted(draft.folders.keys() - emptied.keys()):
-            raise ValueError(f"rows of {strays} can't replace the months {sorted(emptied)}")
-        self._record(draft, self._folders_beside(draft) | emptied | draft.folders, batch_id)
-
-    def _folders_beside(self, draft: Release) -> dict[str, list[str]]:
-        """The published folders, once it is certain that the draft's can be read along with them."""
+        folders = draft.folders
+        if months is not None:
+            emptied = {month: [] for month in months}
+            if strays := sorted(folders.keys() - emptied.keys()):
+                raise ValueError(f"rows of {strays} can't replace the months {sorted(emptied)}")
+            folders = self._release_beside(StructType.fromJson(draft.schema)).folders | emptied | folders
+        self._record(Release(draft.schema, folders, batch_id))
+
+    def _release_beside(self, schema: StructType) -> Release:
+        """The present state, once it is certain that rows of this schema can be read along with it."""
         present = self.release()
-        if present.schema and _column_types(present.schema) != _column_types(draft.schema):
+        if present.schema and StructType.fromJson(present.schema).simpleString() != schema.simpleString():
             raise ValueError(f"the new rows don't have the columns and types of {self.location}")
-        return present.folders
+        return present
 
-    def _record(self, draft: Release, folders: Mapping[str, list[str]], batch_id: int | None) -> None:
-        last_batch = self.release().batch_id if batch_id is None else batch_id
-        release = Release(draft.schema, dict(sorted(folders.items())), last_batch)
+    def _record(self, release: Release) -> None:
+        if release.batch_id is None:
+            release = replace(release, batch_id=self.release().batch_id)
         self._releases.create_text(_release_file(self.release_number() + 1), json.dumps(asdict(release)))
 
     def _write_months(self, rows: DataFrame, path: str) -> None:
@@ -145,28 +168,17 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per key, which takes changes without being rewritten each time.
 
-    `settle` reduces any rows to the one that counts per key. Changes are stored beside the earlier
-    rows and settled on reading, so neither their order nor a repeat matters. Once `most_folders`
-    writes have gathered, the next one settles them all into a single folder.
+    `settle` reduces any rows to the one that counts per key. Changes are appended and settled against
+    the earlier rows on reading, so neither their order nor a repeat matters.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        settle: Callable[[DataFrame], DataFrame],
-        most_folders: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, location: str, settle: Callable[[DataFrame], DataFrame]):
         self.stored = StoredTable(spark, location)
         self.settle = settle
-        self.most_folders = most_folders
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys, and update those where the change wins over the stored row."""
-        if len(self.stored.paths()) < self.most_folders:
-            self.stored.append(self.settle(changes), batch_id)
-        else:
-            self.stored.replace(self.settle(self.stored.read().unionByName(changes)), batch_id=batch_id)
+        self.stored.append(changes, batch_id, self.settle)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The row that counts for each key, or for each of the given ones."""
@@ -181,5 +193,14 @@ def _release_file(number: int) -> str:
     return f"{number:08d}.json"
 
 
-def _column_types(schema: dict) -> str:
-    return StructType.fromJson(schema).simpleString()
+def _written_for(folder: str) -> int:
+    """The number of the release that a folder was written for."""
+    return int(folder.removeprefix("data/").partition("-")[0])
+
+
+def _first_gathered(number: int) -> int:
+    """The earliest release whose folders the append for this one takes in; itself if there is none."""
+    span = 1
+    while number % (span * GATHERED_APPENDS) == 0:
+        span *= GATHERED_APPENDS
+    return number - span + 1

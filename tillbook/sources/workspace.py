@@ -28,6 +28,17 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `materialized`, but as a Parquet table, for a loop that joins its result with itself.
+
+    A checkpoint inherits Spark's estimate of its size, which such a loop squares on every pass until
+    planning takes longer than the work. A table starts again from its true size.
+    """
+    path = f"{trial_location(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a stream's batch at hand for several writes. A lost part is computed again from its files."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.refunds import total_paid
 from tillbook.operators import report, versions
 from tillbook.operators.report import BOOKING_FIELDS, MONTH
-from tillbook.operators.skew import broadcast_within_limit, last_per_key
+from tillbook.operators.sizes import broadcast_within_limit
+from tillbook.operators.skew import last_per_key
 from tillbook.sources.store import KeyedTable, StoredTable
 from tillbook.sources.tables import on_every_core
 from tillbook.sources.workspace import cached

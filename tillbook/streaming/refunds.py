@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import checked_month
+from tillbook.functions.preselection import may_have_refunds
 from tillbook.operators.skew import first_per_key
 from tillbook.operators.versions import typed_events
-from tillbook.sources.documents import typed_orders
+from tillbook.sources.documents import preselected, typed_orders
 from tillbook.sources.store import KeyedTable, StoredTable
 from tillbook.sources.tables import on_every_core
 from tillbook.streaming.consumer import Consumer
@@ -20,7 +21,8 @@ from tillbook.streaming.consumer import Consumer
 
 def _listed_refunds(batch: DataFrame) -> DataFrame:
     """A row for each refund in each valid upsert, with its place in the list as `refund_no`."""
-    upserts = typed_events(on_every_core(batch), "payment_currency", "refunds").where("valid")
+    refunded = preselected(on_every_core(batch), may_have_refunds())
+    upserts = typed_events(refunded, "payment_currency", "refunds").where("valid")
     listed = upserts.select("*", F.posexplode("refunds").alias("refund_no", "refund"))
     first_event_id = F.col("event_id").alias("first_event_id")
     return listed.select("order_id", first_event_id, "received_at", "payment_currency", "refund_no", "refund.*")
@@ -82,7 +84,8 @@ class ClosedMonthRefunds(Consumer):
     def remember(self, documents: DataFrame) -> None:
         """Store the refund ids of the documents at closing, once, so that no batch has to parse them."""
         if not self.known.exists():
-            listed = typed_orders(documents, "refund_ids").select("order_id", F.explode("refund_ids"))
+            orders = typed_orders(preselected(documents, may_have_refunds()), "refund_ids")
+            listed = orders.select("order_id", F.explode("refund_ids"))
             self.known.replace(listed.toDF(*self._KEY).dropna().distinct())
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
