@@ -1,11 +1,14 @@
 """The Spark session and the folders of input tables that all tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests import awkward_shop, shop
+from tillbook.operators.sizes import SMALL_INPUT_SETTING
 from tillbook.session import get_session
+from tillbook.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +45,33 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(setting):
+    """Plan small tables as large ones are planned."""
+    setting(SMALL_INPUT_SETTING, 0)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def stopped_after(monkeypatch):
+    """A context in which a job is stopped when it is about to publish once more than the given times."""
+
+    @contextmanager
+    def stop(publications):
+        create_text, allowed = Folder.create_text, iter(range(publications))
+
+        def create_or_stop(folder, name, text):
+            if next(allowed, None) is None:
+                raise RuntimeError("stopped by the test")
+            create_text(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_text", create_or_stop)
+            yield
+
+    return stop
+
+
 @pytest.fixture
 def location(tmp_path):
     return str(tmp_path / "store")

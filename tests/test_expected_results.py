@@ -3,14 +3,50 @@
 import pytest
 
 from tests.compare import assert_as_stated
+from tillbook.operators.sizes import BROADCAST_LIMIT_SETTING
 from tillbook.plans.catalog import QUERIES
 from tillbook.plans.expected import expected_sql
 
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
 
+# One query for each join whose smaller side is broadcast only while it is small enough.
+WITH_MEASURED_JOINS = [
+    "monthly_report",
+    "report_incremental_refresh",
+    "report_restatement",
+    "report_sorted_export",
+    "exchange_chain_roots",
+    "repeated_documents",
+    "document_upsert",
+    "order_version_history",
+    "vat_rate_audit",
+    "stream_vat_alerts",
+]
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+
+def check(spark, name, data_dir):
     assert_as_stated(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_shop(spark, sample_tables, name):
+    check(spark, name, sample_tables)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_rows(spark, awkward_tables, name):
+    check(spark, name, awkward_tables)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", WITH_MEASURED_JOINS)
+def test_when_nothing_is_small_enough_to_broadcast(spark, setting, awkward_tables, name):
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    check(spark, name, awkward_tables)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_tables(spark, empty_tables, name):
+    check(spark, name, empty_tables)
