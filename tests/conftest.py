@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Half an hour off UTC and with summer time, since no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

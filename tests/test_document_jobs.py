@@ -1,4 +1,7 @@
-"""Stored documents: which version counts, how the feed changes them, and their typed copy."""
+"""Stored documents: which version counts, how the feed changes them, and their typed copy.
+
+The broken texts are made up and cut off on purpose.
+"""
 
 from pathlib import Path
 

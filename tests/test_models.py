@@ -15,6 +15,7 @@ from tillbook.models.unusual_orders import ranked_for_review
 from tillbook.models.vat_zones import proposed_ranges
 from tillbook.operators.vat_ranges import overlaps_and_gaps
 from tillbook.plans import estimates
+from tillbook.sources.workspace import materialized
 
 
 def area_under_roc(scored):
@@ -113,7 +114,7 @@ def test_zones_are_recovered_from_noisy_orders(spark):
 
 
 def test_zones_learnt_from_the_sample_shop_agree_with_its_table(spark, large_tables):
-    zones = estimates.vat_zones_from_orders(spark, large_tables).checkpoint()
+    zones = materialized(estimates.vat_zones_from_orders(spark, large_tables))
     orders = dict(rows_of(zones.groupBy("finding").sum("orders")))
     assert orders.get("other_rate", 0) < orders["confirmed"] / 50
     assert orders["new_country"] > 0

@@ -11,9 +11,10 @@ from tests.shop import documents, order, payment, refund, report_row, shipping_l
 from tillbook.jobs.reports import ReportStore
 from tillbook.operators import netting, report, summaries
 from tillbook.operators.netting import Mode
-from tillbook.operators.report import GROSS, NET, REPORT_COLUMNS, REPORT_FIELDS, TAX
+from tillbook.operators.report import GROSS, NET, REPORT_FIELDS, REPORT_TYPES, TAX
 from tillbook.operators.versions import current_orders
 from tillbook.sources.tables import read_documents
+from tillbook.sources.workspace import materialized
 
 AUGUST, OCTOBER = "2025-08-30T22:00:00-04:00", "2025-10-02T09:00:00+02:00"
 
@@ -97,7 +98,7 @@ def test_booked_figures(report_of_cases, order_id, case):
 
 def test_reading_order_is_by_day_of_month_with_unrefunded_orders_first(report_of_cases):
     assert [row.order_id for row in report_of_cases] == [11, 3, 5, 4, 6, 7, 1, 8, 9, 10, 10, 2]
-    assert tuple(report_of_cases[0].asDict()) == REPORT_COLUMNS
+    assert tuple(report_of_cases[0].asDict()) == tuple(REPORT_TYPES)
 
 
 def test_copies_of_an_order_share_their_refunds_unless_corrected(spark, location):
@@ -105,7 +106,7 @@ def test_copies_of_an_order_share_their_refunds_unless_corrected(spark, location
     assert list(map(figures, september(spark, location, copies))) == [numbers("0.21 40 5 35 9 -60")] * 2
     corrected = september(spark, location, copies, Mode.CORRECTED)
     assert list(map(figures, corrected)) == [numbers("0.21 85 19 66 9 -15")]
-    assert tuple(corrected[0].asDict()) == REPORT_COLUMNS
+    assert tuple(corrected[0].asDict()) == tuple(REPORT_TYPES)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -135,7 +136,7 @@ def test_netting_equals_pairing_every_payment_with_every_refund(spark):
 
 
 def test_booking_within_the_row_equals_booking_by_join_for_orders_stored_once(spark, awkward_tables):
-    orders = current_orders(read_documents(spark, awkward_tables), *REPORT_FIELDS).checkpoint()
+    orders = materialized(current_orders(read_documents(spark, awkward_tables), *REPORT_FIELDS))
     assert_same(report.report_rows(report.book_each(orders)), report.report_rows(report.book_pooled(orders)))
 
 

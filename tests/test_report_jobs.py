@@ -50,6 +50,14 @@ def test_a_build_lists_what_it_could_not_read(spark, location):
     assert rows_of(store.problems.read(), "order_id", "problem") == list(enumerate(problems, 1))
 
 
+def test_a_strict_build_leaves_the_month_alone_if_there_is_a_problem(spark, location):
+    store = ReportStore(spark, location)
+    store.build(documents(spark, order()), ["202509"], strict=True)
+    with pytest.raises(ValueError, match="unreadable_number"):
+        store.build(documents(spark, order(subtotal="12,50")), ["202509"], strict=True)
+    assert rows_of(store.table.read(), GROSS) == [(100,)]
+
+
 def test_a_stopped_backfill_goes_on_with_the_missing_months(spark, location, awkward_tables, stopped_after):
     store, rows = ReportStore(spark, location), read_documents(spark, awkward_tables)
     with stopped_after(3):

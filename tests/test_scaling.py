@@ -1,16 +1,18 @@
 """Hot keys are spread, broadcasts are bounded, and plans read and parse no more than they must."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of
-from tests.shop import order, stored, table
-from tillbook.operators import sizes, skew
+from tests.shop import order, payment, refund, stored, table
+from tillbook.operators import report, sizes, skew
 from tillbook.operators.exchanges import original_sales
 from tillbook.plans.catalog import QUERIES
+from tillbook.sources.documents import typed_orders
 
 
 @pytest.fixture
@@ -52,6 +54,29 @@ def test_a_lookup_side_is_broadcast_only_within_the_limit(spark, setting, plan_o
     assert ("BroadcastHashJoin" in plan_of(spark.range(1000).join(side, "id"))) == broadcast
 
 
+@pytest.mark.parametrize(("limit", "most_matches"), [(2**20, 350), (1000, 2000), (0, 10_000)])
+def test_a_possible_match_never_misses_a_key_however_small_its_filter(spark, setting, limit, most_matches):
+    setting(sizes.BROADCAST_LIMIT_SETTING, limit)
+    marked = sizes.with_possible_match(spark.range(10_000), spark.range(0, 900, 3))
+    matches = {number for (number,) in rows_of(marked.where("may_match"), "id")}
+    assert matches >= set(range(0, 900, 3))
+    assert len(matches) <= most_matches
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_copies_of_a_hot_order_are_split_when_its_refund_totals_cannot_be_broadcast(spark, setting, plan_of):
+    setting(sizes.BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    refunded = order(refunds=[refund(1, "2025-09-11T10:00:00", payment(1, "0.01"))])
+    copies = table(spark, "json_orders", [stored(1, refunded)] * 5000 + [stored(2, refunded)]).repartition(4)
+    booked = report.book_pooled(typed_orders(copies, *report.BOOKING_FIELDS)).select(report.GROSS)
+    assert set(booked.collect()) == {(50,), (Decimal("99.99"),)}
+    assert "skew=true" in plan_of(booked)
+
+
 def test_exchanges_are_followed_along_long_chains_and_not_into_loops(spark):
     chain = {number: number - 1 for number in range(1, 3000)}
     loop = {5000: 5001, 5001: 5002, 5002: 5000, 5003: 5002, 5004: 5004}

@@ -2,6 +2,8 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from tests.compare import rows_of
 from tillbook.operators.skew import last_per_key
 from tillbook.sources import store
 from tillbook.sources.store import KeyedTable, StoredTable
-from tillbook.sources.workspace import materialized, trial_location
+from tillbook.sources.workspace import materialized, shared_folder, trial_location
 
 
 @pytest.fixture
@@ -86,10 +88,17 @@ def test_a_keyed_table_shows_each_keys_winner_whatever_the_order_of_changes(spar
     assert rows_of(keyed.read(rows(("b", 0)).select("booked"))) == [("b", 2)]
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("*/rdd-*"))
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("rdd-*"))
     kept = materialized(spark.range(3))
-    assert set(shared.glob("*/rdd-*")) - before
+    assert set(shared.rglob("rdd-*")) - before
     assert kept.count() == 3
-    assert Path(trial_location(spark)).parent == shared
+    assert Path(urlparse(trial_location(spark)).path).is_relative_to(shared)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(Mock(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a"})) == "hdfs:///a"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(Mock(sparkContext=context, conf={}))

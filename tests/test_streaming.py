@@ -1,4 +1,7 @@
-"""Streaming jobs end in the same tables whatever the batches, their order, and stops in between."""
+"""Streaming jobs end in the same tables whatever the batches, their order, and stops in between.
+
+The broken texts are made up and corrupted on purpose.
+"""
 
 from random import Random
 
@@ -6,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_as_stated, rows_of
-from tests.shop import arrow_table, as_text, event, order, payment, refund
+from tests.shop import arrow_table, as_text, event, order, payment, rate, refund, table
 from tillbook.plans.catalog import QUERIES
 from tillbook.plans.defaults import CLOSED_THROUGH
 from tillbook.plans.feed import ingest_document_files
@@ -61,23 +64,25 @@ def test_shuffled_overlapping_batches_and_a_stop(
 
     job = JOBS[name](spark, location, awkward_tables)
     # Jobs with two tables stop between them in the second batch, and the others just before it.
-    with stopped_after(3 if isinstance(job, CurrentOrders | MonthlyTotals) else 1):
+    with stopped_after(3 if isinstance(job, CurrentOrders | MonthlyTotals | FeedHealth) else 1):
         job.catch_up(stream())
     result = JOBS[name](spark, location, awkward_tables).catch_up(stream())
     assert_as_stated(result, QUERIES[name], awkward_tables)
 
 
 def test_a_batch_that_was_stored_but_not_committed_still_reaches_the_state(spark, location, inbox):
-    class StopsAfterStoring(FeedHealth):
+    class StopsAfterStoring(VatAlerts):
         def absorb(self, batch, batch_id):
             super().absorb(batch, batch_id)
             raise RuntimeError("stopped by the test")
 
-    deliver(inbox, [event(1, 1, 0)])
+    rates = table(spark, "vat_rates", [rate("ES", -1, 99999, "0.1")])
+    deliver(inbox, [event(1, 1, 0, order())])
     with pytest.raises(Exception, match="stopped by the test"):
-        StopsAfterStoring(spark, location).catch_up(feed_stream(spark, str(inbox)))
-    deliver(inbox, [event(1, 1, 0), event(2, 1, 0)])
-    assert rows_of(FeedHealth(spark, location).catch_up(feed_stream(spark, str(inbox))), "events") == [(2,)]
+        StopsAfterStoring(spark, location, rates).catch_up(feed_stream(spark, str(inbox)))
+    deliver(inbox, [event(1, 1, 0, order()), event(2, 1, 0, order())])
+    alerts = VatAlerts(spark, location, rates).catch_up(feed_stream(spark, str(inbox)))
+    assert rows_of(alerts, "event_id") == [(1,), (2,)]
 
 
 def test_live_totals_follow_every_batch(spark, location, inbox):

@@ -1,6 +1,5 @@
 """The VAT table and the lookup of postcodes in it."""
 
-from datetime import date
 from decimal import Decimal
 from random import Random
 

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import StructType
 
-from tillbook.functions.money import MONEY
 from tillbook.functions.periods import checked_month, month_range
 from tillbook.functions.preselection import may_concern
 from tillbook.operators import quality, report
@@ -17,6 +16,7 @@ from tillbook.operators.summaries import sales_by_market
 from tillbook.operators.versions import current_orders
 from tillbook.sources.documents import preselected, typed_orders
 from tillbook.sources.store import StoredTable
+from tillbook.sources.tables import as_ddl
 from tillbook.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
@@ -34,17 +34,21 @@ class ReportStore:
         self.problems = StoredTable(spark, f"{location}/problems")
         self.set_aside = StoredTable(spark, f"{location}/set_aside")
 
-    def build(self, documents: DataFrame, months: Sequence[str], mode: Mode = Mode.STANDARD) -> None:
+    def build(
+        self, documents: DataFrame, months: Sequence[str], mode: Mode = Mode.STANDARD, strict: bool = False
+    ) -> None:
         """Build the months from order documents and replace them, leaving all others as they are.
 
         Problems are listed for the documents that these months book, and for those that they might
-        book if every time and list could be read.
+        book if every time and list could be read. With `strict`, a problem raises and no month changes.
         """
         doubtful = F.col("order_month").isNull() | F.col("undated_refund") | F.col("not_a_list")
         wanted = report.books_in(months) | doubtful
-        orders, rows = _book(documents, mode, wanted, quality.PROBLEM_FIELDS, may_concern(months))
+        orders = _parsed_once(documents, mode, wanted, quality.PROBLEM_FIELDS, may_concern(months))
         self.problems.replace(quality.reading_problems(orders).hint("rebalance"))
-        self.table.replace(rows.where(F.col(MONTH).isin(*months)), months)
+        if strict and (problem := self.problems.read().select("order_id", "problem").first()):
+            raise ValueError(f"found {problem.asDict()}; all problems are listed at {self.problems.location}")
+        self.table.replace(_report_rows(orders, mode, months), months)
         log.info("built %s in %s mode at %s", months, mode, self.table.location)
 
     def backfill(
@@ -67,25 +71,23 @@ class ReportStore:
 
         dates = F.array_append("refund_months", F.col("order_month"))
         wanted = F.exists(dates, lambda month: month.isNull() | is_missing(month))
-        orders, rows = _book(documents, mode, wanted, ["usable"])
+        orders = _parsed_once(documents, mode, wanted, ["usable"])
         self.set_aside.replace(report.unbookable(orders).hint("rebalance"))
         if not self.table.exists():
-            self.table.recreate(rows.schema)
+            self.table.recreate(StructType.fromDDL(as_ddl(report.REPORT_TYPES)))
 
         booked = orders.select(F.explode(report.booking_months()).alias(MONTH))
         missing = sorted(month for (month,) in booked.where(is_missing(F.col(MONTH))).distinct().collect())
         for start in range(0, len(missing), months_per_step):
             step = missing[start : start + months_per_step]
-            self.table.replace(rows.where(F.col(MONTH).isin(step)), step)
+            self.table.replace(_report_rows(orders, mode, step), step)
             log.info("backfilled %s at %s", step, self.table.location)
         return missing
 
     def take_over(self, reports: DataFrame) -> None:
         """Store the months of reports made elsewhere, unless this store has them already."""
-        amounts = [column.name for column in reports.schema if isinstance(column.dataType, DecimalType)]
-        widened = reports.withColumns({name: F.col(name).cast(MONEY) for name in amounts})
-        missing = widened.where(~F.col(MONTH).isin(self.table.months()))
-        draft = self.table.draft(missing.select(*report.REPORT_COLUMNS))
+        widened = reports.select(*(F.col(name).cast(kind) for name, kind in report.REPORT_TYPES.items()))
+        draft = self.table.draft(widened.where(~F.col(MONTH).isin(self.table.months())))
         self.table.publish(draft, months=draft.folders)
 
     def close(self, documents: DataFrame, month: str, earlier_reports: DataFrame | None = None) -> DataFrame:
@@ -111,14 +113,19 @@ class ReportStore:
         return self.table.read([month]).orderBy(*report.READING_ORDER)
 
 
-def _book(
+def _parsed_once(
     documents: DataFrame, mode: Mode, wanted: Column, more_fields: Sequence[str], search: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Parse the documents that pass `search`, once. Return the `wanted` typed orders and their report rows."""
+) -> DataFrame:
+    """The `wanted` ones among the typed orders that count in this mode, ready to be read several times."""
     fields = list(dict.fromkeys([*report.REPORT_FIELDS, "refund_months", *more_fields]))
     if Mode(mode) == Mode.CORRECTED:
-        orders = materialized(current_orders(documents, "loaded_at", *fields, search=search).where(wanted))
-        return orders, report.report_rows(report.book_each(orders, Mode.CORRECTED))
-    typed = typed_orders(preselected(documents, search), *fields)
-    orders = materialized(typed.where(wanted).select("order_id", "loaded_at", *fields))
-    return orders, report.report_rows(report.book_pooled(orders))
+        orders = current_orders(documents, "loaded_at", *fields, search=search)
+    else:
+        orders = typed_orders(preselected(documents, search), *fields)
+    return materialized(orders.where(wanted).select("order_id", "loaded_at", *fields))
+
+
+def _report_rows(orders: DataFrame, mode: Mode, months: Sequence[str]) -> DataFrame:
+    booked = orders.where(report.books_in(months))
+    entries = report.book_each(booked, mode) if mode == Mode.CORRECTED else report.book_pooled(booked)
+    return report.report_rows(entries).where(F.col(MONTH).isin(*months))

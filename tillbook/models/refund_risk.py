@@ -34,20 +34,22 @@ def examples(documents: DataFrame) -> DataFrame:
         *_CATEGORIES,
         F.get("gateways", 0).alias("gateway"),
         F.isnotnull("replaces_order_id").cast("double").alias("is_exchange"),
-        *(F.log1p(at_least_zero(F.col(name))).alias(f"log_{name}") for name in _SIZES),
+        *(F.round(F.log1p(at_least_zero(F.col(name))), 1).alias(f"log_{name}") for name in _SIZES),
     )
 
 
 def train(past: DataFrame) -> PipelineModel:
     """Fit a logistic regression to examples.
 
-    Features are hashed, so no vocabulary is collected and an unseen value simply adds nothing. One
-    blank example of each outcome is added, which keeps the fit defined for any history.
+    Equal examples are counted first, so the iterations don't pass over every order. Features are
+    hashed, so no vocabulary is collected and an unseen value simply adds nothing. One blank example
+    of each outcome is added, which keeps the fit defined for any history.
     """
     blanks = past.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("refunded"))
+    counted = past.unionByName(blanks, allowMissingColumns=True).groupBy(*_FEATURES, "refunded").count()
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**13)
-    regression = LogisticRegression(labelCol="refunded", regParam=0.01, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(past.unionByName(blanks, allowMissingColumns=True))
+    regression = LogisticRegression(labelCol="refunded", weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(counted)
 
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:

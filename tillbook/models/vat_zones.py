@@ -65,7 +65,7 @@ def with_learnt_zone(cells: DataFrame, least_orders: int) -> DataFrame:
         .withColumn("next_start", F.min("opened_at").over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("closed_at", F.coalesce(F.col("next_start") - 1, F.lit(LAST_POSTCODE)))
     )
-    opened = F.struct(F.col("opened_at").alias("learnt_from"), F.col("closed_at").alias("learnt_to"), rate.alias("learnt_rate"))
+    opened = F.expr("struct(opened_at as learnt_from, closed_at as learnt_to, rate as learnt_rate)")
     nearest = F.last(F.when(F.isnotnull("opened_at"), opened), True)
     # A cell between two zones' trusted runs may already lie beyond their border.
     zone = F.when(cell > F.col("closed_at"), nearest.over(backwards)).otherwise(nearest.over(along))

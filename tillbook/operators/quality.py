@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import lookup_side
-from tillbook.operators.versions import current_orders
+from tillbook.operators.sizes import lookup_side, with_possible_match
+from tillbook.operators.versions import current_orders, repeated_keys
 from tillbook.sources.documents import typed_orders
 
 # Defects that are a missing value, with the typed field that lacks it.
@@ -28,10 +28,6 @@ def _names_that_hold(conditions: Mapping[str, Column]) -> Column:
     return F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items()))))
 
 
-def _repeated_ids(documents: DataFrame) -> DataFrame:
-    return lookup_side(documents.groupBy("order_id").count().where("count > 1").select("order_id"))
-
-
 def defect_findings(documents: DataFrame) -> DataFrame:
     """A row for each of the `DEFECTS` that a stored document has."""
     usable = F.col("usable")
@@ -42,7 +38,8 @@ def defect_findings(documents: DataFrame) -> DataFrame:
     }
     typed = typed_orders(documents, "usable", *_MISSING.values(), *_MALFORMED)
     within = typed.select("order_id", "loaded_at", _names_that_hold(conditions).alias("defect"))
-    repeated = documents.select("order_id", "loaded_at").join(_repeated_ids(documents), "order_id", "left_semi")
+    repeated_ids = lookup_side(repeated_keys(documents, ["order_id"]))
+    repeated = documents.select("order_id", "loaded_at").join(repeated_ids, "order_id", "left_semi")
     return within.unionByName(repeated.withColumn("defect", F.lit("repeated_order")))
 
 
@@ -66,10 +63,11 @@ def reading_problems(orders: DataFrame) -> DataFrame:
 def repeated_orders(documents: DataFrame) -> DataFrame:
     """The orders stored more than once, and how their copies differ.
 
-    Only their texts are shuffled, and each different text is parsed once.
+    Hardly any texts but theirs are shuffled, and each different text is parsed once.
     """
     texts = (
-        documents.join(_repeated_ids(documents), "order_id", "left_semi")
+        with_possible_match(documents, repeated_keys(documents, ["order_id"]))
+        .where("may_match")
         .groupBy("order_id", "raw_json")
         .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
     )
@@ -87,6 +85,7 @@ def repeated_orders(documents: DataFrame) -> DataFrame:
             F.max(refunds).alias("most_refunds"),
             F.max_by("gross", F.when(usable, F.struct("last", "raw_json"))).alias("current_gross"),
         )
+        .where("copies > 1")
     )
 
 

@@ -12,20 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import channel_flags, counts_as_sale
-from tillbook.functions.money import at_least_zero, total, zero
+from tillbook.functions.money import MONEY, at_least_zero, total, zero
 from tillbook.functions.periods import day_text, month_of
 from tillbook.functions.preselection import may_concern
 from tillbook.functions.refunds import listed_once
 from tillbook.operators import netting, versions
 from tillbook.operators.netting import Mode
-from tillbook.operators.sizes import lookup_side
+from tillbook.operators.sizes import lookup_side, with_possible_match
 from tillbook.sources.documents import typed_orders
 from tillbook.sources.tables import SCHEMAS
 from tillbook.sources.workspace import materialized
 
 MONTH = "order_month_yyyymm"
 GROSS, TAX, NET = "shown_gross_presentment", "shown_tax_presentment", "shown_net_presentment"
-REPORT_COLUMNS = tuple(SCHEMAS["closed_reports"])
+REPORT_TYPES = {name: MONEY if "decimal" in kind else kind for name, kind in SCHEMAS["closed_reports"].items()}
 
 # The order in which finance reads a month. Dates are text, so the day of the month sorts first.
 READING_ORDER = ("order_date", "same_month_refund_date", "order_id")
@@ -200,10 +200,10 @@ def correction_bridge(documents: DataFrame) -> DataFrame:
 def restatement(documents: DataFrame, events: DataFrame, closed_through: str) -> DataFrame:
     """How each order would change the summed figures of closed months if the feed were applied.
 
-    Only the documents of orders that occur in the feed are parsed.
+    Hardly any documents are parsed but those of orders that occur in the feed.
     """
     fields = [*BOOKING_FIELDS, "tags"]
-    changed = documents.join(lookup_side(events.select("order_id").distinct()), "order_id", "left_semi")
+    changed = with_possible_match(documents, events.select("order_id")).where("may_match").drop("may_match")
     stored = versions.as_loaded_version(versions.current_orders(changed, "loaded_at", *fields))
     newest = versions.newest_events(versions.typed_events(events, *fields), *fields)
 

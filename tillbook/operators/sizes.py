@@ -12,18 +12,13 @@ SMALL_INPUT_SETTING = "spark.tillbook.smallInputBytes"
 _DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, SMALL_INPUT_SETTING: 16 * 1024 * 1024}
 
 # What a value of fixed width is taken to need in a broadcast table.
-VALUE_BYTES = 16
+_VALUE_BYTES = 16
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The most bytes that may be broadcast in the session of these rows."""
-    return _setting(rows, BROADCAST_LIMIT_SETTING)
-
-
 def reads_little(rows: DataFrame) -> bool:
     """Whether the inputs behind the rows are so small that an extra job would cost more than it saves."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -33,8 +28,8 @@ def reads_little(rows: DataFrame) -> bool:
 
 def broadcast_within_limit(rows: DataFrame, row_bound: int, text_bytes: int = 0) -> DataFrame:
     """Mark rows for broadcast if the bound on their size allows it; else leave them to a shuffle join."""
-    size = row_bound * len(rows.columns) * VALUE_BYTES + text_bytes
-    return F.broadcast(rows) if size < broadcast_limit(rows) else rows
+    size = row_bound * len(rows.columns) * _VALUE_BYTES + text_bytes
+    return F.broadcast(rows) if size < _setting(rows, BROADCAST_LIMIT_SETTING) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -52,3 +47,17 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType | BinaryType)]
     count, *text_bytes = rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
     return broadcast_within_limit(rows, count, sum(size or 0 for size in text_bytes))
+
+
+def with_possible_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add `may_match`: true for every row that a semi join with `keys` would keep, and for some others.
+
+    The rows don't move, however many keys there are and however hot one is. The keys fill a Bloom
+    filter with one hash, whose number of 64-bit words follows from the broadcast limit alone.
+    """
+    digest = F.xxhash64(*keys.columns)
+    most_words = max(1, _setting(rows, BROADCAST_LIMIT_SETTING) // (2 * _VALUE_BYTES))
+    slot = {"word": F.pmod(F.shiftright(digest, 6), F.lit(most_words)), "bit": F.pmod(digest, F.lit(64)).cast("int")}
+    words = keys.withColumns(slot).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    marked = rows.withColumns(slot).join(F.broadcast(words), "word", "left")
+    return marked.select(*rows.columns, F.getbit("bits", "bit").eqNullSafe(1).alias("may_match"))

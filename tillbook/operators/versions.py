@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import VALUE_BYTES, broadcast_limit, lookup_side, reads_little
+from tillbook.operators.sizes import lookup_side, reads_little, with_possible_match
 from tillbook.operators.skew import last_per_key, with_next_value
 from tillbook.sources.documents import preselected, typed_orders
 from tillbook.sources.workspace import materialized
@@ -40,24 +40,20 @@ def current_orders(documents: DataFrame, *columns: str, search: Column | None =
 def with_tie_break(documents: DataFrame, shared: Sequence[str] = ("order_id", "loaded_at")) -> DataFrame:
     """Add `TIE_BREAK`: the text of at least every row that has its `shared` columns in common with another.
 
-    A scan of those columns alone fills a Bloom filter with one hash, whose number of 64-bit words
-    follows from the broadcast limit and not from the data. A false positive only carries a text that
-    wasn't needed, so the outcome is exact however full the filter gets.
+    A scan of those columns alone finds the rows. One that is taken for such a row by mistake only
+    carries a text that wasn't needed.
     """
     if TIE_BREAK in documents.columns:
         return documents
     if reads_little(documents):
         return documents.withColumn(TIE_BREAK, F.col("raw_json"))
-    digest, most_words = F.xxhash64(*shared), max(1, broadcast_limit(documents) // (2 * VALUE_BYTES))
-    slot = {
-        "tie_word": F.pmod(F.shiftright(digest, 6), F.lit(most_words)),
-        "tie_bit": F.pmod(digest, F.lit(64)).cast("int"),
-    }
-    tied = documents.groupBy(*shared).count().where("count > 1").withColumns(slot)
-    words = tied.groupBy("tie_word").agg(F.expr("bit_or(shiftleft(1L, tie_bit))").alias("tie_bits"))
-    marked = documents.withColumns(slot).join(F.broadcast(words), "tie_word", "left")
-    text_if_tied = F.when(F.getbit("tie_bits", "tie_bit") == 1, F.col("raw_json"))
-    return marked.select(*documents.columns, text_if_tied.alias(TIE_BREAK))
+    marked = with_possible_match(documents, repeated_keys(documents, shared))
+    return marked.withColumn(TIE_BREAK, F.when(F.col("may_match"), F.col("raw_json"))).drop("may_match")
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of the key columns that are in more than one row."""
+    return rows.groupBy(*keys).count().where("count > 1").select(*keys)
 
 
 def typed_events(events: DataFrame, *fields: str) -> DataFrame:

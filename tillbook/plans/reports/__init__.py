@@ -22,12 +22,16 @@ def monthly_report(
     *,
     month: str = REPORT_MONTH,
     mode: Mode = Mode.STANDARD,
+    strict: bool = False,
     in_reading_order: bool = False,
     location: str | None = None,
 ) -> DataFrame:
-    """Build and store a month's report: its orders net of its refunds, and its refunds on other orders."""
+    """Build and store a month's report: its orders net of its refunds, and its refunds on other orders.
+
+    With `strict`, a document that can't be read in full stops the build instead of only being listed.
+    """
     store = ReportStore(spark, location or trial_location(spark))
-    store.build(read_documents(spark, data_dir), [month], mode)
+    store.build(read_documents(spark, data_dir), [month], mode, strict)
     return store.in_reading_order(month) if in_reading_order else store.table.read([month])
 
 

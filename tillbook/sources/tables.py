@@ -1,5 +1,7 @@
 """The input tables, each read against its declared schema from `<data_dir>/<name>.parquet`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.labels import FLAGS
@@ -78,9 +80,14 @@ SCHEMAS = {
 }
 
 
+def as_ddl(types: Mapping[str, str]) -> str:
+    """Columns and their types as a schema in DDL."""
+    return ", ".join(f"{column} {kind}" for column, kind in types.items())
+
+
 def schema_of(name: str) -> str:
     """An input table's schema as DDL."""
-    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+    return as_ddl(SCHEMAS[name])
 
 
 def table_path(data_dir: str, name: str) -> str:

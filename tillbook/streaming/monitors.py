@@ -1,4 +1,4 @@
-"""Alerts and health figures on the change feed. Spark's state store remembers the event ids seen."""
+"""Alerts and health figures on the change feed. An event counts once, however often it is delivered."""
 
 from functools import partial
 
@@ -9,13 +9,17 @@ from tillbook.operators.skew import last_per_key
 from tillbook.operators.vat_checks import DESTINATION, at_another_rate
 from tillbook.operators.versions import typed_events
 from tillbook.sources.store import KeyedTable, StoredTable
+from tillbook.sources.workspace import cached
 from tillbook.streaming.consumer import Consumer
 
-_LATE_AFTER_MICROS = 3600 * 1_000_000
+_HOUR_MICROS = 3600 * 1_000_000
 
 
 class VatAlerts(Consumer):
-    """Appends to `alerts` each event whose order was charged at another rate than `rates` give."""
+    """Appends to `alerts` each event whose order was charged at another rate than `rates` give.
+
+    Spark's state store remembers the events that have alerted, and only those.
+    """
 
     def __init__(self, spark: SparkSession, location: str, rates: DataFrame):
         super().__init__(spark, location)
@@ -30,7 +34,9 @@ class VatAlerts(Consumer):
         upserts = typed_events(stream, *DESTINATION, "tax_rate").where("valid and not deleted")
         wrong = at_another_rate(upserts, self.rates)
         alerts = wrong.select("event_id", "order_id", "updated_at", *DESTINATION, "charged_rate", "table_rate")
-        return alerts.dropDuplicates(["event_id"])
+        # Each task's copies go first, so that a flood of one event doesn't all reach one task.
+        per_task = alerts.withColumn("task", F.spark_partition_id()).dropDuplicates(["event_id", "task"])
+        return per_task.drop("task").dropDuplicates(["event_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         self.alerts.append(batch, batch_id)
@@ -41,10 +47,15 @@ class VatAlerts(Consumer):
 
 
 class FeedHealth(Consumer):
-    """Counts of valid, invalid and late events per UTC hour of arrival, in `hours`."""
+    """Counts of valid, invalid and late events per UTC hour of arrival, in `hours`.
+
+    `events` keeps a short row per event. Copies of an event have the same time of arrival, so a batch
+    has only its own span of hours counted again, and Parquet's statistics skip the files of all others.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        self.events = KeyedTable(spark, f"{location}/events", lambda events: events.distinct())
         # An hour's count only ever grows, so its row with the most events is its latest.
         latest = partial(last_per_key, keys=["hour_start"], order=["events"])
         self.hours = KeyedTable(spark, f"{location}/hours", latest)
@@ -54,25 +65,31 @@ class FeedHealth(Consumer):
         return self.hours.stored
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = typed_events(stream).select("event_id", "updated_at", "received_at", "valid", "deleted")
-        valid, deleted = F.col("valid"), F.col("deleted")
-        delay = F.unix_micros("received_at") - F.unix_micros("updated_at")
-        hourly = (
-            events.dropDuplicates(["event_id"])
-            .groupBy(F.window("received_at", "1 hour"))
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if(valid & ~deleted).alias("upserts"),
-                F.count_if(deleted).alias("deletes"),
-                F.count_if(~valid).alias("invalid"),
-                F.count_if(delay > _LATE_AFTER_MICROS).alias("late"),
-                F.min("updated_at").alias("oldest_updated_at"),
-            )
+        received = F.unix_micros("received_at")
+        return typed_events(stream).select(
+            "event_id",
+            "updated_at",
+            "valid",
+            "deleted",
+            (received - F.unix_micros("updated_at") > _HOUR_MICROS).alias("late"),
+            (received - F.pmod(received, F.lit(_HOUR_MICROS))).alias("hour_micros"),
         )
-        return hourly.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.hours.merge(batch, batch_id)
+        hour, valid, deleted = F.col("hour_micros"), F.col("valid"), F.col("deleted")
+        with cached(batch):
+            self.events.merge(batch, batch_id)
+            first, last = batch.agg(F.min(hour), F.max(hour)).first()
+        touched = self.events.read().where(hour.between(first, last))
+        hourly = touched.groupBy(F.timestamp_micros(hour).alias("hour_start")).agg(
+            F.count("*").alias("events"),
+            F.count_if(valid & ~deleted).alias("upserts"),
+            F.count_if(deleted).alias("deletes"),
+            F.count_if(~valid).alias("invalid"),
+            F.count_if("late").alias("late"),
+            F.min("updated_at").alias("oldest_updated_at"),
+        )
+        self.hours.merge(hourly, batch_id)
 
     def read(self) -> DataFrame:
         """Every hour in which an event arrived, the unfinished last one included."""
