@@ -1,7 +1,9 @@
 """What a document means. The broken texts are made up and corrupted on purpose."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.shop import as_text, documents, order, payment, refund, shipping_line
 from tillbook.functions import preselection
 from tillbook.functions.labels import FLAGS, channel_flags
-from tillbook.sources.documents import preselected, typed_orders
+from tillbook.sources.documents import TYPED_FIELDS, preselected, typed_orders
 
 
 def assert_read(spark, field, cases):
@@ -30,6 +32,25 @@ def test_only_a_text_that_is_exactly_one_object_is_usable(spark):
     assert_read(spark, "usable", [(text, True) for text in usable] + [(text, False) for text in unusable])
 
 
+def test_randomly_damaged_texts_are_usable_exactly_if_pythons_strict_parser_takes_them(spark):
+    random = Random(8)
+    sound = as_text(order(unknown=[1.5, {"a": None}], refunds=[refund(1, "2025-09-11T10:00:00", payment(1, 2.5))]))
+    insertions = [*'{}[]",:\\ \n01-.e+x/\x00\x0c\ufeff', "", "", "", "null", "NaN", "\\u12", "{}"]
+
+    def damaged():
+        place = random.randint(0, len(sound))
+        return sound[:place] + random.choice(insertions) + sound[place + random.choice([0, 1, 5]) :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.JSONDecoder(parse_constant=int).decode(text), dict)
+        except ValueError:
+            return False
+
+    typed = typed_orders(documents(spark, *(damaged() for _ in range(3000))), *TYPED_FIELDS).toArrow().to_pylist()
+    assert [row["raw_json"] for row in typed if row["usable"] != is_object(row["raw_json"])] == []
+
+
 def test_nothing_is_read_from_the_sound_beginning_of_a_broken_text(spark):
     cases = [('{"name": "a"}', "a"), ('{"name": "a", "b": ', None), ('{"name": "a"} x', None), ('{"Name": "a"}', None)]
     assert_read(spark, "order_name", [*cases, ('{"n\\u0061me": 12}', "12"), ('{"name": ""}', "")])
@@ -122,7 +143,8 @@ def test_lists_of_the_wrong_kind_are_told_from_missing_ones(spark):
 
 def test_a_long_document_is_read_to_its_end(spark):
     refunds = [refund(number, "2025-09-11T10:00:00", payment(number, "0.01")) for number in range(3000)]
-    assert_read(spark, "refund_count", [(order(note="x" * 500_000, refunds=refunds), 3000)])
+    typed = typed_orders(documents(spark, order(tags="x" * 21_000_000, refunds=refunds)), "tags", "refund_count")
+    assert typed.select(F.length("tags"), "refund_count").collect() == [(21_000_000, 3000)]
 
 
 def test_the_search_for_a_month_drops_only_what_plainly_lies_elsewhere(spark):

@@ -132,6 +132,14 @@ def test_exported_files_read_back_as_the_stored_rows(spark, location, awkward_ta
     assert rows_of(numbered, "line_number", "order_id") == list(enumerate((key[2] for key in keys), 1))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_equal_rows_is_exported_by_several_tasks(spark, location):
+    export = ReportExport(spark, location)
+    export.replace(table(spark, "closed_reports", [report_row(1)] * 400).repartition(4))
+    assert len(export.read().inputFiles()) >= 3
+    assert rows_of(export.numbered_lines(), "line_number") == [(number,) for number in range(1, 401)]
+
+
 @pytest.fixture
 def write_month(tmp_path):
     def write(month, rows, prefix="sales"):

@@ -16,6 +16,7 @@ TIME_PATTERN = f"({_WALL_CLOCK})(?:{_OFFSET})?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "malformed",
 }
 

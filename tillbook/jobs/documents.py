@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import quality, versions
-from tillbook.operators.sizes import lookup_side
+from tillbook.operators.sizes import lookup_side, thinned_for_join
 from tillbook.operators.skew import last_per_key
 from tillbook.sources.store import KeyedTable, StoredTable
 from tillbook.sources.workspace import materialized
@@ -16,7 +16,7 @@ class DocumentStore:
     """One document per living order, kept up to date from the change feed.
 
     The `loaded` documents are written once. Inserts, updates and deletes go to `changes`, which
-    overrides them, so that a batch of events costs its own size and not that of the table. A delete
+    overrides them, so that a batch of events neither reads nor rewrites any loaded text. A delete
     stays there as a row, which keeps a late older event from bringing the order back.
     """
 
@@ -36,7 +36,7 @@ class DocumentStore:
         """Merge a batch of events in. Batches may come in any order and more than once."""
         typed = materialized(versions.typed_events(events))
         self.quarantine.merge(versions.invalid_events(typed))
-        loaded_versions = self.loaded.read().drop("raw_json")
+        loaded_versions = thinned_for_join(self.loaded.read().drop("raw_json"), events.select("order_id"))
         applying = versions.applying_events(versions.newest_events(typed, "raw_json"), loaded_versions)
         outcome = F.when(F.col("deleted"), "deleted").when(F.isnull("stored"), "inserted").otherwise("updated")
         version_at = F.col("updated_at").alias("version_at")

@@ -48,7 +48,9 @@ class ReportExport(StoredTable):
 
     def _write_months(self, rows: DataFrame, path: str) -> None:
         order = [MONTH_FOLDER, *READING_ORDER]
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        # The task that a row comes from is a last key, which lets a range end within a flood of equal rows.
+        ranges = rows.withColumn("task", F.spark_partition_id()).repartitionByRange(*order, "task").drop("task")
+        writer = ranges.sortWithinPartitions(*order).write
         writer.options(**_CSV, maxRecordsPerFile=self.rows_per_file).partitionBy(MONTH_FOLDER).csv(path)
 
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:

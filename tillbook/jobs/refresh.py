@@ -47,7 +47,8 @@ class RefreshedReports:
         run that stops before then is simply done again, with the same result.
         """
         newest = versions.newest_events(versions.typed_events(events, *REPORT_FIELDS), *REPORT_FIELDS)
-        changes = materialized(versions.applying_events(newest, self.versions.read()).drop("stored"))
+        shown = self.versions.read(lookup_side(events.select("order_id").distinct()))
+        changes = materialized(versions.applying_events(newest, shown).drop("stored"))
         changed_orders = lookup_side(changes.select("order_id"))
         new_rows = report.report_rows(report.book_each(changes))
 

@@ -83,7 +83,8 @@ def proposed_ranges(documents: DataFrame, rates: DataFrame, least_orders: int =
 
     `finding` is `new_country` or `fills_gap` where the table has no rate, `other_rate` where it has
     a different one, and otherwise `confirmed`. `agreement` is the share of the `orders` there that
-    were charged the learnt rate in a cell where it prevails.
+    were charged the learnt rate in a cell where it prevails. They must outnumber the others, and by
+    more than `least_orders` to contradict the table.
     """
     cells = with_vat_range(with_learnt_zone(charged_cells(documents), least_orders), rates, "cell")
     learnt = F.col("learnt_rate")
@@ -104,7 +105,8 @@ def proposed_ranges(documents: DataFrame, rates: DataFrame, least_orders: int =
         F.when(F.col("rate") == learnt, F.col("agree")).otherwise(0).alias("agree"),
     )
     totals = pieces.groupBy(_COUNTRY, "zip_ini", "zip_fin", "standard_rate", "table_rate", "finding").agg(
-        F.sum("orders").alias("orders"), (F.sum("agree") / F.sum("orders")).alias("agreement")
+        F.sum("orders").alias("orders"), F.sum("agree").alias("agree")
     )
-    # A zone stretches over places where its own rate was never the usual one; those propose nothing.
-    return totals.where("agreement > 0.5")
+    agree, orders = F.col("agree"), F.col("orders")
+    lead_to_beat = F.when(F.col("finding") == "other_rate", least_orders).otherwise(0)
+    return totals.where(agree - (orders - agree) > lead_to_beat).withColumn("agreement", agree / orders).drop("agree")

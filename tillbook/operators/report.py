@@ -18,7 +18,7 @@ from tillbook.functions.preselection import may_concern
 from tillbook.functions.refunds import listed_once
 from tillbook.operators import netting, versions
 from tillbook.operators.netting import Mode
-from tillbook.operators.sizes import lookup_side, with_possible_match
+from tillbook.operators.sizes import lookup_side, thinned_for_join
 from tillbook.sources.documents import typed_orders
 from tillbook.sources.tables import SCHEMAS
 from tillbook.sources.workspace import materialized
@@ -200,10 +200,10 @@ def correction_bridge(documents: DataFrame) -> DataFrame:
 def restatement(documents: DataFrame, events: DataFrame, closed_through: str) -> DataFrame:
     """How each order would change the summed figures of closed months if the feed were applied.
 
-    Hardly any documents are parsed but those of orders that occur in the feed.
+    Of a large table, hardly any documents are parsed but those of orders that occur in the feed.
     """
     fields = [*BOOKING_FIELDS, "tags"]
-    changed = with_possible_match(documents, events.select("order_id")).where("may_match").drop("may_match")
+    changed = thinned_for_join(documents, events.select("order_id"))
     stored = versions.as_loaded_version(versions.current_orders(changed, "loaded_at", *fields))
     newest = versions.newest_events(versions.typed_events(events, *fields), *fields)
 

@@ -61,3 +61,8 @@ def with_possible_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = keys.withColumns(slot).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     marked = rows.withColumns(slot).join(F.broadcast(words), "word", "left")
     return marked.select(*rows.columns, F.getbit("bits", "bit").eqNullSafe(1).alias("may_match"))
+
+
+def thinned_for_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows that match none of the keys, so that a join with a batch doesn't shuffle a whole table."""
+    return rows if reads_little(rows) else with_possible_match(rows, keys).where("may_match").drop("may_match")

@@ -9,6 +9,7 @@ still be read for an audit. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # The column that names a month's folder, and the month of rows that have none.
 MONTH_FOLDER = "month"
 NO_MONTH = "none"
@@ -128,6 +131,7 @@ class StoredTable:
         folder = f"data/{self.release_number() + 1:08d}-{uuid4().hex[:12]}"
         path = f"{self.location}/{folder}"
         schema = rows.schema.toNullable().jsonValue()
+        log.info("writing %s", path)
         if self.month_column is None:
             rows.write.parquet(path)
             return Release(schema, {NO_MONTH: [folder]})

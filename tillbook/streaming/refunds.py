@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import checked_month
 from tillbook.functions.preselection import may_have_refunds
+from tillbook.operators.sizes import thinned_for_join
 from tillbook.operators.skew import first_per_key
 from tillbook.operators.versions import typed_events
 from tillbook.sources.documents import preselected, typed_orders
 from tillbook.sources.store import KeyedTable, StoredTable
 from tillbook.sources.tables import on_every_core
+from tillbook.sources.workspace import cached
 from tillbook.streaming.consumer import Consumer
 
 
@@ -91,8 +93,9 @@ class ClosedMonthRefunds(Consumer):
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         values = ["first_event_id", "received_at", "refund_month", "payment_currency", "paid", "refund_tax"]
         closed = _listed_refunds(batch).where(F.col("refund_month") <= self.closed_through)
-        candidates = self.late.settle(closed.dropna(subset="refund_id").select(*self._KEY, *values, "refund_no"))
-        self.late.merge(candidates.join(self.known.read(), self._KEY, "left_anti"), batch_id)
+        with cached(closed.dropna(subset="refund_id").select(*self._KEY, *values, "refund_no")) as candidates:
+            known = thinned_for_join(self.known.read(), candidates.select(*self._KEY))
+            self.late.merge(self.late.settle(candidates).join(known, self._KEY, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         """The refunds that make a closed month's report out of date."""
