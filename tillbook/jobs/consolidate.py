@@ -5,6 +5,7 @@ import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +54,13 @@ def consolidate(
 
 
 def _check_schemas(spark: SparkSession, paths: list[str]) -> None:
+    @inheritable_thread_target(spark)
+    def columns_of(path: str) -> set[tuple[str, str]]:
+        return set(spark.read.parquet(path).dtypes)
+
     expected = set(SCHEMAS["closed_reports"].items())
     with ThreadPoolExecutor() as pool:
-        found = pool.map(lambda path: set(spark.read.parquet(path).dtypes), paths)
+        found = pool.map(columns_of, paths)
     for path, columns in zip(paths, found, strict=True):
         if columns != expected:
             raise ValueError(f"{path} lacks {sorted(expected - columns)} and has {sorted(columns - expected)}")
