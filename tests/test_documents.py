@@ -12,6 +12,7 @@ from tests.shop import as_text, documents, order, payment, refund, shipping_line
 from tillbook.functions import preselection
 from tillbook.functions.labels import FLAGS, channel_flags
 from tillbook.sources.documents import TYPED_FIELDS, preselected, typed_orders
+from tillbook.sources.tables import read_table
 
 
 def assert_read(spark, field, cases):
@@ -29,6 +30,7 @@ def test_only_a_text_that_is_exactly_one_object_is_usable(spark):
     usable = ["{}", ' {"name": "a"}\r\n', '{"refunds": {}}', '{"malformed": 1, "end mark": 2}', '{"a": 1e999}']
     unusable = [None, "", " ", "null", "[]", "[{}]", "7", '"a"', "{", '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
     unusable += ["{} x", "{}{}", "{},{}", "{}]}", '{"a": 01}', '{"a": "\n"}', '{"a": "\\x"}', "{a: 1}", "{} // a"]
+    unusable += ['{},{"end mark": "0"}]}', '{"refunds": {}} x']
     assert_read(spark, "usable", [(text, True) for text in usable] + [(text, False) for text in unusable])
 
 
@@ -141,6 +143,13 @@ def test_lists_of_the_wrong_kind_are_told_from_missing_ones(spark):
     assert_read(spark, "inner_not_a_list", [(order(refunds=[entry]), wrong) for entry, wrong in inner])
 
 
+def test_a_field_is_the_same_whichever_others_are_read_with_it(spark, awkward_tables):
+    rows = read_table(spark, awkward_tables, "json_orders")
+    together = typed_orders(rows, *TYPED_FIELDS).toArrow()
+    for field in TYPED_FIELDS:
+        assert typed_orders(rows, field).select(field).toArrow()[field].to_pylist() == together[field].to_pylist()
+
+
 def test_a_long_document_is_read_to_its_end(spark):
     refunds = [refund(number, "2025-09-11T10:00:00", payment(number, "0.01")) for number in range(3000)]
     typed = typed_orders(documents(spark, order(tags="x" * 21_000_000, refunds=refunds)), "tags", "refund_count")

@@ -39,26 +39,32 @@ def has_unreadable_number(
     )
 
 
-def is_not_a_list(value: Column) -> Column:
-    """Whether a variant is there but is no list; JSON null is no list either."""
-    return value.isNotNull() & F.try_variant_get(value, "$", "array<struct<>>").isNull()
+def as_written_if_lists_lack(text: Column, tax_lines: Column, shipping_lines: Column, refunds: Column) -> Column:
+    """A document's lists as variants, if one was read as null. Only they tell a wrong list from a missing one."""
+    lacks_outer = tax_lines.isNull() | shipping_lines.isNull() | refunds.isNull()
+    lacks_inner = _in_inner_lists(shipping_lines, refunds, F.isnull)
+    lists = "struct<tax_lines: variant, shipping_lines: variant, refunds: variant>"
+    return F.when(lacks_outer | lacks_inner, F.try_variant_get(F.try_parse_json(text), "$", lists))
 
 
-def has_wrong_list(*lists: Column) -> Column:
-    """Whether any of the variants is there but is no list."""
-    return _any(F.array(*lists), is_not_a_list)
+def has_wrong_list(as_written: Column) -> Column:
+    """Whether the tax lines, shipping lines or refunds are there but are no list."""
+    return _any(F.array(as_written["tax_lines"], as_written["shipping_lines"], as_written["refunds"]), _is_not_a_list)
 
 
-def has_wrong_inner_list(shipping_lines: Column, refunds: Column, raw_lines: Column, raw_refunds: Column) -> Column:
-    """Whether a shipping line or refund holds a list that is none. Both come declared and as variants."""
+def has_wrong_inner_list(as_written: Column) -> Column:
+    """Whether a shipping line or refund holds a list that is none."""
+    shipping_lines, refunds = (
+        F.try_variant_get(as_written[key], "$", "array<map<string, variant>>") for key in ("shipping_lines", "refunds")
+    )
+    return _in_inner_lists(shipping_lines, refunds, _is_not_a_list)
 
-    def wrong_within(entries: Column, raw_entries: Column, key: str) -> Column:
-        # Only the variant tells a missing list from a wrong one, but it is much dearer to look into.
-        as_written = F.try_variant_get(raw_entries, "$", f"array<struct<{key}: variant>>")[key]
-        return _any(entries[key], F.isnull) & _any(as_written, is_not_a_list)
 
-    return (
-        wrong_within(shipping_lines, raw_lines, "discount_allocations")
-        | wrong_within(refunds, raw_refunds, "transactions")
-        | wrong_within(refunds, raw_refunds, "refund_line_items")
-    )
+def _in_inner_lists(shipping_lines: Column, refunds: Column, test: Callable[[Column], Column]) -> Column:
+    in_refunds = _any(refunds, lambda refund: test(refund["transactions"]) | test(refund["refund_line_items"]))
+    return in_refunds | _any(shipping_lines, lambda line: test(line["discount_allocations"]))
+
+
+def _is_not_a_list(value: Column) -> Column:
+    """Whether a variant is there but is no list; JSON null is no list either."""
+    return value.isNotNull() & F.try_variant_get(value, "$", "array<struct<>>").isNull()

@@ -21,38 +21,40 @@ _STRICT_JSON = {
 }
 
 
-def whole_object(text: Column, keys: Mapping[str, str]) -> Column:
-    """Generator: the given keys of a text that is exactly one JSON object, else null.
+def whole_object(text: Column, schema: Mapping[str, str]) -> Column:
+    """Generator: the keys in `schema` of a text that is exactly one JSON object, else null.
 
-    `keys` maps each wanted key to `string` or `variant`. Both accept any JSON value, so the parser
-    can only fail on syntax, and it skips other keys without building them.
+    A part of another kind than declared is null and leaves the rest intact. Being a generator keeps
+    Catalyst from copying the parse into every filter on its result.
 
-    `from_json` stops after the first value and would accept `{...} junk`. The text is therefore
-    parsed as the first entry of a list that must end right after it with a mark. The mark is the
-    text's own hash, which the text cannot imitate.
+    `from_json` is Spark's fastest reader, because it skips other keys, but it needs help twice:
 
-    Being a generator keeps Catalyst from copying the parse into every filter on its result.
+    * It stops after the first value and would accept `{...} junk`. So the text is read as the first
+      entry of a list whose second must be a mark: the text's own hash, which the text can't imitate.
+    * It reports a part of the wrong kind just like broken syntax. The few texts that it reports are
+      read again as variants, which fail on syntax alone.
     """
     mark = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"framed text":['), text, F.lit(',{"end mark":'), mark, F.lit("}]}"))
-    fields = ", ".join(f"`{key}`: {kind}" for key, kind in {**keys, "end mark": "string"}.items())
-    parsed = F.from_json(framed, f"`framed text` array<struct<{fields}>>, malformed string", _STRICT_JSON)
+    framed = F.concat(F.lit('{"entries":['), text, F.lit(',{"end mark":"'), mark, F.lit('"}]}'))
+    fields = ", ".join(f"`{key}`: {kind}" for key, kind in {**schema, "end mark": "string"}.items())
+    entries_type = f"array<struct<{fields}>>"
+    first_reading = F.from_json(framed, f"entries {entries_type}, malformed string", _STRICT_JSON)
 
-    def unframed(frame: Column) -> Column:
-        entries = frame["framed text"]
-        intact = frame["malformed"].isNull() & (F.get(entries, 1)["end mark"] == mark)
-        return F.when(intact, F.get(entries, 0))
+    def entries_of(reading: Column) -> Column:
+        second_reading = F.try_variant_get(F.try_parse_json(framed), "$.entries", entries_type)
+        return F.when(reading["malformed"].isNull(), reading["entries"]).otherwise(second_reading)
 
-    return F.explode_outer(F.transform(F.array(parsed), unframed))
+    def unframed(entries: Column) -> Column:
+        return F.when(F.get(entries, 1)["end mark"] == mark, F.get(entries, 0))
+
+    return F.explode_outer(F.transform(F.transform(F.array(first_reading), entries_of), unframed))
 
 
 def number(value: Column) -> Column:
     """A variant that is a JSON number or a plain decimal string under 10^12, rounded to 6 decimals."""
     plain = F.regexp_extract(F.try_variant_get(value, "$", "string"), _PLAIN_NUMBER, 0)
     has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    return F.coalesce(
-        plain.try_cast(MONEY), F.when(has_exponent, F.try_variant_get(value, "$", "decimal(18,6)"))
-    )
+    return F.coalesce(plain.try_cast(MONEY), F.when(has_exponent, F.try_variant_get(value, "$", "decimal(18,6)")))
 
 
 def is_unreadable_number(value: Column) -> Column:

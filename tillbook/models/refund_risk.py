@@ -16,14 +16,14 @@ from tillbook.sources.workspace import materialized
 
 REFUND_WINDOW_DAYS = 60
 
-_CATEGORIES = ("shipping_country_code", "payment_currency", "source_name")
+_CATEGORIES = ("shipping_country_code", "payment_currency", "source_name", "first_gateway")
 _SIZES = ("line_count", "units", "subtotal")
-_FEATURES = (*_CATEGORIES, "gateway", "is_exchange", *(f"log_{name}" for name in _SIZES))
+_FEATURES = (*_CATEGORIES, "is_exchange", *(f"log_{name}" for name in _SIZES))
 
 
 def examples(documents: DataFrame) -> DataFrame:
     """Each dated current order with its features and whether it was `refunded` within the window."""
-    fields = ["order_at", "order_month", "gateways", "replaces_order_id", "refund_times"]
+    fields = ["order_at", "order_month", "replaces_order_id", "refund_times"]
     orders = current_orders(documents, *_CATEGORIES, *_SIZES, *fields).where("order_at is not null")
     deadline = F.col("order_at") + F.make_dt_interval(F.lit(REFUND_WINDOW_DAYS))
     refunded = F.array_min("refund_times") <= deadline
@@ -32,7 +32,6 @@ def examples(documents: DataFrame) -> DataFrame:
         "order_month",
         F.when(refunded, 1).otherwise(0).alias("refunded"),
         *_CATEGORIES,
-        F.get("gateways", 0).alias("gateway"),
         F.isnotnull("replaces_order_id").cast("double").alias("is_exchange"),
         *(F.round(F.log1p(at_least_zero(F.col(name))), 1).alias(f"log_{name}") for name in _SIZES),
     )

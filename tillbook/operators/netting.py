@@ -83,11 +83,6 @@ def pooled_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def pooled_totals_of_refunded(orders: DataFrame) -> DataFrame:
-    """`pooled_totals` of only those orders that have a same-month refund."""
-    return pooled_totals(orders.where(F.size(same_month_refunds()) > 0))
-
-
 def _orders_of(documents: DataFrame, month: str) -> DataFrame:
     orders = typed_orders(preselected(documents, may_concern([month])), "order_month", "refunds")
     return orders.where(F.col("order_month") == month)
@@ -133,7 +128,7 @@ def netted_totals(documents: DataFrame, month: str) -> DataFrame:
 def multiply_counted(documents: DataFrame) -> DataFrame:
     """The orders of any month whose refunds the standard report counts more than once."""
     orders = typed_orders(preselected(documents, may_have_refunds()), "order_month", "refunds")
-    compared = pooled_totals_of_refunded(orders).select(
+    compared = pooled_totals(orders).select(
         "order_id",
         "order_month",
         "refund_groups",

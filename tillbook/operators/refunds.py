@@ -13,9 +13,16 @@ from tillbook.sources.documents import preselected, typed_orders
 _COHORT = ("order_month", "payment_currency")
 
 
+def each_refund(orders: DataFrame, *columns: str) -> DataFrame:
+    """A row per refund of typed orders: `columns`, its place in the list as `refund_no`, and its fields."""
+    # Before an inner generator, Catalyst would read all refunds a second time to test for an empty list.
+    listed = orders.select(*columns, F.posexplode_outer("refunds").alias("refund_no", "refund"))
+    return listed.where("refund_no is not null").select(*columns, "refund_no", "refund.*")
+
+
 def _stored_refunds(documents: DataFrame) -> DataFrame:
     orders = typed_orders(preselected(documents, may_have_refunds()), *_COHORT, "refunds")
-    return orders.select("order_id", *_COHORT, F.inline("refunds"))
+    return each_refund(orders, "order_id", *_COHORT)
 
 
 def _refunded_orders(documents: DataFrame, *fields: str) -> DataFrame:

@@ -97,7 +97,8 @@ def book_pooled(orders: DataFrame) -> DataFrame:
     """
     key = ["order_id", "order_month"]
     figures = ["refund_groups", "paying_transactions", "paid", "refund_tax", "has_named_payment", "last_paid_at"]
-    totals = lookup_side(netting.pooled_totals_of_refunded(orders).select(*key, *figures))
+    refunded = orders.where(F.size(netting.same_month_refunds()) > 0)
+    totals = lookup_side(netting.pooled_totals(refunded).select(*key, *figures))
     return _entries(orders.join(totals, key, "left"), Mode.STANDARD)
 
 

@@ -4,8 +4,9 @@
 the named fields need. Parsing is the main cost of most jobs, and Catalyst can't prune it by itself.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ DOCUMENT_SCHEMA = {
     "source_name": "string",
     "replaces_order_id": "string",
     "order": "struct<note: string>",
-    "payment_gateway_names": "array<string>",
+    "payment_gateway_names": "variant",
     "shipping_address": "struct<country_code: string, province_code: string, zip: string>",
     "subtotal_price_set": _MONEY_SET,
     "total_tax_set": _MONEY_SET,
@@ -54,7 +55,7 @@ DOCUMENT_SCHEMA = {
 class Field:
     """A column, computed by a function from the named inputs.
 
-    An input is another field, or `raw.KEY` for a key of the document as it was parsed.
+    An input is another field, `raw_json`, or `raw.KEY` for a key of the document in its declared type.
     """
 
     def __init__(self, compute: Callable[..., Column], *inputs: str):
@@ -70,75 +71,56 @@ def _count(entries: Column) -> Column:
     return F.coalesce(F.array_size(entries), F.lit(0))
 
 
-def _declared(key: str) -> Field:
-    """A key in its declared type. A part of another kind becomes null and leaves the rest intact."""
-    declared = DOCUMENT_SCHEMA[key]
-    if declared == "string":
-        return Field(_as_is, f"raw.{key}")
-    return Field(lambda value: F.try_variant_get(value, "$", declared), f"raw.{key}")
+def _state(address: Column) -> Column:
+    return F.when(address["country_code"] == SALES_TAX_COUNTRY, address["province_code"])
 
 
-def _of_address(key: str) -> Field:
-    """One text of the address. Most jobs need only the country, and each text has its price."""
-    return Field(lambda address: F.try_variant_get(address, f"$.{key}", "string"), "raw.shipping_address")
-
-
-def _state(country: Column, province: Column) -> Column:
-    return F.when(country == SALES_TAX_COUNTRY, province)
-
+_LISTS = ("raw.tax_lines", "raw.shipping_lines", "raw.refunds")
 
 FIELDS = {
-    **{f"_{key}": _declared(key) for key in DOCUMENT_SCHEMA},
     "usable": Field(F.isnotnull, "raw"),
-    "document_id": Field(_as_is, "_id"),
-    "order_name": Field(_as_is, "_name"),
-    "source_name": Field(_as_is, "_source_name"),
-    "replaces_order_id": Field(_as_is, "_replaces_order_id"),
-    "tags": Field(_as_is, "_tags"),
-    "order_note": Field(lambda note, order: one_line(F.coalesce(note, order["note"])), "_note", "_order"),
+    "document_id": Field(_as_is, "raw.id"),
+    "order_name": Field(_as_is, "raw.name"),
+    "source_name": Field(_as_is, "raw.source_name"),
+    "replaces_order_id": Field(_as_is, "raw.replaces_order_id"),
+    "tags": Field(_as_is, "raw.tags"),
+    "order_note": Field(lambda *notes: one_line(F.coalesce(*notes)), "raw.note", "raw.order.note"),
     # When
-    "order_at": Field(json_values.wall_clock, "_created_at"),
+    "order_at": Field(json_values.wall_clock, "raw.created_at"),
     "order_month": Field(month_of, "order_at"),
-    "utc_offset": Field(json_values.offset_minutes, "_created_at"),
+    "utc_offset": Field(json_values.offset_minutes, "raw.created_at"),
     # Where to
-    "shipping_country_code": _of_address("country_code"),
-    "_province": _of_address("province_code"),
-    "shipping_state_code": Field(_state, "shipping_country_code", "_province"),
-    "shipping_zip": _of_address("zip"),
+    "shipping_country_code": Field(_as_is, "raw.shipping_address.country_code"),
+    "shipping_state_code": Field(_state, "raw.shipping_address"),
+    "shipping_zip": Field(_as_is, "raw.shipping_address.zip"),
     "postcode_number": Field(postcode_number, "shipping_zip"),
     # Paid how
-    "payment_currency": Field(F.coalesce, "_presentment_currency", "_currency"),
-    "gateways": Field(_as_is, "_payment_gateway_names"),
+    "payment_currency": Field(F.coalesce, "raw.presentment_currency", "raw.currency"),
+    "first_gateway": Field(lambda names: F.try_variant_get(names, "$[0]", "string"), "raw.payment_gateway_names"),
     "payment_gateway_names": Field(json_values.compact_json, "raw.payment_gateway_names"),
     # How much
-    "line_count": Field(_count, "_line_items"),
-    "units": Field(pricing.units, "_line_items"),
-    "shipping_lines": Field(pricing.shipping_lines, "_shipping_lines"),
-    "tax_lines": Field(pricing.tax_lines, "_tax_lines"),
-    "tax_rate": Field(pricing.first_rate, "_tax_lines"),
-    "subtotal": Field(pricing.amount, "_subtotal_price_set"),
-    "shipping": Field(pricing.shipping, "_shipping_lines"),
-    "tax": Field(pricing.amount, "_total_tax_set"),
+    "line_count": Field(_count, "raw.line_items"),
+    "units": Field(pricing.units, "raw.line_items"),
+    "shipping_lines": Field(pricing.shipping_lines, "raw.shipping_lines"),
+    "tax_lines": Field(pricing.tax_lines, "raw.tax_lines"),
+    "tax_rate": Field(pricing.first_rate, "raw.tax_lines"),
+    "subtotal": Field(pricing.amount, "raw.subtotal_price_set"),
+    "shipping": Field(pricing.shipping, "raw.shipping_lines"),
+    "tax": Field(pricing.amount, "raw.total_tax_set"),
     "gross": Field(pricing.gross, "subtotal", "shipping", "tax", "shipping_country_code"),
     "net": Field(pricing.net, "gross", "tax"),
-    "refunds": Field(typed_refunds, "_refunds", "payment_currency"),
-    "refund_times": Field(refund_times, "_refunds"),
+    # What came back
+    "refunds": Field(typed_refunds, "raw.refunds", "payment_currency"),
+    "refund_times": Field(refund_times, "raw.refunds"),
     "refund_months": Field(lambda times: F.transform(times, month_of), "refund_times"),
-    "refund_ids": Field(lambda refunds: refunds["id"], "_refunds"),
-    "refund_count": Field(_count, "_refunds"),
+    "refund_ids": Field(_as_is, "raw.refunds.id"),
+    "refund_count": Field(_count, "raw.refunds"),
     # What is wrong
-    "unreadable_number": Field(
-        defects.has_unreadable_number,
-        "_subtotal_price_set",
-        "_total_tax_set",
-        "_tax_lines",
-        "_shipping_lines",
-        "_refunds",
-    ),
-    "not_a_list": Field(defects.has_wrong_list, "raw.refunds", "raw.tax_lines", "raw.shipping_lines"),
-    "inner_not_a_list": Field(
-        defects.has_wrong_inner_list, "_shipping_lines", "_refunds", "raw.shipping_lines", "raw.refunds"
-    ),
+    "unreadable_number": Field(defects.has_unreadable_number, "raw.subtotal_price_set", "raw.total_tax_set", *_LISTS),
+    "_usable_text": Field(lambda raw, text: F.when(raw.isNotNull(), text), "raw", "raw_json"),
+    "_lists_as_written": Field(defects.as_written_if_lists_lack, "_usable_text", *_LISTS),
+    "not_a_list": Field(defects.has_wrong_list, "_lists_as_written"),
+    "inner_not_a_list": Field(defects.has_wrong_inner_list, "_lists_as_written"),
     "undated_refund": Field(lambda times: F.exists(times, F.isnull), "refund_times"),
 }
 TYPED_FIELDS = tuple(name for name in FIELDS if not name.startswith("_"))
@@ -152,9 +134,14 @@ def typed_orders(rows: DataFrame, *fields: str) -> DataFrame:
     """
     if set(fields) <= set(rows.columns):
         return rows
-    keys = {key: "string" if DOCUMENT_SCHEMA[key] == "string" else "variant" for key in _keys_behind(fields)}
-    parsed = rows.withColumn("raw", json_values.whole_object(F.col("raw_json"), keys))
-    return _with_fields(parsed, fields, set()).select(*dict.fromkeys([*rows.columns, *fields]))
+    needed = _with_inputs(fields)
+    keys = [name.split(".")[1] for name in needed if name.startswith("raw.")]
+    schema = {key: DOCUMENT_SCHEMA[key] for key in keys}
+    typed = rows.withColumn("raw", json_values.whole_object(F.col("raw_json"), schema))
+    # Fields are added after their inputs, so that each is computed once however many others use it.
+    for _, names in groupby(sorted((name for name in FIELDS if name in needed), key=_depth), _depth):
+        typed = typed.withColumns({name: _column(name) for name in names})
+    return typed.select(*dict.fromkeys([*rows.columns, *fields]))
 
 
 def preselected(rows: DataFrame, search: Column | None) -> DataFrame:
@@ -162,25 +149,14 @@ def preselected(rows: DataFrame, search: Column | None) -> DataFrame:
     return rows.where(search) if search is not None and "raw_json" in rows.columns else rows
 
 
-def _keys_behind(names: Iterable[str]) -> list[str]:
-    keys = []
-    for name in names:
-        if name.startswith("raw."):
-            keys.append(name.removeprefix("raw."))
-        elif name != "raw":
-            keys.extend(_keys_behind(FIELDS[name].inputs))
-    return keys
+def _with_inputs(names: Sequence[str]) -> list[str]:
+    """The names, and all that they are computed from."""
+    inputs = [source for name in names if name in FIELDS for source in FIELDS[name].inputs]
+    return [*names, *_with_inputs(inputs)] if inputs else list(names)
 
 
-def _with_fields(rows: DataFrame, names: Iterable[str], added: set[str]) -> DataFrame:
-    """Add fields after their inputs, so that each is computed once however many others use it."""
-    wanted = [name for name in names if name in FIELDS]
-    if not wanted:
-        return rows
-    rows = _with_fields(rows, [source for name in wanted for source in FIELDS[name].inputs], added)
-    columns = {name: _column(name) for name in wanted if name not in added}
-    added.update(columns)
-    return rows.withColumns(columns)
+def _depth(name: str) -> int:
+    return 1 + max(map(_depth, FIELDS[name].inputs)) if name in FIELDS else 0
 
 
 @cache

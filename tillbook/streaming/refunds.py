@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import checked_month
 from tillbook.functions.preselection import may_have_refunds
+from tillbook.operators.refunds import each_refund
 from tillbook.operators.sizes import thinned_for_join
 from tillbook.operators.skew import first_per_key
 from tillbook.operators.versions import typed_events
@@ -25,9 +26,8 @@ def _listed_refunds(batch: DataFrame) -> DataFrame:
     """A row for each refund in each valid upsert, with its place in the list as `refund_no`."""
     refunded = preselected(on_every_core(batch), may_have_refunds())
     upserts = typed_events(refunded, "payment_currency", "refunds").where("valid")
-    listed = upserts.select("*", F.posexplode("refunds").alias("refund_no", "refund"))
-    first_event_id = F.col("event_id").alias("first_event_id")
-    return listed.select("order_id", first_event_id, "received_at", "payment_currency", "refund_no", "refund.*")
+    listed = each_refund(upserts, "order_id", "event_id", "received_at", "payment_currency")
+    return listed.withColumnRenamed("event_id", "first_event_id")
 
 
 class RefundTransactions(Consumer):
