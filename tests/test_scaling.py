@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_as_stated, assert_same, rows_of
 from tests.shop import order, payment, refund, stored, table
 from tillbook.operators import report, sizes, skew
 from tillbook.operators.exchanges import original_sales
@@ -97,6 +97,18 @@ def test_documents_are_read_and_parsed_once_and_never_paired(spark, tiny_tables,
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["customer_running_balance", "exchange_chain_roots", "report_sorted_export"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, tiny_tables, name):
+    result = QUERIES[name](spark, tiny_tables)
+    result.collect()
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for kept in context.getPersistentRDDs().values():
+        kept.unpersist(True)
+    assert_as_stated(result, QUERIES[name], tiny_tables)
+
+
 def test_only_the_keys_that_a_query_needs_are_built(spark, tiny_tables, plan_of):
     assert "refunds" not in plan_of(QUERIES["order_amounts"](spark, tiny_tables))
 

@@ -63,14 +63,14 @@ def test_shuffled_overlapping_batches_and_a_stop(
         return feed_stream(spark, str(inbox), files_per_batch=1)
 
     job = JOBS[name](spark, location, awkward_tables)
-    # Jobs with two tables stop between them in the second batch, and the others just before it.
-    with stopped_after(3 if isinstance(job, CurrentOrders | MonthlyTotals | FeedHealth) else 1):
+    # Jobs with two tables stop between them in the second batch, and the others before a later batch.
+    with stopped_after(3 if isinstance(job, CurrentOrders | MonthlyTotals | FeedHealth) else 2):
         job.catch_up(stream())
     result = JOBS[name](spark, location, awkward_tables).catch_up(stream())
     assert_as_stated(result, QUERIES[name], awkward_tables)
 
 
-def test_a_batch_that_was_stored_but_not_committed_still_reaches_the_state(spark, location, inbox):
+def test_a_batch_that_was_stored_but_not_committed_alerts_once(spark, location, inbox):
     class StopsAfterStoring(VatAlerts):
         def absorb(self, batch, batch_id):
             super().absorb(batch, batch_id)

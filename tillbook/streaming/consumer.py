@@ -1,6 +1,7 @@
 """What all streaming jobs share: their sources, their checkpoint and exactly-once batches.
 
-No job sets a watermark. Events come days late, and the books must hold every one of them.
+No job sets a watermark. Events come days late, and the books must hold every one of them. Since
+nothing could ever be dropped from Spark's state store, what a job remembers is kept in its tables.
 """
 
 from abc import ABC, abstractmethod
@@ -48,7 +49,7 @@ class Consumer(ABC):
         """The table that `absorb` publishes last; once it holds a batch, all of them do."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, where they can keep state."""
+        """The steps that run on the stream itself, row by row."""
         return stream
 
     @abstractmethod
@@ -62,7 +63,7 @@ class Consumer(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream with a batch `every` so often, like `1 minute`; else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
+        writer = self.prepare(stream).writeStream.trigger(**trigger)
         return writer.foreachBatch(self._absorb_once).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -73,8 +74,5 @@ class Consumer(ABC):
         return self.read()
 
     def _absorb_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.last_written.holds_batch(batch_id):
-            # Stateful steps only save their state when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not self.last_written.holds_batch(batch_id):
             self.absorb(batch, batch_id)

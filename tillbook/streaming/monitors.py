@@ -15,10 +15,16 @@ from tillbook.streaming.consumer import Consumer
 _HOUR_MICROS = 3600 * 1_000_000
 
 
+def _within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the batch's least and greatest value. Parquet's statistics skip other files."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(least, greatest))
+
+
 class VatAlerts(Consumer):
     """Appends to `alerts` each event whose order was charged at another rate than `rates` give.
 
-    Spark's state store remembers the events that have alerted, and only those.
+    The table itself tells which events have alerted before. A batch reads only its own span of ids from it.
     """
 
     def __init__(self, spark: SparkSession, location: str, rates: DataFrame):
@@ -33,13 +39,14 @@ class VatAlerts(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         upserts = typed_events(stream, *DESTINATION, "tax_rate").where("valid and not deleted")
         wrong = at_another_rate(upserts, self.rates)
-        alerts = wrong.select("event_id", "order_id", "updated_at", *DESTINATION, "charged_rate", "table_rate")
-        # Each task's copies go first, so that a flood of one event doesn't all reach one task.
-        per_task = alerts.withColumn("task", F.spark_partition_id()).dropDuplicates(["event_id", "task"])
-        return per_task.drop("task").dropDuplicates(["event_id"])
+        return wrong.select("event_id", "order_id", "updated_at", *DESTINATION, "charged_rate", "table_rate")
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.alerts.append(batch, batch_id)
+        if not self.alerts.exists():
+            self.alerts.recreate(batch.schema)
+        with cached(batch):
+            earlier = _within_span(self.alerts.read(), batch, "event_id")
+            self.alerts.append(batch.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
@@ -50,7 +57,7 @@ class FeedHealth(Consumer):
     """Counts of valid, invalid and late events per UTC hour of arrival, in `hours`.
 
     `events` keeps a short row per event. Copies of an event have the same time of arrival, so a batch
-    has only its own span of hours counted again, and Parquet's statistics skip the files of all others.
+    has only its own span of hours counted again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -76,12 +83,11 @@ class FeedHealth(Consumer):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        hour, valid, deleted = F.col("hour_micros"), F.col("valid"), F.col("deleted")
         with cached(batch):
             self.events.merge(batch, batch_id)
-            first, last = batch.agg(F.min(hour), F.max(hour)).first()
-        touched = self.events.read().where(hour.between(first, last))
-        hourly = touched.groupBy(F.timestamp_micros(hour).alias("hour_start")).agg(
+            touched = _within_span(self.events.read(), batch, "hour_micros")
+        valid, deleted = F.col("valid"), F.col("deleted")
+        hourly = touched.groupBy(F.timestamp_micros("hour_micros").alias("hour_start")).agg(
             F.count("*").alias("events"),
             F.count_if(valid & ~deleted).alias("upserts"),
             F.count_if(deleted).alias("deletes"),

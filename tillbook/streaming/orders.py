@@ -67,7 +67,7 @@ class MonthlyTotals(Consumer):
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         typed = versions.typed_events(on_every_core(batch), *BOOKING_FIELDS)
-        with cached(versions.newest_events(typed, *BOOKING_FIELDS)) as arrived:
+        with cached(typed.where("valid").select(*_EVENT, "deleted", *BOOKING_FIELDS)) as arrived:
             # The totals go first: they are worked out from the orders as they were before this batch.
             self.totals.replace(self._totals_with(arrived), batch_id=batch_id)
             self.orders.merge(arrived, batch_id)
@@ -78,8 +78,8 @@ class MonthlyTotals(Consumer):
 
     def _totals_with(self, arrived: DataFrame) -> DataFrame:
         if not self.orders.stored.exists():
-            return self._booked(arrived)
-        before = self.orders.read(broadcast_within_limit(arrived.select("order_id"), arrived.count()))
+            return self._booked(_newest_per_order(arrived))
+        before = self.orders.read(broadcast_within_limit(arrived.select("order_id").distinct(), arrived.count()))
         taken_back = self._booked(before).withColumns({name: -F.col(name) for name in self._FIGURES})
         booked = self._booked(_newest_per_order(before.unionByName(arrived)))
         movements = self.totals.read().unionByName(taken_back).unionByName(booked)
