@@ -9,6 +9,8 @@ from tillbook.operators.sizes import broadcast_within_limit, lookup_side
 from tillbook.operators.versions import current_orders
 from tillbook.sources.workspace import materialized, written
 
+_HOPS_PER_PASS = 3
+
 
 def original_sales(documents: DataFrame) -> DataFrame:
     """For each current order, the sale that its chain of exchanges starts from and that family's size.
@@ -47,8 +49,8 @@ def original_sales(documents: DataFrame) -> DataFrame:
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """Follow links (`order_id`, `parent`, the parent's month as `root_month`) to an order without one.
 
-    Every pass points each unfinished order at its ancestor's ancestor, so a chain of n links takes
-    about log2(n) passes. As long as any unfinished order has a root, a pass finishes at least one;
+    Every pass extends each unfinished path by three more of the paths known so far, so n links take
+    about log4(n) passes. As long as any unfinished order has a root, a pass finishes at least one;
     so once a pass finishes none, the rest are on or behind a loop.
     """
     paths = materialized(
@@ -65,16 +67,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     while open_count:
         known = reduce(DataFrame.unionByName, finished_parts, paths)
         onward = broadcast_within_limit(known.toDF(*(f"next_{name}" for name in known.columns)), link_count)
-        at_root = F.col("next_order_id").isNull()
-        advanced = written(
-            paths.join(onward, F.col("ancestor") == F.col("next_order_id"), "left").select(
-                "order_id",
-                F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
-                (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-                F.when(at_root, F.col("root_month")).otherwise(F.col("next_root_month")).alias("root_month"),
-                (at_root | F.col("next_finished")).alias("finished"),
-            )
-        )
+        advanced = written(reduce(_hop, [onward] * _HOPS_PER_PASS, paths))
         finished_parts.append(advanced.where("finished"))
         paths = advanced.where("not finished")
         open_before, open_count = open_count, paths.count()
@@ -88,3 +81,15 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         F.when(finished, F.col("depth")).cast("int").alias("chain_depth"),
         F.when(finished, F.col("root_month")).alias("root_month"),
     )
+
+
+def _hop(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each path by that of its ancestor. An ancestor without a path is a root."""
+    at_root = F.col("next_order_id").isNull()
+    return paths.join(onward, F.col("ancestor") == F.col("next_order_id"), "left").select(
+        "order_id",
+        F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
+        (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+        F.when(at_root, F.col("root_month")).otherwise(F.col("next_root_month")).alias("root_month"),
+        (at_root | F.col("next_finished")).alias("finished"),
+    )
