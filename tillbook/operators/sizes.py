@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tillbook.sources.workspace import materialized
+from tillbook.sources.workspace import written
 
 # Session settings, in bytes: the most that is ever broadcast, and the input that counts as small.
 BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastLimitBytes"
@@ -41,9 +41,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     if not all(isinstance(column.dataType, AtomicType) for column in rows.schema):
         raise TypeError("only rows of plain values can be measured")
-    if reads_little(rows):
-        return rows
-    rows = materialized(rows)
+    rows = written(rows)
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType | BinaryType)]
     count, *text_bytes = rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
     return broadcast_within_limit(rows, count, sum(size or 0 for size in text_bytes))
