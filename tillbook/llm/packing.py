@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.batches import text_slices
@@ -84,7 +85,13 @@ def pack(
         while chunk := list(islice(rows, _BATCH_PIECES)):
             yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)
 
-    return docs.select("doc_id", "text").mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, from_arrow_schema(_SCHEMA))
+
+
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, by which a loader can check what it reads."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *_PLACES, "row_id", "ids")
 
 
 def _cut(doc_id: int | None, row_id: int, ids: bytes, capacity: int, classes: int, padding: float) -> Iterator[_Piece]:

@@ -1,42 +1,91 @@
-"""Each corpus operator applied to a whole table, with the settings that the pipeline's users rely on."""
+"""Each corpus operator applied to a whole table in a folder, with its standard settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import mixing, near_duplicates, packing, quality
+from tillbook.llm.class_model import score_texts, train_class_model
 from tillbook.llm.corpus import read_corpus, spread
+from tillbook.llm.expressions import in_fold
+from tillbook.llm.language import identify_languages, train_languages
+from tillbook.llm.licenses import scan_licenses
+from tillbook.llm.mixing import cyclic_weights, plan_mix
+from tillbook.llm.near_duplicates import near_duplicate_classes
+from tillbook.llm.neighbours import quantized, top_inner_products
+from tillbook.llm.packing import default_tokenizer, pack, with_checksum
+from tillbook.llm.personal_data import pseudonymize
+from tillbook.llm.quality import assess
+from tillbook.llm.toxicity import score_toxicity, train_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
+KEY_VARIABLE = "TILLBOOK_SURROGATE_KEY"
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus(spark, data_dir))
+def surrogate_key() -> bytes:
+    """The secret in `TILLBOOK_SURROGATE_KEY`. Without one, a public key that is good for trials only."""
+    return os.environ.get(KEY_VARIABLE, "public trial key").encode()
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, its source's standing, and whether it is kept."""
-    return quality.assess(_documents(spark, data_dir))
+    return assess(_documents(spark, data_dir))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, where, and how their wording departs from the standard one."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, with a fifth of the labels held out for judging the model."""
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    model = train_toxicity(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels").where(~held_out))
+    return _marked(score_toxicity(_documents(spark, data_dir), model), held_out)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return with_checksum(packing.pack(_documents(spark, data_dir), packing.default_tokenizer())).drop("ids")
+    return with_checksum(pack(_documents(spark, data_dir), default_tokenizer())).drop("ids")
 
 
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids, by which a loader can check what it reads."""
-    return pieces.select(
-        *("doc_id", "start", "length"),
-        F.crc32("ids").alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset", "size_class", "row_id", "ids"),
-    )
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by its text, with a quarter of the documents held out for judging the model."""
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    model = train_languages(read_corpus(spark, data_dir).where(~held_out))
+    return _marked(identify_languages(_documents(spark, data_dir), model), held_out)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by the word pairs that they share."""
-    return near_duplicates.near_duplicate_classes(_documents(spark, data_dir), shingle_words=2)
+    return near_duplicate_classes(_documents(spark, data_dir), shingle_words=2)
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data and secrets."""
+    return pseudonymize(_documents(spark, data_dir), surrogate_key())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantization."""
+    vectors = quantized(read_corpus(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability and perplexity under a class bigram model of six sevenths of the corpus."""
+    docs, held_out = _documents(spark, data_dir), in_fold(F.col("doc_id"), 7, 2)
+    return _marked(score_texts(docs, train_class_model(docs.where(~held_out))), held_out)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    return mixing.plan_mix(_documents(spark, data_dir), mixing.cyclic_weights(SOURCE_WEIGHTS)).drop("fingerprint")
+    return plan_mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS)).drop("fingerprint")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_corpus(spark, data_dir))
+
+
+def _marked(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.columns[1:])
