@@ -2,7 +2,8 @@
 
 Abuse often names a group, so a plain classifier learns that naming it is abuse. Here each labelled
 sentence that names a group is paired with the same sentence about other groups, and the squared
-difference of their logits is added to the loss of a sparse logistic regression on words and word pairs.
+difference of their logits is added to the loss of a sparse logistic regression. Its features are words,
+their beginnings, word pairs and the size of the text.
 """
 
 import re
@@ -25,33 +26,37 @@ from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
 
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
-_MOST_SWEEPS = 200
-_FULL_SWEEP_EVERY = 10
+_STEM_LENGTHS = (4, 6)
+_TYPICAL_FEATURES = 500
+_MOST_SWEEPS = 100
+_FULL_SWEEP_EVERY = 20
 _SETTLED_STEP = 1e-3
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of words and word pairs in ascending order, their weights, and the logit without any."""
+    """The features' hashes in ascending order, their weights, the intercept and the weight of a text's size."""
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    size_weight: float = 0.0
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     pairing: float = 5.0,
-    sparsity: float = 0.1,
+    shrinkage: float = 0.002,
     rows_per_label: int = 5000,
-    max_features: int = 4096,
+    max_features: int = 2048,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents whose id has a non-null `toxic` in `labels`.
 
-    `pairing` weighs the counterfactual penalty and `sparsity` the L1 penalty. The fit uses a random
-    sample of at most `rows_per_label` toxic and as many clean documents, and the `max_features`
-    features that go most with toxicity in it; the two bound what one machine has to hold.
+    `pairing` weighs the counterfactual penalty. `shrinkage` is the elastic-net penalty of the feature that
+    goes most with toxicity; the weaker a feature's evidence, the more it is shrunk. The fit uses a random
+    sample of at most `rows_per_label` toxic and as many clean documents, and the `max_features` strongest
+    features in it; the two bound what one machine has to hold.
 
     An id labelled both ways is toxic, a null id has no label, a null text is empty, and repeated
     documents count as often as they occur. Without toxic examples the model scores every text below 0.5.
@@ -67,25 +72,27 @@ def train_toxicity(
 
     features, evidence = _strongest_features(labelled, toxic, clean, max_features)
     restrict = partial(_restricted, features=features)
-    rows = examples.mapInArrow(restrict, "label boolean, plus array<int>, minus array<int>, share double")
-    distinct = rows.groupBy("label", "plus", "minus").agg(F.sum("share").alias("share")).orderBy("label", "plus", "minus")
-    weights, intercept = _fit(distinct.toArrow(), sparsity * evidence.max(initial=1) / evidence, pairing)
-    return ToxicityModel(features[weights != 0], weights[weights != 0], intercept)
+    rows = examples.mapInArrow(restrict, "label boolean, plus array<int>, minus array<int>, size double, share double")
+    keys = rows.columns[:-1]
+    distinct = rows.groupBy(*keys).agg(F.sum("share").alias("share")).orderBy(*keys).toArrow()
+    weights, *terms = _fit(distinct, shrinkage * (evidence.max(initial=0) / evidence) ** 2, pairing)
+    return ToxicityModel(features[weights != 0], weights[weights != 0], *terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's `doc_id`, the probability `score` that its whole text is toxic, and `predicted`.
 
-    A feature counts once however often it occurs, so length neither dilutes nor inflates a score. A
-    null or empty text gets the score of a text without features, and a score of exactly 0.5 predicts 1.
-    Repeated rows and null ids are returned as they come, and other columns are ignored.
+    A feature counts once, wherever and however often it occurs; the logarithm of a text's size allows
+    for long texts holding more features by chance. A null or empty text has no features, and a score of
+    exactly 0.5 predicts 1. Repeated rows and null ids are returned as they come; other columns are ignored.
     """
 
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = (positions_in(model.features, features) for features in _feature_sets(batch["text"]))
-            logits = np.array([model.weights[positions[positions >= 0]].sum() for positions in found])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(logits + model.intercept)})
+            sets = _feature_sets(batch["text"])
+            logits = np.array([model.weights[positions_in(features, model.features) >= 0].sum() for features in sets])
+            logits += model.intercept + model.size_weight * _sizes(np.array(list(map(len, sets))))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(logits)})
 
     scores = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_partition, "doc_id long, score double")
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -95,6 +102,11 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
+def _sizes(feature_counts: np.ndarray) -> np.ndarray:
+    """Zero for a typical text. Short ones hardly differ, so brevity alone is never a sign of toxicity."""
+    return np.log((feature_counts / _TYPICAL_FEATURES + 1) / 2)
+
+
 def _plain(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " ")
 
@@ -103,8 +115,11 @@ def _feature_sets(texts: pa.Array) -> list[np.ndarray]:
     words = Words(_plain(texts))
     singles = words.hashes()
     pairs = chained(singles[:-1], singles[1:])
+    spelled = pa.array(words.vocabulary, pa.string())
+    stems = (Words(pc.utf8_slice_codeunits(spelled, 0, length)).hashes() for length in _STEM_LENGTHS)
+    by_word = np.stack([singles, *(~hashes[words.codes] for hashes in stems)], axis=1)
     return [
-        sorted_set(np.concatenate([singles[start:end], pairs[start : max(start, end - 1)]]))
+        sorted_set(np.concatenate([by_word[start:end].ravel(), pairs[start : max(start, end - 1)]]))
         for start, end in pairwise(words.offsets.tolist())
     ]
 
@@ -157,34 +172,38 @@ def _restricted(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iter
 
     for batch in filter(len, batches):
         plus, minus = chosen(batch["features"]), chosen(batch["swapped"])
-        yield pa.record_batch({"label": batch["label"], "plus": plus, "minus": minus, "share": batch["share"]})
+        size = _sizes(batch["features"].value_lengths().to_numpy())
+        yield pa.record_batch({"label": batch["label"], "plus": plus, "minus": minus, "size": size, "share": batch["share"]})
 
 
-def _fit(rows: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
-    """Coordinate descent on logistic loss for labelled rows and on squared logits for the swaps.
+def _fit(rows: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float, float]:
+    """The features' weights, the intercept and the size's weight, by coordinate descent.
 
-    Weights can't be negative, so no amount of harmless text makes up for an insult.
+    Labelled rows have the logistic loss and swaps their squared logit. No feature's weight is negative,
+    so there are no words that would excuse an insult.
     """
     is_swap = rows["label"].is_null().to_numpy()
     targets, shares = rows["label"].fill_null(False).to_numpy(), rows["share"].to_numpy()
-    labelled = np.flatnonzero(~is_swap)
-    columns = [*_columns(rows, len(penalties)), (labelled, np.ones(len(labelled)))]
-    penalties, floors = np.append(penalties, 0), np.append(np.zeros(len(penalties)), -np.inf)
+    labelled, count = np.flatnonzero(~is_swap), len(penalties)
+    columns = [*_columns(rows, count), (labelled, np.ones(len(labelled))), (labelled, rows["size"].to_numpy()[labelled])]
+    lasso, ridge = np.append(penalties, [0, 0]), np.append(penalties, [1e-6, 1])
+    floors = np.append(np.zeros(count), [-np.inf, -np.inf])
     weights, logits = np.zeros(len(columns)), np.zeros(len(rows))
-    order = np.argsort(penalties, kind="stable")
+    order = np.argsort(lasso, kind="stable")
     for sweep in range(_MOST_SWEEPS):
         is_full, before = sweep % _FULL_SWEEP_EVERY == 0, weights.copy()
         for column in order if is_full else order[weights[order] != 0]:
-            held, signs = columns[column]
-            chance = _sigmoid(logits[held])
-            slope = np.where(is_swap[held], 2 * pairing * logits[held], chance - targets[held]) * signs @ shares[held]
-            curvature = np.where(is_swap[held], 2 * pairing, chance * (1 - chance)) @ shares[held] + 1e-6
-            step = max(np.clip(-(slope + penalties[column]) / curvature, -1, 1), floors[column] - weights[column])
+            held, values = columns[column]
+            chance, swaps, weighed = _sigmoid(logits[held]), is_swap[held], values * shares[held]
+            slope = np.where(swaps, 2 * pairing * logits[held], chance - targets[held]) @ weighed
+            curvature = np.where(swaps, 2 * pairing, chance * (1 - chance)) @ (values * weighed) + ridge[column]
+            newton = -(slope + lasso[column] + ridge[column] * weights[column]) / curvature
+            step = max(min(newton, 1), -1, floors[column] - weights[column])
             weights[column] += step
-            logits[held] += step * signs
+            logits[held] += step * values
         if is_full and np.abs(weights - before).max() < _SETTLED_STEP:
             break
-    return weights[:-1], float(weights[-1])
+    return weights[:count], *weights[count:].tolist()
 
 
 def _columns(rows: pa.Table, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
