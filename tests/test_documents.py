@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.shop import as_text, documents, order, payment, refund, shipping_line
 from tillbook.functions import preselection
 from tillbook.functions.labels import FLAGS, channel_flags
+from tillbook.operators.profile import path_profile
 from tillbook.sources.documents import TYPED_FIELDS, preselected, typed_orders
 from tillbook.sources.tables import read_table
 
@@ -53,6 +54,24 @@ def test_randomly_damaged_texts_are_usable_exactly_if_pythons_strict_parser_take
     assert [row["raw_json"] for row in typed if row["usable"] != is_object(row["raw_json"])] == []
 
 
+def test_depth_and_length_make_no_valid_document_unusable(spark):
+    extremes = ["[" * 20_000 + "]" * 20_000, "9" * 1100]
+    texts = [f'{{"x": {value}, {as_text(order(refunds=refunds))[1:]}' for value in extremes for refunds in ([], {})]
+    assert_read(spark, "gross", [*((text, 100) for text in texts), (texts[1].replace("]]", "]", 1), None)])
+    assert_read(spark, "not_a_list", list(zip(texts, [False, True] * 2, strict=True)))
+
+
+def test_a_deeply_nested_document_is_profiled_to_its_end(spark):
+    depth = 11_000
+    profile = path_profile(documents(spark, '{"name": "a", "x": ' + '{"": ' * depth + "1" + "}" * (depth + 1)))
+    lengths = profile.groupBy("kind").agg(F.count("*"), F.max(F.length("json_path")))
+    assert sorted(map(tuple, lengths.collect())) == [
+        ("number", 1, depth + 1),
+        ("object", depth, depth),
+        ("string", 1, 4),
+    ]
+
+
 def test_nothing_is_read_from_the_sound_beginning_of_a_broken_text(spark):
     cases = [('{"name": "a"}', "a"), ('{"name": "a", "b": ', None), ('{"name": "a"} x', None), ('{"Name": "a"}', None)]
     assert_read(spark, "order_name", [*cases, ('{"n\\u0061me": 12}', "12"), ('{"name": ""}', "")])

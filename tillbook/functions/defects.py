@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_values import is_unreadable_number
+from tillbook.functions.json_values import UNLIMITED_JSON, is_unreadable_number
 from tillbook.functions.pricing import stated_amount
 
 
@@ -44,7 +44,7 @@ def as_written_if_lists_lack(text: Column, tax_lines: Column, shipping_lines: Co
     lacks_outer = tax_lines.isNull() | shipping_lines.isNull() | refunds.isNull()
     lacks_inner = _in_inner_lists(shipping_lines, refunds, F.isnull)
     lists = "struct<tax_lines: variant, shipping_lines: variant, refunds: variant>"
-    return F.when(lacks_outer | lacks_inner, F.try_variant_get(F.try_parse_json(text), "$", lists))
+    return F.when(lacks_outer | lacks_inner, F.from_json(text, lists, UNLIMITED_JSON))
 
 
 def has_wrong_list(as_written: Column) -> Column:

@@ -13,10 +13,12 @@ _WALL_CLOCK = _DAY + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 TIME_PATTERN = f"({_WALL_CLOCK})(?:{_OFFSET})?"
 
+# The parser's own limits would turn valid documents away.
+UNLIMITED_JSON = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 _STRICT_JSON = {
+    **UNLIMITED_JSON,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "malformed",
 }
 
@@ -32,22 +34,32 @@ def whole_object(text: Column, schema: Mapping[str, str]) -> Column:
     * It stops after the first value and would accept `{...} junk`. So the text is read as the first
       entry of a list whose second must be a mark: the text's own hash, which the text can't imitate.
     * It reports a part of the wrong kind just like broken syntax. The few texts that it reports are
-      read again as variants, which fail on syntax alone.
+      framed again under a key that it skips, which tests their syntax alone. Their values are taken
+      from a variant, whose casts lose less around a wrong part, unless they are too deep for one.
     """
     mark = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"entries":['), text, F.lit(',{"end mark":"'), mark, F.lit('"}]}'))
     fields = ", ".join(f"`{key}`: {kind}" for key, kind in {**schema, "end mark": "string"}.items())
     entries_type = f"array<struct<{fields}>>"
-    first_reading = F.from_json(framed, f"entries {entries_type}, malformed string", _STRICT_JSON)
+    reading_type = f"struct<entries: {entries_type}, malformed: string>"
 
-    def entries_of(reading: Column) -> Column:
-        second_reading = F.try_variant_get(F.try_parse_json(framed), "$.entries", entries_type)
-        return F.when(reading["malformed"].isNull(), reading["entries"]).otherwise(second_reading)
+    def framed(key: Column) -> Column:
+        return F.concat(F.lit('{"'), key, F.lit('":['), text, F.lit(',{"end mark":"'), mark, F.lit('"}]}'))
+
+    def read_while_in_doubt(readings: Column, key: Column) -> Column:
+        is_sound = (F.size(readings) > 0) & F.get(readings, 0)["malformed"].isNull()
+        one_more = F.array_append(readings, F.from_json(framed(key), reading_type, _STRICT_JSON))
+        return F.when(is_sound, readings).otherwise(one_more)
+
+    def entries_of(readings: Column) -> Column:
+        first = readings[0]["entries"]
+        exact = F.try_variant_get(F.try_parse_json(framed(F.lit("entries"))), "$.entries", entries_type)
+        return F.when(F.size(readings) == 1, first).when(readings[1]["malformed"].isNull(), F.coalesce(exact, first))
 
     def unframed(entries: Column) -> Column:
         return F.when(F.get(entries, 1)["end mark"] == mark, F.get(entries, 0))
 
-    return F.explode_outer(F.transform(F.transform(F.array(first_reading), entries_of), unframed))
+    readings = F.aggregate(F.lit(["entries", "skipped"]), F.array().cast(f"array<{reading_type}>"), read_while_in_doubt)
+    return F.explode_outer(F.transform(F.transform(F.array(readings), entries_of), unframed))
 
 
 def number(value: Column) -> Column:

@@ -1,8 +1,10 @@
 """A profile of everything in the documents, also of keys that no report reads."""
 
 import json
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,13 +21,29 @@ def path_profile(documents: DataFrame) -> DataFrame:
     """
 
     # Defined in here so that they are shipped by value and executors don't need this package.
-    def usable_documents(batch: pa.RecordBatch) -> Iterator[dict]:
+    def new_decoder() -> json.JSONDecoder:
         # `int` refuses NaN and Infinity, which Python would otherwise take for JSON.
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+        return json.JSONDecoder(parse_int=float, parse_constant=int)
+
+    def decoded(decoder: json.JSONDecoder, text: str) -> object:
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            # The scanner written in Python is slower, but its depth is limited only by a setting.
+            patient, limit = new_decoder(), sys.getrecursionlimit()
+            patient.scan_once = py_make_scanner(patient)
+            sys.setrecursionlimit(limit + 2 * (text.count("[") + text.count("{")))
+            try:
+                return patient.decode(text)
+            finally:
+                sys.setrecursionlimit(limit)
+
+    def usable_documents(batch: pa.RecordBatch) -> Iterator[dict]:
+        decoder = new_decoder()
         for text in batch.column("raw_json").drop_null().to_pylist():
             try:
-                document = decoder.decode(text)
-            except (ValueError, RecursionError):
+                document = decoded(decoder, text)
+            except ValueError:
                 continue
             if isinstance(document, dict):
                 yield document
