@@ -8,10 +8,10 @@ from tillbook.plans.expected import expected_sql, with_shared_relations
 from tillbook.sources.tables import SCHEMAS, table_path
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=SCHEMAS):
     """The result of a complete DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 import pytest
 
 from tests import awkward_shop, shop
-from tillbook.operators.sizes import SMALL_INPUT_SETTING
 from tillbook.session import get_session
 from tillbook.sources.files import Folder
 
@@ -45,9 +44,8 @@ def setting(spark):
 
 
 @pytest.fixture
-def as_if_large(setting):
-    """Plan small tables as large ones are planned."""
-    setting(SMALL_INPUT_SETTING, 0)
+def in_several_partitions(setting):
+    """Keep a small shuffle's partitions apart, as those of a large one are."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
@@ -76,19 +74,25 @@ def location(tmp_path):
     return str(tmp_path / "store")
 
 
+def _given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ The broken texts are made up and cut off on purpose.
 """
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,14 +16,14 @@ from tillbook.jobs.documents import DocumentStore, store_defects, store_history
 from tillbook.jobs.reports import ReportStore
 from tillbook.jobs.typed_orders import TypedOrders
 from tillbook.operators import balances, netting, orders, refunds, report, tax
-from tillbook.operators.versions import TIE_BREAK, current_orders, with_tie_break
+from tillbook.operators.versions import DIGEST_SETTING, TIE_BREAK, current_orders, with_tie_break
 from tillbook.plans.catalog import QUERIES
 from tillbook.plans.defaults import SUMMARY_MONTHS
 from tillbook.sources.store import StoredTable
 from tillbook.sources.tables import read_documents, read_events
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 def test_the_current_document_is_the_last_usable_one_and_then_the_greatest_in_bytes(spark):
     rows = [
         stored(1, '{"name":"old"}'),
@@ -38,7 +39,7 @@ def test_the_current_document_is_the_last_usable_one_and_then_the_greatest_in_by
     assert rows_of(current) == [(1, "new", None), (2, "🎁", 5)]
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 def test_hardly_any_texts_but_those_of_tied_rows_go_into_the_shuffle(spark, sample_tables):
     marked = with_tie_break(read_documents(spark, sample_tables))
     loads = marked.groupBy("order_id", "loaded_at").agg(F.count("*").alias("rows"), F.count(TIE_BREAK).alias("texts"))
@@ -46,6 +47,34 @@ def test_hardly_any_texts_but_those_of_tied_rows_go_into_the_shuffle(spark, samp
     assert loads.where("rows = 1 and texts > 0").count() <= 1
 
 
+def test_with_digests_only_texts_that_tie_and_differ_are_carried(spark, setting):
+    setting(DIGEST_SETTING, True)
+    rows = [stored(1, "{}"), *[stored(2, "{}")] * 2, stored(3, "{}"), stored(3, "{ }"), stored(3, "{}", loaded=1)]
+    carried = with_tie_break(table(spark, "json_orders", rows)).dropna(subset=TIE_BREAK)
+    assert rows_of(carried, "order_id", TIE_BREAK) == [(3, "{ }"), (3, "{}")]
+
+
+def shuffled_bytes(spark):
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary(context.env().executorId()).totalShuffleWrite()
+
+
+def test_only_the_texts_of_repeated_and_changed_orders_are_shuffled(spark, location):
+    random = Random(1)
+    bulky = [stored(number, order(note=random.randbytes(50_000).hex())) for number in range(100)]
+    rows = table(spark, "json_orders", [*bulky, bulky[0]])
+    feed = table(spark, "order_updates", [event(1, 1, 1, order()), event(2, 2, 1)])
+    before = shuffled_bytes(spark)
+    store = DocumentStore(spark, location)
+    store.start(rows)
+    store.apply(feed)
+    assert store_history(rows, feed, f"{location}/history").count() == 102
+    assert spark.read.parquet(*store.orders.table.paths()).count() == 99
+    assert 0 < shuffled_bytes(spark) - before < 1_000_000
+
+
 def test_the_feed_may_come_in_any_batches_and_again_after_a_stop(spark, location, awkward_tables, stopped_after):
     store, events = DocumentStore(spark, location), read_events(spark, awkward_tables)
     store.start(read_documents(spark, awkward_tables))
@@ -115,7 +144,7 @@ def test_operators_give_the_same_on_typed_orders(typed, awkward_tables, name):
 
 def test_months_are_built_from_their_own_typed_folders(spark, location, typed, awkward_tables):
     booked, store = typed.booked_in(SUMMARY_MONTHS), ReportStore(spark, location)
-    assert {Path(file).parent.name.removeprefix("month=") for file in booked.inputFiles()} <= set(SUMMARY_MONTHS)
+    assert {Path(file).parent.name.removeprefix("part=") for file in booked.inputFiles()} <= {*SUMMARY_MONTHS, "none"}
     store.build(booked, SUMMARY_MONTHS)
     assert_as_stated(store.summary(SUMMARY_MONTHS), QUERIES["summary_from_documents"], awkward_tables)
 
@@ -123,3 +152,11 @@ def test_months_are_built_from_their_own_typed_folders(spark, location, typed, a
 def test_current_documents_are_not_guessed_from_a_months_typed_orders(typed):
     with pytest.raises(AnalysisException):
         current_orders(typed.booked_in(["202509"]), "gross")
+
+
+def test_only_documents_loaded_since_are_added_to_the_typed_table(spark, location):
+    rows = [stored(1, order()), stored(1, order(subtotal="5"), loaded=1), stored(2, None, loaded=1)]
+    kept = TypedOrders(spark, location)
+    for known in (1, 3, 3):
+        kept.load_new(table(spark, "json_orders", rows[:known]))
+    assert rows_of(kept.read(), "order_id", "gross") == [(1, 5), (1, 100), (2, None)]

@@ -33,13 +33,13 @@ def test_on_the_sample_shop(spark, sample_tables, name):
     check(spark, name, sample_tables)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, awkward_tables, name):
     check(spark, name, awkward_tables)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 @pytest.mark.parametrize("name", WITH_MEASURED_JOINS)
 def test_when_nothing_is_small_enough_to_broadcast(spark, setting, awkward_tables, name):
     setting(BROADCAST_LIMIT_SETTING, 0)

@@ -92,6 +92,29 @@ def test_orders_that_depart_from_their_own_market_are_ranked_first(spark):
     assert found == [(1, 1, "refund_share"), (2, 2, "tax_share"), (3, 3, "log_shipping")]
 
 
+def test_orders_that_are_all_alike_are_normal_however_extreme(spark):
+    overpaid = order(refunds=[refund(1, None, payment(1, "5000"))])
+    assert ranked_for_review(documents(spark, *[overpaid] * 40)).isEmpty()
+
+
+@pytest.mark.usefixtures("in_several_partitions")
+def test_zones_are_learnt_from_long_and_missing_postcodes_and_for_sales_tax(spark):
+    def portuguese(code):
+        return order(country="PT", postcode=f"9000-{code:03d}", rates=[0.16 if 60 <= code <= 99 else 0.23])
+
+    others = [order(country="IE", postcode=None)] * 50 + [order(country="US", rates=[0.08])] * 5
+    rates = table(spark, "vat_rates", [rate("PT", -1, 999999999, "0.23")])
+    zones = proposed_ranges(documents(spark, *map(portuguese, range(160)), *others), rates)
+    assert rows_of(zones, "shipping_country_code", "zip_ini", "zip_fin", "finding", "orders") == [
+        ("IE", -1, 999999999, "new_country", 50),
+        ("PT", -1, 9000059, "confirmed", 60),
+        ("PT", 9000060, 9000099, "other_rate", 40),
+        ("PT", 9000100, 999999999, "confirmed", 60),
+        ("US", -1, 999999999, "sales_tax", 5),
+    ]
+
+
+@pytest.mark.usefixtures("in_several_partitions")
 def test_zones_are_recovered_from_noisy_orders(spark):
     random = Random(4)
 

@@ -109,7 +109,7 @@ def test_copies_of_an_order_share_their_refunds_unless_corrected(spark, location
     assert tuple(corrected[0].asDict()) == tuple(REPORT_TYPES)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 def test_a_later_document_of_another_month_takes_an_order_out_of_the_corrected_report(spark, location):
     rows = [stored(1, order()), stored(1, order(AUGUST), loaded=1), stored(2, order()), stored(2, "{", loaded=1)]
     corrected = september(spark, location, table(spark, "json_orders", rows), Mode.CORRECTED)

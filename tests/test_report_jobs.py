@@ -5,15 +5,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shop
-from tests.compare import assert_as_stated, assert_same, rows_of, run_sql
-from tests.shop import documents, event, order, payment, refund, report_row, table
+from tests.compare import assert_as_stated, assert_same, rows_of, run_sql, sql_rows
+from tests.shop import as_text, documents, event, order, payment, refund, report_row, table
+from tillbook.jobs.close import CheckedClose
 from tillbook.jobs.consolidate import consolidate
 from tillbook.jobs.export import ReportExport
 from tillbook.jobs.refresh import RefreshedReports
 from tillbook.jobs.reports import ReportStore
-from tillbook.operators.report import GROSS, MONTH
+from tillbook.jobs.typed_orders import TypedOrders
+from tillbook.operators.netting import Mode
+from tillbook.operators.report import GROSS, MONTH, REPORT_TYPES
 from tillbook.plans import reports
 from tillbook.plans.expected import with_shared_relations
 from tillbook.sources.tables import read_documents, read_reports
@@ -36,18 +40,84 @@ def test_a_rebuild_replaces_its_month_only(spark, location):
     assert rows_of(store.table.read(), MONTH, GROSS) == [("202508", 100)]
 
 
-def test_a_build_lists_what_it_could_not_read(spark, location):
-    problems = {
-        "unusable": "{",
-        "no_order_time": order("2025-02-30T10:00:00"),
-        "unreadable_number": order(subtotal="12,50"),
-        "not_a_list": order(refunds={}),
-        "inner_not_a_list": order(refunds=[{"created_at": during(9), "transactions": None}]),
-        "undated_refund": order(during(3), refunds=[refund(1, "pending")]),
-    }
-    store = ReportStore(spark, location)
-    store.build(documents(spark, *problems.values(), order(), order(during(3), "12,50")), ["202509"])
-    assert rows_of(store.problems.read(), "order_id", "problem") == list(enumerate(problems, 1))
+# Documents that a September report books or might book. The first is cut off on purpose.
+PROBLEMS = [
+    ("unusable", as_text(order())[:-9]),
+    ("no_order_time", order("2025-02-30T10:00:00")),
+    ("no_order_time", {"refunds": refunded_in(3)}),
+    ("unreadable_number", order(subtotal="12,50")),
+    ("not_a_list", order(during(3), refunds={})),
+    ("inner_not_a_list", order(refunds=[{"created_at": during(9), "transactions": None}])),
+    ("undated_refund", order(during(3), refunds=[refund(1, "pending")])),
+    ("undated_refund", order(during(8), refunds=[{"id": 1}])),
+]
+
+
+@pytest.mark.parametrize("way", [*Mode, "from typed orders", "backfill"])
+def test_a_build_lists_what_it_could_not_read(spark, location, way):
+    rows = documents(spark, *(document for _, document in PROBLEMS), order(), order(during(3), "12,50"))
+    store, typed = ReportStore(spark, location), TypedOrders(spark, f"{location}/typed")
+    if way == "backfill":
+        store.backfill(rows, mode=Mode.CORRECTED)
+    elif way == "from typed orders":
+        typed.load(rows)
+        store.build(typed.booked_in(["202509"]), ["202509"])
+    else:
+        store.build(rows, ["202509"], way)
+    listed = rows_of(store.problems.read(["202509"]), "order_id", "problem")
+    assert listed == [(number, problem) for number, (problem, _) in enumerate(PROBLEMS, 1)]
+    assert rows_of(store.table.read(["202509"]), "order_id") == [(4,), (6,), (9,)]
+
+
+def test_a_build_lists_every_sample_document_whose_months_are_in_doubt(spark, sample_tables, location):
+    reports.monthly_report(spark, sample_tables, location=location)
+    listed = dict(rows_of(ReportStore(spark, location).problems.read().groupBy("problem").count()))
+    doubts = ["unusable", "no_order_time", "not_a_list", "undated_refund"]
+    counts = ", ".join(f"count_if({name})" for name in doubts)
+    (expected,) = sql_rows(f"-- uses: defects\nSELECT {counts} FROM defects", sample_tables)
+    assert tuple(map(listed.get, doubts)) == expected
+
+
+def test_building_a_month_keeps_the_problems_of_the_others(spark, location):
+    store, rows = ReportStore(spark, location), documents(spark, order(during(8), "1,5"), order(during(9), "2,5"))
+    for month in ("202509", "202508"):
+        store.build(rows, [month])
+    assert rows_of(store.problems.read(), MONTH, "order_id") == [("202508", 1), ("202509", 2)]
+
+
+def test_a_month_is_closed_strictly_in_corrected_mode_and_selected_by_name(spark, tmp_path, location):
+    wholesale = shop.stored(1, order(country="CH", tags="B2B", refunds=refunded_in(9) * 2))
+    earlier = [report_row(2, tags="b2b"), report_row(3, tags="staff")]
+    data_dir = shop.write_tables(tmp_path, json_orders=[wholesale] * 2, closed_reports=earlier)
+    breakdown = {"channel_words": ["b2b"], "excluded_word": "staff", "main_markets": ["CH"]}
+    summary = reports.month_close_run(
+        spark, data_dir, mode=Mode.CORRECTED, strict=True, table_name="closed_sales", location=location, **breakdown
+    )
+    expected = [("202501", "XX", 1, 10), ("202509", "CH", 1, 70)]
+    assert rows_of(summary, MONTH, "shipping_country_code", "is_b2b_tag", "gross") == expected
+    assert rows_of(spark.sql(f"SELECT order_id, {GROSS} FROM closed_sales")) == [(1, 70), (2, 10), (3, 10)]
+
+
+def test_a_checked_close_holds_back_defective_orders_and_their_older_versions(spark, location):
+    close = CheckedClose(spark, location, "checked_sales")
+    published = f"SELECT order_id, {MONTH}, {GROSS} FROM checked_sales"
+    rows = [
+        shop.stored(1, order(during(8), refunds=refunded_in(9))),
+        shop.stored(1, None, loaded=1),
+        shop.stored(2, order()),
+        shop.stored(2, order(subtotal="1,5", tax_lines={}), loaded=1),
+        shop.stored(3, order(during(1), refunds=[refund(1, None)])),
+    ]
+    close.publish(table(spark, "json_orders", rows), ["202508", "202509"])
+    findings = [(1, ["unusable"]), (2, ["unreadable_number", "not_a_list"]), (3, ["undated_refund"])]
+    assert rows_of(close.held_back.read(), "order_id", "defects") == findings
+    with pytest.raises(ValueError, match="undated_refund"):
+        close.publish(table(spark, "json_orders", rows[-1:]), ["202509"], strict=True)
+    assert rows_of(spark.sql(published)) == [(1, "202508", 100), (1, "202509", -30)]
+
+    close.publish(documents(spark, order(subtotal="5")), ["202509"], strict=True)
+    assert rows_of(spark.sql(published)) == [(1, "202508", 100), (1, "202509", 5)]
+    assert spark.table("checked_sales").dtypes == list(REPORT_TYPES.items())
 
 
 def test_a_strict_build_leaves_the_month_alone_if_there_is_a_problem(spark, location):
@@ -60,12 +130,13 @@ def test_a_strict_build_leaves_the_month_alone_if_there_is_a_problem(spark, loca
 
 def test_a_stopped_backfill_goes_on_with_the_missing_months(spark, location, awkward_tables, stopped_after):
     store, rows = ReportStore(spark, location), read_documents(spark, awkward_tables)
-    with stopped_after(3):
+    with stopped_after(4):
         store.backfill(rows, months_per_step=3)
-    finished, folders = store.table.months(), store.table.paths()
+    finished, folders = store.table.parts(), store.table.paths()
     assert len(finished) == 3
 
-    assert not set(store.backfill(rows)) & set(finished)
+    unreadable = rows.withColumn("raw_json", F.raise_error("a resumed run must not read the documents").cast("string"))
+    assert not set(store.backfill(unreadable)) & set(finished)
     assert store.table.paths(finished) == folders
     all_months = with_shared_relations("-- uses: standard_report\nFROM standard_report")
     assert_same(store.table.read(), run_sql(all_months, awkward_tables))
@@ -81,6 +152,25 @@ def test_a_backfill_keeps_to_its_range_and_sets_aside_what_has_no_month(spark, l
     assert rows_of(store.set_aside.read(), "order_id", "reason") == reasons
 
 
+def test_a_backfill_step_reads_no_other_months_folder(spark, location, monkeypatch):
+    store, read = ReportStore(spark, location), {}
+
+    def note_folders(rows, months):
+        read[months[0]] = {Path(file).parent.name for file in rows.inputFiles() if "/backfill/" in file}
+
+    monkeypatch.setattr(store.table, "replace", note_folders)
+    store.backfill(documents(spark, order(during(1), refunds=refunded_in(2)), order(during(3))), months_per_step=1)
+    assert read == {month: {f"part={month}"} for month in ("202501", "202502", "202503")}
+
+
+def test_a_refused_backfill_reads_the_mended_documents_next_time(spark, location):
+    store = ReportStore(spark, location)
+    with pytest.raises(ValueError, match="unreadable_number"):
+        store.backfill(documents(spark, order(subtotal="1,5")), strict=True)
+    store.backfill(documents(spark, order(subtotal="1.5")), strict=True)
+    assert rows_of(store.table.read(), GROSS) == [(1.5,)]
+
+
 def test_a_month_close_ends_the_same_after_stops_and_reruns(spark, location, awkward_tables, stopped_after):
     for publications in range(3):
         with stopped_after(publications):
@@ -107,9 +197,18 @@ def test_a_refresh_rewrites_only_the_months_that_changed_orders_touch(spark, loc
     assert refreshed.refresh(table(spark, "order_updates", [*changes, late_and_older])) == []
 
 
+def test_a_stopped_refresh_leaves_no_rows_behind_when_other_events_come_next(spark, location, stopped_after):
+    refreshed = RefreshedReports(spark, location)
+    refreshed.start(documents(spark, order(during(1))))
+    with stopped_after(2):
+        refreshed.refresh(table(spark, "order_updates", [event(1, 1, 1, order(during(2)))]))
+    refreshed.refresh(table(spark, "order_updates", [event(2, 1, 2, order(during(3)))]))
+    assert rows_of(refreshed.table.read(), MONTH) == [("202503",)]
+
+
 def test_a_refresh_that_stops_after_rewriting_ends_the_same(spark, location, awkward_tables, stopped_after):
     query = reports.report_incremental_refresh
-    with stopped_after(3):
+    with stopped_after(4):
         query(spark, awkward_tables, location=location)
     assert_as_stated(query(spark, awkward_tables, location=location), query, awkward_tables)
 
@@ -132,7 +231,7 @@ def test_exported_files_read_back_as_the_stored_rows(spark, location, awkward_ta
     assert rows_of(numbered, "line_number", "order_id") == list(enumerate((key[2] for key in keys), 1))
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 def test_a_flood_of_equal_rows_is_exported_by_several_tasks(spark, location):
     export = ReportExport(spark, location)
     export.replace(table(spark, "closed_reports", [report_row(1)] * 400).repartition(4))
@@ -162,6 +261,14 @@ def test_consolidation_goes_on_after_a_stop(spark, tmp_path, location, write_mon
         assert_same(single.read(), shop.arrow_table("closed_reports", sum(months.values(), [])))
 
 
+def test_consolidation_returns_control_totals(spark, tmp_path, write_month):
+    refund_row = report_row(2, gross=-4, tax=-1, shipping_presentment_original=None)
+    write_month("202501", [report_row(1), report_row(1), refund_row])
+    write_month("202502", [report_row(3, "202502", payment_currency=None)])
+    totals = reports.consolidate_monthly_tables(spark, str(tmp_path))
+    assert rows_of(totals) == [("202501", "EUR", 3, 1, 2, 16, 1, 15), ("202502", None, 1, 0, 1, 10, 1, 9)]
+
+
 def test_consolidation_refuses_a_table_with_rows_of_another_month(spark, tmp_path, location, write_month):
     write_month("202501", [report_row(1, "202501"), report_row(2, "202502")])
     write_month("202502", [report_row(3, "202502")])

@@ -45,7 +45,7 @@ def test_the_next_value_is_found_across_slices(lopsided, setting):
     assert_same(skew.with_next_value(lopsided, ["key"], "step", "next"), lopsided.withColumn("next", by_window))
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 @pytest.mark.parametrize(("text_length", "broadcast"), [(1, True), (1000, False)])
 def test_a_lookup_side_is_broadcast_only_within_the_limit(spark, setting, plan_of, text_length, broadcast):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -63,7 +63,7 @@ def test_a_possible_match_never_misses_a_key_however_small_its_filter(spark, set
     assert len(matches) <= most_matches
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 def test_the_copies_of_a_hot_order_are_split_when_its_refund_totals_cannot_be_broadcast(spark, setting, plan_of):
     setting(sizes.BROADCAST_LIMIT_SETTING, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -86,7 +86,7 @@ def test_exchanges_are_followed_along_long_chains_and_not_into_loops(spark):
     assert rows_of(original_sales(rows)) == rooted + [(number, None, None, None, None) for number in loop]
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 @pytest.mark.parametrize(
     "name", ["monthly_report_corrected", "same_month_refund_totals", "refund_reserve_estimate", "vat_booked_by_zone"]
 )
@@ -97,7 +97,7 @@ def test_documents_are_read_and_parsed_once_and_never_paired(spark, tiny_tables,
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("in_several_partitions")
 @pytest.mark.parametrize("name", ["customer_running_balance", "exchange_chain_roots", "report_sorted_export"])
 def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, tiny_tables, name):
     result = QUERIES[name](spark, tiny_tables)

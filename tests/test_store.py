@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tillbook.operators.skew import last_per_key
 from tillbook.sources import store
-from tillbook.sources.store import KeyedTable, StoredTable
+from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.store import StoredTable
 from tillbook.sources.workspace import materialized, shared_folder, trial_location
 
 
@@ -41,7 +42,7 @@ def test_replacing_months_leaves_the_others_and_empties_those_without_rows(table
 
 
 def test_a_month_is_read_from_its_own_files_alone(table):
-    assert {Path(file).parent.name for file in table.read(["202502"]).inputFiles()} == {"month=202502"}
+    assert {Path(file).parent.name for file in table.read(["202502"]).inputFiles()} == {"part=202502"}
 
 
 def test_rows_of_another_month_or_type_are_refused(table, rows):
@@ -79,13 +80,39 @@ def test_appends_are_taken_once_and_gathered_into_few_folders(spark, location, r
     assert [value for _, value in rows_of(stored.read())] == [-1] * 7 + list(range(7))
 
 
-def test_a_keyed_table_shows_each_keys_winner_whatever_the_order_of_changes(spark, location, rows, monkeypatch):
-    monkeypatch.setattr(store, "GATHERED_APPENDS", 2)
-    keyed = KeyedTable(spark, location, partial(last_per_key, keys=["booked"], order=["value"]))
-    for changes in [[("a", 5), ("a", 1)], [("a", 3), ("b", 1)], [("b", 2), ("a", 4)]]:
-        keyed.merge(rows(*changes))
-    assert rows_of(keyed.read()) == [("a", 5), ("b", 2)]
-    assert rows_of(keyed.read(rows(("b", 0)).select("booked"))) == [("b", 2)]
+def test_a_name_follows_every_release_whoever_publishes_it(spark, table, rows):
+    StoredTable(spark, table.location, "booked", "bookings").replace(rows(("202501", 10)), ["202501"])
+    table.replace(rows(("202502", 20)), ["202502", "202503"])
+    assert rows_of(spark.sql("SELECT * FROM bookings")) == [(None, 4), ("202501", 10), ("202502", 20)]
+    february = spark.sql("SELECT value FROM bookings WHERE booked = '202502'")
+    assert {Path(file).parent.name for file in february.inputFiles()} == {"part=202502"}
+
+
+@pytest.fixture
+def keyed(spark, location):
+    return KeyedTable(spark, location, "key", partial(last_per_key, keys=["key"], order=["value"]), numbers_per_part=10)
+
+
+def changes(spark, *pairs):
+    return spark.sql(f"VALUES {', '.join(map(str, pairs))} AS changes (key, value)")
+
+
+def test_a_keyed_tables_files_hold_each_keys_winner_whatever_the_order_of_changes(spark, keyed):
+    for batch in [[(1, 5), (1, 1), (-7, 0)], [(1, 3), (22, 1)], [(22, 2), (1, 4), (2, 2)]]:
+        keyed.merge(changes(spark, *batch))
+    assert rows_of(spark.read.parquet(*keyed.paths())) == rows_of(keyed.read()) == [(-7, 0), (1, 5), (2, 2), (22, 2)]
+
+
+def test_a_change_to_one_key_reads_and_rewrites_only_its_part(spark, keyed):
+    keyed.merge(changes(spark, (1, 1), (12, 1), (13, 1), (25, 1)))
+    others, change = keyed.paths(["0", "2"]), changes(spark, (12, 2))
+    assert rows_of(keyed.matching(change)) == [(12, 1)]
+    for folder in others:
+        for file in Path(folder).glob("*.parquet"):
+            file.write_text("corrupted on purpose, so that reading it would fail")
+    keyed.merge(change)
+    assert rows_of(keyed.read(["1"])) == [(12, 2), (13, 1)]
+    assert keyed.paths(["0", "2"]) == others
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

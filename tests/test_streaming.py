@@ -8,12 +8,12 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_as_stated, rows_of
+from tests.compare import assert_as_stated, assert_same, rows_of
 from tests.shop import arrow_table, as_text, event, order, payment, rate, refund, table
 from tillbook.plans.catalog import QUERIES
 from tillbook.plans.defaults import CLOSED_THROUGH
 from tillbook.plans.feed import ingest_document_files
-from tillbook.sources import store
+from tillbook.sources import keyed
 from tillbook.sources.tables import read_documents, read_rates, table_path
 from tillbook.streaming.consumer import feed_stream
 from tillbook.streaming.ingest import DocumentIngest
@@ -53,7 +53,7 @@ def deliver(inbox, events):
 def test_shuffled_overlapping_batches_and_a_stop(
     spark, location, inbox, awkward_tables, stopped_after, monkeypatch, name
 ):
-    monkeypatch.setattr(store, "GATHERED_APPENDS", 2)
+    monkeypatch.setattr(keyed, "NUMBERS_PER_PART", 100)
     events = pq.read_table(table_path(awkward_tables, "order_updates")).to_pylist()
     Random(3).shuffle(events)
     for batch in (events[:200], events[150:350], events[300:]):
@@ -63,11 +63,13 @@ def test_shuffled_overlapping_batches_and_a_stop(
         return feed_stream(spark, str(inbox), files_per_batch=1)
 
     job = JOBS[name](spark, location, awkward_tables)
-    # Jobs with two tables stop between them in the second batch, and the others before a later batch.
-    with stopped_after(3 if isinstance(job, CurrentOrders | MonthlyTotals | FeedHealth) else 2):
+    # Jobs with several tables stop before the last in the second batch, and the others before a later batch.
+    with stopped_after({CurrentOrders: 5, MonthlyTotals: 3, FeedHealth: 3}.get(type(job), 2)):
         job.catch_up(stream())
     result = JOBS[name](spark, location, awkward_tables).catch_up(stream())
     assert_as_stated(result, QUERIES[name], awkward_tables)
+    files = spark.read.parquet(*(job.totals if isinstance(job, MonthlyTotals) else job.last_written).paths())
+    assert_same(files.select(*result.columns), result)
 
 
 def test_a_batch_that_was_stored_but_not_committed_alerts_once(spark, location, inbox):
@@ -135,3 +137,8 @@ def test_document_files_are_taken_once(spark, location, inbox, stopped_after):
     assert rows_of(tables.refunds.read(["202510"]), "document_id", "paid") == [("7", 30)]
     texts = rows_of(tables.quarantine.read(), "status", "raw_json")
     assert texts == [("no_time", undated), ("unusable", f"{refunded} x")]
+
+
+def test_a_byte_order_mark_is_dropped_wherever_its_line_stands(spark, location, inbox):
+    (inbox / "marked.jsonl").write_text(f"\ufeff{as_text(order())}\n" * 2, encoding="utf-8")
+    assert rows_of(ingest_document_files(spark, str(inbox), location=location)) == [("loaded", "202509", 2, 0, 0)]

@@ -1,5 +1,8 @@
 """Channel flags, market labels and other text that reports show."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,29 +11,35 @@ from tillbook import policy
 
 def flag_name(word: str) -> str:
     """The name of the flag column that a channel word sets."""
-    return f"is_{word}_tag"
+    return re.sub(r"\W", "_", f"is_{word.lower()}_tag")
 
 
 FLAGS = tuple(flag_name(word) for word in policy.CHANNEL_WORDS)
-EXCLUDING_FLAG = flag_name(policy.EXCLUDED_CHANNEL)
 
 
-def channel_flags(tags: Column) -> list[Column]:
-    """One 0/1 column per channel: 1 if the tags hold its word in any case, even inside another word."""
-    lowered = F.lower(tags)
-    return [
-        F.when(lowered.contains(word), 1).otherwise(0).alias(flag_name(word)) for word in policy.CHANNEL_WORDS
-    ]
+def has_word(tags: Column, word: str) -> Column:
+    """Whether the tags hold the word in any case, even inside another word. Null tags hold none."""
+    return F.coalesce(F.lower(tags).contains(word.lower()), F.lit(False))
+
+
+def channel_flags(tags: Column, words: Sequence[str] = policy.CHANNEL_WORDS) -> list[Column]:
+    """One 0/1 column per channel: 1 if the tags have its word."""
+    return [has_word(tags, word).cast("int").alias(flag_name(word)) for word in words]
+
+
+def first_channel(tags: Column, words: Sequence[str]) -> Column:
+    """The first of the words that the tags have, else `other`."""
+    return F.coalesce(*(F.when(has_word(tags, word), word) for word in words), F.lit("other"))
 
 
-def counts_as_sale() -> Column:
+def counts_as_sale(excluded_word: str = policy.EXCLUDED_CHANNEL) -> Column:
     """Whether a report row belongs in summaries and tax returns."""
-    return F.col(EXCLUDING_FLAG) == 0
+    return F.col(flag_name(excluded_word)) == 0
 
 
-def market_label(country: Column) -> Column:
+def market_label(country: Column, main_markets: Sequence[str] = policy.MAIN_MARKETS) -> Column:
     """The country if it is a main market or null, else the label that all other countries share."""
-    return F.when(~country.isin(*policy.MAIN_MARKETS), policy.OTHER_MARKETS).otherwise(country)
+    return F.when(country.isNull() | country.isin(*main_markets), country).otherwise(policy.OTHER_MARKETS)
 
 
 def one_line(text: Column) -> Column:

@@ -30,6 +30,12 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(amount))
 
 
+def list_sum(entries: Column, amount_of: Callable[[Column], Column]) -> Column:
+    """The sum over an array within one row, skipping nulls; null if nothing is left."""
+    amounts = F.array_compact(F.transform(entries, amount_of))
+    return F.aggregate(amounts, F.lit(None).cast(MONEY), lambda so_far, amount: or_zero(so_far) + amount)
+
+
 def list_total(entries: Column, amount_of: Callable[[Column], Column]) -> Column:
     """The sum over an array within one row, skipping nulls; 0 for an empty or null array."""
     return or_zero(F.aggregate(entries, zero(), lambda so_far, entry: so_far + or_zero(amount_of(entry))))

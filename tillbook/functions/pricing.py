@@ -18,6 +18,23 @@ def amount(money_set: Column) -> Column:
     return number(stated_amount(money_set))
 
 
+def shop_side(money_set: Column) -> Column:
+    """The shop's side of a price stated in two currencies: its `amount` as a number, and its `currency`."""
+    side = money_set["shop_money"]
+    return F.struct(number(side["amount"]).alias("amount"), side["currency_code"].alias("currency"))
+
+
+def products(line_items: Column) -> Column:
+    """The `sku`, `quantity` and `price` of the line items in which both numbers are above 0; never null."""
+
+    def read(item: Column) -> Column:
+        quantity, price = (number(item[name]).alias(name) for name in ("quantity", "price"))
+        return F.struct(item["sku"].alias("sku"), quantity, price)
+
+    sold = F.filter(F.transform(line_items, read), lambda item: (item["quantity"] > 0) & (item["price"] > 0))
+    return F.coalesce(sold, F.array())
+
+
 def tax_lines(lines: Column) -> Column:
     """Typed tax lines: `rate` and `tax`."""
     return F.transform(

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_values import number, offset_minutes, wall_clock
-from tillbook.functions.money import list_total
+from tillbook.functions.money import list_sum, list_total, or_zero
 from tillbook.functions.periods import month_of
 from tillbook.functions.pricing import amount
 
@@ -14,7 +14,8 @@ def typed_refunds(refunds: Column, payment_currency: Column) -> Column:
 
     Each has `refund_id`, `refund_at`, `refund_month`, `utc_offset`, `transactions`,
     `paying_transactions`, `paid` and `refund_tax`. A transaction is `paying` if it is in the
-    order's currency of payment, whatever its kind or status, and `paid` sums those.
+    order's currency of payment, whatever its kind or status, and `paid` sums those. `stated_tax` is
+    `refund_tax`, but null and not 0 if no line states any.
     """
 
     def transaction(entry: Column) -> Column:
@@ -28,19 +29,20 @@ def typed_refunds(refunds: Column, payment_currency: Column) -> Column:
         )
 
     def read(refund: Column) -> Column:
-        line_tax = list_total(refund["refund_line_items"], lambda line: amount(line["total_tax_set"]))
+        line_tax = list_sum(refund["refund_line_items"], lambda line: amount(line["total_tax_set"]))
         return F.struct(
             refund["id"].alias("refund_id"),
             wall_clock(refund["created_at"]).alias("refund_at"),
             offset_minutes(refund["created_at"]).alias("utc_offset"),
             F.coalesce(F.transform(refund["transactions"], transaction), F.array()).alias("transactions"),
-            line_tax.alias("refund_tax"),
+            line_tax.alias("stated_tax"),
         )
 
     def with_totals(refund: Column) -> Column:
         paying = payments(refund["transactions"])
         return (
-            refund.withField("refund_month", month_of(refund["refund_at"]))
+            refund.withField("refund_tax", or_zero(refund["stated_tax"]))
+            .withField("refund_month", month_of(refund["refund_at"]))
             .withField("paying_transactions", F.size(paying))
             .withField("paid", list_total(paying, lambda payment: payment["amount"]))
         )

@@ -34,7 +34,7 @@ def consolidate(
     sums agree with the sources. A table with other columns, or with rows of another month, raises.
     """
     table = StoredTable(spark, location, MONTH)
-    finished = set(table.months())
+    finished = set(table.parts())
     sources = find_monthly_tables(spark, folder, prefix)
     missing = sorted(sources.keys() - finished)
     _check_schemas(spark, [sources[month] for month in missing])

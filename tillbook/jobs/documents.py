@@ -1,56 +1,47 @@
 """Tables of order documents: their latest versions, their history and their defects."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import quality, versions
-from tillbook.operators.sizes import lookup_side, thinned_for_join
-from tillbook.operators.skew import last_per_key
-from tillbook.sources.store import KeyedTable, StoredTable
-from tillbook.sources.workspace import materialized
+from tillbook.sources.keyed import KeyedTable, LivingOrders, event_quarantine
+from tillbook.sources.store import StoredTable
+from tillbook.sources.workspace import written
 
 
 class DocumentStore:
-    """One document per living order, kept up to date from the change feed.
+    """One document per living order in `orders.table`, kept up to date from the change feed.
 
-    The `loaded` documents are written once. Inserts, updates and deletes go to `changes`, which
-    overrides them, so that a batch of events neither reads nor rewrites any loaded text. A delete
-    stays there as a row, which keeps a late older event from bringing the order back.
+    A batch of events reads and rewrites only the parts that hold its orders. `loaded` keeps the ids and
+    dates that the store started with, which tell an update from an insert also after a delete.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        newest = partial(last_per_key, keys=["order_id"], order=["version_at", "event_id"])
-        self.loaded = StoredTable(spark, f"{location}/loaded")
-        self.changes = KeyedTable(spark, f"{location}/changes", newest)
-        self.quarantine = KeyedTable(spark, f"{location}/quarantine", lambda events: events.distinct())
+        self.orders = LivingOrders(spark, location, ["version_at", "event_id"])
+        self.loaded = KeyedTable(spark, f"{location}/loaded", "order_id", lambda rows: rows.distinct())
+        self.quarantine = event_quarantine(spark, location)
 
     def start(self, documents: DataFrame) -> None:
         """Store each order's current document, unless that was finished before."""
+        if not self.orders.table.exists():
+            current = versions.as_loaded_version(versions.current_orders(documents, "loaded_at", "raw_json"))
+            kept = F.lit("kept").alias("outcome")
+            self.orders.table.replace(current.select("order_id", kept, "event_id", "version_at", "raw_json"))
         if not self.loaded.exists():
-            current = versions.current_orders(documents, "loaded_at", "raw_json")
-            self.loaded.replace(versions.as_loaded_version(current))
+            self.loaded.replace(self.read().drop("outcome", "raw_json"))
 
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of events in. Batches may come in any order and more than once."""
-        typed = materialized(versions.typed_events(events))
+        typed = written(versions.typed_events(events))
         self.quarantine.merge(versions.invalid_events(typed))
-        loaded_versions = thinned_for_join(self.loaded.read().drop("raw_json"), events.select("order_id"))
-        applying = versions.applying_events(versions.newest_events(typed, "raw_json"), loaded_versions)
-        outcome = F.when(F.col("deleted"), "deleted").when(F.isnull("stored"), "inserted").otherwise("updated")
+        applying = versions.applying_events(versions.newest_events(typed, "raw_json"), self.loaded.matching(typed))
+        outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome")
         version_at = F.col("updated_at").alias("version_at")
-        self.changes.merge(applying.select("order_id", outcome.alias("outcome"), "event_id", version_at, "raw_json"))
+        self.orders.merge(written(applying.select("order_id", outcome, "event_id", version_at, "raw_json", "deleted")))
 
     def read(self) -> DataFrame:
         """Each living order's document, and whether the feed `inserted`, `updated` or `kept` it."""
-        kept = F.lit("kept").alias("outcome")
-        loaded = self.loaded.read().select("order_id", kept, "event_id", "version_at", "raw_json")
-        if not self.changes.stored.exists():
-            return loaded
-        changed_orders = lookup_side(self.changes.stored.read().select("order_id"))
-        living = self.changes.read().where(F.col("outcome") != "deleted")
-        return loaded.join(changed_orders, "order_id", "left_anti").unionByName(living)
+        return self.orders.table.read()
 
 
 def store_history(documents: DataFrame, events: DataFrame, location: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.report import MONTH, READING_ORDER
 from tillbook.operators.sizes import broadcast_within_limit
-from tillbook.sources.store import MONTH_FOLDER, StoredTable
+from tillbook.sources.store import PART_FOLDER, StoredTable
 from tillbook.sources.workspace import materialized
 
 # RFC 4180 quoting. Null is written as nothing at all, and empty text as two quotes.
@@ -46,12 +46,12 @@ class ReportExport(StoredTable):
         numbered = records.join(broadcast_within_limit(shifts, len(files.inputFiles())), file)
         return numbered.select(MONTH, (F.col("position") + F.col("shift")).alias("line_number"), *columns)
 
-    def _write_months(self, rows: DataFrame, path: str) -> None:
-        order = [MONTH_FOLDER, *READING_ORDER]
+    def _write_parts(self, rows: DataFrame, path: str) -> None:
+        order = [PART_FOLDER, *READING_ORDER]
         # The task that a row comes from is a last key, which lets a range end within a flood of equal rows.
         ranges = rows.withColumn("task", F.spark_partition_id()).repartitionByRange(*order, "task").drop("task")
         writer = ranges.sortWithinPartitions(*order).write
-        writer.options(**_CSV, maxRecordsPerFile=self.rows_per_file).partitionBy(MONTH_FOLDER).csv(path)
+        writer.options(**_CSV, maxRecordsPerFile=self.rows_per_file).partitionBy(PART_FOLDER).csv(path)
 
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
         # The reader takes quoted empty text for null unless null is given a name that no field has.

@@ -8,56 +8,64 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import report, versions
 from tillbook.operators.report import MONTH, REPORT_FIELDS
-from tillbook.operators.sizes import lookup_side
+from tillbook.operators.sizes import broadcast_within_limit
 from tillbook.operators.skew import last_per_key
-from tillbook.sources.store import KeyedTable, StoredTable
-from tillbook.sources.workspace import materialized
+from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.store import StoredTable
+from tillbook.sources.workspace import written
 
 log = logging.getLogger(__name__)
 
 _VERSION = ("version_at", "event_id")
+_FIELDS = (*REPORT_FIELDS, "refund_months")
 
 
 class RefreshedReports:
     """Every month's standard report over one document per order.
 
-    `table` holds the reports by month. `versions` holds which version of each order they show, also
-    for deleted orders, so that a late older event changes nothing.
+    `table` holds the reports by month. `versions` holds which version of each order they show and in
+    which `months`, also for deleted orders, so that a late older event changes nothing. `changes` holds
+    the last refresh's orders with their `old_months` and new `months`.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.table = StoredTable(spark, f"{location}/report", MONTH)
+        self.changes = StoredTable(spark, f"{location}/changes")
         newest = partial(last_per_key, keys=["order_id"], order=_VERSION)
-        self.versions = KeyedTable(spark, f"{location}/versions", newest)
+        self.versions = KeyedTable(spark, f"{location}/versions", "order_id", newest)
 
     def start(self, documents: DataFrame) -> None:
         """Build all months from the current documents, unless that was finished before."""
-        if self.versions.stored.exists():
+        if self.versions.exists():
             return
-        current = versions.current_orders(documents, "loaded_at", *REPORT_FIELDS)
-        orders = materialized(versions.as_loaded_version(current))
+        orders = written(versions.as_loaded_version(versions.current_orders(documents, "loaded_at", *_FIELDS)))
         self.table.replace(report.report_rows(report.book_each(orders)))
-        self.versions.stored.replace(orders.select("order_id", *_VERSION))
+        self.versions.merge(orders.select("order_id", *_VERSION, report.booking_months().alias("months")), batch_id=0)
 
     def refresh(self, events: DataFrame) -> list[str]:
-        """Apply events, and return the months that were rewritten for them.
+        """Apply events, and return the months that were rewritten.
 
-        Those are the months in which a changed order had rows or gets rows. No stored document is
-        read: the other orders' rows are carried over as they are. Versions are recorded last, so a
-        run that stops before then is simply done again, with the same result.
+        Those are the months in which a changed order had rows or gets rows. No other month and no
+        stored document is read. A refresh that was stopped is finished first.
         """
-        newest = versions.newest_events(versions.typed_events(events, *REPORT_FIELDS), *REPORT_FIELDS)
-        shown = self.versions.read(lookup_side(events.select("order_id").distinct()))
-        changes = materialized(versions.applying_events(newest, shown).drop("stored"))
-        changed_orders = lookup_side(changes.select("order_id"))
-        new_rows = report.report_rows(report.book_each(changes))
-
-        old_rows = self.table.read().join(changed_orders, "order_id", "left_semi")
-        touched = old_rows.select(MONTH).union(new_rows.select(MONTH)).distinct()
-        months = sorted(month for (month,) in touched.collect())
+        caught_up = self._apply_changes()
+        newest = versions.newest_events(versions.typed_events(events, *_FIELDS), *_FIELDS)
+        applying = versions.applying_events(newest, self.versions.matching(events))
+        months = {"old_months": F.col("stored.months"), "months": report.booking_months()}
+        self.changes.replace(applying.withColumns(months).drop("stored").withColumnRenamed("updated_at", "version_at"))
+        return sorted({*caught_up, *self._apply_changes()})
+
+    def _apply_changes(self) -> list[str]:
+        number = self.changes.release_number()
+        if self.versions.holds_batch(number):
+            return []
+        changes = self.changes.read()
+        touched = changes.select(F.explode(F.flatten(F.array_compact(F.array("old_months", "months")))))
+        months = sorted(month for (month,) in touched.distinct().collect())
         if months:
+            changed_orders = broadcast_within_limit(changes.select("order_id"), changes.count())
             kept_rows = self.table.read(months).join(changed_orders, "order_id", "left_anti")
-            self.table.replace(kept_rows.unionByName(new_rows), months)
-        self.versions.merge(changes.select("order_id", F.col("updated_at").alias("version_at"), "event_id"))
+            self.table.replace(kept_rows.unionByName(report.report_rows(report.book_each(changes))), months)
+        self.versions.merge(changes.select("order_id", *_VERSION, "months"), number)
         log.info("refreshed %s at %s", months, self.table.location)
         return months

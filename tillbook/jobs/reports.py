@@ -5,33 +5,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillbook.functions.labels import FLAGS, flag_name
 from tillbook.functions.periods import checked_month, month_range
-from tillbook.functions.preselection import may_concern
-from tillbook.operators import quality, report
+from tillbook.jobs.typed_orders import TypedOrders
+from tillbook.operators import quality, report, versions
 from tillbook.operators.netting import Mode
 from tillbook.operators.report import MONTH
-from tillbook.operators.summaries import sales_by_market
-from tillbook.operators.versions import current_orders
-from tillbook.sources.documents import preselected, typed_orders
+from tillbook.operators.summaries import sales_by_market, with_flags
+from tillbook.policy import Breakdown
+from tillbook.sources.documents import typed_orders
 from tillbook.sources.store import StoredTable
-from tillbook.sources.tables import as_ddl
 from tillbook.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
 
+_FIELDS = tuple(dict.fromkeys([*report.REPORT_FIELDS, "refund_months", *quality.PROBLEM_FIELDS]))
+
 
 class ReportStore:
     """The monthly reports kept at a location.
 
-    `table` holds their 26 columns by month, `problems` what the latest build couldn't read, and
-    `set_aside` the documents and refunds that the latest backfill found without a month.
+    `table` holds their rows by month, and is a view in the catalog if given a `name`. `problems` holds,
+    by month, what that month's latest build couldn't read. `set_aside` holds the documents and refunds
+    that the latest backfill found without a month.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, f"{location}/report", MONTH)
-        self.problems = StoredTable(spark, f"{location}/problems")
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None, breakdown: Breakdown = Breakdown()):
+        self.spark = spark
+        self.location = location
+        self.breakdown = breakdown
+        self.table = StoredTable(spark, f"{location}/report", MONTH, name)
+        self.problems = StoredTable(spark, f"{location}/problems", MONTH)
         self.set_aside = StoredTable(spark, f"{location}/set_aside")
 
     def build(
@@ -39,16 +44,14 @@ class ReportStore:
     ) -> None:
         """Build the months from order documents and replace them, leaving all others as they are.
 
-        Problems are listed for the documents that these months book, and for those that they might
-        book if every time and list could be read. With `strict`, a problem raises and no month changes.
+        Every document is parsed. A month lists the problems of each stored row that it books, or might
+        book if every time and list could be read; in both modes that includes superseded rows. With
+        `strict`, a problem raises and no month changes.
         """
-        doubtful = F.col("order_month").isNull() | F.col("undated_refund") | F.col("not_a_list")
-        wanted = report.books_in(months) | doubtful
-        orders = _parsed_once(documents, mode, wanted, quality.PROBLEM_FIELDS, may_concern(months))
-        self.problems.replace(quality.reading_problems(orders).hint("rebalance"))
-        if strict and (problem := self.problems.read().select("order_id", "problem").first()):
-            raise ValueError(f"found {problem.asDict()}; all problems are listed at {self.problems.location}")
-        self.table.replace(_report_rows(orders, mode, months), months)
+        months = list(map(checked_month, months))
+        orders = materialized(_parsed(documents, mode, report.books_in(months) | report.may_book_anywhere()))
+        self._list_problems(orders, months, strict)
+        self.table.replace(self._report_rows(orders, mode, months), months)
         log.info("built %s in %s mode at %s", months, mode, self.table.location)
 
     def backfill(
@@ -57,75 +60,99 @@ class ReportStore:
         first: str | None = None,
         last: str | None = None,
         mode: Mode = Mode.STANDARD,
+        strict: bool = False,
         months_per_step: int = 12,
     ) -> list[str]:
         """Build and return the documents' months that aren't stored yet: all, or from `first` to `last`.
 
-        The documents are parsed once. Months are published in steps, and a rerun skips those done.
+        The documents are parsed once into a typed table by month, of which each step reads its own
+        folders. A run that was stopped goes on from that table and doesn't look at `documents`.
         """
         first, last = checked_month(first or "000101"), checked_month(last or "999912")
-        finished = self.table.months()
-
-        def is_missing(month: Column) -> Column:
-            return month.between(first, last) & ~month.isin(finished)
-
-        dates = F.array_append("refund_months", F.col("order_month"))
-        wanted = F.exists(dates, lambda month: month.isNull() | is_missing(month))
-        orders = _parsed_once(documents, mode, wanted, ["usable"])
-        self.set_aside.replace(report.unbookable(orders).hint("rebalance"))
-        if not self.table.exists():
-            self.table.recreate(StructType.fromDDL(as_ddl(report.REPORT_TYPES)))
-
-        booked = orders.select(F.explode(report.booking_months()).alias(MONTH))
-        missing = sorted(month for (month,) in booked.where(is_missing(F.col(MONTH))).distinct().collect())
+        typed = TypedOrders(self.spark, f"{self.location}/backfill/{Mode(mode)}-{first}-{last}")
+        finished = self.table.parts()
+        if set(typed.months()) <= set(finished):
+            lacking = F.filter(
+                report.booking_months(), lambda month: month.between(first, last) & ~month.isin(finished)
+            )
+            typed.store(_parsed(documents, mode, (F.size(lacking) > 0) | report.may_book_anywhere()), lacking)
+        missing = sorted(set(typed.months()) - set(finished))
+
+        self.set_aside.replace(report.unbookable(typed.doubtful()))
+        try:
+            self._list_problems(typed.booked_in(missing), missing, strict)
+        except ValueError:
+            # The next run must read the documents again, since they may have been mended by then.
+            typed.table.recreate(typed.table.read([]).schema)
+            raise
+        if not self.table.exists() and not missing:
+            self.table.replace(self._report_rows(typed.doubtful(), mode, []))
         for start in range(0, len(missing), months_per_step):
             step = missing[start : start + months_per_step]
-            self.table.replace(_report_rows(orders, mode, step), step)
+            self.table.replace(self._report_rows(typed.booked_in(step), mode, step), step)
             log.info("backfilled %s at %s", step, self.table.location)
         return missing
 
     def take_over(self, reports: DataFrame) -> None:
         """Store the months of reports made elsewhere, unless this store has them already."""
-        widened = reports.select(*(F.col(name).cast(kind) for name, kind in report.REPORT_TYPES.items()))
-        draft = self.table.draft(widened.where(~F.col(MONTH).isin(self.table.months())))
-        self.table.publish(draft, months=draft.folders)
+        words, position = self.breakdown.channel_words, list(report.REPORT_TYPES).index(FLAGS[0])
+        columns = [F.col(name).cast(kind) for name, kind in report.REPORT_TYPES.items() if name not in FLAGS]
+        widened = with_flags(reports, words).select(*columns[:position], *map(flag_name, words), *columns[position:])
+        draft = self.table.draft(widened.where(~F.col(MONTH).isin(self.table.parts())))
+        self.table.publish(draft, draft.folders)
 
-    def close(self, documents: DataFrame, month: str, earlier_reports: DataFrame | None = None) -> DataFrame:
+    def close(
+        self,
+        documents: DataFrame,
+        month: str,
+        earlier_reports: DataFrame | None = None,
+        mode: Mode = Mode.STANDARD,
+        strict: bool = False,
+    ) -> DataFrame:
         """The month-end run: build the month, then sum up its year so far from the store."""
         months = month_range(f"{checked_month(month)[:4]}01", month)
         if earlier_reports is not None:
             self.take_over(earlier_reports)
-        self.build(documents, [month])
+        self.build(documents, [month], mode, strict)
         return self.summary(months)
 
-    def build_and_summarize(self, documents: DataFrame, first: str, last: str) -> DataFrame:
+    def build_and_summarize(
+        self, documents: DataFrame, first: str, last: str, mode: Mode = Mode.STANDARD, strict: bool = False
+    ) -> DataFrame:
         """Build and store the months from `first` to `last` in one pass, and sum them up."""
         months = month_range(first, last)
-        self.build(documents, months)
+        self.build(documents, months, mode, strict)
         return self.summary(months)
 
     def summary(self, months: Sequence[str], merge_other_markets: bool = False) -> DataFrame:
         """The stored months' sales by market, currency and channel."""
-        return sales_by_market(self.table.read(months), months, merge_other_markets)
+        return sales_by_market(self.table.read(months), months, merge_other_markets, self.breakdown)
 
     def in_reading_order(self, month: str) -> DataFrame:
         """A stored month, sorted as finance reads it."""
         return self.table.read([month]).orderBy(*report.READING_ORDER)
 
+    def _list_problems(self, orders: DataFrame, months: list[str], strict: bool) -> None:
+        built = F.lit(months).cast("array<string>")
+        booked = F.array_intersect(built, report.booking_months())
+        concerned = F.when(report.may_book_anywhere(), built).otherwise(booked)
+        each = orders.withColumn("problem", F.explode("problems")).withColumn(MONTH, F.explode(concerned))
+        self.problems.replace(each.select(MONTH, "order_id", "loaded_at", "problem"), months)
+        if strict and (problem := self.problems.read(months).select("order_id", "problem").first()):
+            raise ValueError(f"found {problem.asDict()}; all problems are listed at {self.problems.location}")
 
-def _parsed_once(
-    documents: DataFrame, mode: Mode, wanted: Column, more_fields: Sequence[str], search: Column | None = None
-) -> DataFrame:
-    """The `wanted` ones among the typed orders that count in this mode, ready to be read several times."""
-    fields = list(dict.fromkeys([*report.REPORT_FIELDS, "refund_months", *more_fields]))
-    if Mode(mode) == Mode.CORRECTED:
-        orders = current_orders(documents, "loaded_at", *fields, search=search)
-    else:
-        orders = typed_orders(preselected(documents, search), *fields)
-    return materialized(orders.where(wanted).select("order_id", "loaded_at", *fields))
-
-
-def _report_rows(orders: DataFrame, mode: Mode, months: Sequence[str]) -> DataFrame:
-    booked = orders.where(report.books_in(months))
-    entries = report.book_each(booked, mode) if mode == Mode.CORRECTED else report.book_pooled(booked)
-    return report.report_rows(entries).where(F.col(MONTH).isin(*months))
+    def _report_rows(self, orders: DataFrame, mode: Mode, months: Sequence[str]) -> DataFrame:
+        booked = orders.where(F.col("counts") & report.books_in(months))
+        entries = report.book_each(booked, mode) if mode == Mode.CORRECTED else report.book_pooled(booked)
+        return report.report_rows(entries, self.breakdown.channel_words).where(F.col(MONTH).isin(*months))
+
+
+def _parsed(documents: DataFrame, mode: Mode, wanted: Column) -> DataFrame:
+    """The `wanted` typed orders with whether each `counts` in this mode, and each stored row's `problems` once."""
+    columns, problems = ["order_id", "loaded_at", *_FIELDS], quality.reading_problems().alias("problems")
+    if Mode(mode) == Mode.STANDARD:
+        return typed_orders(documents, *_FIELDS).where(wanted).select(*columns, problems, F.lit(True).alias("counts"))
+    stored = versions.rivals_of(documents, wanted, *_FIELDS)
+    troubled = stored.select(*columns, problems, F.lit(False).alias("counts")).where(F.size("problems") > 0)
+    current = versions.current_orders(stored, *columns[1:]).withColumn("counts", F.lit(True))
+    return troubled.unionByName(current, allowMissingColumns=True).where(wanted)

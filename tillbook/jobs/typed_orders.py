@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.report import booking_months
+from tillbook.operators.report import booking_months, may_book_anywhere
 from tillbook.operators.versions import TIE_BREAK, with_tie_break
 from tillbook.sources.documents import TYPED_FIELDS, typed_orders
-from tillbook.sources.store import StoredTable
+from tillbook.sources.store import NO_PART, StoredTable
 
 _FILED = "filed_under"
 
@@ -19,8 +19,8 @@ class TypedOrders:
     Operators and jobs that take `documents` also take what this table returns, unless they show or
     compare the text itself. They then read only the Parquet columns they need and parse nothing.
 
-    A row is filed under its own month and under each other month in which it has a refund, so that
-    a month's report reads that month's folder alone.
+    A row is filed under its own month and under each other month in which it has a refund. The few
+    whose months can't all be read are also filed under none. A month's report reads those two folders.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -28,20 +28,49 @@ class TypedOrders:
 
     def load(self, documents: DataFrame) -> None:
         """Replace the table with these documents."""
-        typed = typed_orders(with_tie_break(documents), *TYPED_FIELDS).drop("raw_json")
-        self.table.replace(typed.withColumn(_FILED, F.explode_outer(booking_months())))
+        self.store(_fully_typed(documents), booking_months())
+
+    def load_new(self, documents: DataFrame) -> None:
+        """Add the documents that were loaded after all those in the table. No other is parsed."""
+        if self.table.exists():
+            (latest,) = self.table.read().agg(F.max(F.unix_micros("loaded_at"))).first()
+            if latest is not None:
+                documents = documents.where(F.col("loaded_at") > F.timestamp_micros(F.lit(latest)))
+        self.table.append(_filed(_fully_typed(documents), booking_months()))
+
+    def store(self, typed: DataFrame, months: Column) -> None:
+        """Replace the table with typed rows, each filed under its list of `months`."""
+        self.table.replace(_filed(typed, months))
+
+    def months(self) -> list[str]:
+        """The months that rows are filed under."""
+        return [part for part in self.table.parts() if part != NO_PART]
 
     def read(self) -> DataFrame:
         """All rows, each once."""
         return _filed_under(self.table.read(), F.col("order_month"))
 
+    def doubtful(self) -> DataFrame:
+        """The rows whose months can't all be read."""
+        return self.table.read([NO_PART]).drop(_FILED)
+
     def booked_in(self, months: Sequence[str]) -> DataFrame:
-        """The rows that the standard reports of these months book, each once.
+        """The rows that the standard reports of these months book or might book, each once.
 
         An order's current document can't be told from them, because a later one may be of another month.
         """
         first_wanted = F.array_min(F.array_intersect(booking_months(), F.lit(list(months))))
-        return _filed_under(self.table.read(months), first_wanted).drop(TIE_BREAK)
+        return _filed_under(self.table.read([*months, NO_PART]), first_wanted).drop(TIE_BREAK)
+
+
+def _fully_typed(documents: DataFrame) -> DataFrame:
+    return typed_orders(with_tie_break(documents), *TYPED_FIELDS).drop("raw_json")
+
+
+def _filed(typed: DataFrame, months: Column) -> DataFrame:
+    months = F.coalesce(months, F.array())
+    folders = F.when(may_book_anywhere(), F.array_append(months, F.lit(None).cast("string"))).otherwise(months)
+    return typed.withColumn(_FILED, F.explode(folders))
 
 
 def _filed_under(rows: DataFrame, month: Column) -> DataFrame:

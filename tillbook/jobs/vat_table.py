@@ -91,9 +91,10 @@ class VatTable:
 
     def load_built_in(self) -> None:
         """Recreate the table with the built-in rates: Spain's ranges, then the other countries."""
+        spanish = [("ES", *stretch) for stretch in SPANISH_RANGES]
+        national = [(code, NO_POSTCODE, LAST_POSTCODE, rate) for code, rate in NATIONAL_RATES.items()]
         self.recreate()
-        self.insert(self._rows(("ES", *stretch) for stretch in SPANISH_RANGES))
-        self.insert(self._rows((code, NO_POSTCODE, LAST_POSTCODE, rate) for code, rate in NATIONAL_RATES.items()))
+        self.insert(self._rows(spanish + national))
 
     def load(self, changes: DataFrame) -> DataFrame:
         """Recreate the table from handed-in rows. Returns each with its `status` and stored values."""

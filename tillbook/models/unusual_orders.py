@@ -19,6 +19,9 @@ from tillbook.sources.workspace import materialized
 _MARKET = ("shipping_country_code", "payment_currency")
 _BAND = {"low": 0.05, "typical": 0.5, "high": 0.95}
 
+# A band's edges come from sketches, which tasks fill by themselves, and are off by at most one in so many places.
+_PERCENTILE_ACCURACY = 10_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -49,20 +52,14 @@ def measured_orders(documents: DataFrame) -> DataFrame:
 
 def market_norms(orders: DataFrame, least_orders: int) -> DataFrame:
     """Each market's band per measure. One with fewer than `least_orders` takes its currency's bands."""
-    # Values are counted on a grid of 40,001, so no percentile gets more rows however large the market.
-    on_grid = F.round(F.least(F.greatest("value", F.lit(-20.0)), F.lit(20.0)), 3).alias("value")
-    values = orders.unpivot(list(_MARKET), [measure.name for measure in MEASURES], "measure", "value")
-    counts = values.groupBy(*_MARKET, "measure", on_grid).count()
 
     def edge(measure: Measure, name: str) -> Column:
-        value = F.when(F.col("measure") == measure.name, F.col("value"))
-        edges = F.percentile(value, list(_BAND.values()), frequency=F.col("count"))
+        edges = F.percentile_approx(measure.name, list(_BAND.values()), _PERCENTILE_ACCURACY)
         return edges[list(_BAND).index(name)].alias(f"{measure.name}_{name}")
 
     bands = F.struct(*(edge(measure, name) for measure in MEASURES for name in _BAND))
-    large_enough = F.sum("count") >= least_orders * len(MEASURES)
-    markets = counts.groupBy(*_MARKET).agg(F.when(large_enough, bands).alias("own"))
-    currencies = counts.groupBy("payment_currency").agg(bands.alias("shared"))
+    markets = orders.groupBy(*_MARKET).agg(F.when(F.count("*") >= least_orders, bands).alias("own"))
+    currencies = orders.groupBy("payment_currency").agg(bands.alias("shared"))
     both = join_with_null_keys(markets, currencies, ["payment_currency"], "inner")
     return both.withColumn("bands", F.coalesce("own", "shared")).select(*_MARKET, "bands.*")
 

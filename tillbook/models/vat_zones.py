@@ -1,80 +1,75 @@
 """Postcode ranges and their rates, learnt from what orders were really charged."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.vat_ranges import with_vat_range
+from tillbook.functions.postcodes import GREATEST_POSTCODE_NUMBER
+from tillbook.operators.skew import with_next_value, with_running_total
+from tillbook.operators.vat_ranges import with_every_stretch, with_vat_range
 from tillbook.operators.versions import current_orders
 from tillbook.policy import LAST_POSTCODE, NO_POSTCODE, SALES_TAX_COUNTRY
+from tillbook.sources.workspace import written
 
 _COUNTRY = "shipping_country_code"
 
-# Postcodes that agree in length and this many leading digits form one cell. That leaves a country
-# under half a million cells however many orders it has, which bounds the windows below.
-_CELL_DIGITS = 5
 
+def charged_postcodes(documents: DataFrame) -> DataFrame:
+    """Per country and whole `postcode`: its `orders`, the `rate` most of them were charged, and how many `agree`.
 
-def charged_cells(documents: DataFrame) -> DataFrame:
-    """Per country and `cell`: its `orders`, the `rate` most of them were charged, and how many `agree`.
-
-    Sales tax goes by state and is left out. So is an order that has tax but states no rate.
+    Orders without a postcode vote as postcode -1. Left out are orders that no row of the VAT table
+    could describe, and those that have tax but state no rate.
     """
     postcode, rate = F.col("postcode_number"), F.col("tax_rate")
-    telling = (
-        (F.col(_COUNTRY).rlike(r"^[A-Z]{2}\z") & (F.col(_COUNTRY) != SALES_TAX_COUNTRY))
-        & postcode.between(0, LAST_POSTCODE)
-        & rate.between(0, 1)
-        & ((rate > 0) | (or_zero("tax") == 0))
-    )
-    cell_width = F.pow(10, F.greatest(F.length(postcode.cast("string")) - _CELL_DIGITS, F.lit(0))).cast("bigint")
+    fits_the_table = F.col(_COUNTRY).rlike(r"^[A-Z]{2}\z") & postcode.isNotNull() & rate.between(0, 1)
     votes = (
         current_orders(documents, _COUNTRY, "postcode_number", "tax_rate", "tax")
-        .where(telling)
-        .groupBy(_COUNTRY, (postcode - postcode % cell_width).alias("cell"), rate.cast("decimal(5,4)").alias("rate"))
+        .where(fits_the_table & ((rate > 0) | (or_zero("tax") == 0)))
+        .groupBy(_COUNTRY, postcode.alias("postcode"), rate.cast("decimal(5,4)").alias("rate"))
         .agg(F.count("*").alias("agree"))
     )
-    cells = votes.groupBy(_COUNTRY, "cell").agg(
+    postcodes = votes.groupBy(_COUNTRY, "postcode").agg(
         F.sum("agree").alias("orders"), F.max(F.struct("agree", "rate")).alias("most")
     )
-    return cells.select(_COUNTRY, "cell", "orders", "most.*")
+    return postcodes.select(_COUNTRY, "postcode", "orders", "most.*")
 
 
-def with_learnt_zone(cells: DataFrame, least_orders: int) -> DataFrame:
-    """Add each cell's zone: `learnt_from`, `learnt_to` and `learnt_rate`. Zones tile all postcodes.
+def learnt_zones(postcodes: DataFrame, least_orders: int) -> DataFrame:
+    """Zones that tile each country's postcodes: `learnt_from`, `learnt_to` and `learnt_rate`.
 
-    Neighbouring cells of one rate form a run. A run of fewer than `least_orders` is taken for mistakes
-    and goes to the zones around it. Between the last cell seen at one rate and the first at the
-    next, the border is put at the roundest number, as real borders are.
+    Neighbouring postcodes of one rate form a run. A run of fewer than `least_orders` is taken for
+    mistakes and goes to the zones around it. Between the last postcode seen at one rate and the first
+    at the next, the border is put at the roundest number, as real borders are. Neighbours are found in
+    even slices, so no country goes to one task.
     """
-    along = Window.partitionBy(_COUNTRY).orderBy("cell")
-    before = along.rowsBetween(Window.unboundedPreceding, -1)
-    backwards = Window.partitionBy(_COUNTRY).orderBy(F.desc("cell"))
-    cell, rate = F.col("cell"), F.col("rate")
-
-    runs = (
-        cells.withColumn("starts_run", ~rate.eqNullSafe(F.lag(rate).over(along)))
-        .withColumn("run", F.count_if("starts_run").over(along))
-        .withColumn("trusted", F.sum("agree").over(Window.partitionBy(_COUNTRY, "run")) >= least_orders)
-        .withColumn("previous", F.last(F.when(F.col("trusted"), F.struct(cell, rate)), True).over(before))
+    runs = _trusted_runs(postcodes, least_orders)
+    followed = with_next_value(runs.withColumn("run", F.struct("first", "rate")), [_COUNTRY], "run", "next")
+    changes = followed.where("rate != next.rate").select(
+        _COUNTRY, _roundest_between(F.col("last"), F.col("next.first")).alias("learnt_from"), "next.rate"
     )
-    start = F.when(F.isnull("previous"), NO_POSTCODE).otherwise(_roundest_between(F.col("previous.cell"), cell))
-    opens_zone = F.col("trusted") & ~rate.eqNullSafe(F.col("previous.rate"))
-    borders = (
-        runs.withColumn("opened_at", F.when(opens_zone, start))
-        .withColumn("next_start", F.min("opened_at").over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("closed_at", F.coalesce(F.col("next_start") - 1, F.lit(LAST_POSTCODE)))
+    opening = F.struct(F.lit(NO_POSTCODE).alias("at"), F.min_by("rate", "first").alias("rate"))
+    ending = F.struct((F.greatest(F.max("last"), F.lit(LAST_POSTCODE)) + 1).alias("at"), F.lit(None).alias("rate"))
+    ends = followed.groupBy(_COUNTRY).agg(F.array(opening, ending).alias("ends")).select(_COUNTRY, F.inline("ends"))
+    zones = with_next_value(changes.union(ends), [_COUNTRY], "learnt_from", "next").where("next is not null")
+    return zones.selectExpr(_COUNTRY, "learnt_from", "next - 1 as learnt_to", "rate as learnt_rate")
+
+
+def _trusted_runs(postcodes: DataFrame, least_orders: int) -> DataFrame:
+    backwards = postcodes.withColumn("place", F.struct((-F.col("postcode")).alias("descending"), "rate"))
+    starts_run = (~F.col("rate").eqNullSafe(F.col("previous.rate"))).cast("int")
+    marked = with_next_value(backwards, [_COUNTRY], "place", "previous").withColumn("starts_run", starts_run)
+    return written(
+        with_running_total(marked.drop("place", "previous"), [_COUNTRY], ["postcode"], "starts_run", "run")
+        .groupBy(_COUNTRY, "run", "rate")
+        .agg(F.min("postcode").alias("first"), F.max("postcode").alias("last"), F.sum("agree").alias("agree"))
+        .where(F.col("agree") >= least_orders)
+        .select(_COUNTRY, "first", "last", "rate")
     )
-    opened = F.expr("struct(opened_at as learnt_from, closed_at as learnt_to, rate as learnt_rate)")
-    nearest = F.last(F.when(F.isnotnull("opened_at"), opened), True)
-    # A cell between two zones' trusted runs may already lie beyond their border.
-    zone = F.when(cell > F.col("closed_at"), nearest.over(backwards)).otherwise(nearest.over(along))
-    return borders.withColumn("zone", zone).where("zone is not null").select(*cells.columns, "zone.*")
 
 
 def _roundest_between(low: Column, high: Column) -> Column:
     """The number above `low` and up to `high` that ends in the most zeros."""
-    rounded = (high - high % 10**zeros for zeros in reversed(range(len(str(LAST_POSTCODE)))))
+    rounded = (high - high % 10**zeros for zeros in reversed(range(len(str(GREATEST_POSTCODE_NUMBER)))))
     return F.coalesce(*(F.when(number > low, number) for number in rounded))
 
 
@@ -82,19 +77,22 @@ def proposed_ranges(documents: DataFrame, rates: DataFrame, least_orders: int =
     """The learnt zones, cut at the VAT table's own borders, as rows that could be loaded into it.
 
     `finding` is `new_country` or `fills_gap` where the table has no rate, `other_rate` where it has
-    a different one, and otherwise `confirmed`. `agreement` is the share of the `orders` there that
-    were charged the learnt rate in a cell where it prevails. They must outnumber the others, and by
-    more than `least_orders` to contradict the table.
+    a different one, and otherwise `confirmed`. It is `sales_tax` where that and not VAT was charged.
+    `agreement` is the share of the `orders` there that were charged the learnt rate at a postcode where
+    it prevails. They must outnumber the others, and by more than `least_orders` to contradict the table.
     """
-    cells = with_vat_range(with_learnt_zone(charged_cells(documents), least_orders), rates, "cell")
+    postcodes = written(charged_postcodes(documents))
+    zones = learnt_zones(postcodes, least_orders)
+    zoned = with_every_stretch(postcodes, "postcode", zones, "learnt_from", "learnt_to", "inner")
     learnt = F.col("learnt_rate")
     finding = (
-        F.when(F.isnull("ranges"), "new_country")
+        F.when(F.col(_COUNTRY) == SALES_TAX_COUNTRY, "sales_tax")
+        .when(F.isnull("ranges"), "new_country")
         .when(F.col("ranges") == 0, "fills_gap")
         .when(F.col("standard_rate") != learnt, "other_rate")
         .otherwise("confirmed")
     )
-    pieces = cells.select(
+    pieces = with_vat_range(zoned, rates, "postcode").select(
         _COUNTRY,
         F.greatest("learnt_from", "zone_from").alias("zip_ini"),
         F.least("learnt_to", "zone_to").alias("zip_fin"),

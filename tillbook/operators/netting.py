@@ -106,10 +106,13 @@ def netted_transactions(documents: DataFrame, month: str) -> DataFrame:
 
 
 def netted_taxes(documents: DataFrame, month: str) -> DataFrame:
-    """The tax of the month's refunds on the month's orders, summed over all listings of a refund."""
+    """The tax of the month's refunds on the month's orders, summed over all listings of a refund.
+
+    It is null for a refund in which no line states a tax.
+    """
     refunds = _netted_refunds(documents, month)
     return refunds.groupBy("order_id", "refund_id", F.col("refund_at").alias("refund_created_at")).agg(
-        F.count("*").alias("listings"), total("refund_tax").alias("refund_tax")
+        F.count("*").alias("listings"), F.sum("stated_tax").alias("refund_tax")
     )
 
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import lookup_side, with_possible_match
-from tillbook.operators.versions import current_orders, repeated_keys
+from tillbook.operators.sizes import lookup_side
+from tillbook.operators.versions import current_orders, repeated_keys, with_possible_repeat
 from tillbook.sources.documents import typed_orders
 
 # Defects that are a missing value, with the typed field that lacks it.
@@ -24,8 +24,7 @@ PROBLEM_FIELDS = ("usable", "order_at", *_MALFORMED, "inner_not_a_list")
 
 
 def _names_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """Generator: the name of each condition that is true of the row."""
-    return F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items()))))
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
 def defect_findings(documents: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def defect_findings(documents: DataFrame) -> DataFrame:
         **{defect: F.col(defect) for defect in _MALFORMED},
     }
     typed = typed_orders(documents, "usable", *_MISSING.values(), *_MALFORMED)
-    within = typed.select("order_id", "loaded_at", _names_that_hold(conditions).alias("defect"))
+    within = typed.select("order_id", "loaded_at", F.explode(_names_that_hold(conditions)).alias("defect"))
     repeated_ids = lookup_side(repeated_keys(documents, ["order_id"]))
     repeated = documents.select("order_id", "loaded_at").join(repeated_ids, "order_id", "left_semi")
     return within.unionByName(repeated.withColumn("defect", F.lit("repeated_order")))
@@ -50,14 +49,14 @@ def defect_counts(findings: DataFrame, total_documents: int) -> DataFrame:
     return per_defect.withColumn("total_documents", F.lit(total_documents).cast("bigint"))
 
 
-def reading_problems(orders: DataFrame) -> DataFrame:
-    """What couldn't be read in typed orders with `PROBLEM_FIELDS`: a row per document and problem."""
+def reading_problems() -> Column:
+    """The names of what couldn't be read in a typed order with `PROBLEM_FIELDS`."""
     conditions = {
         "unusable": ~F.col("usable"),
         "no_order_time": F.col("usable") & F.col("order_at").isNull(),
         **{problem: F.col(problem) for problem in (*_MALFORMED, "inner_not_a_list")},
     }
-    return orders.select("order_id", "loaded_at", _names_that_hold(conditions).alias("problem"))
+    return _names_that_hold(conditions)
 
 
 def repeated_orders(documents: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def repeated_orders(documents: DataFrame) -> DataFrame:
     Hardly any texts but theirs are shuffled, and each different text is parsed once.
     """
     texts = (
-        with_possible_match(documents, repeated_keys(documents, ["order_id"]))
+        with_possible_repeat(documents)
         .where("may_match")
         .groupBy("order_id", "raw_json")
         .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
@@ -120,7 +119,7 @@ def flat_differences(documents: DataFrame, flat_orders: DataFrame) -> DataFrame:
     }
     return both.select(
         "order_id",
-        _names_that_hold(conditions).alias("finding"),
+        F.explode(_names_that_hold(conditions)).alias("finding"),
         F.coalesce("flat_rows", F.lit(0)).alias("flat_rows"),
         F.col("order_month").alias("document_month"),
     )

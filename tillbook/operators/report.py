@@ -19,6 +19,7 @@ from tillbook.functions.refunds import listed_once
 from tillbook.operators import netting, versions
 from tillbook.operators.netting import Mode
 from tillbook.operators.sizes import lookup_side, thinned_for_join
+from tillbook.policy import CHANNEL_WORDS
 from tillbook.sources.documents import typed_orders
 from tillbook.sources.tables import SCHEMAS
 from tillbook.sources.workspace import materialized
@@ -75,6 +76,11 @@ def books_in(months: Sequence[str]) -> Column:
     return F.exists(F.array_append("refund_months", F.col("order_month")), lambda month: month.isin(*months))
 
 
+def may_book_anywhere() -> Column:
+    """Whether a typed order has a time or a list that can't be read, and so might belong in any month."""
+    return F.col("order_month").isNull() | F.col("undated_refund") | F.col("not_a_list")
+
+
 def unbookable(orders: DataFrame) -> DataFrame:
     """The typed orders and refunds that no report holds for lack of a month, with the `reason`."""
     undated_order = F.col("order_month").isNull()
@@ -136,8 +142,8 @@ def _entries(orders: DataFrame, mode: Mode) -> DataFrame:
     )
 
 
-def report_rows(entries: DataFrame) -> DataFrame:
-    """Entries of orders with `REPORT_FIELDS`, laid out in the report's 26 columns."""
+def report_rows(entries: DataFrame, channel_words: Sequence[str] = CHANNEL_WORDS) -> DataFrame:
+    """Entries of orders with `REPORT_FIELDS` in the report's columns: 22, and a flag for each channel."""
     is_order = F.col("refund").isNull()
     shows_refund = is_order & F.col("has_named_payment")
     refund_at = F.when(shows_refund, F.col("last_paid_at")).otherwise(F.col("refund.refund_at"))
@@ -154,7 +160,7 @@ def report_rows(entries: DataFrame) -> DataFrame:
         GROSS,
         TAX,
         NET,
-        *channel_flags(F.col("tags")),
+        *channel_flags(F.col("tags"), channel_words),
         "tags",
         "payment_gateway_names",
         "order_note",
@@ -201,7 +207,7 @@ def correction_bridge(documents: DataFrame) -> DataFrame:
 def restatement(documents: DataFrame, events: DataFrame, closed_through: str) -> DataFrame:
     """How each order would change the summed figures of closed months if the feed were applied.
 
-    Of a large table, hardly any documents are parsed but those of orders that occur in the feed.
+    Hardly any documents are parsed but those of orders that occur in the feed.
     """
     fields = [*BOOKING_FIELDS, "tags"]
     changed = thinned_for_join(documents, events.select("order_id"))

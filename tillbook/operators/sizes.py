@@ -1,4 +1,4 @@
-"""Decisions that depend on how large the data is. None of them changes a result."""
+"""Joins whose broadcasts have a bounded size. The bound chooses a plan and never changes a result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,30 +6,28 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tillbook.sources.workspace import written
 
-# Session settings, in bytes: the most that is ever broadcast, and the input that counts as small.
+# The session setting for the most bytes that are ever broadcast.
 BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastLimitBytes"
-SMALL_INPUT_SETTING = "spark.tillbook.smallInputBytes"
-_DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, SMALL_INPUT_SETTING: 16 * 1024 * 1024}
+_DEFAULT_LIMIT = 64 * 1024 * 1024
 
-# What a value of fixed width is taken to need in a broadcast table.
+# What a value of fixed width, and a row's place in the index, are taken to need in a broadcast table.
 _VALUE_BYTES = 16
+_ROW_BYTES = 32
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT)))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the inputs behind the rows are so small that an extra job would cost more than it saves."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size < _setting(rows, SMALL_INPUT_SETTING)
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size; for a scan, the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_within_limit(rows: DataFrame, row_bound: int, text_bytes: int = 0) -> DataFrame:
     """Mark rows for broadcast if the bound on their size allows it; else leave them to a shuffle join."""
-    size = row_bound * len(rows.columns) * _VALUE_BYTES + text_bytes
-    return F.broadcast(rows) if size < _setting(rows, BROADCAST_LIMIT_SETTING) else rows
+    size = row_bound * (_ROW_BYTES + len(rows.columns) * _VALUE_BYTES) + text_bytes
+    return F.broadcast(rows) if size < _limit(rows) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def with_possible_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
     filter with one hash, whose number of 64-bit words follows from the broadcast limit alone.
     """
     digest = F.xxhash64(*keys.columns)
-    most_words = max(1, _setting(rows, BROADCAST_LIMIT_SETTING) // (2 * _VALUE_BYTES))
+    most_words = max(1, _limit(rows) // (2 * _VALUE_BYTES))
     slot = {"word": F.pmod(F.shiftright(digest, 6), F.lit(most_words)), "bit": F.pmod(digest, F.lit(64)).cast("int")}
     words = keys.withColumns(slot).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     marked = rows.withColumns(slot).join(F.broadcast(words), "word", "left")
@@ -63,4 +61,4 @@ def with_possible_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def thinned_for_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop most rows that match none of the keys, so that a join with a batch doesn't shuffle a whole table."""
-    return rows if reads_little(rows) else with_possible_match(rows, keys).where("may_match").drop("may_match")
+    return with_possible_match(rows, keys).where("may_match").drop("may_match")

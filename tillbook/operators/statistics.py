@@ -80,7 +80,7 @@ def sample_orders(report: DataFrame, size: int, seed: int) -> DataFrame:
     the sample. Spark keeps each task's lowest before the shuffle, so no task gets a whole stratum.
     """
     stratum = [MONTH, "payment_currency"]
-    members = report.groupBy(*stratum, "order_id").agg(*shown_totals("gross"))
+    members = materialized(report.groupBy(*stratum, "order_id").agg(*shown_totals("gross")))
     lots = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *stratum, "order_id"), "order_id")
     drawn = members.withColumn("draw", F.row_number().over(lots)).where(F.col("draw") <= size)
     sizes = members.groupBy(*stratum).agg(F.count("*").alias("stratum_orders"))

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.labels import EXCLUDING_FLAG, FLAGS, counts_as_sale, gateway_list, market_label
+from tillbook.functions import labels
+from tillbook.functions.labels import counts_as_sale, gateway_list, market_label
 from tillbook.functions.money import MONEY, ratio, total
 from tillbook.functions.periods import month_number
 from tillbook.operators.report import GROSS, MONTH, NET, TAX, is_order_row, shown_totals
+from tillbook.policy import Breakdown
 
 _COUNTRY = "shipping_country_code"
-_CHANNELS = [flag for flag in FLAGS if flag != EXCLUDING_FLAG]
 
 
 def _sales_of(report: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -25,20 +26,40 @@ def _country_label() -> Column:
     return market_label(F.col(_COUNTRY)).alias("country_label")
 
 
-def sales_by_market(report: DataFrame, months: Sequence[str], merge_other_markets: bool = False) -> DataFrame:
-    """Tax, gross and net by month, country, currency and channel.
+def sales_by_market(
+    report: DataFrame, months: Sequence[str], merge_other_markets: bool = False, breakdown: Breakdown = Breakdown()
+) -> DataFrame:
+    """Tax, gross and net by month, country, currency and channel flags.
 
     Countries outside the main markets share a label. Each keeps its own row under that label, as in
     the summaries that finance has on file, unless `merge_other_markets` asks for one total.
     """
-    sales = _sales_of(report, months)
-    label = market_label(F.col(_COUNTRY))
+    channels = [labels.flag_name(word) for word in breakdown.channel_words if word != breakdown.excluded_word]
+    flagged = with_flags(report, [*breakdown.channel_words, breakdown.excluded_word])
+    sales = flagged.where(F.col(MONTH).isin(*months) & counts_as_sale(breakdown.excluded_word))
+    label = market_label(F.col(_COUNTRY), breakdown.main_markets)
     if merge_other_markets:
         sales = sales.withColumn(_COUNTRY, label)
-    groups = sales.groupBy(MONTH, _COUNTRY, "payment_currency", *_CHANNELS)
+    groups = sales.groupBy(MONTH, _COUNTRY, "payment_currency", *channels)
     return groups.agg(*shown_totals("tax", "gross", "net")).withColumn(_COUNTRY, label)
 
 
+def with_flags(report: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Report rows with a flag for each word. One that isn't stored is read from the tags."""
+    lacking = [word for word in dict.fromkeys(words) if labels.flag_name(word) not in report.columns]
+    return report.select("*", *labels.channel_flags(F.col("tags"), lacking))
+
+
+def sales_by_channel(report: DataFrame, months: Sequence[str], breakdown: Breakdown) -> DataFrame:
+    """Rows, gross, tax and net by month, market, currency and the first channel that a row's tags name."""
+    tags = F.col("tags")
+    sales = report.where(F.col(MONTH).isin(*months) & ~labels.has_word(tags, breakdown.excluded_word))
+    market = market_label(F.col(_COUNTRY), breakdown.main_markets).alias("market")
+    channel = labels.first_channel(tags, breakdown.channel_words).alias("channel")
+    groups = sales.groupBy(MONTH, market, channel, "payment_currency")
+    return groups.agg(F.count("*").alias("report_rows"), *shown_totals("gross", "tax", "net"))
+
+
 def sales_with_subtotals(report: DataFrame, months: Sequence[str]) -> DataFrame:
     """Sales per currency at four levels: by month and market, by month, by market, and in all."""
     finest = (

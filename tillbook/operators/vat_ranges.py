@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.postcodes import GREATEST_POSTCODE_NUMBER, POSTCODE_BLOCKS, postcode_block
-from tillbook.operators.sizes import broadcast_within_limit
+from tillbook.operators.sizes import broadcast_within_limit, lookup_side
 from tillbook.policy import LAST_POSTCODE, NO_POSTCODE
 
 _COUNTRY = "shipping_country_code"
@@ -33,6 +33,13 @@ def with_every_range(points: DataFrame, point: str, rates: DataFrame, how: str =
     return _join_blocks(points, point, blocks, "zip_ini", "zip_fin", how)
 
 
+def with_every_stretch(
+    points: DataFrame, point: str, stretches: DataFrame, first: str, last: str, how: str
+) -> DataFrame:
+    """Like `with_every_range`, for any table of a country's stretches from `first` to `last`, of any size."""
+    return _join_blocks(points, point, lookup_side(_by_block(stretches, first, last)), first, last, how)
+
+
 def rate_zones(rates: DataFrame) -> DataFrame:
     """Cut each listed country's postcode numbers into zones (`zone_from`, `zone_to`) at every range's edge.
 

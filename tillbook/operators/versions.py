@@ -5,52 +5,81 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import lookup_side, reads_little, with_possible_match
+from tillbook.operators.sizes import lookup_side, with_possible_match
 from tillbook.operators.skew import last_per_key, with_next_value
-from tillbook.sources.documents import preselected, typed_orders
-from tillbook.sources.workspace import materialized
+from tillbook.sources.documents import typed_orders
+from tillbook.sources.workspace import materialized, written
 
 TIE_BREAK = "text_if_tied"
 
+# The session setting for tables with so many repeats that they would fill the filter of `with_possible_match`.
+DIGEST_SETTING = "spark.tillbook.digestTies"
+
 
 def current_orders(documents: DataFrame, *columns: str, search: Column | None = None) -> DataFrame:
     """Each order's current document: `order_id` and the named typed fields or input columns.
 
     That is its usable row loaded last. Of rows loaded at the same instant the greatest text wins,
-    then the greatest `customer_id`. Documents are parsed where they are read and only the typed
-    fields are shuffled, along with the few texts that may have to break a tie.
+    then the greatest `customer_id`. Documents are parsed where they are read. Only typed fields are
+    shuffled, and no texts but those of orders that are stored more than once.
 
     An order whose only row fails the `search` of `preselection` may be left out unparsed. The rows of
     a repeated order all stay, since one that fails can supersede one that doesn't.
     """
     if "raw_json" in columns:
-        tie_break = "raw_json"
-    elif search is None:
-        documents, tie_break = with_tie_break(documents), TIE_BREAK
-    else:
-        marked = with_tie_break(documents, shared=["order_id"])
-        documents, tie_break = preselected(marked, F.isnotnull(TIE_BREAK) | search), TIE_BREAK
-    order = ["loaded_at", tie_break, *(["customer_id"] if "customer_id" in columns else [])]
-    fields = [name for name in columns if name not in documents.columns]
-    usable = typed_orders(documents, "usable", *fields).where("usable")
-    candidates = usable.select(*dict.fromkeys(["order_id", *order, *columns]))
-    return last_per_key(candidates, ["order_id"], order).select("order_id", *columns)
+        marked = with_possible_repeat(documents)
+        single = _usable(marked.where("not may_match"), columns).select("order_id", *columns)
+        return single.union(_latest(marked.where("may_match"), columns, "raw_json"))
+    if search is not None and "raw_json" in documents.columns:
+        marked = with_possible_repeat(documents).where(F.col("may_match") | search)
+        return _latest(_with_text_if_marked(marked), columns, TIE_BREAK)
+    return _latest(with_tie_break(documents), columns, TIE_BREAK)
 
 
-def with_tie_break(documents: DataFrame, shared: Sequence[str] = ("order_id", "loaded_at")) -> DataFrame:
-    """Add `TIE_BREAK`: the text of at least every row that has its `shared` columns in common with another.
+def with_tie_break(documents: DataFrame) -> DataFrame:
+    """Add `TIE_BREAK`: the text of at least every row whose order was loaded with another text at that instant.
 
-    A scan of those columns alone finds the rows. One that is taken for such a row by mistake only
-    carries a text that wasn't needed.
+    A scan of ids and times alone finds the rows that tie. With `DIGEST_SETTING`, digests of the texts
+    also rule out exact repeats, at the price of reading all texts once more. A row that is marked by
+    mistake only carries a text that wasn't needed.
     """
     if TIE_BREAK in documents.columns:
         return documents
-    if reads_little(documents):
-        return documents.withColumn(TIE_BREAK, F.col("raw_json"))
-    marked = with_possible_match(documents, repeated_keys(documents, shared))
+    load = ["order_id", "loaded_at"]
+    if documents.sparkSession.conf.get(DIGEST_SETTING, "false").lower() == "true":
+        rivals = documents.select(*load, F.xxhash64("raw_json")).distinct()
+    else:
+        rivals = documents
+    return _with_text_if_marked(with_possible_match(documents, repeated_keys(rivals, load)))
+
+
+def rivals_of(documents: DataFrame, wanted: Column, *fields: str) -> DataFrame:
+    """The typed rows that are `wanted` or may supersede one that is, parsed once for `current_orders` and more."""
+    typed = typed_orders(with_possible_repeat(with_tie_break(documents), among=documents), "usable", *fields)
+    columns = dict.fromkeys(["order_id", "loaded_at", TIE_BREAK, "usable", *fields])
+    return materialized(typed.where(wanted | F.col("may_match")).select(*columns))
+
+
+def with_possible_repeat(documents: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add `may_match`: true for the rows of every order that is stored more than once, and for few others."""
+    return with_possible_match(documents, repeated_keys(documents if among is None else among, ["order_id"]))
+
+
+def _with_text_if_marked(marked: DataFrame) -> DataFrame:
     return marked.withColumn(TIE_BREAK, F.when(F.col("may_match"), F.col("raw_json"))).drop("may_match")
 
 
+def _usable(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = [name for name in columns if name not in documents.columns]
+    return typed_orders(documents, "usable", *fields).where("usable")
+
+
+def _latest(documents: DataFrame, columns: Sequence[str], tie_break: str) -> DataFrame:
+    order = ["loaded_at", tie_break, *(["customer_id"] if "customer_id" in columns else [])]
+    candidates = _usable(documents, columns).select(*dict.fromkeys(["order_id", *order, *columns]))
+    return last_per_key(candidates, ["order_id"], order).select("order_id", *columns)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of the key columns that are in more than one row."""
     return rows.groupBy(*keys).count().where("count > 1").select(*keys)
@@ -104,15 +133,19 @@ def as_loaded_version(current: DataFrame) -> DataFrame:
 def version_history(documents: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of every order with its document, valid from `valid_from` until `valid_to`.
 
-    Of versions with one date, an event beats the stored document and a later event an earlier one.
-    Periods are worked out on ids and dates alone, so the documents never pass through a window.
+    Of versions with one date, an event beats the stored document and a later event an earlier one. An
+    order that isn't in the feed has one version, which passes straight through. The others' periods
+    are worked out on ids and dates alone, so no document passes through a window.
     """
-    content = ["gross", "refund_count", "raw_json"]
-    loaded = as_loaded_version(current_orders(documents, "loaded_at", *content))
+    content, key = ["gross", "refund_count", "raw_json"], ["order_id", "version_at"]
+    marked = with_possible_match(documents, events.select("order_id")).withColumnRenamed("may_match", "in_feed")
+    unchanged, loaded = (
+        as_loaded_version(current_orders(marked.where(side), "loaded_at", *content))
+        for side in ("not in_feed", "in_feed")
+    )
     changes = typed_events(events, "gross", "refund_count").where("valid")
     changes = changes.select("order_id", F.col("updated_at").alias("version_at"), "event_id", *content)
-    key = ["order_id", "version_at"]
-    versions = materialized(loaded.unionByName(last_per_key(changes, key, ["event_id"])))
+    versions = written(loaded.unionByName(last_per_key(changes, key, ["event_id"])))
 
     timeline = versions.groupBy(*key).agg((F.count("*") > 1).alias("contested"))
     periods = with_next_value(timeline, ["order_id"], "version_at", "valid_to")
@@ -121,6 +154,7 @@ def version_history(documents: DataFrame, events: DataFrame) -> DataFrame:
     return (
         versions.join(superseded, key, "left")
         .where(F.col("event_id").isNotNull() | ~F.col("contested").eqNullSafe(True))
+        .unionByName(unchanged, allowMissingColumns=True)
         .select(
             "order_id",
             F.col("version_at").alias("valid_from"),

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import balances, exchanges, orders
+from tillbook.operators import balances, exchanges, orders, revenue
 from tillbook.plans.defaults import REPORT_MONTH
+from tillbook.policy import HOME_CURRENCY
 from tillbook.sources.tables import read_documents, read_table
 
 
@@ -47,3 +48,13 @@ def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and refunds day by day, with the month's result so far."""
     return balances.daily_takings(read_documents(spark, data_dir))
+
+
+def sales_in_home_currency(spark: SparkSession, data_dir: str, *, home_currency: str = HOME_CURRENCY) -> DataFrame:
+    """Each month's booked sales in the shop's own currency, at the average rates that its orders show."""
+    return revenue.in_home_currency(read_documents(spark, data_dir), home_currency)
+
+
+def product_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's net sales and refunds by product, adding up to the corrected report."""
+    return revenue.by_product(read_documents(spark, data_dir))

@@ -1,7 +1,10 @@
 """Queries that build, store, refresh and export monthly reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.jobs.close import CheckedClose
 from tillbook.jobs.consolidate import consolidate
 from tillbook.jobs.export import ReportExport
 from tillbook.jobs.refresh import RefreshedReports
@@ -11,7 +14,8 @@ from tillbook.operators import report
 from tillbook.operators.netting import Mode
 from tillbook.operators.report import GROSS, MONTH, NET, TAX
 from tillbook.operators.summaries import control_totals
-from tillbook.plans.defaults import CLOSED_THROUGH, REPORT_MONTH, SUMMARY_MONTHS
+from tillbook.plans.defaults import CLOSE_BREAKDOWN, CLOSE_MONTHS, CLOSED_THROUGH, REPORT_MONTH, SUMMARY_MONTHS
+from tillbook.policy import CHANNEL_WORDS, EXCLUDED_CHANNEL, MAIN_MARKETS, Breakdown
 from tillbook.sources.tables import read_documents, read_events, read_reports
 from tillbook.sources.workspace import trial_location
 
@@ -23,14 +27,17 @@ def monthly_report(
     month: str = REPORT_MONTH,
     mode: Mode = Mode.STANDARD,
     strict: bool = False,
+    channel_words: Sequence[str] = CHANNEL_WORDS,
     in_reading_order: bool = False,
+    table_name: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """Build and store a month's report: its orders net of its refunds, and its refunds on other orders.
 
     With `strict`, a document that can't be read in full stops the build instead of only being listed.
+    With `table_name`, SQL can select from the stored reports by that name.
     """
-    store = ReportStore(spark, location or trial_location(spark))
+    store = ReportStore(spark, location or trial_location(spark), table_name, Breakdown(channel_words))
     store.build(read_documents(spark, data_dir), [month], mode, strict)
     return store.in_reading_order(month) if in_reading_order else store.table.read([month])
 
@@ -40,18 +47,17 @@ def monthly_report_from_typed_orders(
     data_dir: str,
     *,
     month: str = REPORT_MONTH,
-    reuse_typed: bool = False,
+    strict: bool = False,
     location: str | None = None,
 ) -> DataFrame:
-    """Parse all documents into a typed table, then build a month's report from that month's folder alone.
+    """Keep the documents in a typed table by month, and build a month's report without reading the others.
 
-    With `reuse_typed`, the typed table that an earlier run left at the location is used as it is.
+    Documents that an earlier run has put into the table at the location aren't parsed again.
     """
     location = location or trial_location(spark)
     typed, store = TypedOrders(spark, f"{location}/typed"), ReportStore(spark, location)
-    if not reuse_typed:
-        typed.load(read_documents(spark, data_dir))
-    store.build(typed.booked_in([month]), [month])
+    typed.load_new(read_documents(spark, data_dir))
+    store.build(typed.booked_in([month]), [month], strict=strict)
     return store.table.read([month])
 
 
@@ -66,11 +72,41 @@ def report_correction_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_close_run(
-    spark: SparkSession, data_dir: str, *, month: str = REPORT_MONTH, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: str = REPORT_MONTH,
+    mode: Mode = Mode.STANDARD,
+    strict: bool = False,
+    channel_words: Sequence[str] = CHANNEL_WORDS,
+    excluded_word: str = EXCLUDED_CHANNEL,
+    main_markets: Sequence[str] = MAIN_MARKETS,
+    table_name: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Add a month's report to the closed months, then sum up the year so far from the store."""
-    store = ReportStore(spark, location or trial_location(spark))
-    return store.close(read_documents(spark, data_dir), month, read_reports(spark, data_dir))
+    breakdown = Breakdown(channel_words, excluded_word, main_markets)
+    store = ReportStore(spark, location or trial_location(spark), table_name, breakdown)
+    return store.close(read_documents(spark, data_dir), month, read_reports(spark, data_dir), mode, strict)
+
+
+def checked_close_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: Sequence[str] = CLOSE_MONTHS,
+    table_name: str = "published_reports",
+    mode: Mode = Mode.CORRECTED,
+    strict: bool = False,
+    channel_words: Sequence[str] = CLOSE_BREAKDOWN.channel_words,
+    excluded_word: str = CLOSE_BREAKDOWN.excluded_word,
+    main_markets: Sequence[str] = CLOSE_BREAKDOWN.main_markets,
+    location: str | None = None,
+) -> DataFrame:
+    """Hold back defective orders, publish the others' reports under a name, and sum that table up by channel."""
+    close = CheckedClose(spark, location or trial_location(spark), table_name)
+    close.publish(read_documents(spark, data_dir), months, mode, strict)
+    return close.summary(months, Breakdown(channel_words, excluded_word, main_markets))
 
 
 def report_backfill(
@@ -79,11 +115,14 @@ def report_backfill(
     *,
     first: str | None = None,
     last: str | None = None,
+    mode: Mode = Mode.STANDARD,
+    strict: bool = False,
+    table_name: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """Build and store every month in the documents that isn't stored yet, and list all booked amounts."""
-    store = ReportStore(spark, location or trial_location(spark))
-    store.backfill(read_documents(spark, data_dir), first, last)
+    store = ReportStore(spark, location or trial_location(spark), table_name)
+    store.backfill(read_documents(spark, data_dir), first, last, mode, strict)
     return store.table.read().select("order_id", MONTH, report.row_kind(), "payment_currency", GROSS, TAX, NET)
 
 
@@ -93,11 +132,14 @@ def summary_from_documents(
     *,
     first: str = SUMMARY_MONTHS[0],
     last: str = SUMMARY_MONTHS[-1],
+    mode: Mode = Mode.STANDARD,
+    strict: bool = False,
+    table_name: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """Go from order documents through stored monthly reports to their summary in one job."""
-    store = ReportStore(spark, location or trial_location(spark))
-    return store.build_and_summarize(read_documents(spark, data_dir), first, last)
+    store = ReportStore(spark, location or trial_location(spark), table_name)
+    return store.build_and_summarize(read_documents(spark, data_dir), first, last, mode, strict)
 
 
 def report_incremental_refresh(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

@@ -7,26 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.jobs.reports import ReportStore
 from tillbook.operators import balances, summaries
 from tillbook.plans.defaults import SUMMARY_MONTHS
+from tillbook.policy import CHANNEL_WORDS, EXCLUDED_CHANNEL, MAIN_MARKETS, Breakdown
 from tillbook.sources.tables import read_reports
 
 
 def sales_summary(
-    spark: SparkSession, data_dir: str, *, months: Sequence[str] = SUMMARY_MONTHS, from_store: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: Sequence[str] = SUMMARY_MONTHS,
+    channel_words: Sequence[str] = CHANNEL_WORDS,
+    excluded_word: str = EXCLUDED_CHANNEL,
+    main_markets: Sequence[str] = MAIN_MARKETS,
+    from_store: bool = False,
 ) -> DataFrame:
     """Tax, gross and net by month, country, currency and channel; each minor market keeps its own row.
 
     With `from_store`, the folder is the location at which monthly reports were built.
     """
+    breakdown = Breakdown(channel_words, excluded_word, main_markets)
     if from_store:
-        return ReportStore(spark, data_dir).summary(months)
-    return summaries.sales_by_market(read_reports(spark, data_dir), months)
+        return ReportStore(spark, data_dir, breakdown=breakdown).summary(months)
+    return summaries.sales_by_market(read_reports(spark, data_dir), months, breakdown=breakdown)
 
 
 def sales_summary_bucketed(
-    spark: SparkSession, data_dir: str, *, months: Sequence[str] = SUMMARY_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: Sequence[str] = SUMMARY_MONTHS,
+    main_markets: Sequence[str] = MAIN_MARKETS,
 ) -> DataFrame:
     """The sales summary with one total for all countries outside the main markets."""
-    return summaries.sales_by_market(read_reports(spark, data_dir), months, merge_other_markets=True)
+    return summaries.sales_by_market(
+        read_reports(spark, data_dir), months, merge_other_markets=True, breakdown=Breakdown(main_markets=main_markets)
+    )
 
 
 def summary_subtotals(spark: SparkSession, data_dir: str, *, months: Sequence[str] = SUMMARY_MONTHS) -> DataFrame:

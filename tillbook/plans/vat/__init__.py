@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.vat_table import VatTable
-from tillbook.operators import vat_checks, vat_ranges, vat_rates
+from tillbook.operators import vat_checks, vat_history, vat_ranges, vat_rates
 from tillbook.plans.defaults import RATE_RUN_DATE
+from tillbook.sources.store import StoredTable
 from tillbook.sources.tables import read_documents, read_rates, read_table
 from tillbook.sources.workspace import materialized, trial_location
 
@@ -71,3 +72,13 @@ def vat_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def vat_booked_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and tax after refunds by month and range: what each zone's declaration has to show."""
     return vat_checks.booked_by_range(read_documents(spark, data_dir), read_rates(spark, data_dir))
+
+
+def vat_rate_on_order_day(
+    spark: SparkSession, data_dir: str, *, run_date: date = RATE_RUN_DATE, location: str | None = None
+) -> DataFrame:
+    """Store the history of VAT rates, and hold every order against the rate in force on its own day."""
+    history = StoredTable(spark, f"{location or trial_location(spark)}/history")
+    changes = read_table(spark, data_dir, "vat_rate_changes")
+    history.replace(vat_history.rate_history(read_rates(spark, data_dir), changes, run_date))
+    return vat_history.rated_on_order_day(read_documents(spark, data_dir), history.read())

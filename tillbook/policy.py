@@ -1,5 +1,8 @@
 """The shop's bookkeeping conventions, which every report shares."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 # Words in an order's tags that mark its sales channel; each sets one flag column.
 CHANNEL_WORDS = ("rever", "ownbrand", "mirakl", "choose")
 
@@ -10,9 +13,21 @@ EXCLUDED_CHANNEL = "choose"
 MAIN_MARKETS = ("ES", "DE", "FR", "IT", "AT", "NL", "BE", "PT", "GB", "US")
 OTHER_MARKETS = "XX"
 
+# The currency that the shop keeps its own books in.
+HOME_CURRENCY = "EUR"
+
 # The country where tax comes on top of prices and is filed by state.
 SALES_TAX_COUNTRY = "US"
 
 # The postcode numbers that a country's VAT ranges should cover; the first means "no postcode".
 NO_POSTCODE = -1
 LAST_POSTCODE = 999_999_999
+
+
+@dataclass(frozen=True)
+class Breakdown:
+    """The channels and markets that reports and summaries tell apart; by default the shop's own."""
+
+    channel_words: Sequence[str] = CHANNEL_WORDS
+    excluded_word: str = EXCLUDED_CHANNEL
+    main_markets: Sequence[str] = MAIN_MARKETS

@@ -4,7 +4,7 @@
 the named fields need. Parsing is the main cost of most jobs, and Catalyst can't prune it by itself.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 from itertools import groupby
 
@@ -20,6 +20,8 @@ from tillbook.policy import SALES_TAX_COUNTRY
 
 # Numbers are declared as variants: they come as JSON numbers or as strings and must stay exact.
 _MONEY_SET = "struct<presentment_money: struct<amount: variant>>"
+_BOTH_SIDES = """struct<
+    presentment_money: struct<amount: variant>, shop_money: struct<amount: variant, currency_code: string>>"""
 
 DOCUMENT_SCHEMA = {
     "id": "string",
@@ -36,7 +38,7 @@ DOCUMENT_SCHEMA = {
     "shipping_address": "struct<country_code: string, province_code: string, zip: string>",
     "subtotal_price_set": _MONEY_SET,
     "total_tax_set": _MONEY_SET,
-    "line_items": "array<struct<quantity: variant>>",
+    "line_items": "array<struct<sku: string, quantity: variant, price: variant>>",
     "tax_lines": f"array<struct<rate: variant, price_set: {_MONEY_SET}>>",
     "shipping_lines": f"""array<struct<
         title: string,
@@ -56,11 +58,13 @@ class Field:
     """A column, computed by a function from the named inputs.
 
     An input is another field, `raw_json`, or `raw.KEY` for a key of the document in its declared type.
+    A field that needs more of a key than others do gives its type in `wider`.
     """
 
-    def __init__(self, compute: Callable[..., Column], *inputs: str):
+    def __init__(self, compute: Callable[..., Column], *inputs: str, wider: Mapping[str, str] | None = None):
         self.compute = compute
         self.inputs = inputs
+        self.wider = wider or {}
 
 
 def _as_is(value: Column) -> Column:
@@ -101,10 +105,12 @@ FIELDS = {
     # How much
     "line_count": Field(_count, "raw.line_items"),
     "units": Field(pricing.units, "raw.line_items"),
+    "products": Field(pricing.products, "raw.line_items"),
     "shipping_lines": Field(pricing.shipping_lines, "raw.shipping_lines"),
     "tax_lines": Field(pricing.tax_lines, "raw.tax_lines"),
     "tax_rate": Field(pricing.first_rate, "raw.tax_lines"),
     "subtotal": Field(pricing.amount, "raw.subtotal_price_set"),
+    "shop_subtotal": Field(pricing.shop_side, "raw.subtotal_price_set", wider={"subtotal_price_set": _BOTH_SIDES}),
     "shipping": Field(pricing.shipping, "raw.shipping_lines"),
     "tax": Field(pricing.amount, "raw.total_tax_set"),
     "gross": Field(pricing.gross, "subtotal", "shipping", "tax", "shipping_country_code"),
@@ -137,6 +143,8 @@ def typed_orders(rows: DataFrame, *fields: str) -> DataFrame:
     needed = _with_inputs(fields)
     keys = [name.split(".")[1] for name in needed if name.startswith("raw.")]
     schema = {key: DOCUMENT_SCHEMA[key] for key in keys}
+    for name in FIELDS.keys() & needed:
+        schema |= FIELDS[name].wider
     typed = rows.withColumn("raw", json_values.whole_object(F.col("raw_json"), schema))
     # Fields are added after their inputs, so that each is computed once however many others use it.
     for _, names in groupby(sorted((name for name in FIELDS if name in needed), key=_depth), _depth):

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +22,9 @@ from tillbook.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# The column that names a month's folder, and the month of rows that have none.
-MONTH_FOLDER = "month"
-NO_MONTH = "none"
+# The column that names a part's folder, and the part of rows that have none.
+PART_FOLDER = "part"
+NO_PART = "none"
 
 # How many appends of one size gather before they are written again as one.
 GATHERED_APPENDS = 8
@@ -32,26 +32,32 @@ GATHERED_APPENDS = 8
 
 @dataclass(frozen=True)
 class Release:
-    """One state of a table: its schema, each month's folders, and the last stream batch it holds."""
+    """One state of a table: its schema, each part's folders, the last stream batch it holds, and its name."""
 
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int | None = None
+    name: str | None = None
 
     def only(self, keep: Callable[[str], bool]) -> "Release":
         """The same state with only the folders that pass a test."""
-        return replace(self, folders={month: list(filter(keep, folders)) for month, folders in self.folders.items()})
+        return replace(self, folders={part: list(filter(keep, folders)) for part, folders in self.folders.items()})
 
 
 class StoredTable:
-    """A Parquet table. With `month_column` it can be read and replaced month by month."""
+    """A Parquet table. With `part`, such as a month column, it can be read and replaced part by part.
 
-    def __init__(self, spark: SparkSession, location: str, month_column: str | None = None):
+    With a `name` it is also a view in the session's catalog. The table remembers the name, and every
+    publication brings the view up to date.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, part: Column | str | None = None, name: str | None = None):
         self.spark = spark
         self.location = location
-        self.month_column = month_column
+        self.part = part
+        self.name = name
         self._releases = Folder(spark, f"{location}/releases")
-        self._number = max((int(name.removesuffix(".json")) for name in self._releases.names()), default=0)
+        self._number = max((int(file.removesuffix(".json")) for file in self._releases.names()), default=0)
 
     def release_number(self) -> int:
         """How many times the table was published."""
@@ -68,8 +74,8 @@ class StoredTable:
         """Whether anything was published yet."""
         return self.release_number() > 0
 
-    def months(self) -> list[str]:
-        """The published months, including those without rows."""
+    def parts(self) -> list[str]:
+        """The published parts, including those without rows."""
         return sorted(self.release().folders)
 
     def holds_batch(self, batch_id: int | None) -> bool:
@@ -77,11 +83,11 @@ class StoredTable:
         last = self.release().batch_id
         return batch_id is not None and last is not None and batch_id <= last
 
-    def paths(self, months: Iterable[str] | None = None, release: Release | None = None) -> list[str]:
-        """The folders that hold the table, or some of its months, for any Parquet reader."""
+    def paths(self, parts: Iterable[str] | None = None, release: Release | None = None) -> list[str]:
+        """The folders that hold the table, or some of its parts, for any Parquet reader."""
         folders = (release or self.release()).folders
-        chosen = folders if months is None else dict.fromkeys(months)
-        return [f"{self.location}/{folder}" for month in chosen for folder in folders.get(month, [])]
+        chosen = folders if parts is None else dict.fromkeys(parts)
+        return [f"{self.location}/{folder}" for part in chosen for folder in folders.get(part, [])]
 
     def superseded_paths(self) -> list[str]:
         """The writes that only earlier releases or stopped jobs used, for the owner to archive or delete."""
@@ -90,22 +96,20 @@ class StoredTable:
         unused = (f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names() if name not in used)
         return [f"{self.location}/{folder}" for folder in unused if _written_for(folder) <= number]
 
-    def read(self, months: Iterable[str] | None = None, release: Release | None = None) -> DataFrame:
-        """The table's rows. Files of months that aren't asked for aren't even listed."""
+    def read(self, parts: Iterable[str] | None = None, release: Release | None = None) -> DataFrame:
+        """The table's rows. Files of parts that aren't asked for aren't even listed."""
         release = release or self.release()
         if release.schema is None:
             raise FileNotFoundError(f"no table was published at {self.location}")
-        return self._read_files(self.paths(months, release), StructType.fromJson(release.schema))
+        return self._read_files(self.paths(parts, release), StructType.fromJson(release.schema))
 
-    def replace(self, rows: DataFrame, months: Iterable[str] | None = None, batch_id: int | None = None) -> None:
-        """Make `rows` the whole table or, with `months`, all that these months hold."""
+    def replace(self, rows: DataFrame, parts: Iterable[str] | None = None, batch_id: int | None = None) -> None:
+        """Make `rows` the whole table or, with `parts`, all that these parts hold."""
         if not self.holds_batch(batch_id):
-            self.publish(self.draft(rows), months, batch_id)
+            self.publish(self.draft(rows), parts, batch_id)
 
-    def append(
-        self, rows: DataFrame, batch_id: int | None = None, settle: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Add rows to the table. `settle`, if given, reduces whatever is written together.
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows to the table.
 
         Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. A stream thus
         leaves few folders behind however long it runs, and no row is written more than a few times.
@@ -117,9 +121,9 @@ class StoredTable:
         gathered = present.only(lambda folder: _written_for(folder) >= first)
         if self.paths(release=gathered):
             rows = self.read(release=gathered).unionByName(rows)
-        draft = self.draft(settle(rows) if settle else rows)
+        draft = self.draft(rows)
         kept = present.only(lambda folder: _written_for(folder) < first).folders
-        grown = {month: kept.get(month, []) + folders for month, folders in draft.folders.items()}
+        grown = {part: kept.get(part, []) + folders for part, folders in draft.folders.items()}
         self._record(Release(draft.schema, kept | grown, batch_id))
 
     def recreate(self, schema: StructType) -> None:
@@ -132,23 +136,36 @@ class StoredTable:
         path = f"{self.location}/{folder}"
         schema = rows.schema.toNullable().jsonValue()
         log.info("writing %s", path)
-        if self.month_column is None:
+        if self.part is None:
             rows.write.parquet(path)
-            return Release(schema, {NO_MONTH: [folder]})
-        self._write_months(rows.withColumn(MONTH_FOLDER, F.coalesce(self.month_column, F.lit(NO_MONTH))), path)
+            return Release(schema, {NO_PART: [folder]})
+        self._write_parts(rows.withColumn(PART_FOLDER, F.coalesce(self.part, F.lit(NO_PART))), path)
         written = Folder(self.spark, path).names()
         return Release(schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in written})
 
-    def publish(self, draft: Release, months: Iterable[str] | None = None, batch_id: int | None = None) -> None:
-        """Put a draft in place of the table or of `months`, which become empty if it has no rows for them."""
+    def publish(self, draft: Release, parts: Iterable[str] | None = None, batch_id: int | None = None) -> None:
+        """Put a draft in place of the table or of `parts`, which become empty if it has no rows for them."""
         folders = draft.folders
-        if months is not None:
-            emptied = {month: [] for month in months}
+        if parts is not None:
+            emptied = {part: [] for part in parts}
             if strays := sorted(folders.keys() - emptied.keys()):
-                raise ValueError(f"rows of {strays} can't replace the months {sorted(emptied)}")
+                raise ValueError(f"rows of {strays} can't replace {sorted(emptied)}")
             folders = self._release_beside(StructType.fromJson(draft.schema)).folders | emptied | folders
         self._record(Release(draft.schema, folders, batch_id))
 
+    def create_view(self, name: str) -> None:
+        """Show the table as it is now under a name in the catalog, in place of any view of that name."""
+        columns = self.read([]).dtypes
+        empty = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(column)}" for column, kind in columns)
+        selects = [f"SELECT {empty} WHERE false"]
+        for part in self.parts():
+            # With the part as a constant, a filter on it leaves the other parts' files unread.
+            constant = {self.part: f"nullif({part!r}, {NO_PART!r})"} if isinstance(self.part, str) else {}
+            listed = ", ".join(constant.get(column, _quoted(column)) for column, _ in columns)
+            selects += [f"SELECT {listed} FROM parquet.{_quoted(path)}" for path in self.paths([part])]
+        qualified = ".".join(map(_quoted, name.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {' UNION ALL '.join(selects)}")
+
     def _release_beside(self, schema: StructType) -> Release:
         """The present state, once it is certain that rows of this schema can be read along with it."""
         present = self.release()
@@ -157,40 +174,23 @@ class StoredTable:
         return present
 
     def _record(self, release: Release) -> None:
-        if release.batch_id is None:
-            release = replace(release, batch_id=self.release().batch_id)
+        present = self.release()
+        batch_id = present.batch_id if release.batch_id is None else release.batch_id
+        release = replace(release, batch_id=batch_id, name=self.name or present.name)
         self._releases.create_text(_release_file(self.release_number() + 1), json.dumps(asdict(release)))
+        if release.name:
+            self.create_view(release.name)
 
-    def _write_months(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        rows.hint("rebalance", MONTH_FOLDER).write.partitionBy(MONTH_FOLDER).parquet(path)
+    def _write_parts(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gives a small part one file and splits a large one over many tasks.
+        rows.hint("rebalance", PART_FOLDER).write.partitionBy(PART_FOLDER).parquet(path)
 
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-class KeyedTable:
-    """A table with one row per key, which takes changes without being rewritten each time.
-
-    `settle` reduces any rows to the one that counts per key. Changes are appended and settled against
-    the earlier rows on reading, so neither their order nor a repeat matters.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, settle: Callable[[DataFrame], DataFrame]):
-        self.stored = StoredTable(spark, location)
-        self.settle = settle
-
-    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new keys, and update those where the change wins over the stored row."""
-        self.stored.append(changes, batch_id, self.settle)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The row that counts for each key, or for each of the given ones."""
-        release = self.stored.release()
-        rows = self.stored.read(release=release)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        return self.settle(rows) if len(self.stored.paths(release=release)) > 1 else rows
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 def _release_file(number: int) -> str:

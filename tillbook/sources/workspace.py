@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
+        folder = Folder(spark, tempfile.gettempdir()).temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -29,13 +29,13 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `materialized`, but as a Parquet table, for a loop that joins its result with itself.
+    """Like `materialized`, but as a Parquet table, of which each reader takes only the columns it needs.
 
-    A checkpoint inherits Spark's estimate of its size, which such a loop squares on every pass until
-    planning takes longer than the work. A table starts again from its true size.
+    A checkpoint also inherits Spark's estimate of its size, which a loop of self-joins squares on every
+    pass until planning takes longer than the work. A table starts again from its true size.
     """
     path = f"{trial_location(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ nothing could ever be dropped from Spark's state store, what a job remembers is
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.store import StoredTable
@@ -26,9 +27,13 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of the text files that arrive in or below a folder, as `raw_json` and `source_file`."""
+    """The lines of the text files that arrive in or below a folder, as `raw_json` and `source_file`.
+
+    Spark drops a byte order mark at the start of a file, so it is dropped at the start of every line.
+    """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.text(folder).selectExpr("value as raw_json", "_metadata.file_path as source_file")
+    line = F.regexp_replace("value", r"^\uFEFF+", "").alias("raw_json")
+    return reader.text(folder).select(line, F.col("_metadata.file_path").alias("source_file"))
 
 
 class Consumer(ABC):

@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from tillbook.operators.skew import last_per_key
 from tillbook.operators.vat_checks import DESTINATION, at_another_rate
 from tillbook.operators.versions import typed_events
-from tillbook.sources.store import KeyedTable, StoredTable
+from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.store import StoredTable
 from tillbook.sources.workspace import cached
 from tillbook.streaming.consumer import Consumer
 
 _HOUR_MICROS = 3600 * 1_000_000
+_WEEK_MICROS = 7 * 24 * _HOUR_MICROS
 
 
-def _within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the batch's least and greatest value. Parquet's statistics skip other files."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest))
+def _each_once(events: DataFrame) -> DataFrame:
+    return events.distinct()
 
 
 class VatAlerts(Consumer):
-    """Appends to `alerts` each event whose order was charged at another rate than `rates` give.
+    """Adds to `alerts` each event whose order was charged at another rate than `rates` give.
 
-    The table itself tells which events have alerted before. A batch reads only its own span of ids from it.
+    The table itself tells which events have alerted before. A batch reads only its own ids' parts.
     """
 
     def __init__(self, spark: SparkSession, location: str, rates: DataFrame):
         super().__init__(spark, location)
         self.rates = rates
-        self.alerts = StoredTable(spark, f"{location}/alerts")
+        self.alerts = KeyedTable(spark, f"{location}/alerts", "event_id", _each_once)
 
     @property
     def last_written(self) -> StoredTable:
@@ -42,11 +42,8 @@ class VatAlerts(Consumer):
         return wrong.select("event_id", "order_id", "updated_at", *DESTINATION, "charged_rate", "table_rate")
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        if not self.alerts.exists():
-            self.alerts.recreate(batch.schema)
         with cached(batch):
-            earlier = _within_span(self.alerts.read(), batch, "event_id")
-            self.alerts.append(batch.dropDuplicates(["event_id"]).join(earlier, "event_id", "left_anti"), batch_id)
+            self.alerts.merge(batch, batch_id)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
@@ -57,19 +54,19 @@ class FeedHealth(Consumer):
     """Counts of valid, invalid and late events per UTC hour of arrival, in `hours`.
 
     `events` keeps a short row per event. Copies of an event have the same time of arrival, so a batch
-    has only its own span of hours counted again.
+    has only its own hours counted again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.events = KeyedTable(spark, f"{location}/events", lambda events: events.distinct())
+        self.events = KeyedTable(spark, f"{location}/events", "hour_micros", _each_once, _WEEK_MICROS)
         # An hour's count only ever grows, so its row with the most events is its latest.
         latest = partial(last_per_key, keys=["hour_start"], order=["events"])
-        self.hours = KeyedTable(spark, f"{location}/hours", latest)
+        self.hours = KeyedTable(spark, f"{location}/hours", F.unix_micros("hour_start"), latest, _WEEK_MICROS)
 
     @property
     def last_written(self) -> StoredTable:
-        return self.hours.stored
+        return self.hours
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received = F.unix_micros("received_at")
@@ -85,18 +82,21 @@ class FeedHealth(Consumer):
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         with cached(batch):
             self.events.merge(batch, batch_id)
-            touched = _within_span(self.events.read(), batch, "hour_micros")
-        valid, deleted = F.col("valid"), F.col("deleted")
-        hourly = touched.groupBy(F.timestamp_micros("hour_micros").alias("hour_start")).agg(
-            F.count("*").alias("events"),
-            F.count_if(valid & ~deleted).alias("upserts"),
-            F.count_if(deleted).alias("deletes"),
-            F.count_if(~valid).alias("invalid"),
-            F.count_if("late").alias("late"),
-            F.min("updated_at").alias("oldest_updated_at"),
-        )
-        self.hours.merge(hourly, batch_id)
+            with cached(_hourly(self.events.matching(batch))) as hours:
+                self.hours.merge(hours, batch_id)
 
     def read(self) -> DataFrame:
         """Every hour in which an event arrived, the unfinished last one included."""
         return self.hours.read()
+
+
+def _hourly(events: DataFrame) -> DataFrame:
+    valid, deleted = F.col("valid"), F.col("deleted")
+    return events.groupBy(F.timestamp_micros("hour_micros").alias("hour_start")).agg(
+        F.count("*").alias("events"),
+        F.count_if(valid & ~deleted).alias("upserts"),
+        F.count_if(deleted).alias("deletes"),
+        F.count_if(~valid).alias("invalid"),
+        F.count_if("late").alias("late"),
+        F.min("updated_at").alias("oldest_updated_at"),
+    )

@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from tillbook.functions.refunds import total_paid
 from tillbook.operators import report, versions
 from tillbook.operators.report import BOOKING_FIELDS, MONTH
-from tillbook.operators.sizes import broadcast_within_limit
 from tillbook.operators.skew import last_per_key
-from tillbook.sources.store import KeyedTable, StoredTable
+from tillbook.sources.keyed import KeyedTable, LivingOrders, event_quarantine
+from tillbook.sources.store import StoredTable
 from tillbook.sources.tables import on_every_core
 from tillbook.sources.workspace import cached
 from tillbook.streaming.consumer import Consumer
 
-# A delete stays as an order's newest row, so that an older upsert that comes later can't undo it.
-_newest_per_order = partial(last_per_key, keys=["order_id"], order=["updated_at", "event_id"])
+_VERSION = ("updated_at", "event_id")
+_newest_per_order = partial(last_per_key, keys=["order_id"], order=_VERSION)
 _EVENT = ("order_id", "event_id", "updated_at")
 
 
 class CurrentOrders(Consumer):
-    """Each order's latest priced state in `orders`, and invalid events in `quarantine`."""
+    """Each order's latest priced state in `orders.table`, and invalid events in `quarantine`."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.quarantine = KeyedTable(spark, f"{location}/quarantine", lambda events: events.distinct())
-        self.orders = KeyedTable(spark, f"{location}/orders", _newest_per_order)
+        self.quarantine = event_quarantine(spark, location)
+        self.orders = LivingOrders(spark, location, _VERSION)
 
     @property
     def last_written(self) -> StoredTable:
-        return self.orders.stored
+        return self.orders.table
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         fields = ["order_month", "payment_currency", "gross", "refund_count"]
@@ -43,14 +43,14 @@ class CurrentOrders(Consumer):
 
     def read(self) -> DataFrame:
         """The orders that aren't deleted."""
-        return self.orders.read().where("not deleted").drop("deleted")
+        return self.orders.table.read()
 
 
 class MonthlyTotals(Consumer):
     """Standard report totals per month and currency in `totals`, over each order's newest version.
 
     A batch takes back what its orders had booked, which `orders` remembers, and books their newest
-    versions. The totals are never summed up again from all orders.
+    versions. It reads only the parts that hold those orders. A delete is remembered like any version.
     """
 
     _KEYS = (MONTH, "payment_currency")
@@ -59,11 +59,11 @@ class MonthlyTotals(Consumer):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.totals = StoredTable(spark, f"{location}/totals")
-        self.orders = KeyedTable(spark, f"{location}/orders", _newest_per_order)
+        self.orders = KeyedTable(spark, f"{location}/orders", "order_id", _newest_per_order)
 
     @property
     def last_written(self) -> StoredTable:
-        return self.orders.stored
+        return self.orders
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         typed = versions.typed_events(on_every_core(batch), *BOOKING_FIELDS)
@@ -77,9 +77,9 @@ class MonthlyTotals(Consumer):
         return self.totals.read()
 
     def _totals_with(self, arrived: DataFrame) -> DataFrame:
-        if not self.orders.stored.exists():
+        if not self.orders.exists():
             return self._booked(_newest_per_order(arrived))
-        before = self.orders.read(broadcast_within_limit(arrived.select("order_id").distinct(), arrived.count()))
+        before = self.orders.matching(arrived)
         taken_back = self._booked(before).withColumns({name: -F.col(name) for name in self._FIGURES})
         booked = self._booked(_newest_per_order(before.unionByName(arrived)))
         movements = self.totals.read().unionByName(taken_back).unionByName(booked)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.periods import checked_month
 from tillbook.functions.preselection import may_have_refunds
 from tillbook.operators.refunds import each_refund
-from tillbook.operators.sizes import thinned_for_join
 from tillbook.operators.skew import first_per_key
 from tillbook.operators.versions import typed_events
 from tillbook.sources.documents import preselected, typed_orders
-from tillbook.sources.store import KeyedTable, StoredTable
+from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.store import StoredTable
 from tillbook.sources.tables import on_every_core
 from tillbook.sources.workspace import cached
 from tillbook.streaming.consumer import Consumer
@@ -40,11 +40,11 @@ class RefundTransactions(Consumer):
             keys=["order_id", "transaction_id"],
             order=["first_event_id", "refund_no", "transaction_no"],
         )
-        self.ledger = KeyedTable(spark, f"{location}/ledger", earliest)
+        self.ledger = KeyedTable(spark, f"{location}/ledger", "order_id", earliest)
 
     @property
     def last_written(self) -> StoredTable:
-        return self.ledger.stored
+        return self.ledger
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         listed = _listed_refunds(batch).select("*", F.posexplode("transactions").alias("transaction_no", "entry"))
@@ -60,7 +60,8 @@ class RefundTransactions(Consumer):
             "refund_no",
             "transaction_no",
         )
-        self.ledger.merge(transactions.where("transaction_id is not null"), batch_id)
+        with cached(transactions.where("transaction_id is not null")) as named:
+            self.ledger.merge(named, batch_id)
 
     def read(self) -> DataFrame:
         """Every transaction with an id that the feed has shown."""
@@ -75,27 +76,28 @@ class ClosedMonthRefunds(Consumer):
     def __init__(self, spark: SparkSession, location: str, closed_through: str):
         super().__init__(spark, location)
         self.closed_through = checked_month(closed_through)
-        self.known = StoredTable(spark, f"{location}/known")
+        self.known = KeyedTable(spark, f"{location}/known", "order_id", lambda refunds: refunds.distinct())
         earliest = partial(first_per_key, keys=self._KEY, order=["first_event_id", "refund_no"])
-        self.late = KeyedTable(spark, f"{location}/late", earliest)
+        self.late = KeyedTable(spark, f"{location}/late", "order_id", earliest)
 
     @property
     def last_written(self) -> StoredTable:
-        return self.late.stored
+        return self.late
 
     def remember(self, documents: DataFrame) -> None:
         """Store the refund ids of the documents at closing, once, so that no batch has to parse them."""
         if not self.known.exists():
             orders = typed_orders(preselected(documents, may_have_refunds()), "refund_ids")
             listed = orders.select("order_id", F.explode("refund_ids"))
-            self.known.replace(listed.toDF(*self._KEY).dropna().distinct())
+            self.known.merge(listed.toDF(*self._KEY).dropna())
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         values = ["first_event_id", "received_at", "refund_month", "payment_currency", "paid", "refund_tax"]
         closed = _listed_refunds(batch).where(F.col("refund_month") <= self.closed_through)
         with cached(closed.dropna(subset="refund_id").select(*self._KEY, *values, "refund_no")) as candidates:
-            known = thinned_for_join(self.known.read(), candidates.select(*self._KEY))
-            self.late.merge(self.late.settle(candidates).join(known, self._KEY, "left_anti"), batch_id)
+            unknown = self.late.settle(candidates).join(self.known.matching(candidates), self._KEY, "left_anti")
+            with cached(unknown):
+                self.late.merge(unknown, batch_id)
 
     def read(self) -> DataFrame:
         """The refunds that make a closed month's report out of date."""
