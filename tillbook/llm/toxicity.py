@@ -6,6 +6,7 @@ difference of their logits is added to the loss of a sparse logistic regression.
 their beginnings, word pairs and the size of the text.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,6 +26,7 @@ from tillbook.llm.identity_terms import IDENTITY_TERMS
 from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
 
+_EXAMPLE = "label boolean, features array<long>, swapped array<long>, share double"
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _STEM_LENGTHS = (4, 6)
 _TYPICAL_FEATURES = 500
@@ -62,21 +64,25 @@ def train_toxicity(
     documents count as often as they occur. Without toxic examples the model scores every text below 0.5.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("label"))
-    sample = written(sample_per_label(docs.select("doc_id", "text").join(lookup_side(known), "doc_id"), rows_per_label))
+    with_label = docs.select("doc_id", "text").join(lookup_side(known), "doc_id")
+    sample = written(sample_per_label(with_label, rows_per_label))
     describe = partial(_examples, identity_terms=identity_terms)
-    examples = written(spread(sample).mapInArrow(describe, "label boolean, features array<long>, swapped array<long>, share double"))
+    examples = written(spread(sample).mapInArrow(describe, _EXAMPLE))
     labelled = examples.where(F.col("label").isNotNull())
     toxic, clean = labelled.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not toxic or not clean:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((toxic + 0.5) / (clean + 1))))
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((toxic + 0.5) / (clean + 1)))
 
     features, evidence = _strongest_features(labelled, toxic, clean, max_features)
     restrict = partial(_restricted, features=features)
     rows = examples.mapInArrow(restrict, "label boolean, plus array<int>, minus array<int>, size double, share double")
     keys = rows.columns[:-1]
     distinct = rows.groupBy(*keys).agg(F.sum("share").alias("share")).orderBy(*keys).toArrow()
-    weights, *terms = _fit(distinct, shrinkage * (evidence.max(initial=0) / evidence) ** 2, pairing)
-    return ToxicityModel(features[weights != 0], weights[weights != 0], *terms)
+    weights, intercept, size_weight = _fit(distinct, shrinkage * (evidence.max(initial=0) / evidence) ** 2, pairing)
+    # The labels were sampled at different rates, which shifts nothing but the intercept.
+    totals = dict(with_label.groupBy("label").count().collect())
+    intercept += math.log(totals[True] / toxic * clean / totals[False])
+    return ToxicityModel(features[weights != 0], weights[weights != 0], intercept, size_weight)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,7 +153,9 @@ def _examples(batches: Iterable[pa.RecordBatch], identity_terms: Sequence[Sequen
                     swapped.append(np.setdiff1d(counterfactual, original, assume_unique=True))
                     shares.append(count / len(counterfactuals))
         labels = pa.concat_arrays([batch["label"], pa.nulls(len(shares) - len(batch), pa.bool_())])
-        yield pa.record_batch({"label": labels, "features": as_lists(features), "swapped": as_lists(swapped), "share": shares})
+        yield pa.record_batch(
+            {"label": labels, "features": as_lists(features), "swapped": as_lists(swapped), "share": shares}
+        )
 
 
 def _strongest_features(labelled: DataFrame, toxic: int, clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +181,9 @@ def _restricted(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iter
     for batch in filter(len, batches):
         plus, minus = chosen(batch["features"]), chosen(batch["swapped"])
         size = _sizes(batch["features"].value_lengths().to_numpy())
-        yield pa.record_batch({"label": batch["label"], "plus": plus, "minus": minus, "size": size, "share": batch["share"]})
+        yield pa.record_batch(
+            {"label": batch["label"], "plus": plus, "minus": minus, "size": size, "share": batch["share"]}
+        )
 
 
 def _fit(rows: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float, float]:
@@ -185,7 +195,11 @@ def _fit(rows: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndar
     is_swap = rows["label"].is_null().to_numpy()
     targets, shares = rows["label"].fill_null(False).to_numpy(), rows["share"].to_numpy()
     labelled, count = np.flatnonzero(~is_swap), len(penalties)
-    columns = [*_columns(rows, count), (labelled, np.ones(len(labelled))), (labelled, rows["size"].to_numpy()[labelled])]
+    columns = [
+        *_columns(rows, count),
+        (labelled, np.ones(len(labelled))),
+        (labelled, rows["size"].to_numpy()[labelled]),
+    ]
     lasso, ridge = np.append(penalties, [0, 0]), np.append(penalties, [1e-6, 1])
     floors = np.append(np.zeros(count), [-np.inf, -np.inf])
     weights, logits = np.zeros(len(columns)), np.zeros(len(rows))
