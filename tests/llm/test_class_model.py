@@ -16,7 +16,12 @@ from tillbook.llm.class_model import score_texts, train_class_model
 from tillbook.llm.queries import class_model_scores
 from tillbook.llm.word_classes import best_class, log_likelihood
 
-PARTS_OF_SPEECH = [["the", "a", "every"], ["red", "old", "shy", "wet"], ["cat", "dog", "fox", "hen"], ["ran", "sat", "ate"]]
+PARTS_OF_SPEECH = [
+    ["the", "a", "every"],
+    ["red", "old", "shy", "wet"],
+    ["cat", "dog", "fox", "hen"],
+    ["ran", "sat", "ate"],
+]
 
 
 def tokens(text):
@@ -60,7 +65,8 @@ def test_a_unit_moves_to_the_class_that_recounting_finds_best():
 
     random = np.random.default_rng(3)
     for _ in range(50):
-        text, grouping, bigrams = random.integers(8, size=60), np.array([0, *random.integers(1, 4, 7)]), np.zeros((8, 8))
+        text, grouping = random.integers(8, size=60), np.array([0, *random.integers(1, 4, 7)])
+        bigrams = np.zeros((8, 8))
         np.add.at(bigrams, (text, np.roll(text, 1)), 1)
         after, before = (np.bincount(grouping[:7], counts[:7], 4) for counts in (bigrams[7], bigrams[:, 7]))
         chosen = best_class(transitions(grouping), grouping[7], after, before, bigrams[7, 7])
@@ -70,7 +76,9 @@ def test_a_unit_moves_to_the_class_that_recounting_finds_best():
 
 def test_a_score_is_the_product_of_transitions_and_emissions(spark, sentences, model):
     counts = Counter(token for text in sentences for token in tokens(text))
-    steps = Counter(step for text in sentences for step in pairwise([0, *(class_of(model, one) for one in tokens(text))]))
+    steps = Counter(
+        step for text in sentences for step in pairwise([0, *(class_of(model, one) for one in tokens(text))])
+    )
     texts = ["THE old fox sat", "sat fox old the", ""]
     scored = score_texts(corpus(spark, texts), model)
     for text, (_, score) in zip(texts, rows_of(scored, "doc_id", "score")):

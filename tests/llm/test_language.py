@@ -53,7 +53,9 @@ def test_a_sample_is_bounded_per_label_and_keeps_rare_labels_whole(spark):
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_corpus(spark)
     result = identify_languages(docs, train_languages(docs))
-    assert rows_of(result.where("lang_pred != 'en'"), "doc_id", "lang_pred", "score") == [(n, "und", 0) for n in (1, 2, 3)]
+    assert rows_of(result.where("lang_pred != 'en'"), "doc_id", "lang_pred", "score") == [
+        (n, "und", 0) for n in (1, 2, 3)
+    ]
     assert result.count() == docs.count()
 
     untaught = train_languages(corpus(spark, []))

@@ -46,7 +46,8 @@ def test_all_statements_of_a_long_text_are_found(spark):
     notices = ["Released under the MIT Licence.", "All rights reserved.", "Licensed under CC BY-SA 4.0."]
     text = " ".join(f"{prose(number, number % 9)} {notices[number % 3]}" for number in range(300))
     (row,) = scanned(spark, f"{text} {prose(1, 50_000)} {MIT}")
-    assert [one["license"] for one in row["statements"]] == ["MIT", "all-rights-reserved", "CC-BY-SA-4.0"] * 100 + ["MIT"]
+    found = [statement["license"] for statement in row["statements"]]
+    assert found == ["MIT", "all-rights-reserved", "CC-BY-SA-4.0"] * 100 + ["MIT"]
     assert row["license"] == "MIT"
 
 

@@ -6,7 +6,7 @@ from itertools import cycle
 
 import pytest
 
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same
 from tests.llm.corpora import WORD, corpus, doc, forbid_broadcasts, odd_corpus, sample_rows
 from tillbook.llm.mixing import cyclic_weights, mix, named_weights, plan_mix
 from tillbook.llm.queries import source_mix
@@ -41,7 +41,8 @@ def test_the_samples_sources_come_near_their_targets(spark, sample_tables):
 
 def test_a_hot_source_is_met_closely_whatever_the_partitions(spark, setting):
     sources = ["b"] * 6 + ["a", "B", "é", "～", "🎁", None, ""]
-    rows = [doc(number, "w " * (number * 7 % 90), sources[number % 13]) for number in range(4000)] + [doc(-1, None, "c")]
+    rows = [doc(number, "w " * (number * 7 % 90), sources[number % 13]) for number in range(4000)]
+    rows.append(doc(-1, None, "c"))
     plan = plan_mix(corpus(spark, rows), cyclic_weights((5, 2, 1)))
     assert_near_targets(plan, rows, 0.001)
     forbid_broadcasts(setting)

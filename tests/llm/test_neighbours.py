@@ -56,6 +56,11 @@ def test_ties_zeros_and_a_flood_of_one_vector(spark, setting, largest):
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0]), (None, [1.0, 1.0])]
     rows = [(1, [1.0, -0.01]), (2, [0.5, 1.0]), (2, [0.5, 1.0]), (3, [0.25]), (4, []), *unusable]
-    data = quantized(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).selectExpr("*", "0 as cell", "0 as score")
-    assert rows_of(top_inner_products(data.where("vec_id = 1"), data, 20)) == [(1, 1, 2, 1984), (1, 2, 3, 1024), (1, 3, 4, 0)]
+    data = quantized(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    data = data.selectExpr("*", "0 as cell", "0 as score")
+    assert rows_of(top_inner_products(data.where("vec_id = 1"), data, 20)) == [
+        (1, 1, 2, 1984),
+        (1, 2, 3, 1024),
+        (1, 3, 4, 0),
+    ]
     assert top_inner_products(data, data.limit(0), 20).isEmpty()

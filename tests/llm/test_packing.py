@@ -22,20 +22,25 @@ def grouped(pieces, key, order):
 
 
 def plain_ids(tokenizer_file, texts):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_file).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encodings]
 
 
 def assert_packed(result, rows, tokenizer_file, capacity):
     """Assert that the pieces are the rows' ids and lie in sound sequences, and return those."""
     pieces = with_checksum(result).toArrow().to_pylist()
-    assert all(piece["ids_crc32"] == zlib.crc32(piece["ids"]) and len(piece["ids"]) == 4 * piece["length"] for piece in pieces)
+    assert all(
+        piece["ids_crc32"] == zlib.crc32(piece["ids"]) and len(piece["ids"]) == 4 * piece["length"] for piece in pieces
+    )
     documents = grouped(pieces, "row_id", "start")
     expected = zip(rows, plain_ids(tokenizer_file, [row["text"] for row in rows]))
     restored = Counter((parts[0]["doc_id"], b"".join(part["ids"] for part in parts)) for parts in documents)
     assert restored == Counter((row["doc_id"], packed_ids([*ids, 1])) for row, ids in expected)
     for parts in documents:
-        assert [*(part["start"] for part in parts), parts[0]["doc_tokens"]] == [0, *accumulate(part["length"] for part in parts)]
+        *starts, total = [0, *accumulate(part["length"] for part in parts)]
+        assert [(part["start"], part["doc_tokens"]) for part in parts] == [(start, total) for start in starts]
 
     sequences = grouped(pieces, "sequence_id", "offset")
     for parts in sequences:

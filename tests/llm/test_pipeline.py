@@ -10,7 +10,13 @@ ADDRESS = "made.up@example.org"
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch, tokenizer_file):
-    planted = {40: "too short", 41: None, 42: prose(0, 100) + " more", 43: prose(1, 100), 44: f"{prose(44, 99)} {ADDRESS}"}
+    planted = {
+        40: "too short",
+        41: None,
+        42: prose(0, 100) + " more",
+        43: prose(1, 100),
+        44: f"{prose(44, 99)} {ADDRESS}",
+    }
     rows = [doc(number, planted.get(number, prose(number, 100)), "ab"[number % 2]) for number in range(45)]
     corpus(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
     inputs = []

@@ -55,7 +55,9 @@ def test_a_bad_record_blocks_a_large_host_but_not_a_small_one(spark, setting):
     records = {"farm": (180, 20), "blog": (2, 1), None: (30, 1), **{f"site{n}": (n % 4, 30) for n in range(60)}}
     texts = [(host, text) for host, (bad, good) in records.items() for text in ["buy"] * bad + [prose(1)] * good]
     result = assess(corpus(spark, (doc(number, text, host) for number, (host, text) in enumerate(texts))))
-    sound = {host: rest for host, *rest in rows_of(result.where("not base_failed"), "host", "kept", "host_failure_rate")}
+    sound = {
+        host: rest for host, *rest in rows_of(result.where("not base_failed"), "host", "kept", "host_failure_rate")
+    }
     assert sound["farm"] == [False, pytest.approx(0.9, abs=0.02)]
     assert sound["blog"][0] and 0.1 < sound["blog"][1] < 0.5
     assert sound[None] == [True, None]

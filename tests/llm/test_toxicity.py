@@ -49,7 +49,9 @@ def test_held_out_documents_of_the_sample(spark, large_tables):
 
 def test_odd_rows_and_missing_labels(spark):
     docs = odd_corpus(spark)
-    labels = spark.createDataFrame([(1, 0), (2, 0), (4, 0), (6, None), (7, 0), (7, 1), (None, 1)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [(1, 0), (2, 0), (4, 0), (6, None), (7, 0), (7, 1), (None, 1)], "doc_id long, toxic int"
+    )
     result = score_toxicity(docs, train_toxicity(docs, labels))
     assert result.where("score between 0 and 1").count() == len(odd_rows())
     assert rows_of(result.where("predicted = 1"), "doc_id") == [(7,), (7,), (8,)]

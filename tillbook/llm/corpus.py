@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import lookup_side
+from tillbook.operators.sizes import estimated_bytes, lookup_side
 from tillbook.sources.tables import table_path
 
 SCHEMAS = {
@@ -12,6 +12,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>",
 }
 
+# By default Spark gives a task at least so many bytes of a file.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables."""
@@ -19,9 +22,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, in an order that a retried task sees again."""
+    """Deal out a scan that is too small to be split among all cores, in an order that a retried task sees again."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 > cores:
+    if estimated_bytes(scan) >= cores * _SMALLEST_SPLIT:
         return scan
     return scan.repartition(cores, "doc_id").sortWithinPartitions("doc_id", "text")
 

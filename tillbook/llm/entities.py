@@ -24,7 +24,7 @@ GIVEN_NAMES = {
 }
 
 # Forms of address, which are kept and mark the next word as a name.
-TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Señor", "Señora", "Sr", "Sra")
+TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
 # Endings of surnames that show their bearer's gender.
 _GENDERED_ENDINGS = "ova|ová|ska|ski|ова|ева|ина|ская|ский|ов|ев|ин|ος|ης|ου"
@@ -33,6 +33,9 @@ _SECRET_CUE = (
     r"(?i:api[_-]?key|access[_-]?key|private[_-]?key|secret(?:[_-]?key)?|token|password|passwd)"
     r"""["']? {0,3}[:=] {0,3}["']?|Bearer """
 )
+_QUOTED_SECRET = r"""(?<=["'])[^\s"']{8,}+(?=["'])"""
+_BARE_SECRET = r"(?=[\w+/=.-]{0,64}\d)[\w+/=-]{8}[\w+/=.-]*(?<!\.)"
+_VENDOR_SECRET = r"(?=[a-z_-]{0,64}+[A-Z0-9])[\w-]{16,}+"
 _VENDOR_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
@@ -55,19 +58,16 @@ KINDS = {
         r"(?<!\p{L})[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+", tail=r"\.\p{L}+"
     ),
     "secret": Kind(
-        rf"""(?:{_SECRET_CUE})(?:(?<=["'])[^\s"']{{8,}}+(?=["'])|(?=[\w+/=.-]{{0,64}}\d)[\w+/=-]{{8}}[\w+/=.-]*[\w+/=-]?(?<!\.))"""
-        rf"|(?:{_VENDOR_PREFIX})(?=[a-z_-]{{0,64}}+[A-Z0-9])[\w-]{{16,}}+",
+        rf"(?:{_SECRET_CUE})(?:{_QUOTED_SECRET}|{_BARE_SECRET})|(?:{_VENDOR_PREFIX}){_VENDOR_SECRET}",
         head=rf"(?:{_SECRET_CUE})?(?:(?:{_VENDOR_PREFIX})(?=.{{16}}))?",
     ),
-    "iban": Kind(rf"[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}})(?: ?\d{{4}})(?: ?[A-Z0-9]{{4}}){{0,5}}(?: ?\d{{1,3}})?{_ENDS}"),
-    "card": Kind(
-        rf"(?<!\d\.)(?:\d{{15,16}}|\d{{4}}(?: \d{{4}}){{3}}|\d{{4}}(?:-\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_ENDS}"
-    ),
-    "social_security": Kind(rf"\d{{3}}-\d{{2}}-\d{{4}}{_ENDS}"),
+    "iban": Kind(r"[A-Z]{2}\d{2} ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){0,5}(?: ?\d{1,3})?" + _ENDS),
+    "card": Kind(r"(?<!\d\.)(?:\d{15,16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _ENDS),
+    "social_security": Kind(r"\d{3}-\d{2}-\d{4}" + _ENDS),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}{_ENDS}(?!\.\d)"),
     "ipv6": Kind(rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}){_ENDS}"),
     "phone": Kind(
-        rf"(?:(?:\+?1[ .-])?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}|\+[1-9](?:[ .()-]{{0,2}}\d){{7,14}}){_ENDS}",
+        r"(?:(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14})" + _ENDS,
         head=r"\+\d{1,3}[ .-]|\+\d|1[ .-]",
     ),
 }

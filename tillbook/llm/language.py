@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Equal votes go to the candidate whose worst margin is best, and then to the first by name. Repeated
     rows and null ids are returned as they come, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(contest) for contest in (model.families, *model.languages)])
+    contests = [tuple(contest) for contest in (model.families, *model.languages)]
+    shared = docs.sparkSession.sparkContext.broadcast(contests)
 
     def identify(text: bytes | None) -> tuple[str, float, str | None]:
         (families, machines), *languages = shared.value
@@ -142,7 +143,8 @@ def _vote(count: int, machines: np.ndarray, positions: np.ndarray, values: np.nd
     if count == 1:
         return 0, 1.0
     margins: list[list[float]] = [[] for _ in range(count)]
-    for (first, second), margin in zip(combinations(range(count), 2), (machines.take(positions, axis=1) @ values).tolist()):
+    decisions = machines.take(positions, axis=1) @ values
+    for (first, second), margin in zip(combinations(range(count), 2), decisions.tolist()):
         margins[first].append(margin)
         margins[second].append(-margin)
     winner = max(range(count), key=lambda one: (sum(margin > 0 for margin in margins[one]), min(margins[one])))
@@ -171,7 +173,9 @@ def _train_machines(
 def _vectorize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         positions, values = map(as_lists, zip(*map(_features, _lowered(batch["text"]))))
-        yield pa.record_batch({"label": batch["label"], "draw": batch["draw"], "positions": positions, "values": values})
+        yield pa.record_batch(
+            {"label": batch["label"], "draw": batch["draw"], "positions": positions, "values": values}
+        )
 
 
 def _train_machine(rows: pa.Table, cost: float) -> pa.Table:

@@ -92,10 +92,22 @@ TEMPLATES = (
 )
 
 # Beginnings of words near which a licence may be stated. Every template has some.
-CUES = ("licen", "copyright", "rights", "permi", "redistribut", "software", "public domain", "commons", "cc by", "cc-by")
+CUES = (
+    "licen",
+    "copyright",
+    "rights",
+    "permi",
+    "redistribut",
+    "software",
+    "public domain",
+    "commons",
+    "cc by",
+    "cc-by",
+)
 
 # Words that change what is granted if they are added to a template or left out of it.
 NEGATIONS = frozenset({"neither", "never", "no", "non", "nor", "not", "without"})
 QUALIFIERS = frozenset(
-    "affero apache bsd commercial except later lesser mit mozilla nc nd noderivatives noncommercial only sa sharealike".split()
+    "affero apache bsd commercial except later lesser mit mozilla nc nd noderivatives noncommercial only sa "
+    "sharealike".split()
 )

@@ -73,8 +73,11 @@ def scan_licenses(
             statements = [list(scanner.statements(text or "")) for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], statements], schema=_SCHEMA)
 
-    candidates = docs.select(F.col("doc_id").cast("long"), F.when(F.col("text").rlike(cue), F.col("text")).alias("text"))
-    longest_first = F.transform("statements", lambda one: F.struct(one["start"] - one["end"], one["start"], one.alias("one")))
+    text = F.col("text")
+    candidates = docs.select(F.col("doc_id").cast("long"), F.when(text.rlike(cue), text).alias("text"))
+    longest_first = F.transform(
+        "statements", lambda one: F.struct(one["start"] - one["end"], one["start"], one.alias("one"))
+    )
     return candidates.mapInArrow(scan_partition, from_arrow_schema(_SCHEMA)).select(
         "doc_id",
         F.array_min(longest_first)["one"]["license"].alias("license"),
@@ -124,7 +127,8 @@ class _Scanner:
                 is_last, passed = first + 2 * step >= len(words), step
                 for found in self._in_block(words[first : first + 2 * step]):
                     if is_last or found.start < step + _WORDS_BEFORE:
-                        yield found._replace(start=spans[first + found.start].start(), end=spans[first + found.end - 1].end())
+                        opening, closing = spans[first + found.start], spans[first + found.end - 1]
+                        yield found._replace(start=opening.start(), end=closing.end())
                         passed = max(passed, found.end)
                 first = len(words) if is_last else first + passed
 

@@ -77,8 +77,8 @@ def plan_mix(
     targets = _with_targets(written(weigh(sources)), budget, max_copies)
     solved = _solve_dual(histogram, targets, rate, feature, base, max_copies)
 
-    rated = join_with_null_keys(sized, solved, ["source"], "inner")
-    rounded = _rounded(rated.select(*sized.columns, "source_size", "target", F.round(rate, 9).alias("rate")), max_copies)
+    rated = join_with_null_keys(sized, solved, ["source"], "inner").withColumn("rate", F.round(rate, 9))
+    rounded = _rounded(rated.select(*sized.columns, "source_size", "target", "rate"), max_copies)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return rounded.select(
         "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies", "occurrences", "fingerprint"

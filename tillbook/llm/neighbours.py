@@ -105,7 +105,9 @@ def _locate(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator[p
         vectors = _matrix(batch["vector"], pivots.shape[1]).astype(float)
         cell = ((pivots**2).sum(axis=1) - 2 * vectors @ pivots.T).argmin(axis=1)
         distance, length = np.linalg.norm(vectors - pivots[cell], axis=1), np.linalg.norm(vectors, axis=1)
-        yield pa.record_batch([*batch.columns, cell, distance, length], [*batch.column_names, "cell", "distance", "length"])
+        yield pa.record_batch(
+            [*batch.columns, cell, distance, length], [*batch.column_names, "cell", "distance", "length"]
+        )
 
 
 def _summaries(data: DataFrame, pivots: np.ndarray, depth: int) -> _Cells:
@@ -142,7 +144,8 @@ def _replicated(data: DataFrame, queries: DataFrame, cells: _Cells) -> DataFrame
 def _least_distances(batches: Iterable[pa.RecordBatch], cells: _Cells) -> Iterator[pa.RecordBatch]:
     """How far from its pivot a vector must lie to matter to a group; cells that can't matter are left out."""
     depth, slack = cells.nearest.shape[1], _SLACK * (cells.lengths.max() + 1)
-    for part in (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE)):
+    parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+    for part in parts:
         vectors = _matrix(part["vector"], cells.pivots.shape[1]).astype(float)
         along = vectors @ cells.pivots.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
         worst_cases = (along[:, :, None] - cells.nearest).reshape(len(part), -1)

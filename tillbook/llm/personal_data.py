@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.entities import KINDS, NAME_KINDS, PERSON, STARTS, TITLES
-from tillbook.llm.expressions import let
 from tillbook.llm.surrogates import candidate, identity, in_format
 from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
@@ -99,8 +98,9 @@ def _rewritten(docs: DataFrame, key: bytes) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("position", replacement)))["replacement"].alias("replacements"))
     )
     between = F.split(text, F.col("pattern"))
-    new_text = F.array_join(F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new["surrogate"])), "")
-    changed = affected.join(replacements, "number").select(F.col("row").withField("text", new_text).alias("row"), "replacements")
+    pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new["surrogate"]))
+    new_row = F.col("row").withField("text", F.array_join(pieces, "")).alias("row")
+    changed = affected.join(replacements, "number").select(new_row, "replacements")
     return changed.union(scanned.where(~has_mentions).select("row", F.array()))
 
 
@@ -108,7 +108,7 @@ def _mention_pattern(found: Column) -> Column:
     """A text's own pattern: any value, or any word of the names found in it. Such words hold only letters."""
     people = F.filter(found, lambda mention: mention.rlike(f"^{PERSON}$"))
     names = F.regexp_extract_all(F.array_join(people, " "), F.lit(NAME_KINDS["surname"].pattern), 0)
-    any_name = F.nullif(F.array_join(F.array_except(names, F.lit(list(TITLES))), "|"), F.lit(""))
+    any_name = F.nullif(F.array_join(F.array_except(names, F.lit(TITLES)), "|"), F.lit(""))
     with_names = F.concat(F.lit(rf"{STARTS}(?:{_VALUE}|(?<!\p{{L}})(?:"), any_name, F.lit(r")(?!\p{L}|-\p{Lu}\p{Ll}))"))
     return F.coalesce(with_names, F.lit(f"{STARTS}(?:{_VALUE})"))
 
@@ -119,8 +119,8 @@ def _parts(mention: Column) -> Column:
     def split(name: str) -> Column:
         kind = _ALL_KINDS[name]
         pattern = f"^((?:{kind.head})?+)(.+?)((?:{kind.tail})?)$"
-        parts = (F.regexp_extract(mention, pattern, group).alias(part) for group, part in enumerate(("head", "body", "tail"), 1))
-        return F.struct(F.lit(name).alias("kind"), *parts)
+        head, body, tail = (F.regexp_extract(mention, pattern, group) for group in (1, 2, 3))
+        return F.struct(F.lit(name).alias("kind"), head.alias("head"), body.alias("body"), tail.alias("tail"))
 
     # Only a secret can fail to match by itself, since it may have been known by the quote after it.
     whole = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), split(name)) for name, kind in _ALL_KINDS.items())

@@ -36,6 +36,9 @@ _ALPHABETS = (
     (ALPHANUMERIC, "bcdfghjklmnprstvwz"),
 )
 
+# Kinds that aren't replaced character by character.
+_REPLACED_WHOLE = ("ipv4", "given_name")
+
 # After so many collisions a shape is taken to be crowded, and values may grow beyond it.
 _ATTEMPTS_IN_SHAPE = 8
 
@@ -43,7 +46,7 @@ _ATTEMPTS_IN_SHAPE = 8
 def identity(kind: Column, body: Column) -> Column:
     """What mentions of one entity have in common, however they are spaced, punctuated or capitalised."""
     plain = F.lower(F.regexp_replace(body, r"[^\p{L}\p{N}]", ""))
-    return F.when(kind.isin("ipv4", "given_name"), body).otherwise(plain)
+    return F.when(kind.isin(*_REPLACED_WHOLE), body).otherwise(plain)
 
 
 def candidate(kind: Column, real: Column, attempt: Column, key: bytes) -> Column:
@@ -76,7 +79,8 @@ def in_format(kind: Column, body: Column, surrogate: Column) -> Column:
 
     cells = F.regexp_extract_all(body, F.lit(rf"{ALPHANUMERIC}[^\p{{L}}\p{{N}}]*"), 0)
     opening = F.regexp_extract(body, r"^[^\p{L}\p{N}]*", 0)
-    return F.when(kind.isin("ipv4", "given_name"), surrogate).otherwise(F.concat(opening, laid_out(cells, _characters(surrogate))))
+    formatted = F.concat(opening, laid_out(cells, _characters(surrogate)))
+    return F.when(kind.isin(*_REPLACED_WHOLE), surrogate).otherwise(formatted)
 
 
 def keyed_hash(key: bytes, message: Column) -> Column:
@@ -101,7 +105,9 @@ def _scrambled(real: Column, is_hex: Column, seed: Column) -> Column:
         return let(alphabet, lambda letters: F.substr(letters, 1 + _draw(seed, position, F.length(letters)), F.lit(1)))
 
     characters = _characters(real)
-    return let(is_hex, lambda in_hex: F.array_join(F.transform(characters, lambda one, at: replaced(one, at, in_hex)), ""))
+    return let(
+        is_hex, lambda in_hex: F.array_join(F.transform(characters, lambda one, at: replaced(one, at, in_hex)), "")
+    )
 
 
 def _given_names(key: bytes) -> Column:
@@ -124,13 +130,19 @@ def _address(real: Column, seed: Column, any_width: Column) -> Column:
 
 def _with_luhn_digit(digits: Column) -> Column:
     def weighed(digit: Column, position: Column) -> Column:
-        return F.when(position % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).try_cast("int")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(position % 2 == 0, doubled).otherwise(digit).try_cast("int")
 
-    total = F.aggregate(F.array_compact(F.transform(F.reverse(_characters(digits)), weighed)), F.lit(0), lambda a, b: a + b)
+    terms = F.array_compact(F.transform(F.reverse(_characters(digits)), weighed))
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
 def _with_iban_digits(country: Column, account: Column) -> Column:
-    values = F.transform(_characters(F.concat(account, country, F.lit("00"))), lambda one: F.conv(one, 36, 10).cast("int"))
-    remainder = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
+    values = F.transform(
+        _characters(F.concat(account, country, F.lit("00"))), lambda one: F.conv(one, 36, 10).cast("int")
+    )
+    remainder = F.aggregate(
+        values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+    )
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
