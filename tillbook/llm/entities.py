@@ -55,7 +55,9 @@ class Kind(NamedTuple):
 # Where two kinds match at one place, the earlier wins.
 KINDS = {
     "email": Kind(
-        r"(?<!\p{L})[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+", tail=r"\.\p{L}+"
+        r"(?:[A-Za-z0-9]|(?<!\p{L})\p{L}(?<![A-Za-z]))[\p{L}\p{N}._%+-]{0,63}+"
+        r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
+        tail=r"\.\p{L}+",
     ),
     "secret": Kind(
         rf"(?:{_SECRET_CUE})(?:{_QUOTED_SECRET}|{_BARE_SECRET})|(?:{_VENDOR_PREFIX}){_VENDOR_SECRET}",

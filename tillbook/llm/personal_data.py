@@ -100,7 +100,9 @@ def _rewritten(docs: DataFrame, key: bytes) -> DataFrame:
     between = F.split(text, F.col("pattern"))
     pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new["surrogate"]))
     new_row = F.col("row").withField("text", F.array_join(pieces, "")).alias("row")
-    changed = affected.join(replacements, "number").select(new_row, "replacements")
+    # What looked like a person may have been only forms of address, which leaves nothing to replace.
+    joined = affected.join(replacements, "number", "left")
+    changed = joined.withColumn("replacements", F.coalesce("replacements", F.array())).select(new_row, "replacements")
     return changed.union(scanned.where(~has_mentions).select("row", F.array()))
 
 
