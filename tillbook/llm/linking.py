@@ -34,18 +34,21 @@ def link_within_groups(members: DataFrame, payload: DataFrame, connect: Connect,
     """Links of a `doc_id` to a smaller `root` that connect whatever `connect` would in each whole group.
 
     `members` has `group`, `doc_id` and the payload's size as `weight`. `payload` has `doc_id` and the
-    columns that `connect` takes; it is fetched only for documents that aren't alone in their group.
+    columns that `connect` takes; it is fetched only for documents that aren't alone in their group. Of
+    groups with the same members, one is compared.
     """
     anchors = {f"anchor_{n}": F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(_ANCHORS)}
     sizes = members.groupBy("group").agg(
         F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
         _block_count(F.lit(True), block_rows).alias("blocks"),
         *(anchor.alias(name) for name, anchor in anchors.items()),
     )
+    different = sizes.where("members > 1").groupBy("roster", "blocks", *anchors).agg(F.min("group").alias("group"))
     blocks, is_anchor = F.col("blocks"), F.col("doc_id").isin(*map(F.col, anchors))
     own_blocks = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
     placed = (
-        members.join(lookup_side(sizes.where("members > 1").drop("members")), "group")
+        members.join(written(different.drop("roster")), "group")
         .withColumns({"other_block": F.lit(0), "is_split": blocks > 1, "is_anchor": is_anchor})
         .withColumn("block", F.explode(own_blocks))
     )
@@ -115,7 +118,8 @@ def _compared(placed: DataFrame, payload: DataFrame, connect: Connect) -> DataFr
         while chunk := set(islice(found, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)
 
-    loaded = payload.join(lookup_side(placed.select(*_PLACE)), "doc_id").select(*_PLACE, *payload.drop("doc_id").columns)
+    columns = [*_PLACE, *payload.drop("doc_id").columns]
+    loaded = payload.join(lookup_side(placed.select(*_PLACE)), "doc_id").select(*columns)
     in_blocks = loaded.repartition(*_PLACE[:3]).sortWithinPartitions(*_PLACE[:4])
     return in_blocks.mapInArrow(compare_partition, from_arrow_schema(_SCHEMA))
 

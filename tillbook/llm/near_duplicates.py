@@ -65,7 +65,8 @@ def near_duplicate_classes(
     halves = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int")).alias("sketch")
     by_estimate = partial(_connect_by_estimate, percent=percent, sketch_size=sketch_size)
     sketches = sets.select("doc_id", "n_shingles", "needed", halves)
-    clusters = smallest_reachable(link_within_groups(_inverted_lists(sets), sketches, by_estimate, block_rows))
+    lists = _inverted_lists(sets, percent)
+    clusters = smallest_reachable(link_within_groups(lists, sketches, by_estimate, block_rows))
 
     members = (
         clusters.union(clusters.select("root", "root").distinct())
@@ -92,7 +93,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return one_row_per_id(docs).join(lookup_side(dropped), "doc_id", "left_anti")
 
 
-def _sketch_partition(batches: Iterable[pa.RecordBatch], shingle_words: int, sketch_size: int) -> Iterator[pa.RecordBatch]:
+def _sketch_partition(
+    batches: Iterable[pa.RecordBatch], shingle_words: int, sketch_size: int
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(pc.ascii_lower(batch["text"]))
         # runs[n][i] is the hash of the n + 1 words from position i on.
@@ -126,17 +129,25 @@ def _needed_overlap(size: Column, percent: int, sketch_size: int, miss_rate: flo
     return F.least(F.ceil(size * percent / 100), in_full_sketch).cast("int")
 
 
-def _inverted_lists(sets: DataFrame) -> DataFrame:
-    postings = sets.select("doc_id", "needed", F.explode("sketch").alias("value"))
-    lengths = lookup_side(postings.groupBy("value").count().where("count > 1"))
+def _inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """The lists as rows of `group` and `doc_id`. A value has a list for each octave of set sizes.
+
+    A set is listed in every octave from its own to that of the largest set that could be similar to it.
+    """
+    postings = sets.select("doc_id", F.explode("sketch").alias("value"))
+    lengths = written(postings.groupBy("value").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    listed = F.size("shared") - F.col("needed") + 1
+    listed, size = F.size("shared") - F.col("needed") + 1, F.col("n_shingles")
+    octaves = F.sequence(F.length(F.bin(size)), F.length(F.bin(F.floor(size * 100 / percent))))
     return written(
         postings.join(lengths, "value")
-        .groupBy("doc_id", "needed")
+        .groupBy("doc_id")
         .agg(rarest_first.alias("shared"))
+        .join(sets.select("doc_id", "needed", size), "doc_id")
         .where(listed > 0)
-        .select(F.explode(F.slice("shared", 1, listed)).alias("group"), "doc_id", F.lit(0).alias("weight"))
+        .withColumn("value", F.explode(F.slice("shared", 1, listed)))
+        .withColumn("octave", F.explode(octaves))
+        .select(F.xxhash64("value", "octave").alias("group"), "doc_id", F.lit(0).alias("weight"))
     )
 
 
