@@ -71,10 +71,14 @@ def pack(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the tokenizer's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         first_number = TaskContext.get().partitionId() << 33
         encoder, end = Encoder(definition.value), packed_ids([end_id])
         encoded = (
-            row for batch in text_slices(batches) for row in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
+            row
+            for batch in text_slices(batches)
+            for row in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
         )
         pieces = (
             piece

@@ -2,6 +2,7 @@
 
 import struct
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 ID_BYTES = 4
 
+_GAPS, _STOPS = " \n", ".,"
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_LENGTH = 40
+_WORDS_PER_CALL = 256
 
 
 def packed_ids(ids: list[int]) -> bytes:
@@ -21,7 +24,7 @@ def packed_ids(ids: list[int]) -> bytes:
 class Encoder:
     """A `tokenizers` tokenizer that encodes each distinct word once, where that gives the same ids.
 
-    Byte-level BPE never merges across the space after a word. Other tokenizers get whole texts.
+    Byte-level BPE never merges across the end of a word. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -29,11 +32,16 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        # A byte-level token is written with one character for each byte that it stands for.
+        self._widths = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
+        added = tokenizer.get_added_tokens_decoder().values()
         self._by_word = (
             tokenizer.normalizer is None
             and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
             and tokenizer.pre_tokenizer.use_regex
-            and not any(token.rstrip or " " in token.content for token in tokenizer.get_added_tokens_decoder().values())
+            and not tokenizer.pre_tokenizer.add_prefix_space
+            and not any(token.rstrip or set(token.content) & set(_GAPS + _STOPS) for token in added)
         )
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -48,10 +56,21 @@ class Encoder:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        self._encode_together([word for word in distinct if word not in self._known and _can_be_joined(word)])
         ids = pa.array([self._known.get(word) or self._encode_one(word) for word in distinct], pa.large_binary())
         offsets, joined = _offsets_and_bytes(ids.take(words.indices))
         return [joined[start:end].tobytes() for start, end in pairwise(offsets[np.searchsorted(cuts, borders)])]
 
+    def _encode_together(self, words: list[str]) -> None:
+        """Remember the ids of new words. They are encoded end to end, since a call costs as much as a word."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            ids = self._tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids
+            token_ends, word_ends = np.cumsum(self._widths[ids]), np.cumsum([len(word.encode()) for word in some])
+            if token_ends[-1] == word_ends[-1]:
+                packed, ends = packed_ids(ids), ID_BYTES * np.searchsorted(token_ends, word_ends, "right")
+                self._known.update(zip(some, (packed[start:end] for start, end in pairwise([0, *ends.tolist()]))))
+
     def _encode_one(self, text: str) -> bytes:
         ids = packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
         if len(text) <= _REMEMBERED_LENGTH:
@@ -59,14 +78,26 @@ class Encoder:
         return ids
 
 
+def _can_be_joined(word: str) -> bool:
+    return 0 < len(word) <= _REMEMBERED_LENGTH and word[0] in _GAPS and not word[-1].isspace()
+
+
 def _offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     return np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset), np.frombuffer(data, np.uint8)
 
 
 def _word_ends(data: np.ndarray, start: int, end: int) -> np.ndarray:
-    """The positions of spaces that certainly don't follow white space."""
-    spaces = start + np.flatnonzero(data[start:end] == ord(" "))
-    last, second_last, third_last = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
+    """Where a gap certainly follows no white space, and where a full stop or comma follows an ASCII letter."""
+
+    def places_of(marks: str) -> np.ndarray:
+        return start + np.flatnonzero(np.logical_or.reduce([data[start:end] == ord(mark) for mark in marks]))
+
+    def before(places: np.ndarray, back: int) -> np.ndarray:
+        return data[np.maximum(places - back, 0)]
+
+    gaps, stops = places_of(_GAPS), places_of(_STOPS)
     # In UTF-8, white space beyond ASCII is two bytes that begin with C2 or three that begin with E1 to E3.
-    return spaces[(last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    maybe_wide = (before(gaps, 2) == 0xC2) | np.isin(before(gaps, 3), (0xE1, 0xE2, 0xE3))
+    maybe_white = maybe_wide | (before(gaps, 1) <= ord(" "))
+    return np.concatenate([gaps[~maybe_white], stops[np.isin(before(stops, 1), list(ascii_letters.encode()))]])
