@@ -1,8 +1,10 @@
 """The stages together, on a made-up corpus with one case for each."""
 
+import pytest
+
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.corpora import corpus, doc, prose
+from tests.llm.corpora import by_id, corpus, doc, odd_corpus, prose
 from tests.llm.test_packing import assert_packed
 from tillbook.sources.tables import table_path
 
@@ -37,3 +39,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     copies = dict(rows_of(mixed.groupBy("source").count()))
     assert copies["a"] == 42 and copies["b"] in (19, 20)
     assert_packed(packed, mixed.toArrow().to_pylist(), tokenizer_file, 2048)
+
+
+@pytest.mark.parametrize(
+    ("name", "doc_ids"),
+    [
+        ("quality_rules", {None, 4, 6, 7, 8}),
+        ("near_dedup", {None, 1, 2, 3, 4, 5, 6, 7, 10}),
+        ("personal_data", {None, 1, 2, 3, 4, 5, 6, 7, 8, 10}),
+        ("source_mix", {None, 4, 5, 6, 7, 8, 10}),
+        ("packing", {None, 1, 2, 3, 4, 5, 6, 7, 8, 10}),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tokenizer_file, name, doc_ids):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert set(by_id(stage(spark, odd_corpus(spark), "unused"))) == doc_ids
+    assert stage(spark, corpus(spark, []), "unused").isEmpty()
