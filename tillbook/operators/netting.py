@@ -61,25 +61,35 @@ def with_own_totals(orders: DataFrame) -> DataFrame:
 
 
 def pooled_totals(orders: DataFrame) -> DataFrame:
-    """Same-month refund totals per `order_id` and `order_month`, over all copies of the order."""
+    """Same-month refund totals per `order_id` and `order_month`, over all copies of the order.
+
+    Refunds and payments are first summed by their own identity. Two distinct counts in one aggregation
+    would make Spark triple every row, also those of the many orders without refunds.
+    """
     refunds = orders.select("order_id", "order_month", F.inline_outer(same_month_refunds()))
     payments = refund_lists.payments(F.col("transactions"))
-    rows = refunds.select("*", F.posexplode_outer(payments).alias("payment_no", "payment"))
-
-    refund_at = F.col("refund_at")
-    paid_at = F.when(F.col("payment_no").isNotNull(), refund_at)
-    identity = F.when(refund_at.isNotNull(), F.struct("refund_id", "refund_at"))
-    once_per_refund = F.coalesce("payment_no", F.lit(0)) == 0
-    return rows.groupBy("order_id", "order_month").agg(
-        F.count_distinct(identity).alias("refund_groups"),
-        F.count("payment_no").alias("paying_transactions"),
-        total("payment.amount").alias("paid"),
-        total("refund_tax", where=once_per_refund).alias("refund_tax"),
-        (F.count("payment.transaction_id") > 0).alias("has_named_payment"),
+    rows = refunds.withColumn("payment", F.explode_outer(F.concat(F.array(F.lit(None)), payments)))
+
+    refund_at, is_payment = F.col("refund_at"), F.col("payment").isNotNull()
+    paid_at = F.when(is_payment, refund_at)
+    identity = F.when(~is_payment & refund_at.isNotNull(), F.struct("refund_id", "refund_at")).alias("identity")
+    items = rows.groupBy("order_id", "order_month", identity, "payment.transaction_id").agg(
+        F.count("payment").alias("payments"),
+        F.sum("payment.amount").alias("paid"),
+        total("refund_tax", where=~is_payment).alias("refund_tax"),
+        F.min(paid_at).alias("first_paid_at"),
         F.max(paid_at).alias("last_paid_at"),
-        F.coalesce(F.min(paid_at), F.min(refund_at)).alias("first_refund_at"),
-        F.coalesce(F.max(paid_at), F.max(refund_at)).alias("last_refund_at"),
-        F.count_distinct("payment.transaction_id").cast("int").alias("refund_ops_count"),
+    )
+    return items.groupBy("order_id", "order_month").agg(
+        F.count("identity").alias("refund_groups"),
+        F.sum("payments").alias("paying_transactions"),
+        total("paid").alias("paid"),
+        total("refund_tax").alias("refund_tax"),
+        (F.count("transaction_id") > 0).alias("has_named_payment"),
+        F.max("last_paid_at").alias("last_paid_at"),
+        F.coalesce(F.min("first_paid_at"), F.min("identity.refund_at")).alias("first_refund_at"),
+        F.coalesce(F.max("last_paid_at"), F.max("identity.refund_at")).alias("last_refund_at"),
+        F.count("transaction_id").cast("int").alias("refund_ops_count"),
     )
 
 
