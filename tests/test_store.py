@@ -113,6 +113,7 @@ def test_a_change_to_one_key_reads_and_rewrites_only_its_part(spark, keyed):
     keyed.merge(change)
     assert rows_of(keyed.read(["1"])) == [(12, 2), (13, 1)]
     assert keyed.paths(["0", "2"]) == others
+    assert keyed.superseded_paths() == keyed.paths(["1"], keyed.release(1))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

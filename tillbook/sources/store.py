@@ -90,11 +90,16 @@ class StoredTable:
         return [f"{self.location}/{folder}" for part in chosen for folder in folders.get(part, [])]
 
     def superseded_paths(self) -> list[str]:
-        """The writes that only earlier releases or stopped jobs used, for the owner to archive or delete."""
-        number = self.release_number()
-        used = {folder.split("/")[1] for folders in self.release(number).folders.values() for folder in folders}
-        unused = (f"data/{name}" for name in Folder(self.spark, f"{self.location}/data").names() if name not in used)
-        return [f"{self.location}/{folder}" for folder in unused if _written_for(folder) <= number]
+        """The folders that only earlier releases or stopped jobs used, for the owner to archive or delete."""
+        number, data = self.release_number(), f"{self.location}/data"
+        used = set(self.paths(release=self.release(number)))
+        superseded = []
+        for write in Folder(self.spark, data).names():
+            path = f"{data}/{write}"
+            if path not in used and _written_for(write) <= number:
+                parts = {f"{path}/{name}" for name in Folder(self.spark, path).names()}
+                superseded += sorted(parts - used) if parts & used else [path]
+        return superseded
 
     def read(self, parts: Iterable[str] | None = None, release: Release | None = None) -> DataFrame:
         """The table's rows. Files of parts that aren't asked for aren't even listed."""
