@@ -154,9 +154,13 @@ def test_current_documents_are_not_guessed_from_a_months_typed_orders(typed):
         current_orders(typed.booked_in(["202509"]), "gross")
 
 
-def test_only_documents_loaded_since_are_added_to_the_typed_table(spark, location):
-    rows = [stored(1, order()), stored(1, order(subtotal="5"), loaded=1), stored(2, None, loaded=1)]
+def test_the_typed_table_takes_new_loads_and_notices_backdated_rows(spark, location):
+    first, second, backdated = stored(1, order()), stored(1, order(subtotal="5"), loaded=1), stored(2, None)
     kept = TypedOrders(spark, location)
-    for known in (1, 3, 3):
-        kept.load_new(table(spark, "json_orders", rows[:known]))
+    kept.load_new(table(spark, "json_orders", [first]))
+    earlier = kept.table.paths()
+    kept.load_new(table(spark, "json_orders", [first, second]))
+    assert set(earlier) < set(kept.table.paths())
+    assert rows_of(kept.read(), "gross") == [(5,), (100,)]
+    kept.load_new(table(spark, "json_orders", [first, second, backdated]))
     assert rows_of(kept.read(), "order_id", "gross") == [(1, 5), (1, 100), (2, None)]

@@ -31,12 +31,17 @@ class TypedOrders:
         self.store(_fully_typed(documents), booking_months())
 
     def load_new(self, documents: DataFrame) -> None:
-        """Add the documents that were loaded after all those in the table. No other is parsed."""
-        if self.table.exists():
-            (latest,) = self.table.read().agg(F.max(F.unix_micros("loaded_at"))).first()
-            if latest is not None:
-                documents = documents.where(F.col("loaded_at") > F.timestamp_micros(F.lit(latest)))
-        self.table.append(_filed(_fully_typed(documents), booking_months()))
+        """Catch up with a table that grows: only documents loaded after all those known here are parsed.
+
+        If the earlier documents aren't as many as were known, everything is loaded again.
+        """
+        loaded = F.unix_micros("loaded_at")
+        known, latest = self.read().agg(F.count("*"), F.max(loaded)).first() if self.table.exists() else (0, 0)
+        is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(latest or 0))
+        if known and documents.where(~is_new).count() == known:
+            self.table.append(_filed(_fully_typed(documents.where(is_new)), booking_months()))
+        else:
+            self.load(documents)
 
     def store(self, typed: DataFrame, months: Column) -> None:
         """Replace the table with typed rows, each filed under its list of `months`."""
