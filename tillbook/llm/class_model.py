@@ -21,7 +21,7 @@ from tillbook.llm.word_classes import BORDER, exchange_classes
 from tillbook.sources.workspace import written
 
 _ENDING_BYTES = 3
-_BIGRAMS_AT_ONCE = 8_000_000
+_BIGRAMS_AT_ONCE = 1_000_000
 
 
 class Units(NamedTuple):
@@ -48,7 +48,12 @@ class ClassModel(NamedTuple):
 
 
 def train_class_model(
-    docs: DataFrame, classes: int = 64, frequent_words: int = 10_000, pools: int = 1024, min_count: int = 5, sweeps: int = 4
+    docs: DataFrame,
+    classes: int = 64,
+    frequent_words: int = 10_000,
+    pools: int = 1024,
+    min_count: int = 5,
+    sweeps: int = 4,
 ) -> ClassModel:
     """Count all words and bigrams of all texts, and find word classes by exchange clustering.
 
@@ -108,13 +113,14 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 500_0
             classes = class_of[units.sequence(words, hashes)]
             steps, log_counts = step_scores[classes[:-1], classes[1:]], np.log10(counts + 1)[words.codes]
             spans = list(pairwise(words.offsets.tolist()))
+            rare = [hashes[words.codes[start:end][log_counts[start:end] == 0]] for start, end in spans]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_words": np.diff(words.offsets),
                     "steps": [steps[start + row : end + row + 1].sum() for row, (start, end) in enumerate(spans)],
                     "log_counts": [log_counts[start:end].sum() for start, end in spans],
-                    "rare": as_lists([hashes[words.codes[start:end][log_counts[start:end] == 0]] for start, end in spans]),
+                    "rare": as_lists(rare),
                 }
             )
 

@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,12 +94,22 @@ def _neighbours(bigrams: DataFrame) -> DataFrame:
         .groupBy("unit")
         .agg(F.collect_list(F.struct("neighbour", "count")).alias("around"))
         .select("unit", "around.neighbour", "around.count")
+        .mapInArrow(_compress, "unit int, around binary")
     )
 
 
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows stay compressed until their turn comes, so a task never holds more than one in full."""
+    for batch in batches:
+        lists = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("neighbour", "count")))
+        packed = [zstandard.compress(np.concatenate(pair, dtype=np.int64)) for pair in lists]
+        yield pa.record_batch({"unit": batch["unit"], "around": pa.array(packed, pa.binary())})
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+        for unit, packed in zip(batch["unit"].to_pylist(), batch["around"]):
+            yield unit, *np.frombuffer(zstandard.decompress(packed.as_py()), np.int64).reshape(2, -1)
 
 
 def _by_class(neighbours: np.ndarray, counts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
@@ -126,4 +137,6 @@ def _move_units(
             is_other = around >> 1 != unit
             after, before = _by_class(around[is_other], counts[is_other], class_of, len(transitions))
             moves[unit] = best_class(transitions, class_of[unit], after, before, counts[~is_other].sum() / 2)
-    yield pa.record_batch([pa.array(column, pa.int64()) for column in (list(moves), list(moves.values()))], ["unit", "new_class"])
+    yield pa.record_batch(
+        [pa.array(column, pa.int64()) for column in (list(moves), list(moves.values()))], ["unit", "new_class"]
+    )
