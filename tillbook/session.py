@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams repeat their plans, and each batch's session would otherwise compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
