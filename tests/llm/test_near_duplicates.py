@@ -8,7 +8,7 @@ import numpy as np
 from tests.compare import assert_same, rows_of, run_sql
 from tests.llm.corpora import corpus, doc, forbid_broadcasts, odd_corpus, prose
 from tillbook.llm.components import smallest_reachable
-from tillbook.llm.linking import link_within_groups
+from tillbook.llm.linking import components_within_groups
 from tillbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tillbook.llm.queries import near_duplicate_groups
 from tillbook.plans.expected import expected_sql
@@ -61,8 +61,8 @@ def test_a_flood_of_similar_members_is_compared_in_bounded_blocks_only_once(spar
         compared.add(len(payload))
         return np.zeros(len(payload), int)
 
-    links = link_within_groups(members, members.select("doc_id", members.doc_id.alias("payload")), connect_all, 100)
-    assert rows_of(smallest_reachable(links)) == [(number, 0) for number in range(1, 3000)]
+    components = components_within_groups(members, members.selectExpr("doc_id", "0 as payload"), connect_all, 100)
+    assert rows_of(components) == [(number, 0) for number in range(1, 3000)]
     assert compared.value < 3200
 
 

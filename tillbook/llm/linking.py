@@ -1,9 +1,10 @@
 """Which members of a group are connected by similarity, for groups of any size and without listing pairs.
 
 A task compares the members of one block and reports a link per member, to the smallest it is connected
-with. A group too large for a block is split, and a few anchor members join each of its blocks. Members
-that reach the same anchor are connected already, so only the others have to meet the rest of the group.
-A flood of near copies thus costs in proportion to its size, and still no connection is missed.
+with. A group too large for a block is split, and a few anchor members join each of its blocks to tie them
+together. Members that thus end up in the group's main component are done; only the others have to meet
+the rest of the group. A flood of near copies therefore costs in proportion to its size, and still no
+connection is missed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillbook.llm.components import smallest_reachable
 from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
 
@@ -26,36 +27,23 @@ _ANCHORS = 4
 # A member takes up a further row of a block for each time that it has this weight.
 _WEIGHT_PER_ROW = 1024
 _BATCH_ROWS = 65536
-_PLACE = ("group", "block", "other_block", "doc_id", "weight", "is_split", "is_anchor")
-_SCHEMA = pa.schema([(name, pa.int64()) for name in ("doc_id", "root", "group", "weight", "anchor")])
+_BLOCK = ("group", "block", "other_block")
 
 
-def link_within_groups(members: DataFrame, payload: DataFrame, connect: Connect, block_rows: int) -> DataFrame:
-    """Links of a `doc_id` to a smaller `root` that connect whatever `connect` would in each whole group.
+def components_within_groups(members: DataFrame, payload: DataFrame, connect: Connect, block_rows: int) -> DataFrame:
+    """Each connected `doc_id` with the smaller `root` it reaches, as if `connect` had seen every group whole.
 
     `members` has `group`, `doc_id` and the payload's size as `weight`. `payload` has `doc_id` and the
-    columns that `connect` takes; it is fetched only for documents that aren't alone in their group. Of
-    groups with the same members, one is compared.
+    columns that `connect` takes. The members are read twice, so they should be stored.
     """
-    anchors = {f"anchor_{n}": F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(_ANCHORS)}
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
-        _block_count(F.lit(True), block_rows).alias("blocks"),
-        *(anchor.alias(name) for name, anchor in anchors.items()),
-    )
-    different = sizes.where("members > 1").groupBy("roster", "blocks", *anchors).agg(F.min("group").alias("group"))
-    blocks, is_anchor = F.col("blocks"), F.col("doc_id").isin(*map(F.col, anchors))
-    own_blocks = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-    placed = (
-        members.join(written(different.drop("roster")), "group")
-        .withColumns({"other_block": F.lit(0), "is_split": blocks > 1, "is_anchor": is_anchor})
-        .withColumn("block", F.explode(own_blocks))
-    )
-    within = written(_compared(placed, payload, connect))
-    across = _placed_across_blocks(within.where(F.col("group").isNotNull()), block_rows)
-    found = within if across is None else within.unionByName(_compared(across, payload, connect))
-    return found.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
+    members = members.select("group", "doc_id", (1 + F.floor(F.col("weight") / _WEIGHT_PER_ROW)).alias("rows"))
+    placed = lookup_side(_placed_in_blocks(members, block_rows))
+    components = smallest_reachable(_compared(placed.withColumn("other_block", F.lit(0)), payload, connect))
+    split = placed.where("is_split").select(*members.columns).distinct()
+    across = None if split.isEmpty() else _placed_across_blocks(split, components, block_rows)
+    if across is None:
+        return components
+    return smallest_reachable(components.union(_compared(lookup_side(across), payload, connect)))
 
 
 def first_connected(possible: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
@@ -79,56 +67,61 @@ def first_connected(possible: np.ndarray, confirm: Callable[[int, np.ndarray], n
     return roots
 
 
-def _block_count(counted: Column, block_rows: int) -> Column:
-    return F.ceil(F.sum(F.when(counted, 1 + F.floor(F.col("weight") / _WEIGHT_PER_ROW)).otherwise(0)) / block_rows)
-
-
 def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.pmod(F.xxhash64("group", "doc_id"), blocks)
 
 
-def _placed_across_blocks(split: DataFrame, block_rows: int) -> DataFrame | None:
-    """Pair each block of members that missed their group's main anchor with every block of the group."""
-    if split.isEmpty():
-        return None
-    main = split.groupBy("group").agg(F.mode("anchor", deterministic=True).alias("main"))
-    is_loose = ~F.coalesce(F.col("anchor") == F.col("main"), F.lit(False))
-    members = split.join(lookup_side(main), "group")
-    counts = members.groupBy("group").agg(
-        _block_count(is_loose, block_rows).alias("loose"), _block_count(~is_loose, block_rows).alias("anchored")
+def _placed_in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
+    anchors = {f"anchor_{n}": F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(_ANCHORS)}
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum("rows") / block_rows).alias("blocks"), *(anchor.alias(name) for name, anchor in anchors.items())
+    )
+    blocks, is_anchor = F.col("blocks"), F.col("doc_id").isin(*map(F.col, anchors))
+    own_blocks = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
+    chosen = members.join(lookup_side(sizes), "group")
+    return chosen.select(*members.columns, (blocks > 1).alias("is_split"), F.explode(own_blocks).alias("block"))
+
+
+def _placed_across_blocks(split: DataFrame, components: DataFrame, block_rows: int) -> DataFrame | None:
+    """Pair each block of members outside their group's main component with every block of the group."""
+    members = written(split.join(components, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    per_component = members.groupBy("group", "root").agg(F.sum("rows").alias("rows"))
+    groups = per_component.groupBy("group").agg(
+        F.max_by("root", F.struct("rows", "root")).alias("main"),
+        F.ceil(F.max("rows") / block_rows).alias("settled"),
+        F.ceil((F.sum("rows") - F.max("rows")) / block_rows).alias("loose"),
     )
-    loose, anchored, own, partner = map(F.col, ("loose", "anchored", "own", "partner"))
+    unsettled = lookup_side(groups.where("loose > 0"))
+    if unsettled.isEmpty():
+        return None
+    loose, settled, own, partner = map(F.col, ("loose", "settled", "own", "partner"))
+    is_loose = F.col("root") != F.col("main")
     return (
-        members.join(lookup_side(counts.where(loose > 0)), "group")
-        .withColumn("own", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(anchored)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), loose + F.when(is_loose, anchored).otherwise(0) - 1)))
+        members.join(unsettled, "group")
+        .withColumn("own", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(settled)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), loose + F.when(is_loose, settled).otherwise(0) - 1)))
         .withColumns({"block": F.least(own, partner), "other_block": F.greatest(own, partner)})
-        .withColumns({"is_split": F.lit(False), "is_anchor": F.lit(False)})
+        .select(*_BLOCK, "doc_id")
     )
 
 
 def _compared(placed: DataFrame, payload: DataFrame, connect: Connect) -> DataFrame:
+    """A link from each member to the smallest that it is connected with in a block."""
+
+    def links_in(block: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+        ids, *columns = list(zip(*block))[len(_BLOCK) :]
+        return ((doc_id, ids[first]) for doc_id, first in zip(ids, connect(*columns)) if doc_id != ids[first])
+
     def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
             for batch in batches
             for row in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
         )
-        found = (link for _, block in groupby(rows, itemgetter(0, 1, 2)) for link in _block_links(block, connect))
+        found = (link for _, block in groupby(rows, itemgetter(slice(len(_BLOCK)))) for link in links_in(block))
         while chunk := set(islice(found, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_SCHEMA)
-
-    columns = [*_PLACE, *payload.drop("doc_id").columns]
-    loaded = payload.join(lookup_side(placed.select(*_PLACE)), "doc_id").select(*columns)
-    in_blocks = loaded.repartition(*_PLACE[:3]).sortWithinPartitions(*_PLACE[:4])
-    return in_blocks.mapInArrow(compare_partition, from_arrow_schema(_SCHEMA))
-
-
-def _block_links(block: Iterable[tuple], connect: Connect) -> Iterator[tuple]:
-    """A link per connected member. A split group reports all members, with the anchor that each reaches."""
-    groups, _, _, ids, weights, is_split, is_anchor, *payload = zip(*block)
-    roots = [ids[position] for position in connect(*payload)]
-    if not is_split[0]:
-        return ((doc_id, root, None, None, None) for doc_id, root in zip(ids, roots) if doc_id != root)
-    anchors = {root: doc_id for doc_id, root, flagged in zip(ids, roots, is_anchor) if flagged}
-    return zip(ids, roots, groups, weights, map(anchors.get, roots))
+            yield pa.record_batch(list(zip(*chunk)), names=["doc_id", "root"])
+
+    loaded = payload.join(placed, "doc_id").select(*_BLOCK, "doc_id", *payload.drop("doc_id").columns)
+    in_blocks = loaded.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "doc_id")
+    return in_blocks.mapInArrow(compare_partition, "doc_id long, root long")

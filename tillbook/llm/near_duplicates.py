@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Words, as_lists, chained, sorted_set, text_slices
-from tillbook.llm.components import smallest_reachable
 from tillbook.llm.corpus import one_row_per_id
-from tillbook.llm.linking import first_connected, link_within_groups
+from tillbook.llm.linking import components_within_groups, first_connected
 from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
 
@@ -65,8 +64,8 @@ def near_duplicate_classes(
     halves = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int")).alias("sketch")
     by_estimate = partial(_connect_by_estimate, percent=percent, sketch_size=sketch_size)
     sketches = sets.select("doc_id", "n_shingles", "needed", halves)
-    lists = _inverted_lists(sets, percent)
-    clusters = smallest_reachable(link_within_groups(lists, sketches, by_estimate, block_rows))
+    listed = _grouped_by_first_member(_inverted_lists(sets, percent))
+    clusters = components_within_groups(listed, sketches, by_estimate, block_rows)
 
     members = (
         clusters.union(clusters.select("root", "root").distinct())
@@ -74,7 +73,7 @@ def near_duplicate_classes(
         .withColumnRenamed("root", "group")
     )
     exactly = partial(_connect_exactly, percent=percent, shingle_words=shingle_words)
-    components = smallest_reachable(link_within_groups(written(members), docs, exactly, block_rows))
+    components = components_within_groups(written(members), docs, exactly, block_rows)
 
     shared = (
         sets.join(components, "doc_id", "left")
@@ -130,7 +129,7 @@ def _needed_overlap(size: Column, percent: int, sketch_size: int, miss_rate: flo
 
 
 def _inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """The lists as rows of `group` and `doc_id`. A value has a list for each octave of set sizes.
+    """The lists as rows of `list` and `doc_id`. A value has a list for each octave of set sizes.
 
     A set is listed in every octave from its own to that of the largest set that could be similar to it.
     """
@@ -147,10 +146,20 @@ def _inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
         .where(listed > 0)
         .withColumn("value", F.explode(F.slice("shared", 1, listed)))
         .withColumn("octave", F.explode(octaves))
-        .select(F.xxhash64("value", "octave").alias("group"), "doc_id", F.lit(0).alias("weight"))
+        .select(F.xxhash64("value", "octave").alias("list"), "doc_id")
     )
 
 
+def _grouped_by_first_member(lists: DataFrame) -> DataFrame:
+    """Lists that begin with the same document as one `group`, and none for a list of one.
+
+    Near copies meet in dozens of lists. This way their sketches are fetched and compared about once.
+    """
+    firsts = lists.groupBy("list").agg(F.min("doc_id").alias("group"), F.count("*").alias("length"))
+    members = lists.join(written(firsts.where("length > 1").drop("length")), "list")
+    return written(members.select("group", "doc_id").distinct()).withColumn("weight", F.lit(0))
+
+
 def _connect_by_estimate(
     sizes: Sequence[int], needed: Sequence[int], sketches: Sequence[np.ndarray], percent: int, sketch_size: int
 ) -> Iterable[int]:
