@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
 
+_LINKS_PER_FILE = 2_000_000
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """From links of a `doc_id` to a smaller `root`, each such document with the smallest id it can reach.
@@ -15,8 +17,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     A hub's neighbours are never gathered: they meet it in a join, which Spark can split.
     """
     links = written(links.select("doc_id", "root").distinct())
+    # The session's shuffle partitions are meant for texts, and would leave a tiny file each on every pass.
+    files = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // _LINKS_PER_FILE)
     while True:
-        parents = lookup_side(links.groupBy("doc_id").agg(F.min("root").alias("parent")))
+        parents = lookup_side(links.groupBy("doc_id").agg(F.min("root").alias("parent")).coalesce(files))
         family = links.join(parents, "doc_id").join(parents.toDF("parent", "grandparent"), "parent", "left")
         is_side_link = F.col("root") != F.col("parent")
         if family.where(is_side_link | F.col("grandparent").isNotNull()).isEmpty():
@@ -25,4 +29,4 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             F.when(is_side_link, F.col("root")).otherwise(F.col("doc_id")).alias("doc_id"),
             F.coalesce("grandparent", "parent").alias("root"),
         )
-        links = written(moved.distinct())
+        links = written(moved.distinct().coalesce(files))
