@@ -6,10 +6,11 @@ from itertools import cycle
 
 import pytest
 
-from tests.compare import assert_same
+from tests.compare import assert_same, rows_of
 from tests.llm.corpora import WORD, corpus, doc, forbid_broadcasts, odd_corpus, sample_rows
 from tillbook.llm.mixing import cyclic_weights, mix, named_weights, plan_mix
 from tillbook.llm.queries import source_mix
+from tillbook.operators.sizes import BROADCAST_LIMIT_SETTING
 
 
 def reshared(sizes):
@@ -60,6 +61,17 @@ def test_rates_are_exponential_in_size_and_meet_the_constraints(spark):
         assert multipliers.max() == pytest.approx(multipliers.min(), rel=1e-5)
 
 
+def test_the_mix_follows_its_plan_without_a_shuffle_where_only_sources_fit_a_broadcast(spark, setting):
+    setting(BROADCAST_LIMIT_SETTING, 2000)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = corpus(spark, [doc(number, "w " * (number * 7 % 90), ("a", "b", None)[number % 3]) for number in range(900)])
+    weigh = cyclic_weights((5, 2, 1))
+    mixed = mix(docs, weigh, budget=1)
+    planned = plan_mix(docs, weigh, budget=1).where("copies > 0")
+    assert rows_of(mixed.groupBy("doc_id").count()) == rows_of(planned, "doc_id", "copies")
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark):
     docs = odd_corpus(spark)
     worded = docs.where("doc_id is null or doc_id > 3")

@@ -3,7 +3,8 @@
 Of all sampling rates that give each source its target number of words, those closest in relative
 entropy to one common rate are `base * exp(multiplier * size)`, cut off at the most copies allowed.
 Newton's method finds the multipliers, which minimise the convex dual. Rates are then rounded to whole
-copies in a way that keeps each source's total.
+copies in a way that keeps each source's total. All of this comes down to a few numbers per source, from
+which a document's copies follow where it is read.
 """
 
 import math
@@ -63,10 +64,41 @@ def plan_mix(
     each. A null id is an id like any other. Ties are broken by a hash of the row and `seed`, so reruns
     agree. Other columns are ignored, and no documents give no rows.
     """
+    sized = _sized(docs, seed)
+    planned = _with_copies(sized, sized, weigh, budget, max_copies, tilt)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies", "occurrences")
+
+
+def mix(
+    docs: DataFrame, weigh: Weighting, budget: float = 1.5, max_copies: int = 2, tilt: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """Every row, unchanged and with all its columns, as many times as `plan_mix` says.
+
+    Texts are joined with one row per source, so none is shuffled unless the sources are too many to broadcast.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *_measures(seed))
+    planned = _with_copies(rows, _sized(docs, seed), weigh, budget, max_copies, tilt)
+    return planned.select(F.inline(F.array_repeat("row", F.col("copies"))))
+
+
+def _measures(seed: int) -> list[Column]:
+    """All that a document's copies depend on."""
     size = F.size(words(F.col("text"))).cast("long")
-    rows = docs.select("doc_id", "source", size.alias("size"), _fingerprint(seed).alias("fingerprint"))
+    fingerprint = F.xxhash64(F.lit(seed), "doc_id", "source", F.isnull("source"), "text")
+    return [F.col("source"), size.alias("size"), fingerprint.alias("fingerprint")]
+
+
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    rows = docs.select("doc_id", *_measures(seed))
     sized = written(rows.groupBy(*rows.columns).agg(F.count("*").alias("occurrences")))
-    sized = sized.withColumn("words", F.col("size") * F.col("occurrences"))
+    return sized.withColumn("words", F.col("size") * F.col("occurrences"))
+
+
+def _with_copies(
+    rows: DataFrame, sized: DataFrame, weigh: Weighting, budget: float, max_copies: int, tilt: float
+) -> DataFrame:
+    """Add to measured rows their source's figures, their `rate` and their `copies` in the mix of `sized`."""
     histogram = written(sized.groupBy("source", "size").agg(F.sum("words").alias("words")))
     sources = written(histogram.groupBy("source").agg(F.sum("words").alias("source_size")))
 
@@ -77,27 +109,15 @@ def plan_mix(
     targets = _with_targets(written(weigh(sources)), budget, max_copies)
     solved = _solve_dual(histogram, targets, rate, feature, base, max_copies)
 
-    rated = join_with_null_keys(sized, solved, ["source"], "inner").withColumn("rate", F.round(rate, 9))
-    rounded = _rounded(rated.select(*sized.columns, "source_size", "target", "rate"), max_copies)
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return rounded.select(
-        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies", "occurrences", "fingerprint"
-    )
-
-
-def mix(
-    docs: DataFrame, weigh: Weighting, budget: float = 1.5, max_copies: int = 2, tilt: float = 1.0, seed: int = 0
-) -> DataFrame:
-    """Every row, unchanged and with all its columns, as many times as `plan_mix` says."""
-    plan = plan_mix(docs, weigh, budget, max_copies, tilt, seed)
-    copies = lookup_side(plan.where("copies > 0").select("doc_id", "fingerprint", "copies"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _fingerprint(seed).alias("fingerprint"))
-    chosen = join_with_null_keys(rows, copies, ["doc_id", "fingerprint"], "inner")
-    return chosen.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    def queued(measured: DataFrame, per_source: DataFrame) -> DataFrame:
+        joined = join_with_null_keys(measured, per_source, ["source"], "inner")
+        return _with_priority(joined.withColumn("rate", F.round(rate, 9)), max_copies)
 
-
-def _fingerprint(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", "source", F.isnull("source"), "text")
+    cutoffs = _cutoffs(queued(sized, lookup_side(solved)))
+    in_time = F.struct("priority", "fingerprint") <= F.struct("last_priority", "last_fingerprint")
+    rises = F.col("can_rise") & (in_time | F.col("fingerprint").eqNullSafe(F.col("closer")))
+    rules = lookup_side(join_with_null_keys(solved, cutoffs, ["source"], "inner"))
+    return queued(rows, rules).withColumn("copies", F.col("whole") + rises.cast("int"))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -131,7 +151,6 @@ def _solve_dual(
         }
     )
     carried = state.columns
-    state = lookup_side(state)
 
     solved = F.abs(gradient) <= F.greatest(F.lit(0.5), _RELATIVE_TOLERANCE * target)
     low = F.when(gradient < 0, multiplier).otherwise(F.col("low"))
@@ -147,36 +166,50 @@ def _solve_dual(
                 F.sum(F.when(rate < max_copies, F.col("words") * rate * feature)).alias("curvature"),
             )
         )
-        state = lookup_side(slopes.withColumns({"multiplier": stepped, "low": low, "high": high, "solved": solved}))
+        state = written(slopes.withColumns({"multiplier": stepped, "low": low, "high": high, "solved": solved}))
         if state.where(~F.col("solved")).isEmpty():
-            return state
+            return state.select(*targets.columns, "multiplier")
     raise ArithmeticError(f"the sampling rates did not settle in {_MOST_STEPS} steps")
 
 
-def _rounded(rated: DataFrame, max_copies: int) -> DataFrame:
-    """Add `copies`: the rate rounded down, plus one for a Pareto sample that fills the source's remainder.
-
-    Documents queue by a random priority that favours large fractions (Rosén, 1997) and are rounded up
-    while their words fit. The gap then left goes to the one document that matches it best.
-    """
+def _with_priority(rated: DataFrame, max_copies: int) -> DataFrame:
+    """Add the rate's `whole` part, whether it `can_rise`, and a random `priority` that favours large fractions."""
     whole = F.floor("rate").cast("int")
     fraction = F.col("rate") - whole
     chance = (F.shiftrightunsigned("fingerprint", 12) + 0.5) / 2.0**52
     priority = F.coalesce(F.try_divide(chance * (1 - fraction), (1 - chance) * fraction), F.lit(math.inf))
-    queue = rated.withColumns({"priority": priority, "spare": F.when(whole < max_copies, F.col("words")).otherwise(0)})
-    queue = with_running_total(queue, ["source"], ["priority", "fingerprint", "doc_id"], "spare", "reached")
-
-    remainder = (F.max("target") - F.sum(whole * F.col("words"))).alias("remainder")
-    queue = join_with_null_keys(queue, lookup_side(rated.groupBy("source").agg(remainder)), ["source"], "inner")
-    can_rise, fits = F.col("spare") > 0, F.col("reached") <= F.col("remainder")
-    gap = (F.max("remainder") - F.max(F.when(fits, F.col("reached")).otherwise(0))).alias("gap")
-    waiting = join_with_null_keys(queue, lookup_side(queue.groupBy("source").agg(gap)), ["source"], "inner")
+    can_rise = (whole < max_copies) & (F.col("size") > 0)
+    return rated.withColumns({"whole": whole, "can_rise": can_rise, "priority": priority})
+
+
+def _cutoffs(queue: DataFrame) -> DataFrame:
+    """Per source, which rates are rounded up: a Pareto sample (Rosén, 1997) that fills the remainder.
+
+    Documents are taken by priority while their words fit, up to `last_priority` and `last_fingerprint`.
+    The gap then left goes to the one document that matches it best, whose fingerprint is the `closer`.
+    """
+    order = ["priority", "fingerprint", "doc_id"]
+    remainder = (F.max("target") - F.sum(F.col("whole") * F.col("words"))).alias("remainder")
+    remainders = lookup_side(queue.groupBy("source").agg(remainder))
+    spare = F.when(F.col("can_rise"), F.col("words")).otherwise(0).alias("spare")
+    summed = with_running_total(queue.select("source", *order, spare), ["source"], order, "spare", "reached")
+
+    fits = F.col("reached") <= F.col("remainder")
+    last = F.max(F.when(fits, F.struct("priority", "fingerprint")))
+    ends = lookup_side(
+        join_with_null_keys(summed, remainders, ["source"], "inner")
+        .groupBy("source", "remainder")
+        .agg(
+            last["priority"].alias("last_priority"),
+            last["fingerprint"].alias("last_fingerprint"),
+            (F.col("remainder") - F.max(F.when(fits, F.col("reached")).otherwise(0))).alias("gap"),
+        )
+    )
     miss = F.abs(F.col("gap") - F.col("spare"))
     closers = (
-        waiting.where(can_rise & ~fits & (miss < F.col("gap")))
+        join_with_null_keys(summed, ends, ["source"], "inner")
+        .where((F.col("spare") > 0) & ~fits & (miss < F.col("gap")))
         .groupBy("source")
-        .agg(F.min_by("reached", F.struct(miss, "reached")).alias("closer"))
+        .agg(F.min_by("fingerprint", F.struct(miss, "reached")).alias("closer"))
     )
-    rises = can_rise & (fits | F.col("reached").eqNullSafe(F.col("closer")))
-    closed = join_with_null_keys(queue, lookup_side(closers), ["source"], "left")
-    return closed.withColumn("copies", whole + rises.cast("int"))
+    return join_with_null_keys(ends.drop("remainder", "gap"), lookup_side(closers), ["source"], "left")

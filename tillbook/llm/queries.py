@@ -80,7 +80,7 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
-    return plan_mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS)).drop("fingerprint")
+    return plan_mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
