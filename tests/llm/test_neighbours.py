@@ -43,6 +43,19 @@ def test_clustered_vectors_go_to_few_groups_and_the_result_is_still_exact(spark,
     assert sent[0].count() < 0.3 * 1500 * sent[0].select("group").distinct().count()
 
 
+def test_more_data_gets_more_pivots_and_is_replicated_less(spark, monkeypatch):
+    random, replicate, sent = np.random.default_rng(3), neighbours._replicated, []
+    directions = random.normal(size=(100, 16))
+    centres = 1000 * directions / np.linalg.norm(directions, axis=1, keepdims=True)
+    vectors = (centres[random.integers(100, size=160_000)] + random.normal(0, 4, (160_000, 16))).astype(int)
+    monkeypatch.setattr(neighbours, "_replicated", lambda *inputs: sent.append(replicate(*inputs)) or sent[-1])
+    data = table(spark, vectors)
+    queries = data.where("vec_id % 400 = 0")
+    assert_same(*(top_inner_products(queries, data, k=4, pivots=pivots, group_rows=40) for pivots in (64, None)))
+    with_few, by_default = (rows.count() for rows in sent)
+    assert by_default < with_few / 2
+
+
 @pytest.mark.parametrize("largest", [3, 2**29])
 def test_ties_zeros_and_a_flood_of_one_vector(spark, setting, largest):
     forbid_broadcasts(setting)

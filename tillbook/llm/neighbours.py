@@ -20,6 +20,9 @@ from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
 
 _ROWS_AT_ONCE = 256
+_FEWEST_PIVOTS, _MOST_PIVOTS = 64, 4096
+# Rows are held against the pivots and their summaries in slices that give about so many numbers.
+_NUMBERS_AT_ONCE = 2**22
 # Bounds are widened by this share of the longest vector's length, far more than rounding can cost.
 _SLACK = 1e-7
 _RESULT = "query_id long, rank int, vec_id long, score long"
@@ -45,12 +48,19 @@ def quantized(embeddings: DataFrame, scale: int = 64) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int, pivots: int = 64, group_rows: int = 8192, shard_rows: int = 65536
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    pivots: int | None = None,
+    group_rows: int = 8192,
+    shard_rows: int = 65536,
 ) -> DataFrame:
     """For each query, the `k` other vectors with the highest `score`: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have `vec_id` and an integer `vector`. A task holds at most about `group_rows` queries
     and `shard_rows` vectors, however crowded a cell is; the summaries take `pivots` times `k` numbers.
+    By default the pivots are as many as the square root of the vectors, from 64 to 4,096, so that cells
+    and bounds get tighter as the data grows. Their number never changes the result.
 
     Ties go to the smaller id, and a query with fewer than `k` candidates gets them all. Rows with a
     null id, vector or component take no part, and a short or empty vector is filled up with zeros. Of
@@ -64,8 +74,8 @@ def top_inner_products(
     if not query_count or not data_count:
         return data.sparkSession.createDataFrame([], _RESULT)
     width = max(query_width, data_width, 1)
-    drawn = data.orderBy(F.xxhash64("vec_id")).limit(pivots).toArrow()["vector"].combine_chunks()
-    centres = np.unique(_matrix(drawn, width), axis=0).astype(float)
+    pivots = pivots or min(max(math.isqrt(data_count), _FEWEST_PIVOTS), _MOST_PIVOTS)
+    centres = np.unique(_matrix(_drawn(data, data_count, pivots), width), axis=0).astype(float)
     locate = partial(_locate, pivots=centres)
     located = "vec_id long, vector array<long>, cell long, distance double, length double"
     queries, data = (written(rows.mapInArrow(locate, located)) for rows in (queries, data))
@@ -94,6 +104,19 @@ def _usable(rows: DataFrame) -> DataFrame:
     return written(whole.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(vector))
 
 
+def _drawn(data: DataFrame, data_count: int, wanted: int) -> pa.ListArray:
+    """The vectors whose ids hash lowest. They are thinned first, or every task would hand in `wanted` of them."""
+    chance, rate = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2.0**53, 2 * wanted / data_count
+    while len(drawn := data.where(chance < rate).orderBy(chance).limit(wanted).toArrow()) < min(wanted, data_count):
+        rate *= 2
+    return drawn["vector"].combine_chunks()
+
+
+def _slices(batches: Iterable[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
+    rows = max(_NUMBERS_AT_ONCE // numbers_per_row, 1)
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
@@ -101,7 +124,7 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _locate(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches, len(pivots)):
         vectors = _matrix(batch["vector"], pivots.shape[1]).astype(float)
         cell = ((pivots**2).sum(axis=1) - 2 * vectors @ pivots.T).argmin(axis=1)
         distance, length = np.linalg.norm(vectors - pivots[cell], axis=1), np.linalg.norm(vectors, axis=1)
@@ -124,9 +147,10 @@ def _summaries(data: DataFrame, pivots: np.ndarray, depth: int) -> _Cells:
 def _grouped(queries: DataFrame, pivots: np.ndarray, group_rows: int) -> DataFrame:
     """Add `group`: the cells are lined up, each next to its nearest, and the line is cut into equal parts."""
     counts = dict(queries.groupBy("cell").count().collect())
-    line, before, cell = [], 0, min(counts)
+    line, before, cell, squares = [], 0, min(counts), (pivots**2).sum(axis=1)
     while counts:
-        cell = min(counts, key=lambda other: (np.linalg.norm(pivots[other] - pivots[cell]), other))
+        others = np.sort(np.fromiter(counts, np.int64))
+        cell = int(others[(squares - 2 * (pivots @ pivots[cell]))[others].argmin()])
         line.append({"cell": cell, "before": before, "count": counts[cell]})
         before += counts.pop(cell)
     places = F.broadcast(queries.sparkSession.createDataFrame(pa.Table.from_pylist(line)))
@@ -136,7 +160,9 @@ def _grouped(queries: DataFrame, pivots: np.ndarray, group_rows: int) -> DataFra
 
 def _replicated(data: DataFrame, queries: DataFrame, cells: _Cells) -> DataFrame:
     """Each vector once for every group in which some query may have it as a neighbour."""
-    reaches = queries.mapInArrow(partial(_least_distances, cells=cells), "group long, cell long, least double")
+    # A group's queries come together first, so that their bounds merge before they are shuffled.
+    in_groups = queries.repartition("group").sortWithinPartitions("group")
+    reaches = in_groups.mapInArrow(partial(_least_distances, cells=cells), "group long, cell long, least double")
     bounds = lookup_side(reaches.groupBy("group", "cell").agg(F.min("least").alias("least")))
     return data.join(bounds, "cell").where(F.col("distance") >= F.col("least"))
 
@@ -144,8 +170,7 @@ def _replicated(data: DataFrame, queries: DataFrame, cells: _Cells) -> DataFrame
 def _least_distances(batches: Iterable[pa.RecordBatch], cells: _Cells) -> Iterator[pa.RecordBatch]:
     """How far from its pivot a vector must lie to matter to a group; cells that can't matter are left out."""
     depth, slack = cells.nearest.shape[1], _SLACK * (cells.lengths.max() + 1)
-    parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
-    for part in parts:
+    for part in _slices(batches, cells.nearest.size):
         vectors = _matrix(part["vector"], cells.pivots.shape[1]).astype(float)
         along = vectors @ cells.pivots.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
         worst_cases = (along[:, :, None] - cells.nearest).reshape(len(part), -1)
