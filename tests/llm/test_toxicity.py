@@ -38,6 +38,15 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(spark, biased
     assert paired[0] == pytest.approx(paired[1], abs=0.01)
 
 
+def test_several_unseen_words_of_a_stem_count_for_more_than_one_repeated(spark):
+    toxic = [" ".join(f"grumb{word}" for word in prose(number, 3).split()) for number in range(30)]
+    clean = [f"grumb{prose(number, 3)}" for number in range(30, 120)]
+    docs = corpus(spark, toxic + clean)
+    model = train_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic")))
+    several, repeated = scores(spark, model, "grumb1 grumb2 grumb3", "grumb1 grumb1 grumb1")
+    assert several > 0.5 > repeated
+
+
 def test_held_out_documents_of_the_sample(spark, large_tables):
     scored = by_id(toxicity_scores(spark, large_tables))
     labelled = [(row["toxic"], scored[row["doc_id"]]) for row in sample_rows(large_tables, "labels")]

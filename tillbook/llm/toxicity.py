@@ -3,7 +3,7 @@
 Abuse often names a group, so a plain classifier learns that naming it is abuse. Here each labelled
 sentence that names a group is paired with the same sentence about other groups, and the squared
 difference of their logits is added to the loss of a sparse logistic regression. Its features are words,
-their beginnings, word pairs and the size of the text.
+word pairs, stems, how many different words have each stem, and the size of the text.
 """
 
 import math
@@ -28,7 +28,9 @@ from tillbook.sources.workspace import written
 
 _EXAMPLE = "label boolean, features array<long>, swapped array<long>, share double"
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(4, 9)
+# One word may have a stem by chance; several different words seldom do. Up to so many are told apart.
+_WORDS_PER_STEM = 3
 _TYPICAL_FEATURES = 500
 _MOST_SWEEPS = 100
 _FULL_SWEEP_EVERY = 20
@@ -122,12 +124,16 @@ def _feature_sets(texts: pa.Array) -> list[np.ndarray]:
     singles = words.hashes()
     pairs = chained(singles[:-1], singles[1:])
     spelled = pa.array(words.vocabulary, pa.string())
-    stems = (Words(pc.utf8_slice_codeunits(spelled, 0, length)).hashes() for length in _STEM_LENGTHS)
-    by_word = np.stack([singles, *(~hashes[words.codes] for hashes in stems)], axis=1)
-    return [
-        sorted_set(np.concatenate([by_word[start:end].ravel(), pairs[start : max(start, end - 1)]]))
-        for start, end in pairwise(words.offsets.tolist())
-    ]
+    stems = np.stack([~Words(pc.utf8_slice_codeunits(spelled, 0, length)).hashes() for length in _STEM_LENGTHS], axis=1)
+    long_enough = pc.utf8_length(spelled).to_numpy()[:, None] >= np.array(_STEM_LENGTHS)
+
+    def features_of(start: int, end: int) -> np.ndarray:
+        codes = sorted_set(words.codes[start:end])
+        found = np.sort(stems[codes][long_enough[codes]])
+        recurring = (found[more:][found[more:] == found[:-more]] + more for more in range(1, _WORDS_PER_STEM))
+        return sorted_set(np.concatenate([singles[start:end], pairs[start : max(start, end - 1)], found, *recurring]))
+
+    return [features_of(start, end) for start, end in pairwise(words.offsets.tolist())]
 
 
 def _examples(batches: Iterable[pa.RecordBatch], identity_terms: Sequence[Sequence[str]]) -> Iterator[pa.RecordBatch]:
