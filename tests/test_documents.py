@@ -200,3 +200,10 @@ def test_the_search_for_refunds_sees_through_spacing_and_escapes(spark):
 def test_a_month_that_is_written_otherwise_is_refused(month):
     with pytest.raises(ValueError, match="yyyyMM"):
         preselection.may_concern([month])
+
+
+def test_a_filter_on_wrong_lists_reads_them_as_written_only_once(spark):
+    rows = spark.range(1).selectExpr("string(id) as raw_json")
+    wrong = typed_orders(rows, "not_a_list").where("not_a_list").select("raw_json")
+    plan = wrong._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(tax_lines,VariantType") == 1

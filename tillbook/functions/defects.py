@@ -49,7 +49,12 @@ def as_written_if_lists_lack(text: Column, tax_lines: Column, shipping_lines: Co
 
 def has_wrong_list(as_written: Column) -> Column:
     """Whether the tax lines, shipping lines or refunds are there but are no list."""
-    return _any(F.array(as_written["tax_lines"], as_written["shipping_lines"], as_written["refunds"]), _is_not_a_list)
+
+    def in_lists(lists: Column) -> Column:
+        return _any(F.array(lists["tax_lines"], lists["shipping_lines"], lists["refunds"]), _is_not_a_list)
+
+    # A filter gets its own copy of the parse for every mention of `as_written`, so there is just one.
+    return _any(F.array(as_written), in_lists)
 
 
 def has_wrong_inner_list(as_written: Column) -> Column:

@@ -6,7 +6,7 @@ so one pass over the documents builds any number of months.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,10 +144,15 @@ def _entries(orders: DataFrame, mode: Mode) -> DataFrame:
 
 def report_rows(entries: DataFrame, channel_words: Sequence[str] = CHANNEL_WORDS) -> DataFrame:
     """Entries of orders with `REPORT_FIELDS` in the report's columns: 22, and a flag for each channel."""
+    return entries.select(*_report_columns(tuple(channel_words)))
+
+
+@cache
+def _report_columns(channel_words: tuple[str, ...]) -> tuple[Column | str, ...]:
     is_order = F.col("refund").isNull()
     shows_refund = is_order & F.col("has_named_payment")
     refund_at = F.when(shows_refund, F.col("last_paid_at")).otherwise(F.col("refund.refund_at"))
-    return entries.select(
+    return (
         "order_id",
         "order_name",
         MONTH,

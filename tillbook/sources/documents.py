@@ -145,7 +145,7 @@ def typed_orders(rows: DataFrame, *fields: str) -> DataFrame:
     schema = {key: DOCUMENT_SCHEMA[key] for key in keys}
     for name in FIELDS.keys() & needed:
         schema |= FIELDS[name].wider
-    typed = rows.withColumn("raw", json_values.whole_object(F.col("raw_json"), schema))
+    typed = rows.withColumn("raw", _document(tuple(schema.items())))
     # Fields are added after their inputs, so that each is computed once however many others use it.
     for _, names in groupby(sorted((name for name in FIELDS if name in needed), key=_depth), _depth):
         typed = typed.withColumns({name: _column(name) for name in names})
@@ -167,6 +167,11 @@ def _depth(name: str) -> int:
     return 1 + max(map(_depth, FIELDS[name].inputs)) if name in FIELDS else 0
 
 
+@cache
+def _document(schema: tuple[tuple[str, str], ...]) -> Column:
+    return json_values.whole_object(F.col("raw_json"), dict(schema))
+
+
 @cache
 def _column(name: str) -> Column:
     field = FIELDS[name]
