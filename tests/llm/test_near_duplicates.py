@@ -1,5 +1,6 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -7,6 +8,7 @@ import numpy as np
 
 from tests.compare import assert_same, rows_of, run_sql
 from tests.llm.corpora import corpus, doc, forbid_broadcasts, odd_corpus, prose
+from tillbook.llm import linking
 from tillbook.llm.components import smallest_reachable
 from tillbook.llm.linking import components_within_groups
 from tillbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -52,6 +54,27 @@ def test_groups_larger_than_a_block_lose_no_link(spark, setting):
     assert rows_of(near_duplicate_classes(corpus(spark, texts), block_rows=16)) == by_all_pairs(texts, 5)
 
 
+def test_pages_of_one_template_are_parted_without_meeting_each_other(spark, monkeypatch):
+    random = Random(7)
+    pages = [f"{prose(1, 84)} {prose(100 + number, 12 + number % 50)}" for number in range(600)]
+    copies = [edited(page, random, 1) for page in pages[:30]]
+    floods = [f"{prose(1, 84)} {prose(2 + number % 2, 40)} {number}" for number in range(100)]
+    # The first two share 96 of 120 shingles, which is just enough; the third has one more of its own.
+    at_threshold = [f"{prose(1, 100)} {prose(seed, own)}" for seed, own in ((4, 12), (5, 12), (6, 13))]
+    texts = [*pages, *copies, *floods, *at_threshold]
+    random.shuffle(texts)
+    compared, fetched = linking._compared, Counter()
+
+    def counted(placed, payload, connect):
+        fetched[payload.columns[-1]] += placed.count()
+        return compared(placed, payload, connect)
+
+    monkeypatch.setattr(linking, "_compared", counted)
+    assert rows_of(near_duplicate_classes(corpus(spark, texts), block_rows=16)) == by_all_pairs(texts, 5)
+    assert 0 < fetched["text"] < 2 * len(texts)
+    assert 0 < fetched["sketch"] < 10 * len(texts)
+
+
 def test_a_flood_of_similar_members_is_compared_in_bounded_blocks_only_once(spark):
     members = spark.range(3000).selectExpr("0L as group", "id as doc_id", "0 as weight")
     compared = spark.sparkContext.accumulator(0)

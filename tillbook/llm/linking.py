@@ -4,7 +4,8 @@ A task compares the members of one block and reports a link per member, to the s
 with. A group too large for a block is split, and a few anchor members join each of its blocks to tie them
 together. Members that thus end up in the group's main component are done; only the others have to meet
 the rest of the group. A flood of near copies therefore costs in proportion to its size, and still no
-connection is missed.
+connection is missed. A group in which many stay outside is scattered: block by block it would cost the
+square of its size, so the caller can link it in a way of its own.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -22,28 +23,45 @@ from tillbook.sources.workspace import written
 
 # Takes a block's payload, a tuple per column, and gives each member's first connected member by position.
 Connect = Callable[..., Iterable[int]]
+# Takes `group` and `doc_id` of all members of some groups, and links each `doc_id` to any smaller `root`.
+LinkGroups = Callable[[DataFrame], DataFrame]
 
 _ANCHORS = 4
+# A group is scattered if the members outside its main component fill more blocks than this.
+_MOST_LOOSE_BLOCKS = 8
 # A member takes up a further row of a block for each time that it has this weight.
 _WEIGHT_PER_ROW = 1024
 _BATCH_ROWS = 65536
 _BLOCK = ("group", "block", "other_block")
 
 
-def components_within_groups(members: DataFrame, payload: DataFrame, connect: Connect, block_rows: int) -> DataFrame:
+def components_within_groups(
+    members: DataFrame, payload: DataFrame, connect: Connect, block_rows: int, link_scattered: LinkGroups | None = None
+) -> DataFrame:
     """Each connected `doc_id` with the smaller `root` it reaches, as if `connect` had seen every group whole.
 
     `members` has `group`, `doc_id` and the payload's size as `weight`. `payload` has `doc_id` and the
-    columns that `connect` takes. The members are read twice, so they should be stored.
+    columns that `connect` takes. The members are read twice, so they should be stored. Scattered groups
+    go to `link_scattered`, if given, which must connect at least the members that `connect` would.
     """
     members = members.select("group", "doc_id", (1 + F.floor(F.col("weight") / _WEIGHT_PER_ROW)).alias("rows"))
     placed = lookup_side(_placed_in_blocks(members, block_rows))
     components = smallest_reachable(_compared(placed.withColumn("other_block", F.lit(0)), payload, connect))
     split = placed.where("is_split").select(*members.columns).distinct()
-    across = None if split.isEmpty() else _placed_across_blocks(split, components, block_rows)
-    if across is None:
+    if split.isEmpty():
         return components
-    return smallest_reachable(components.union(_compared(lookup_side(across), payload, connect)))
+
+    rooted = written(split.join(components, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    groups = lookup_side(_unsettled_groups(rooted, block_rows))
+    is_scattered = F.col("loose") > _MOST_LOOSE_BLOCKS if link_scattered else F.lit(False)
+    scattered, compact = groups.agg(F.count_if(is_scattered), F.count_if(~is_scattered)).first()
+    unsettled, links = rooted.join(groups, "group"), components
+    if compact:
+        across = lookup_side(_placed_across_blocks(unsettled.where(~is_scattered)))
+        links = links.union(_compared(across, payload, connect))
+    if scattered:
+        links = links.unionByName(link_scattered(unsettled.where(is_scattered).select("group", "doc_id")))
+    return smallest_reachable(links) if compact or scattered else components
 
 
 def first_connected(possible: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
@@ -82,23 +100,23 @@ def _placed_in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     return chosen.select(*members.columns, (blocks > 1).alias("is_split"), F.explode(own_blocks).alias("block"))
 
 
-def _placed_across_blocks(split: DataFrame, components: DataFrame, block_rows: int) -> DataFrame | None:
-    """Pair each block of members outside their group's main component with every block of the group."""
-    members = written(split.join(components, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+def _unsettled_groups(members: DataFrame, block_rows: int) -> DataFrame:
+    """Groups of several components: the `main` one's root, the blocks it fills (`settled`) and the rest (`loose`)."""
     per_component = members.groupBy("group", "root").agg(F.sum("rows").alias("rows"))
     groups = per_component.groupBy("group").agg(
         F.max_by("root", F.struct("rows", "root")).alias("main"),
         F.ceil(F.max("rows") / block_rows).alias("settled"),
         F.ceil((F.sum("rows") - F.max("rows")) / block_rows).alias("loose"),
     )
-    unsettled = lookup_side(groups.where("loose > 0"))
-    if unsettled.isEmpty():
-        return None
+    return groups.where("loose > 0")
+
+
+def _placed_across_blocks(members: DataFrame) -> DataFrame:
+    """Pair each block of members outside their group's main component with every block of the group."""
     loose, settled, own, partner = map(F.col, ("loose", "settled", "own", "partner"))
     is_loose = F.col("root") != F.col("main")
     return (
-        members.join(unsettled, "group")
-        .withColumn("own", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(settled)))
+        members.withColumn("own", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(settled)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), loose + F.when(is_loose, settled).otherwise(0) - 1)))
         .withColumns({"block": F.least(own, partner), "other_block": F.greatest(own, partner)})
         .select(*_BLOCK, "doc_id")

@@ -7,6 +7,9 @@
 3. Within a list, sketches that overlap enough are held against the sketch of their union. Those whose
    estimate is plausible form clusters.
 4. Within a cluster, the exact Jaccard similarity of the shingles themselves decides.
+
+A sketch is too coarse to tell copies from pages that only share a template. Where a cluster holds many
+such pages, step 2 is repeated on its whole shingle sets, which parts them without comparing them.
 """
 
 import math
@@ -27,6 +30,7 @@ from tillbook.llm.linking import components_within_groups, first_connected
 from tillbook.operators.sizes import lookup_side
 from tillbook.sources.workspace import written
 
+_SKETCHED = "doc_id long, n_shingles long, digest binary, sketch array<long>"
 _MATRIX_COLUMNS = 4096
 _NO_VALUE = np.iinfo(np.int32).max
 
@@ -52,7 +56,7 @@ def near_duplicate_classes(
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     sketch = partial(_sketch_partition, shingle_words=shingle_words, sketch_size=sketch_size)
-    sketched = written(docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>"))
+    sketched = written(docs.mapInArrow(sketch, _SKETCHED))
     sets = written(
         sketched.where("doc_id is not null and n_shingles > 0")
         .groupBy("digest", "n_shingles")
@@ -64,8 +68,8 @@ def near_duplicate_classes(
     halves = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int")).alias("sketch")
     by_estimate = partial(_connect_by_estimate, percent=percent, sketch_size=sketch_size)
     sketches = sets.select("doc_id", "n_shingles", "needed", halves)
-    listed = _grouped_by_first_member(_inverted_lists(sets, percent))
-    clusters = components_within_groups(listed, sketches, by_estimate, block_rows)
+    listed = written(_grouped_by_first_member(_inverted_lists(sets, percent))).withColumn("weight", F.lit(0))
+    clusters = components_within_groups(listed, sketches, by_estimate, block_rows, _as_one_cluster)
 
     members = (
         clusters.union(clusters.select("root", "root").distinct())
@@ -73,7 +77,12 @@ def near_duplicate_classes(
         .withColumnRenamed("root", "group")
     )
     exactly = partial(_connect_exactly, percent=percent, shingle_words=shingle_words)
-    components = components_within_groups(written(members), docs, exactly, block_rows)
+
+    def link_by_whole_sets(scattered: DataFrame) -> DataFrame:
+        texts = docs.join(lookup_side(scattered.select("doc_id")), "doc_id", "left_semi")
+        return components_within_groups(_regrouped(texts, shingle_words, percent), docs, exactly, block_rows)
+
+    components = components_within_groups(written(members), docs, exactly, block_rows, link_by_whole_sets)
 
     shared = (
         sets.join(components, "doc_id", "left")
@@ -93,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _sketch_partition(
-    batches: Iterable[pa.RecordBatch], shingle_words: int, sketch_size: int
+    batches: Iterable[pa.RecordBatch], shingle_words: int, sketch_size: int | None
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words(pc.ascii_lower(batch["text"]))
@@ -132,6 +141,7 @@ def _inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
     """The lists as rows of `list` and `doc_id`. A value has a list for each octave of set sizes.
 
     A set is listed in every octave from its own to that of the largest set that could be similar to it.
+    `reach` is how many values it can share with a set that has none of its rarer ones.
     """
     postings = sets.select("doc_id", F.explode("sketch").alias("value"))
     lengths = written(postings.groupBy("value").count().where("count > 1"))
@@ -144,9 +154,10 @@ def _inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
         .agg(rarest_first.alias("shared"))
         .join(sets.select("doc_id", "needed", size), "doc_id")
         .where(listed > 0)
-        .withColumn("value", F.explode(F.slice("shared", 1, listed)))
+        .withColumn("n_shared", F.size("shared"))
+        .select("doc_id", size, "n_shared", F.posexplode(F.slice("shared", 1, listed)).alias("rarer", "value"))
         .withColumn("octave", F.explode(octaves))
-        .select(F.xxhash64("value", "octave").alias("list"), "doc_id")
+        .select(F.xxhash64("value", "octave").alias("list"), "doc_id", F.expr("n_shared - rarer").alias("reach"))
     )
 
 
@@ -157,7 +168,28 @@ def _grouped_by_first_member(lists: DataFrame) -> DataFrame:
     """
     firsts = lists.groupBy("list").agg(F.min("doc_id").alias("group"), F.count("*").alias("length"))
     members = lists.join(written(firsts.where("length > 1").drop("length")), "list")
-    return written(members.select("group", "doc_id").distinct()).withColumn("weight", F.lit(0))
+    return members.select("group", "doc_id").distinct()
+
+
+def _as_one_cluster(members: DataFrame) -> DataFrame:
+    """Link all members to their group's first. Estimates only spare exact work, so none has to be made."""
+    return members.where(F.col("doc_id") != F.col("group")).select("doc_id", F.col("group").alias("root"))
+
+
+def _regrouped(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Groups by the rarest of all shingles, such that any two similar texts share one (Xiao et al., 2008).
+
+    At a similarity of t, the smaller of two sets shares 2t / (1 + t) of its values. A list in which no
+    member can reach that is left out.
+    """
+    whole = partial(_sketch_partition, shingle_words=shingle_words, sketch_size=None)
+    size = F.col("n_shingles")
+    sets = written(texts.mapInArrow(whole, _SKETCHED)).withColumn("needed", F.ceil(size * percent / 100).cast("int"))
+    weights = sets.select("doc_id", size.alias("weight"))
+    lists = _inverted_lists(sets, percent)
+    can_be_smaller = F.col("reach") / F.col("weight") >= 2 * percent / (100 + percent)
+    promising = lookup_side(lists.join(weights, "doc_id").where(can_be_smaller).select("list").distinct())
+    return written(_grouped_by_first_member(lists.join(promising, "list", "left_semi")).join(weights, "doc_id"))
 
 
 def _connect_by_estimate(
