@@ -37,6 +37,14 @@ _QUOTED_SECRET = r"""(?<=["'])[^\s"']{8,}+(?=["'])"""
 _BARE_SECRET = r"(?=[\w+/=.-]{0,64}\d)[\w+/=-]{8}[\w+/=.-]*(?<!\.)"
 _VENDOR_SECRET = r"(?=[a-z_-]{0,64}+[A-Z0-9])[\w-]{16,}+"
 _VENDOR_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-"
+_WEB_TOKEN = r"eyJ[\w-]{8,1024}+\.[\w-]{8,}+\.[\w-]{8,}+"
+_KEY_OPENING = r"-----BEGIN (?:[A-Z]{1,12} )?PRIVATE KEY-----"
+# A key that is cut off before its closing line is known by its full lines.
+_KEY_LINES = r"[A-Za-z0-9+/=\s\\]{64,}+-----END|(?:(?:\s|\\[rn]){1,16}+[A-Za-z0-9+/=]{40,}+){1,256}"
+_PHONE_CUE = r"(?i:t[eé]l(?:[eé](?:phone|fono?))?|phone|mobile?|fax)[.:]{1,2} {0,3}"
+_AMERICAN_PHONE = r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_INTERNATIONAL_PHONE = r"\+[1-9](?:[ .()-]{0,2}\d){7,14}"
+_NATIONAL_PHONE = r"\(?\d(?:[ ./()-]{0,2}\d){6,13}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _ENDS = r"(?![A-Za-z0-9])"
@@ -60,8 +68,11 @@ KINDS = {
         tail=r"\.\p{L}+",
     ),
     "secret": Kind(
-        rf"(?:{_SECRET_CUE})(?:{_QUOTED_SECRET}|{_BARE_SECRET})|(?:{_VENDOR_PREFIX}){_VENDOR_SECRET}",
-        head=rf"(?:{_SECRET_CUE})?(?:(?:{_VENDOR_PREFIX})(?=.{{16}}))?",
+        rf"(?:{_SECRET_CUE})(?:{_QUOTED_SECRET}|{_BARE_SECRET})|(?:{_VENDOR_PREFIX}){_VENDOR_SECRET}|{_WEB_TOKEN}",
+        head=rf"(?:{_SECRET_CUE})?(?:(?:{_VENDOR_PREFIX}|eyJ)(?=.{{16}}))?",
+    ),
+    "private_key": Kind(
+        rf"{_KEY_OPENING}(?=[\s\\rn]{{0,32}}[A-Za-z0-9+/]{{16}})(?:{_KEY_LINES})", head=_KEY_OPENING, tail="-----END"
     ),
     "iban": Kind(r"[A-Z]{2}\d{2} ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){0,5}(?: ?\d{1,3})?" + _ENDS),
     "card": Kind(r"(?<!\d\.)(?:\d{15,16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _ENDS),
@@ -69,8 +80,8 @@ KINDS = {
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}{_ENDS}(?!\.\d)"),
     "ipv6": Kind(rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}){_ENDS}"),
     "phone": Kind(
-        r"(?:(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14})" + _ENDS,
-        head=r"\+\d{1,3}[ .-]|\+\d|1[ .-]",
+        rf"(?:(?:{_PHONE_CUE})?{_AMERICAN_PHONE}|{_PHONE_CUE}{_NATIONAL_PHONE}|{_INTERNATIONAL_PHONE}){_ENDS}",
+        head=rf"(?:{_PHONE_CUE})?(?:\+\d{{1,3}}[ .-]|\+\d|1[ .-])?",
     ),
 }
 

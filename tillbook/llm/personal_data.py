@@ -21,12 +21,13 @@ _MOST_ATTEMPTS = 1024
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Each row's `doc_id`, its `text` with surrogates, `n_entities`, and the `replacements` in text order.
 
-    Replaced are e-mail addresses, secrets, IBANs, card, social security and phone numbers, IP addresses,
-    and names that follow a form of address or a known given name, also where the same text repeats a
-    part of such a name alone. A surrogate has the length, script, separators and capitals of what it
-    replaces, and a name's gender; it is longer only if nearly all values of its shape are taken. Given
-    names are shuffled among themselves. The same key and corpus give the same surrogates, and without
-    the key they can't be traced back. A replacement tells its `kind` and `surrogate`, never the original.
+    Replaced are e-mail addresses, secrets, web tokens, private keys in PEM form, IBANs, card, social
+    security and phone numbers, IP addresses, and names that follow a form of address or a known given
+    name, also where the same text repeats a part of such a name alone. A surrogate has the length,
+    script, separators and capitals of what it replaces (a private key only its lines), and a name's
+    gender; it is longer only if nearly all values of its shape are taken. Given names are shuffled among
+    themselves. The same key and corpus give the same surrogates, and without the key they can't be
+    traced back. A replacement tells its `kind` and `surrogate`, never the original.
 
     A text without personal data, also a null or empty one, is returned as it is. Long texts are
     scanned whole. Of entities that draw the same candidate, the one that sorts first gets it. Repeated
@@ -120,7 +121,7 @@ def _parts(mention: Column) -> Column:
 
     def split(name: str) -> Column:
         kind = _ALL_KINDS[name]
-        pattern = f"^((?:{kind.head})?+)(.+?)((?:{kind.tail})?)$"
+        pattern = f"(?s)^((?:{kind.head})?+)(.+?)((?:{kind.tail})?)$"
         head, body, tail = (F.regexp_extract(mention, pattern, group) for group in (1, 2, 3))
         return F.struct(F.lit(name).alias("kind"), head.alias("head"), body.alias("body"), tail.alias("tail"))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import hmac
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,8 +37,10 @@ _ALPHABETS = (
     (ALPHANUMERIC, "bcdfghjklmnprstvwz"),
 )
 
-# Kinds that aren't replaced character by character.
-_REPLACED_WHOLE = ("ipv4", "given_name")
+_BASE64 = string.ascii_letters + string.digits + "+/"
+
+# Kinds whose surrogate doesn't take over the separators and capitals of each mention.
+_REPLACED_WHOLE = ("ipv4", "given_name", "private_key")
 
 # After so many collisions a shape is taken to be crowded, and values may grow beyond it.
 _ATTEMPTS_IN_SHAPE = 8
@@ -59,6 +62,7 @@ def candidate(kind: Column, real: Column, attempt: Column, key: bytes) -> Column
             _scrambled(F.concat(real, F.repeat(F.right(real, F.lit(2)), growth)), is_hex, seed),
             lambda scrambled: F.when(kind == "given_name", _given_names(key)[real])
             .when(kind == "ipv4", _address(real, seed, growth > 0))
+            .when(kind == "private_key", _key_lines(real, seed))
             .when(kind == "card", _with_luhn_digit(F.concat(F.left(real, F.lit(1)), F.substr(scrambled, F.lit(3)))))
             .when(kind == "iban", _with_iban_digits(F.left(real, F.lit(2)), F.substr(scrambled, F.lit(5))))
             .otherwise(scrambled),
@@ -128,6 +132,16 @@ def _address(real: Column, seed: Column, any_width: Column) -> Column:
     return F.array_join(F.transform(F.split(real, r"\."), octet), ".")
 
 
+def _key_lines(real: Column, seed: Column) -> Column:
+    """Only line breaks and padding are kept. Where its capitals and digits stand would give much of a key away."""
+
+    def replaced(piece: Column, position: Column) -> Column:
+        drawn = F.substr(F.lit(_BASE64), 1 + _draw(seed, position, F.lit(len(_BASE64))), F.lit(1))
+        return F.when(F.contains(F.lit(_BASE64), piece), drawn).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(real, F.lit(r"(?s)\\?."), 0), replaced), "")
+
+
 def _with_luhn_digit(digits: Column) -> Column:
     def weighed(digit: Column, position: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
