@@ -74,6 +74,47 @@ def test_a_unit_moves_to_the_class_that_recounting_finds_best():
         assert recounted[chosen] == pytest.approx(max(recounted.values()))
 
 
+def test_units_judged_together_go_where_each_would_go_alone():
+    random = np.random.default_rng(4)
+    bigrams, grouping = random.poisson(0.2, (60, 60)), random.integers(1, 6, 60)
+    membership, doubled = np.eye(6)[grouping], bigrams.diagonal()
+    others, transitions = bigrams - np.diag(doubled), membership.T @ bigrams @ membership
+    units = grouping, others @ membership, others.T @ membership, doubled
+    assert best_class(transitions, *units).tolist() == [best_class(transitions, *unit) for unit in zip(*units)]
+
+
+def test_every_word_of_a_large_vocabulary_is_placed_by_its_own_contexts(spark):
+    # Made-up words that share one ending, so that only their contexts can tell the two kinds apart.
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(6000)] for kind in "nv")
+    texts = [f"{noun} {verb}" for noun, verb in zip(nouns, verbs)] * 5 + ["rareling"] * 4
+    model = train_class_model(corpus(spark, texts), classes=3)
+    unit_of = dict(rows_of(model.word_counts, "word", "unit"))
+    noun_units, verb_units, (rare_unit,) = (
+        [unit_of[key] for key in hash_all([word.encode() for word in words])] for words in (nouns, verbs, ["rareling"])
+    )
+    assert len({*noun_units, *verb_units}) == 12_000
+    assert rare_unit <= model.units.pools < min(noun_units + verb_units)
+    assert set(model.class_of[noun_units]).isdisjoint(model.class_of[verb_units])
+
+
+def test_joined_words_are_clustered_and_scored_like_broadcast_ones(spark, in_several_partitions):
+    random, words = Random(2), [f"w{number}" for number in range(400)]
+    weights = [1 / (1 + number) for number in range(400)]
+    texts = [" ".join(random.choices(words, weights, k=random.randrange(30))) for _ in range(300)]
+    docs, training = corpus(spark, [*texts, None, "unseen w30 w31"]), corpus(spark, texts)
+    whole, joined = (train_class_model(training, 8, pools=4, sweeps=1, broadcast_words=bound) for bound in (400, 10))
+    assert len(joined.units.frequent) <= 10 < len(whole.units.frequent)
+    for field in ("class_of", "transitions", "class_words"):
+        assert np.array_equal(getattr(joined, field), getattr(whole, field))
+    unit_of, recounted = dict(rows_of(joined.word_counts, "word", "unit")), np.zeros((8, 8))
+    for text in texts:
+        classes = joined.class_of[[0, *(unit_of[key] for key in hash_all(text.encode().split())), 0]]
+        np.add.at(recounted, (classes[:-1], classes[1:]), 1)
+    assert np.array_equal(joined.transitions, recounted)
+    expected = by_id(score_texts(docs, whole))
+    assert by_id(score_texts(docs, joined, 10)) == {key: pytest.approx(row, rel=1e-12) for key, row in expected.items()}
+
+
 def test_a_score_is_the_product_of_transitions_and_emissions(spark, sentences, model):
     counts = Counter(token for text in sentences for token in tokens(text))
     steps = Counter(

@@ -13,32 +13,41 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Words, as_lists, hash_all, positions_in, text_slices
+from tillbook.llm.batches import Words, as_lists, chained, hash_all, positions_in, text_slices
+from tillbook.llm.pair_counts import BUNDLES, bucket_count, bundled, keys_of, sides_of
 from tillbook.llm.word_classes import BORDER, exchange_classes
 from tillbook.sources.workspace import written
 
 _ENDING_BYTES = 3
-_BIGRAMS_AT_ONCE = 1_000_000
+_RANGE_BITS = 12
 
 
 class Units(NamedTuple):
-    """What is clustered: the border, then pools of rare words by ending, then the frequent words' hashes."""
+    """What is clustered: the border, then pools of rare words by ending, then the other words by hash.
+
+    Tasks know the units (`numbers`) of the `frequent` hashes. Any other word stands in its pool until a
+    join finds a unit of its own.
+    """
 
     pools: int
     frequent: np.ndarray
+    numbers: np.ndarray
 
-    def sequence(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """The units of the texts end to end, with a border before, between and after them."""
-        position = positions_in(self.frequent, hashes)
-        units = 1 + np.where(position >= 0, self.pools + position, _pools(words, self.pools))
+    def sequence(self, words: Words, position: np.ndarray) -> np.ndarray:
+        """The units of the texts end to end, with a border before, between and after them.
+
+        `position` tells where each word of the vocabulary stands among the frequent ones, or is -1.
+        """
+        units = 1 + _pools(words, self.pools)
+        units[position >= 0] = self.numbers[position[position >= 0]]
         return np.insert(units[words.codes], words.offsets, BORDER)
 
 
 class ClassModel(NamedTuple):
-    """Every training word's `count`; each unit's class; class bigram counts; distinct words per class."""
+    """Every training word's `count` and `unit`; each unit's class; class bigram counts; distinct words per class."""
 
     word_counts: DataFrame
     units: Units
@@ -50,16 +59,20 @@ class ClassModel(NamedTuple):
 def train_class_model(
     docs: DataFrame,
     classes: int = 64,
-    frequent_words: int = 10_000,
+    *,
     pools: int = 1024,
     min_count: int = 5,
     sweeps: int = 4,
+    broadcast_words: int = 500_000,
 ) -> ClassModel:
     """Count all words and bigrams of all texts, and find word classes by exchange clustering.
 
-    Up to `frequent_words` words seen `min_count` times move between classes one by one. The others have
-    too few bigrams to be placed alone and move in `pools` by their ending, which also places unseen
-    words. Each word keeps its own count. A null text is empty; repeated rows count again.
+    Every word seen `min_count` times moves between classes by itself. The others have too few bigrams
+    to be placed alone and move in `pools` by their ending, which also places unseen words. Each word
+    keeps its own count. A null text is empty; repeated rows count again.
+
+    The units of up to `broadcast_words` commonest words go to every task, and the rest are looked up
+    by a join. The model doesn't depend on where that line is drawn.
     """
     texts = docs.select("text")
 
@@ -68,24 +81,22 @@ def train_class_model(
             yield pa.record_batch({"word": hashes, "pool": _pools(words, pools), "count": np.bincount(words.codes)})
 
     counted = texts.mapInArrow(count_words, "word long, pool long, count long")
-    word_counts = written(counted.groupBy("word", "pool").agg(F.sum("count").alias("count")))
-    is_frequent = F.col("count") >= max(min_count, _least_count(word_counts, frequent_words))
-    units = Units(pools, np.sort(word_counts.where(is_frequent).toArrow()["word"].to_numpy()))
-    unit_count = 1 + pools + len(units.frequent)
-
-    def count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = (units.sequence(words, hashes) for _, words, hashes in _split(batches))
-        for keys in _gathered(sequence[:-1] * unit_count + sequence[1:] for sequence in sequences):
-            keys, counts = np.unique(keys, return_counts=True)
-            first, second = (side.astype(np.int32) for side in np.divmod(keys, unit_count))
-            yield pa.record_batch({"first": first, "second": second, "count": counts})
-
-    bigrams = texts.mapInArrow(count_bigrams, "first int, second int, count long")
-    class_of, transitions = exchange_classes(bigrams, unit_count, classes, sweeps)
-    unit_words = np.concatenate([np.zeros(1 + pools), np.ones(len(units.frequent))])
-    for pool, count in word_counts.where(~is_frequent).groupBy("pool").count().collect():
-        unit_words[1 + pool] = count
-    return ClassModel(word_counts, units, class_of, transitions, np.bincount(class_of, unit_words, classes))
+    counted = written(counted.groupBy("word", "pool").agg(F.sum("count").alias("count")))
+    is_single = F.col("count") >= min_count
+    single, single_count = _numbered(counted.where(is_single), 1 + pools)
+    pooled = counted.where(~is_single).select("word", "count", (1 + F.col("pool")).cast("int").alias("unit"))
+
+    all_fit = single_count <= broadcast_words
+    is_common = F.lit(True) if all_fit else F.col("count") >= _least_count(single, broadcast_words)
+    common = single.where(is_common).select("word", "unit").toArrow().sort_by("word")
+    units = Units(pools, common["word"].to_numpy(), common["unit"].to_numpy())
+    buckets = bucket_count(counted.agg(F.sum("count")).first()[0] or 0)
+    bigrams = _bigrams(texts, units, None if all_fit else single.where(~is_common), buckets)
+    class_of, transitions = exchange_classes(bigrams, buckets, 1 + pools + single_count, classes, sweeps)
+    class_words = np.bincount(class_of[1 + pools :], minlength=classes)
+    for unit, count in pooled.groupBy("unit").count().collect():
+        class_words[class_of[unit]] += count
+    return ClassModel(single.unionByName(pooled), units, class_of, transitions, class_words)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 500_000) -> DataFrame:
@@ -95,54 +106,72 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 500_0
     the `base_score` of an add-one unigram model. Transitions are smoothed towards the classes' shares.
     Emissions are add-one, with a place in each class for an unseen word.
 
-    The counts of up to `broadcast_words` commonest words go to every task. The rest are looked up by
-    a join, in which no word is hot any more. The scores don't depend on where that line is drawn.
+    The counts and units of up to `broadcast_words` commonest words go to every task. The rest are looked
+    up by a join, in which no word is hot any more. The scores don't depend on where that line is drawn.
 
     A null or empty text is the end token alone, and equal texts score alike. Repeated rows and null
     ids are returned as they come, and other columns are ignored. A model of no texts knows no token.
     """
     is_common = F.col("count") >= _least_count(model.word_counts, broadcast_words)
     common = model.word_counts.where(is_common).toArrow().sort_by("word")
-    shared = docs.sparkSession.sparkContext.broadcast((common["word"].to_numpy(), common["count"].to_numpy()))
-    units, class_of, step_scores = model.units, model.class_of, _step_scores(model)
+    pools, class_of, step_scores = model.units.pools, model.class_of, _step_scores(model)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (Units(pools, common["word"].to_numpy(), common["unit"].to_numpy()), common["count"].to_numpy())
+    )
 
-    def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_words, common_counts = shared.value
+    def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units, common_counts = shared.value
         for batch, words, hashes in _split(batches):
-            counts = np.append(common_counts, 0)[positions_in(common_words, hashes)]
-            classes = class_of[units.sequence(words, hashes)]
-            steps, log_counts = step_scores[classes[:-1], classes[1:]], np.log10(counts + 1)[words.codes]
+            position = positions_in(units.frequent, hashes)
+            classes = class_of[units.sequence(words, position)]
+            log_counts = np.log10(np.append(common_counts, 0)[position] + 1)[words.codes]
             spans = list(pairwise(words.offsets.tolist()))
-            rare = [hashes[words.codes[start:end][log_counts[start:end] == 0]] for start, end in spans]
+            places = [np.flatnonzero(log_counts[start:end] == 0) for start, end in spans]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_words": np.diff(words.offsets),
-                    "steps": [steps[start + row : end + row + 1].sum() for row, (start, end) in enumerate(spans)],
+                    "classes": [classes[start + n : end + n + 2].tobytes() for n, (start, end) in enumerate(spans)],
                     "log_counts": [log_counts[start:end].sum() for start, end in spans],
-                    "rare": as_lists(rare),
+                    "rare": as_lists([hashes[words.codes[start + at]] for (start, _), at in zip(spans, places)]),
+                    "place": as_lists(places),
                 }
             )
 
+    def sum_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.zeros(len(batch))
+            for row, (packed, found) in enumerate(zip(batch["classes"], batch["found"])):
+                classes = np.frombuffer(packed.as_py(), class_of.dtype).copy()
+                if found.is_valid:
+                    places, units = (field.to_numpy() for field in found.values.flatten())
+                    classes[1 + places] = class_of[units]
+                steps[row] = step_scores[classes[:-1], classes[1:]].sum()
+            yield batch.drop_columns(["classes", "found"]).append_column("steps", pa.array(steps))
+
+    columns = "doc_id long, n_words long, classes binary, log_counts double, rare array<long>, place array<long>"
     partly = written(
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(score_partition, "doc_id long, n_words long, steps double, log_counts double, rare array<long>")
+        .mapInArrow(read_partition, columns)
         .withColumn("row", F.monotonically_increasing_id())
     )
     # Decimals add up to the same sum in any order.
     rare_log_counts = F.sum(F.log10(F.col("count") + 1).cast("decimal(18,14)")).cast("double")
+    own_units = F.collect_list(F.when(F.col("unit") > pools, F.struct("place", "unit")))
     looked_up = (
-        partly.select("row", F.explode("rare").alias("word"))
+        partly.select("row", F.inline(F.arrays_zip("rare", "place")).alias("word", "place"))
         .join(model.word_counts.where(~is_common), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), rare_log_counts.alias("rare_log_counts"))
+        .agg(F.count("*").alias("rare_known"), rare_log_counts.alias("rare_log_counts"), own_units.alias("found"))
     )
+    joined = partly.drop("place").withColumn("rare", F.size("rare")).join(looked_up, "row", "left")
+    summed = joined.mapInArrow(sum_steps, joined.drop("classes", "found").withColumn("steps", F.lit(0.0)).schema)
 
     tokens, ends = int(model.transitions.sum()), int(model.transitions[BORDER].sum())
     distinct = int(model.class_words.sum()) + (ends > 0)
     n_tokens, log_counts = F.col("n_words") + 1, F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
     score = F.col("steps") + log_counts
-    return partly.withColumn("rare", F.size("rare")).join(looked_up, "row", "left").select(
+    return summed.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("n_words") - F.col("rare") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
@@ -153,6 +182,60 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 500_0
     )
 
 
+def _numbered(word_counts: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """The words with a `unit` that counts up from `first` in the order of their hashes, and how many they are."""
+    ranged = word_counts.withColumn("range", F.shiftright("word", 64 - _RANGE_BITS))
+    ranges = ranged.groupBy("range").count().toArrow().sort_by("range")
+    sizes = ranges["count"].to_numpy()
+    starts = pa.table({"range": ranges["range"].to_numpy(), "start": first + np.cumsum(sizes) - sizes})
+    unit = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy("word")) - 1
+    started = ranged.join(F.broadcast(word_counts.sparkSession.createDataFrame(starts)), "range")
+    return written(started.select("word", "count", unit.cast("int").alias("unit"))), int(sizes.sum())
+
+
+def _bigrams(texts: DataFrame, units: Units, further: DataFrame | None, buckets: int) -> DataFrame:
+    """Bundled counts of all pairs of units. `further` has the words with a unit of their own that `units` lacks."""
+    shared, has_further = texts.sparkSession.sparkContext.broadcast(units), further is not None
+
+    def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each token's unit, whether a join may still change that, and its hash."""
+        for _, words, hashes in _split(batches):
+            position = positions_in(shared.value.frequent, hashes)
+            is_open = np.insert(((position < 0) & has_further)[words.codes], words.offsets, False)
+            yield shared.value.sequence(words, position), is_open, np.insert(hashes[words.codes], words.offsets, 0)
+
+    def count(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        return bundled(((keys, np.ones_like(keys)) for keys in pairs), lambda keys: chained(*sides_of(keys)) % buckets)
+
+    def count_settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count(
+            keys_of(sequence[:-1], sequence[1:])[~(is_open[:-1] | is_open[1:])]
+            for sequence, is_open, _ in sequences(batches)
+        )
+
+    def count_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count(keys_of(batch["first"].to_numpy(), batch["second"].to_numpy()) for batch in batches)
+
+    def list_open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequence, is_open, hashes in sequences(batches):
+            first, columns = np.flatnonzero(is_open[:-1] | is_open[1:]), {}
+            for side, at in (("first", first), ("second", first + 1)):
+                columns[side] = sequence[at].astype(np.int32)
+                columns[f"{side}_word"] = pa.array(hashes[at], mask=~is_open[at])
+            yield pa.record_batch(columns)
+
+    settled = texts.mapInArrow(count_settled, BUNDLES)
+    if not has_further:
+        return settled
+    others = texts.mapInArrow(list_open, "first int, first_word long, second int, second_word long")
+    for side in ("first", "second"):
+        # A pair whose word on this side is settled goes by its other word, so that no task gets all such pairs.
+        keyed = others.withColumn("word", F.coalesce(f"{side}_word", "first_word", "second_word"))
+        unit = F.coalesce(F.when(F.col(f"{side}_word").isNotNull(), F.col("unit")), side)
+        others = keyed.join(further.select("word", "unit"), "word", "left").withColumn(side, unit).drop("word", "unit")
+    return settled.unionByName(others.select("first", "second").mapInArrow(count_joined, BUNDLES))
+
+
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
     for batch in text_slices(batches):
         words = Words(pc.ascii_lower(batch["text"]))
@@ -163,17 +246,6 @@ def _pools(words: Words, pools: int) -> np.ndarray:
     return hash_all([word[-_ENDING_BYTES:] for word in words.vocabulary]) % pools
 
 
-def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    pending: list[np.ndarray] = []
-    for array in arrays:
-        pending.append(array)
-        if sum(map(len, pending)) >= _BIGRAMS_AT_ONCE:
-            yield np.concatenate(pending)
-            pending = []
-    if pending:
-        yield np.concatenate(pending)
-
-
 def _least_count(word_counts: DataFrame, words: int) -> int:
     """The least count that no more than so many words reach.
 

@@ -1,40 +1,48 @@
 """Exchange clustering (Kneser and Ney, 1993), spread over tasks as by Uszkoreit and Brants (2008).
 
-A unit is a word or a pool of rare words, stored in one row with all its bigram counts. In a turn, tasks
-move some of their units to the class that raises the likelihood most, judged by the class bigram counts
-of the turn before. Those counts are then taken anew.
+A unit is a word or a pool of rare words. Units are stored in blocks, each with all its bigram counts. In a
+turn, tasks move some of their units to the class that raises the likelihood most, judged by the class
+bigram counts of the turn before. Those counts are then taken anew.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillbook.llm.batches import as_lists
+from tillbook.llm.pair_counts import BUNDLES, Pairs, bundled, keys_of, map_buckets, sides_of
 from tillbook.sources.workspace import written
 
 # The unit, and the class, of the border between texts. It has its class to itself.
 BORDER = 0
 
+_BLOCK_UNITS = 1024
 
-def exchange_classes(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """From rows of `first`, `second` and `count`: each unit's class, and how often each class follows each.
+
+def exchange_classes(
+    bigrams: DataFrame, buckets: int, units: int, classes: int, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From bundles of bigram counts in so many `buckets`: each unit's class, and how often each class follows each.
 
     A sweep moves a random half of the units and then the other, since moves that are all made on the
     same counts can undo each other. The likeliest grouping seen is returned. It doesn't depend on how
-    the rows are partitioned.
+    the rows are partitioned. Every task is sent all units' classes, a byte each for up to 256 classes.
     """
-    neighbours = _neighbours(bigrams)
-    class_of = np.concatenate([[BORDER], 1 + np.arange(units - 1) % (classes - 1)])
+    neighbours = _neighbours(bigrams, buckets)
+    in_turn = np.arange(1, classes, dtype=np.min_scalar_type(classes - 1))
+    class_of = np.insert(np.resize(in_turn, units - 1), 0, BORDER)
     transitions = _transitions(neighbours, class_of, classes)
     best = class_of, transitions
-    halves = np.random.default_rng(0).random((sweeps, units)) < 0.5
+    random = np.random.default_rng(0)
+    halves = (random.random(units) < 0.5 for _ in range(sweeps))
     for movable in (turn for half in halves for turn in (half, ~half)):
-        move = partial(_move_units, class_of=class_of, transitions=transitions, movable=movable)
-        moves = neighbours.mapInArrow(move, "unit long, new_class long").toArrow()
+        move = partial(_move_units, class_of=class_of, transitions=transitions, movable_bits=np.packbits(movable))
+        moves = neighbours.mapInArrow(move, "unit int, new_class short").toArrow()
         class_of = class_of.copy()
         class_of[moves["unit"].to_numpy()] = moves["new_class"].to_numpy()
         transitions = _transitions(neighbours, class_of, classes)
@@ -48,24 +56,48 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum())
 
 
-def best_class(transitions: np.ndarray, present: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
-    """Where a unit belongs, given the classes of the other units around it and how often it follows itself."""
-    without = transitions.astype(float)
-    without[present] -= after
-    without[:, present] -= before
-    without[present, present] -= doubled
-    own = without.diagonal()
+def best_class(
+    transitions: np.ndarray, present: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """Where a unit belongs, given the classes of the other units around it and how often it follows itself.
+
+    Several units can be given at once, a row for each. Each is judged as if the others stayed.
+    """
+    shape = np.shape(present)
+    (present, doubled), (after, before) = np.atleast_1d(present, doubled), np.atleast_2d(after, before)
+    here, count = (np.arange(len(present)), present), after.sum(axis=1) + doubled
+    transitions = transitions.astype(float)
+    own, sizes = (np.tile(row, (len(present), 1)) for row in (transitions.diagonal(), transitions.sum(axis=1)))
+    own[here] -= after[here] + before[here] + doubled
+    sizes[here] -= count
     gain = (
-        _growth(without[:, after > 0], after[after > 0]).sum(axis=1)
-        + _growth(without.T[:, before > 0], before[before > 0]).sum(axis=1)
-        + (_growth(own, after + before + doubled) - _growth(own, after) - _growth(own, before))
+        _row_growth(transitions, present, after, before, own[here])
+        + _row_growth(transitions.T, present, before, after, own[here])
+        + (_growth(own + after, before + doubled[:, None]) - _growth(own, before))
+        - 2 * _growth(sizes, count[:, None])
     )
-    count = after.sum() + doubled
-    sizes = transitions.sum(axis=1).astype(float)
-    sizes[present] -= count
-    gain -= 2 * _growth(sizes, count)
-    gain[BORDER] = -np.inf
-    return int(gain.argmax())
+    gain[:, BORDER] = -np.inf
+    return gain.argmax(axis=1).reshape(shape)[()]
+
+
+def _row_growth(
+    transitions: np.ndarray, present: np.ndarray, after: np.ndarray, before: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """What each class's row gains from each unit, once the unit has left its present class's row and column."""
+    here, classes = (np.arange(len(present)), present), len(transitions)
+    others = after.copy()
+    others[here] = 0
+    # Outside that row and column a gain depends only on a class and a count, which many units have in common.
+    unit, following = np.nonzero(others)
+    cases, case_of = np.unique(others[unit, following].astype(np.int64) * classes + following, return_inverse=True)
+    case_gains = _growth(transitions[:, cases % classes], cases // classes)
+    starts = np.flatnonzero(np.diff(unit, prepend=-1))
+    gain = np.zeros(after.shape)
+    gain[unit[starts]] = np.transpose([np.add.reduceat(row[case_of], starts) for row in case_gains])
+    gain[here] = _growth(transitions[present] - others, others).sum(axis=1)
+    column = transitions.T[present] - before
+    column[here] = own
+    return gain + _growth(column, after[here][:, None])
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -76,52 +108,57 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + added) - _n_log_n(counts)
 
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """A row per unit. A neighbour is twice another unit's number, plus one if that comes first.
+def _neighbours(bigrams: DataFrame, buckets: int) -> DataFrame:
+    """A row per block of units. A neighbour is twice another unit's number, plus one if that comes first.
 
     Bigrams are summed before they are gathered, so the commonest word has two entries per unit at most.
     """
-    first, second = F.col("first"), F.col("second")
-    ends = F.array(
-        F.struct(first.alias("unit"), (2 * second).alias("neighbour")),
-        F.struct(second.alias("unit"), (2 * first + 1).alias("neighbour")),
-    )
-    return written(
-        bigrams.groupBy(first, second)
-        .agg(F.sum("count").alias("count"))
-        .select(F.inline(ends), "count")
-        .repartition("unit")
-        .groupBy("unit")
-        .agg(F.collect_list(F.struct("neighbour", "count")).alias("around"))
-        .select("unit", "around.neighbour", "around.count")
-        .mapInArrow(_compress, "unit int, around binary")
-    )
 
+    def from_both_ends(totals: Iterable[Pairs]) -> Iterator[Pairs]:
+        for keys, counts in totals:
+            first, second = sides_of(keys)
+            yield keys_of(first, 2 * second), counts
+            yield keys_of(second, 2 * first + 1), counts
+
+    def by_unit(totals: Iterable[Pairs]) -> Iterator[pa.RecordBatch]:
+        return bundled(from_both_ends(totals), lambda keys: sides_of(keys)[0] % buckets)
+
+    ends = map_buckets(bigrams, by_unit, BUNDLES)
+    return written(map_buckets(ends, _compress, "units array<int>, sizes array<long>, around binary"))
 
-def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows stay compressed until their turn comes, so a task never holds more than one in full."""
-    for batch in batches:
-        lists = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("neighbour", "count")))
-        packed = [zstandard.compress(np.concatenate(pair, dtype=np.int64)) for pair in lists]
-        yield pa.record_batch({"unit": batch["unit"], "around": pa.array(packed, pa.binary())})
 
+def _compress(totals: Iterable[Pairs]) -> Iterator[pa.RecordBatch]:
+    """Blocks stay compressed until their turn comes, so a task never holds more than one in full."""
+    for keys, counts in totals:
+        unit, neighbour = sides_of(keys)
+        cuts = np.flatnonzero(np.diff(unit, prepend=-1))[::_BLOCK_UNITS]
+        for start, end in pairwise([*cuts, len(unit)]):
+            units, sizes = np.unique(unit[start:end].astype(np.int32), return_counts=True)
+            packed = zstandard.compress(np.concatenate([neighbour[start:end], counts[start:end]]), 1)
+            yield pa.record_batch({"units": as_lists([units]), "sizes": as_lists([sizes]), "around": [packed]})
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block's units, how many neighbours each has, and those neighbours and their counts end to end."""
     for batch in batches:
-        for unit, packed in zip(batch["unit"].to_pylist(), batch["around"]):
-            yield unit, *np.frombuffer(zstandard.decompress(packed.as_py()), np.int64).reshape(2, -1)
+        for units, sizes, packed in zip(batch["units"], batch["sizes"], batch["around"]):
+            around, counts = np.frombuffer(zstandard.decompress(packed.as_py()), np.int64).reshape(2, -1)
+            yield units.values.to_numpy(), sizes.values.to_numpy(), around, counts
 
 
-def _by_class(neighbours: np.ndarray, counts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """The counts by class of what follows a unit, and of what precedes it."""
-    return np.bincount(2 * class_of[neighbours >> 1] + (neighbours & 1), counts, 2 * classes).reshape(classes, 2).T
+def _by_class(
+    row_of: np.ndarray, rows: int, neighbours: np.ndarray, counts: np.ndarray, class_of: np.ndarray, classes: int
+) -> np.ndarray:
+    """For each row, the counts by class of what follows it, and of what precedes it."""
+    cells = ((neighbours & 1) * rows + row_of) * classes + class_of[neighbours >> 1]
+    return np.bincount(cells, counts, 2 * rows * classes).reshape(2, rows, classes)
 
 
 def _transitions(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = np.zeros((classes, classes))
-        for unit, around, counts in _rows(batches):
-            counted[class_of[unit]] += _by_class(around, counts, class_of, classes)[0]
+        for units, sizes, around, counts in _blocks(batches):
+            counted += _by_class(class_of[units].repeat(sizes), classes, around, counts, class_of, classes)[0]
         yield pa.record_batch({"cell": np.flatnonzero(counted), "count": counted[counted > 0].astype(np.int64)})
 
     cells = neighbours.mapInArrow(count_partition, "cell long, count long").toArrow()
@@ -129,14 +166,15 @@ def _transitions(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> n
 
 
 def _move_units(
-    batches: Iterable[pa.RecordBatch], class_of: np.ndarray, transitions: np.ndarray, movable: np.ndarray
+    batches: Iterable[pa.RecordBatch], class_of: np.ndarray, transitions: np.ndarray, movable_bits: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    moves = {}
-    for unit, around, counts in _rows(batches):
-        if movable[unit] and unit != BORDER:
-            is_other = around >> 1 != unit
-            after, before = _by_class(around[is_other], counts[is_other], class_of, len(transitions))
-            moves[unit] = best_class(transitions, class_of[unit], after, before, counts[~is_other].sum() / 2)
-    yield pa.record_batch(
-        [pa.array(column, pa.int64()) for column in (list(moves), list(moves.values()))], ["unit", "new_class"]
-    )
+    movable = np.unpackbits(movable_bits).view(bool)
+    movable[BORDER] = False
+    for units, sizes, around, counts in _blocks(batches):
+        row_of, chosen = np.arange(len(units)).repeat(sizes), movable[units]
+        is_self = around >> 1 == units.repeat(sizes)
+        doubled = np.bincount(row_of[is_self], counts[is_self], len(units))[chosen] / 2
+        after, before = _by_class(row_of, len(units), around, counts * ~is_self, class_of, len(transitions))[:, chosen]
+        present = class_of[units[chosen]]
+        best = best_class(transitions, present, after, before, doubled).astype(np.int16)
+        yield pa.record_batch({"unit": units[chosen], "new_class": best}).filter(best != present)
