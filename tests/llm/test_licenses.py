@@ -42,6 +42,20 @@ def test_wording_that_grants_something_else_is_not_confirmed(spark):
     assert [row["licenses"] for row in scanned(spark, *texts)] == [[]] * len(texts)
 
 
+def test_an_unlisted_version_hides_no_notice_beside_it(spark):
+    unlisted = "Photo: Creative Commons Attribution-NonCommercial-ShareAlike 2.0."
+    texts = [f"{unlisted} Text: {template.wording}." for template in TEMPLATES]
+    texts += [f"Text: {template.wording}. {unlisted}" for template in TEMPLATES]
+    found = [row["licenses"] for row in scanned(spark, unlisted, *texts)]
+    assert found == [[]] + [[template.license] for template in TEMPLATES] * 2
+
+
+def test_a_negated_notice_hides_no_later_one_of_the_same_licence(spark):
+    text = "Icons are not under the MIT License. The code is released under the MIT License."
+    ((statement,),) = (row["statements"] for row in scanned(spark, text))
+    assert (statement["license"], statement["start"]) == ("MIT", text.rindex("under"))
+
+
 def test_all_statements_of_a_long_text_are_found(spark):
     notices = ["Released under the MIT Licence.", "All rights reserved.", "Licensed under CC BY-SA 4.0."]
     text = " ".join(f"{prose(number, number % 9)} {notices[number % 3]}" for number in range(300))

@@ -1,13 +1,13 @@
 """Finding licence statements by conditional compression.
 
 A block of text compresses much better with a template as its zstandard dictionary if it repeats that
-template. The bytes saved rank the templates; a word-by-word comparison then confirms the leaders,
+template. Every template that saves bytes is then confirmed or refused by a word-by-word comparison,
 since a single "not" or another version number hardly changes a compressed size.
 """
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -21,7 +21,6 @@ from tillbook.llm.batches import text_slices
 from tillbook.llm.license_templates import CUES, NEGATIONS, QUALIFIERS, TEMPLATES, Template
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_LEADERS = 6
 _WORDS_BEFORE = 3
 _REMEMBERED_BLOCKS = 4096
 
@@ -111,7 +110,6 @@ class _Scanner:
         self._wordings = [tuple(map(_plain, _WORD.findall(template.wording))) for template in templates]
         self._alone = _compressor(None)
         self._given = [_compressor(f" {' '.join(wording)} ".encode()) for wording in self._wordings]
-        self._best_savings = [max(self._savings(wording)[n], 1) for n, wording in enumerate(self._wordings)]
         self._longest = max(map(len, self._wordings))
         # Twice the longest stretch without a cue leaves room for comment marks and indentation.
         self._reach = 2 * max(len(stretch) for template in templates for stretch in cue.split(template.wording)) + 32
@@ -148,11 +146,9 @@ class _Scanner:
 
     def _confirmed(self, block: tuple[str, ...]) -> list[_Statement]:
         """The block's statements with spans in words: the best one, and those before and after it."""
-        saved = self._savings(block)
-        # A saving counts in proportion to how much of its template's best saving it is.
-        merit = [gain * abs(gain) / best for gain, best in zip(saved, self._best_savings)]
-        leaders = sorted((n for n, gain in enumerate(saved) if gain > 0), key=lambda n: -merit[n])[:_LEADERS]
-        confirmed = [found for n in sorted(leaders) if (found := self._compared(n, block, saved[n]))]
+        saved, present = self._savings(block), frozenset(block)
+        candidates = (n for n, gain in enumerate(saved) if gain > 0 and self._may_agree(n, present))
+        confirmed = [found for n in candidates if (found := self._searched(n, block, saved[n]))]
         if not confirmed:
             return []
         best = max(confirmed, key=lambda found: found.end - found.start - 2 * len(found.added) - len(found.missing))
@@ -162,9 +158,28 @@ class _Scanner:
         )
         return [*self._in_block(block[: best.start]), best, *later]
 
-    def _compared(self, template: int, block: tuple[str, ...], saved: int) -> _Statement | None:
+    def _may_agree(self, template: int, present: frozenset[str]) -> bool:
+        """A similarity can't exceed the share of the template's words that occur in the block at all."""
+        wording = self._wordings[template]
+        return sum(word in present for word in wording) / len(wording) >= self._min_similarity
+
+    def _searched(self, template: int, block: tuple[str, ...], saved: int) -> _Statement | None:
+        """Compare around the longest run of shared words. If that is refused, go on before and after the run."""
+        matcher = SequenceMatcher(None, self._wordings[template], block, autojunk=False)
+        stretches = [(0, len(block))]
+        while stretches:
+            low, high = stretches.pop()
+            core = matcher.find_longest_match(blo=low, bhi=high)
+            if not core.size:
+                continue
+            if found := self._compared(template, block, saved, core):
+                return found
+            sides = (core.b + core.size, high), (low, core.b)
+            stretches += [side for side in sides if self._may_agree(template, frozenset(block[slice(*side)]))]
+        return None
+
+    def _compared(self, template: int, block: tuple[str, ...], saved: int, core: Match) -> _Statement | None:
         wording = self._wordings[template]
-        core = SequenceMatcher(None, wording, block, autojunk=False).find_longest_match()
         slack = round(len(wording) * (1 - self._min_similarity))
         offset = max(core.b - core.a - slack, 0)
         nearby = block[offset : core.b - core.a + len(wording) + slack]
