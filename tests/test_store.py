@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tillbook.operators.skew import last_per_key
-from tillbook.sources import store
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.store import StoredTable
 from tillbook.sources.workspace import materialized, shared_folder, trial_location
@@ -70,14 +69,14 @@ def test_a_table_that_was_never_published_says_so(spark, location):
         StoredTable(spark, location).read()
 
 
-def test_appends_are_taken_once_and_gathered_into_few_folders(spark, location, rows, monkeypatch):
-    monkeypatch.setattr(store, "GATHERED_APPENDS", 2)
+def test_appends_are_taken_once_and_never_written_again(spark, location, rows):
     stored, folders = StoredTable(spark, location, "booked"), []
-    for batch_id in [0, 1, 1, 2, 3, 4, 5, 6]:
+    for batch_id in [0, 1, 1, 2, 3, 4, 5, 6, 7]:
         stored.append(rows(("202501", batch_id), (f"2024{batch_id + 1:02d}", -1)), batch_id)
         folders.append(len(stored.paths(["202501"])))
-    assert folders == [1, 1, 1, 2, 1, 2, 2, 3]
-    assert [value for _, value in rows_of(stored.read())] == [-1] * 7 + list(range(7))
+    assert folders == [1, 2, 2, 3, 4, 5, 6, 7, 8]
+    assert stored.superseded_paths() == []
+    assert [value for _, value in rows_of(stored.read())] == [-1] * 8 + list(range(8))
 
 
 def test_a_name_follows_every_release_whoever_publishes_it(spark, table, rows):

@@ -3,6 +3,7 @@
 The broken texts are made up and corrupted on purpose.
 """
 
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from tillbook.plans.catalog import QUERIES
 from tillbook.plans.defaults import CLOSED_THROUGH
 from tillbook.plans.feed import ingest_document_files
 from tillbook.sources import keyed
+from tillbook.sources.store import StoredTable
 from tillbook.sources.tables import read_documents, read_rates, table_path
 from tillbook.streaming.consumer import feed_stream
 from tillbook.streaming.ingest import DocumentIngest
@@ -120,12 +122,16 @@ def test_a_job_may_start_before_the_first_file(spark, location, inbox):
     assert rows_of(MonthlyTotals(spark, location).catch_up(feed_stream(spark, str(inbox))), "gross") == [(100,)]
 
 
-def test_document_files_are_taken_once(spark, location, inbox, stopped_after):
+@pytest.mark.parametrize("unwritten", [["checkpoint/commits"], ["checkpoint/commits", "tables/_spark_metadata"]])
+def test_document_files_are_taken_once(spark, location, inbox, unwritten):
     refunded = as_text(order(id=7, refunds=[refund(1, "2025-10-01T10:00:00", payment(1, "30")), refund(2, None)]))
     undated = as_text(order(None, refunds=[refund(1, None)]))
     (inbox / "monday.jsonl").write_text(f"{refunded}\n \n{refunded} x\r\n")
-    with stopped_after(2):
-        ingest_document_files(spark, str(inbox), location=location)
+    ingest_document_files(spark, str(inbox), location=location)
+    # What a stop leaves behind just after the sink's commit, or just before it.
+    for log in unwritten:
+        for name in ("0", ".0.crc"):
+            Path(location, log, name).unlink()
     (inbox / "tuesday").mkdir()
     (inbox / "tuesday" / "late.jsonl").write_text(undated)
 
@@ -139,6 +145,16 @@ def test_document_files_are_taken_once(spark, location, inbox, stopped_after):
     assert texts == [("no_time", undated), ("unusable", f"{refunded} x")]
 
 
+def test_ingest_may_start_before_the_first_file(spark, location, inbox):
+    assert ingest_document_files(spark, str(inbox), location=location).isEmpty()
+
+
+def test_ingest_refuses_a_location_whose_rows_it_would_not_show(spark, location):
+    StoredTable(spark, f"{location}/quarantine").replace(spark.range(1))
+    with pytest.raises(ValueError, match="published tables"):
+        DocumentIngest(spark, location)
+
+
 def test_a_byte_order_mark_is_dropped_wherever_its_line_stands(spark, location, inbox):
     (inbox / "marked.jsonl").write_text(f"\ufeff{as_text(order())}\n" * 2, encoding="utf-8")
     assert rows_of(ingest_document_files(spark, str(inbox), location=location)) == [("loaded", "202509", 2, 0, 0)]

@@ -10,7 +10,7 @@ still be read for an audit. A table has one writer at a time.
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 PART_FOLDER = "part"
 NO_PART = "none"
 
-# How many appends of one size gather before they are written again as one.
-GATHERED_APPENDS = 8
-
 
 @dataclass(frozen=True)
 class Release:
@@ -39,10 +36,6 @@ class Release:
     batch_id: int | None = None
     name: str | None = None
 
-    def only(self, keep: Callable[[str], bool]) -> "Release":
-        """The same state with only the folders that pass a test."""
-        return replace(self, folders={part: list(filter(keep, folders)) for part, folders in self.folders.items()})
-
 
 class StoredTable:
     """A Parquet table. With `part`, such as a month column, it can be read and replaced part by part.
@@ -114,20 +107,11 @@ class StoredTable:
             self.publish(self.draft(rows), parts, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to the table.
-
-        Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. A stream thus
-        leaves few folders behind however long it runs, and no row is written more than a few times.
-        """
+        """Add rows to the table in new folders, leaving those that are there as they are."""
         if self.holds_batch(batch_id):
             return
-        present = self._release_beside(rows.schema)
-        first = _first_gathered(self.release_number() + 1)
-        gathered = present.only(lambda folder: _written_for(folder) >= first)
-        if self.paths(release=gathered):
-            rows = self.read(release=gathered).unionByName(rows)
+        kept = self._release_beside(rows.schema).folders
         draft = self.draft(rows)
-        kept = present.only(lambda folder: _written_for(folder) < first).folders
         grown = {part: kept.get(part, []) + folders for part, folders in draft.folders.items()}
         self._record(Release(draft.schema, kept | grown, batch_id))
 
@@ -205,11 +189,3 @@ def _release_file(number: int) -> str:
 def _written_for(folder: str) -> int:
     """The number of the release that a folder was written for."""
     return int(folder.removeprefix("data/").partition("-")[0])
-
-
-def _first_gathered(number: int) -> int:
-    """The earliest release whose folders the append for this one takes in; itself if there is none."""
-    span = 1
-    while number % (span * GATHERED_APPENDS) == 0:
-        span *= GATHERED_APPENDS
-    return number - span + 1

@@ -1,54 +1,67 @@
 """Files of order documents, one per line, read into typed tables."""
 
+from collections.abc import Callable, Iterable
+from functools import cached_property
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillbook.operators.report import REPORT_FIELDS
 from tillbook.sources.documents import typed_orders
-from tillbook.sources.store import StoredTable
-from tillbook.sources.workspace import cached
-from tillbook.streaming.consumer import Consumer
+from tillbook.sources.files import Folder
+from tillbook.sources.store import NO_PART, PART_FOLDER
+
+
+class IngestedTable(NamedTuple):
+    """One of the tables in a sink. It has its own folder, and its rows are the column of its name."""
 
+    name: str
+    read_sink: Callable[[], DataFrame]
 
-class DocumentIngest(Consumer):
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The committed rows of the table, or of some of its months."""
+        rows = self.read_sink().where(F.col("table") == self.name)
+        return (rows if parts is None else rows.where(F.col(PART_FOLDER).isin(list(parts)))).select(f"{self.name}.*")
+
+
+class DocumentIngest:
     """Reads a `line_stream` into `orders` by order month and `refunds` by refund month.
 
     Lines that are `unusable` or have `no_time` go to `quarantine` with their text. Blank lines are
-    skipped. The checkpoint remembers every file, so none is taken twice.
+    skipped. The checkpoint remembers every file, so none is taken twice. The three tables share one of
+    Spark's Parquet sinks, so a file is read once and a batch appears in all of them or in none.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.quarantine = StoredTable(spark, f"{location}/quarantine")
-        self.refunds = StoredTable(spark, f"{location}/refunds", "refund_month")
-        self.orders = StoredTable(spark, f"{location}/orders", "order_month")
-
-    @property
-    def last_written(self) -> StoredTable:
-        return self.orders
+        if Folder(spark, location).has("quarantine/releases"):
+            raise ValueError(f"{location} holds published tables, which a stream sink can't continue; use a new one")
+        self.spark = spark
+        self.location = location
+        self.quarantine = IngestedTable("quarantine", self._read_sink)
+        self.refunds = IngestedTable("refunds", self._read_sink)
+        self.orders = IngestedTable("orders", self._read_sink)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each line's typed fields and its `status`."""
         lines = stream.where(F.col("raw_json").rlike(r"[^ \t]"))
         typed = typed_orders(lines, "usable", "document_id", "shipping_zip", "postcode_number", *REPORT_FIELDS)
         undated = F.col("order_at").isNull()
         status = F.when(~F.col("usable"), "unusable").when(undated, "no_time").otherwise("loaded")
         return typed.withColumns({"status": status, "raw_json": F.when(undated, F.col("raw_json"))}).drop("usable")
 
-    def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        with cached(batch):
-            undated_refunds = F.filter("refunds", lambda refund: refund["refund_at"].isNull())
-            rejected = batch.where(F.col("status") != "loaded").select(
-                "status",
-                "source_file",
-                "raw_json",
-                F.size("refunds").alias("refunds"),
-                F.size(undated_refunds).alias("undated_refunds"),
-            )
-            loaded = batch.where(F.col("status") == "loaded").drop("status", "raw_json")
-            refunds = loaded.select("document_id", "order_month", "payment_currency", F.inline("refunds"))
-            self.quarantine.append(rejected.hint("rebalance"), batch_id)
-            self.refunds.append(refunds, batch_id)
-            self.orders.append(loaded.drop("refunds"), batch_id)
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the stream with a batch `every` so often, like `1 minute`; else only until caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = _filed(self.prepare(stream)).writeStream.trigger(**trigger).partitionBy("table", PART_FOLDER)
+        return writer.start(f"{self.location}/tables", "parquet", checkpointLocation=f"{self.location}/checkpoint")
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Store all that has arrived since the last run, and return the counts."""
+        self.start(stream).awaitTermination()
+        return self.read()
 
     def read(self) -> DataFrame:
         """How many documents, refunds and undated refunds are stored, per status and order month."""
@@ -60,3 +73,32 @@ class DocumentIngest(Consumer):
         stored = orders.unionByName(refunds, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
         counts = (F.sum(name).alias(name) for name in ("documents", "refunds", "undated_refunds"))
         return stored.fillna(0).groupBy("status", "order_month").agg(*counts)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return _filed(self.prepare(self.spark.createDataFrame([], "raw_json string, source_file string"))).schema
+
+    def _read_sink(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.location}/tables")
+
+
+def _filed(documents: DataFrame) -> DataFrame:
+    """A row for each document and for each refund of a loaded one, with its table and its month."""
+    loaded, table = F.col("status") == "loaded", F.col("table")
+    # Entry 0 stands for the document itself.
+    entries = F.concat(F.array(F.lit(None)), F.coalesce(F.when(loaded, F.col("refunds")), F.array()))
+    rows = documents.select("*", F.posexplode(entries).alias("entry", "refund")).withColumn(
+        "table", F.when(~loaded, "quarantine").when(F.col("entry") > 0, "refunds").otherwise("orders")
+    )
+    undated = F.size(F.filter("refunds", lambda refund: refund["refund_at"].isNull())).alias("undated_refunds")
+    columns = {
+        "quarantine": ["status", "source_file", "raw_json", F.size("refunds").alias("refunds"), undated],
+        "refunds": ["document_id", "order_month", "payment_currency", "refund.*"],
+        "orders": [name for name in documents.columns if name not in ("status", "raw_json", "refunds")],
+    }
+    month = F.when(table == "orders", F.col("order_month")).otherwise(F.col("refund.refund_month"))
+    return rows.select(
+        *(F.when(table == name, F.struct(*fields)).alias(name) for name, fields in columns.items()),
+        table,
+        F.coalesce(month, F.lit(NO_PART)).alias(PART_FOLDER),
+    )
