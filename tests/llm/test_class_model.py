@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same, rows_of
-from tests.llm.corpora import by_id, corpus, odd_corpus, odd_rows, sample_rows
+from tests.llm.corpora import by_id, corpus, forbid_broadcasts, odd_corpus, odd_rows, sample_rows
+from tests.test_document_jobs import shuffled_bytes
 from tillbook.llm.batches import hash_all
 from tillbook.llm.class_model import score_texts, train_class_model
 from tillbook.llm.queries import class_model_scores
@@ -115,6 +116,28 @@ def test_joined_words_are_clustered_and_scored_like_broadcast_ones(spark, in_sev
     assert by_id(score_texts(docs, joined, 10)) == {key: pytest.approx(row, rel=1e-12) for key, row in expected.items()}
 
 
+def test_runs_of_joined_words_give_every_bigram_once(spark, in_several_partitions):
+    texts = ["a a a b", "b", "a once b twice twice", "", None, "twice a b a", "b b"]
+    whole, joined = (
+        train_class_model(corpus(spark, texts), 8, pools=4, sweeps=0, broadcast_words=bound) for bound in (2, 0)
+    )
+    assert (len(whole.units.frequent), len(joined.units.frequent)) == (2, 0)
+    assert joined.transitions.sum() == sum(len(tokens(text)) for text in texts)
+    assert np.array_equal(joined.transitions, whole.transitions)
+
+
+def test_a_token_beyond_the_broadcast_words_adds_little_to_the_shuffles(spark, setting):
+    forbid_broadcasts(setting)
+    random = Random(5)
+    texts = [" ".join(f"c{random.randrange(10)} w{random.randrange(5000)}" for _ in range(50)) for _ in range(1000)]
+    shuffled = []
+    for bound in (5010, 10):
+        before = shuffled_bytes(spark)
+        train_class_model(corpus(spark, texts), sweeps=0, broadcast_words=bound)
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert 0 < shuffled[1] - shuffled[0] < 35 * 50_000
+
+
 def test_a_score_is_the_product_of_transitions_and_emissions(spark, sentences, model):
     counts = Counter(token for text in sentences for token in tokens(text))
     steps = Counter(

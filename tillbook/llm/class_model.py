@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Words, as_lists, chained, hash_all, positions_in, text_slices
-from tillbook.llm.pair_counts import BUNDLES, bucket_count, bundled, keys_of, sides_of
+from tillbook.llm.batches import Words, as_lists, hash_all, positions_in, text_slices
+from tillbook.llm.pair_counts import BUNDLES, ByPair, bucket_count, bundled, keys_of
 from tillbook.llm.word_classes import BORDER, exchange_classes
 from tillbook.sources.workspace import written
 
@@ -194,7 +194,11 @@ def _numbered(word_counts: DataFrame, first: int) -> tuple[DataFrame, int]:
 
 
 def _bigrams(texts: DataFrame, units: Units, further: DataFrame | None, buckets: int) -> DataFrame:
-    """Bundled counts of all pairs of units. `further` has the words with a unit of their own that `units` lacks."""
+    """Bundled counts of all pairs of units. `further` has the words with a unit of their own that `units` lacks.
+
+    A token that `units` lacks is open. It is joined once, and takes the units on both its sides along. Only a
+    pair of two open tokens needs a second join.
+    """
     shared, has_further = texts.sparkSession.sparkContext.broadcast(units), further is not None
 
     def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -205,7 +209,7 @@ def _bigrams(texts: DataFrame, units: Units, further: DataFrame | None, buckets:
             yield shared.value.sequence(words, position), is_open, np.insert(hashes[words.codes], words.offsets, 0)
 
     def count(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        return bundled(((keys, np.ones_like(keys)) for keys in pairs), lambda keys: chained(*sides_of(keys)) % buckets)
+        return bundled(((keys, np.ones_like(keys)) for keys in pairs), ByPair(buckets))
 
     def count_settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count(
@@ -214,26 +218,36 @@ def _bigrams(texts: DataFrame, units: Units, further: DataFrame | None, buckets:
         )
 
     def count_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count(keys_of(batch["first"].to_numpy(), batch["second"].to_numpy()) for batch in batches)
+        sides = (["before", "unit"], ["unit", "after"])
+        pairs = (batch.select(side).drop_null().columns for batch in batches for side in sides)
+        return count(keys_of(first.to_numpy(), second.to_numpy()) for first, second in pairs)
 
     def list_open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sequence, is_open, hashes in sequences(batches):
-            first, columns = np.flatnonzero(is_open[:-1] | is_open[1:]), {}
-            for side, at in (("first", first), ("second", first + 1)):
-                columns[side] = sequence[at].astype(np.int32)
-                columns[f"{side}_word"] = pa.array(hashes[at], mask=~is_open[at])
-            yield pa.record_batch(columns)
+            at, sequence = np.flatnonzero(is_open), sequence.astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "word": hashes[at],
+                    "unit": sequence[at],
+                    "before": pa.array(sequence[at - 1], mask=is_open[at - 1]),
+                    "after": sequence[at + 1],
+                    "open_after": pa.array(hashes[at + 1], mask=~is_open[at + 1]),
+                }
+            )
+
+    def with_own_units(tokens: DataFrame) -> DataFrame:
+        found = tokens.join(further.select("word", F.col("unit").alias("own")), "word", "left")
+        return found.withColumn("unit", F.coalesce("own", "unit")).drop("word", "own")
 
     settled = texts.mapInArrow(count_settled, BUNDLES)
     if not has_further:
         return settled
-    others = texts.mapInArrow(list_open, "first int, first_word long, second int, second_word long")
-    for side in ("first", "second"):
-        # A pair whose word on this side is settled goes by its other word, so that no task gets all such pairs.
-        keyed = others.withColumn("word", F.coalesce(f"{side}_word", "first_word", "second_word"))
-        unit = F.coalesce(F.when(F.col(f"{side}_word").isNotNull(), F.col("unit")), side)
-        others = keyed.join(further.select("word", "unit"), "word", "left").withColumn(side, unit).drop("word", "unit")
-    return settled.unionByName(others.select("first", "second").mapInArrow(count_joined, BUNDLES))
+    once = with_own_units(texts.mapInArrow(list_open, "word long, unit int, before int, after int, open_after long"))
+    once, is_waiting = written(once), F.col("open_after").isNotNull()
+    waiting = once.where(is_waiting).select("open_after", "after", "unit").toDF("word", "unit", "before")
+    joined = once.select("unit", "before", F.when(~is_waiting, F.col("after")).alias("after"))
+    joined = joined.unionByName(with_own_units(waiting), allowMissingColumns=True)
+    return settled.unionByName(joined.mapInArrow(count_joined, BUNDLES))
 
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:

@@ -1,11 +1,13 @@
 """Exact counts of pairs of numbers, shuffled in compressed bundles since a row per pair takes far more disk.
 
-A pair's key has its first number in the upper 32 bits and its second in the lower ones.
+A pair's key has its first number in the upper 32 bits and its second in the lower ones. A bundle leaves out
+what its bucket tells about its keys, which offsets that more buckets make smaller bundles.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ BUNDLES = "bucket long, pairs binary"
 
 _PAIRS_AT_ONCE = 1_000_000
 _LEAST_BUCKETS = 256
+_COLUMNS = 3
 
 # Keys, and how often each occurs.
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -36,35 +39,105 @@ def bucket_count(pairs: int) -> int:
     return max(_LEAST_BUCKETS, pairs // _PAIRS_AT_ONCE)
 
 
-def bundled(parts: Iterable[Pairs], bucket_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+class ByPair(NamedTuple):
+    """Buckets chosen by both numbers, so that the pairs of a common number are spread over all of them."""
+
+    buckets: int
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's bucket, and a smaller key that has the same place in that bucket's order."""
+        first, second = sides_of(keys)
+        return (first + second) % self.buckets, keys_of(first, second // self.buckets)
+
+    def restored(self, bucket: int, keys: np.ndarray) -> np.ndarray:
+        """The keys that were split into these."""
+        first, rest = sides_of(keys)
+        return keys_of(first, rest * self.buckets + (bucket - first) % self.buckets)
+
+
+class ByFirst(NamedTuple):
+    """Buckets that each hold all pairs of some first numbers."""
+
+    buckets: int
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's bucket, and a smaller key that has the same place in that bucket's order."""
+        first, second = sides_of(keys)
+        return first % self.buckets, keys_of(first // self.buckets, second)
+
+    def restored(self, bucket: int, keys: np.ndarray) -> np.ndarray:
+        """The keys that were split into these."""
+        rest, second = sides_of(keys)
+        return keys_of(rest * self.buckets + bucket, second)
+
+
+def bundled(parts: Iterable[Pairs], bucketing: ByPair | ByFirst) -> Iterator[pa.RecordBatch]:
     """A task's pairs as rows of `BUNDLES`."""
     for gathered in _gathered(parts):
         keys, counts = _summed(gathered)
         if len(keys):
-            bucket = bucket_of(keys)
+            bucket, keys = bucketing.split(keys)
             order = np.argsort(bucket, kind="stable")
             buckets, starts = np.unique(bucket[order], return_index=True)
-            packed = [_packed(keys[chosen], counts[chosen]) for chosen in np.split(order, starts[1:])]
-            yield pa.record_batch({"bucket": buckets, "pairs": packed})
+            yield pa.record_batch({"bucket": buckets, "pairs": packed_runs(keys[order], counts[order], starts)})
 
 
 def map_buckets(
-    bundles: DataFrame, function: Callable[[Iterator[Pairs]], Iterator[pa.RecordBatch]], schema: str
+    bundles: DataFrame,
+    bucketing: ByPair | ByFirst,
+    function: Callable[[Iterator[Pairs]], Iterator[pa.RecordBatch]],
+    schema: str,
 ) -> DataFrame:
     """Give `function` a task's buckets in turn, each as its distinct keys in order with their total counts."""
 
     def totals(batches: Iterable[pa.RecordBatch]) -> Iterator[Pairs]:
         rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["pairs"]))
-        for _, bucket in groupby(rows, itemgetter(0)):
+        for bucket, own_rows in groupby(rows, itemgetter(0)):
             total: list[Pairs] = []
-            for gathered in _gathered(_unpacked(packed.as_py()) for _, packed in bucket):
+            for gathered in _gathered(unpacked(packed.as_py()) for _, packed in own_rows):
                 total = [_summed(total + gathered)]
-            yield from total
+            keys, counts = total.pop()
+            yield bucketing.restored(bucket, keys), counts
 
     ordered = bundles.repartition("bucket").sortWithinPartitions("bucket")
     return ordered.mapInArrow(lambda batches: function(totals(batches)), schema)
 
 
+def packed_runs(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Compress each run of ascending keys with its counts. The runs lie end to end and begin at `starts`."""
+    first, second = sides_of(keys)
+    steps = np.diff(first, prepend=0)
+    gaps = np.where(steps == 0, np.diff(second, prepend=0), second)
+    steps[starts], gaps[starts] = first[starts], second[starts]
+    columns = [np.ascontiguousarray(column, "<i8") for column in (steps, gaps, counts)]
+    largest = zip(*(np.maximum.reduceat(column, starts).tolist() for column in columns))
+    planes = [column.view(np.uint8).reshape(-1, 8).T for column in columns]
+    compressor, runs = zstandard.ZstdCompressor(1), []
+    for (start, end), limits in zip(pairwise([*starts, len(keys)]), largest):
+        widths = bytes(max(1, (limit.bit_length() + 7) // 8) for limit in limits)
+        frame, pieces = compressor.compressobj(sum(widths) * int(end - start)), [widths]
+        # Bytes of equal weight stand side by side, in a block that gets a code of its own.
+        for column, width in zip(planes, widths):
+            for plane in column[:width, start:end]:
+                pieces += frame.compress(plane.tobytes()), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        runs.append(b"".join([*pieces, frame.flush()]))
+    return runs
+
+
+def unpacked(run: bytes) -> Pairs:
+    """The keys and counts of one of `packed_runs`."""
+    widths = run[:_COLUMNS]
+    planes = np.frombuffer(zstandard.decompress(run[_COLUMNS:]), np.uint8).reshape(sum(widths), -1)
+    columns = np.zeros((_COLUMNS, planes.shape[1], 8), np.uint8)
+    places = ((column, weight) for column, width in enumerate(widths) for weight in range(width))
+    for (column, weight), plane in zip(places, planes):
+        columns[column, :, weight] = plane
+    steps, gaps, counts = columns.view("<i8")[:, :, 0]
+    reached = np.cumsum(gaps)
+    second = reached - np.maximum.accumulate((reached - gaps) * (steps > 0))
+    return keys_of(np.cumsum(steps), second), counts
+
+
 def _gathered(parts: Iterable[Pairs]) -> Iterator[list[Pairs]]:
     pending, size = [], 0
     for keys, counts in parts:
@@ -82,16 +155,3 @@ def _summed(parts: list[Pairs]) -> Pairs:
     order = np.argsort(keys)
     starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-
-def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    first, second = sides_of(keys)
-    numbers = np.concatenate([np.diff(first, prepend=0), second, counts], dtype=np.int64)
-    # With bytes of equal weight side by side, the upper ones are long runs of zeros.
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.copy(), 1)
-
-
-def _unpacked(packed: bytes) -> Pairs:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    steps, second, counts = planes.T.copy().view(np.int64).reshape(3, -1)
-    return keys_of(np.cumsum(steps), second), counts

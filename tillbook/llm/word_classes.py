@@ -7,15 +7,23 @@ bigram counts of the turn before. Those counts are then taken anew.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from tillbook.llm.batches import as_lists
-from tillbook.llm.pair_counts import BUNDLES, Pairs, bundled, keys_of, map_buckets, sides_of
+from tillbook.llm.pair_counts import (
+    BUNDLES,
+    ByFirst,
+    ByPair,
+    Pairs,
+    bundled,
+    keys_of,
+    map_buckets,
+    packed_runs,
+    sides_of,
+    unpacked,
+)
 from tillbook.sources.workspace import written
 
 # The unit, and the class, of the border between texts. It has its class to itself.
@@ -27,7 +35,7 @@ _BLOCK_UNITS = 1024
 def exchange_classes(
     bigrams: DataFrame, buckets: int, units: int, classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """From bundles of bigram counts in so many `buckets`: each unit's class, and how often each class follows each.
+    """From bigrams bundled `ByPair` in so many `buckets`: each unit's class, and how often each class follows each.
 
     A sweep moves a random half of the units and then the other, since moves that are all made on the
     same counts can undo each other. The likeliest grouping seen is returned. It doesn't depend on how
@@ -121,29 +129,27 @@ def _neighbours(bigrams: DataFrame, buckets: int) -> DataFrame:
             yield keys_of(second, 2 * first + 1), counts
 
     def by_unit(totals: Iterable[Pairs]) -> Iterator[pa.RecordBatch]:
-        return bundled(from_both_ends(totals), lambda keys: sides_of(keys)[0] % buckets)
+        return bundled(from_both_ends(totals), ByFirst(buckets))
 
-    ends = map_buckets(bigrams, by_unit, BUNDLES)
-    return written(map_buckets(ends, _compress, "units array<int>, sizes array<long>, around binary"))
+    ends = map_buckets(bigrams, ByPair(buckets), by_unit, BUNDLES)
+    return written(map_buckets(ends, ByFirst(buckets), _compress, "around binary"))
 
 
 def _compress(totals: Iterable[Pairs]) -> Iterator[pa.RecordBatch]:
     """Blocks stay compressed until their turn comes, so a task never holds more than one in full."""
     for keys, counts in totals:
-        unit, neighbour = sides_of(keys)
-        cuts = np.flatnonzero(np.diff(unit, prepend=-1))[::_BLOCK_UNITS]
-        for start, end in pairwise([*cuts, len(unit)]):
-            units, sizes = np.unique(unit[start:end].astype(np.int32), return_counts=True)
-            packed = zstandard.compress(np.concatenate([neighbour[start:end], counts[start:end]]), 1)
-            yield pa.record_batch({"units": as_lists([units]), "sizes": as_lists([sizes]), "around": [packed]})
+        cuts = np.flatnonzero(np.diff(sides_of(keys)[0], prepend=-1))[::_BLOCK_UNITS]
+        yield pa.record_batch({"around": packed_runs(keys, counts, cuts)})
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Each block's units, how many neighbours each has, and those neighbours and their counts end to end."""
     for batch in batches:
-        for units, sizes, packed in zip(batch["units"], batch["sizes"], batch["around"]):
-            around, counts = np.frombuffer(zstandard.decompress(packed.as_py()), np.int64).reshape(2, -1)
-            yield units.values.to_numpy(), sizes.values.to_numpy(), around, counts
+        for packed in batch["around"]:
+            keys, counts = unpacked(packed.as_py())
+            unit, around = sides_of(keys)
+            starts = np.flatnonzero(np.diff(unit, prepend=-1) > 0)
+            yield unit[starts].astype(np.int32), np.diff(starts, append=len(unit)), around, counts
 
 
 def _by_class(
